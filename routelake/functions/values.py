@@ -35,6 +35,7 @@ _BOOLEAN = r"(?i)\A(?:true|false)\z"
 
 # One bit per kind of value, so that `bit_or` sums up a whole column in one integer.
 MISSING, INTEGER, NUMBER, BOOLEAN, TEXT = 1, 2, 4, 8, 16
+BOOLEAN_WITH_GAPS = BOOLEAN | MISSING
 
 
 def null_if_missing(text: Column, markers: tuple[str, ...] = MISSING_MARKERS) -> Column:
@@ -63,23 +64,21 @@ def value_kind(text: Column) -> Column:
     )
 
 
-def column_type(kinds: Column) -> Column:
-    """The type for a column that holds these kinds of value; null kinds mean it has no rows.
+def type_for(kinds: int) -> str:
+    """The type for a column that holds these kinds of value, none if it has no rows.
 
     Gaps turn integers into doubles and booleans into text.
     """
-    only_numbers = kinds.bitwiseAND(BOOLEAN | TEXT) == 0
-    return (
-        F.when(kinds == INTEGER, "bigint")
-        .when(kinds == BOOLEAN, "boolean")
-        .when(only_numbers, "double")
-        .otherwise("string")
-    )
+    if kinds == INTEGER:
+        return "bigint"
+    if kinds == BOOLEAN:
+        return "boolean"
+    return "double" if kinds and not kinds & (BOOLEAN | TEXT) else "string"
 
 
-def is_gapped_boolean(kinds: Column) -> Column:
-    """Whether a column holds booleans and gaps and nothing else."""
-    return kinds.eqNullSafe(BOOLEAN | MISSING)
+def column_type(kinds: Column) -> Column:
+    """``type_for`` as an expression."""
+    return F.get(F.lit([type_for(combination) for combination in range(2 * TEXT)]), kinds)
 
 
 def boolean_text(value: Column) -> Column:

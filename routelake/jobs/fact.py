@@ -7,8 +7,15 @@ from pyspark.sql import functions as F
 
 from routelake.operators.cleaning import fill_unknown
 from routelake.operators.corrections import apply_changes, latest_changes, refreshed_fact
-from routelake.operators.fact import fact_flights
-from routelake.schemas import AIRPORTS_TABLE, FACT_TABLE, FLIGHTS_TABLE, LINE_KEY
+from routelake.operators.fact import conformed, fact_flights
+from routelake.schemas import (
+    AIRPORT_COLUMNS,
+    AIRPORTS_TABLE,
+    FACT_TABLE,
+    FLIGHT_COLUMNS,
+    FLIGHTS_TABLE,
+    LINE_KEY,
+)
 from routelake.sinks.appends import write_load
 from routelake.sinks.warehouse import Warehouse
 
@@ -27,6 +34,16 @@ def store_sources(warehouse: Warehouse, flights: DataFrame, airports: DataFrame)
     warehouse.replace_table(fill_unknown(airports), AIRPORTS_TABLE)
 
 
+def stored_flights(warehouse: Warehouse) -> DataFrame:
+    """The stored flights, in the columns that the fact needs."""
+    return conformed(warehouse.scan_table(FLIGHTS_TABLE), FLIGHT_COLUMNS)
+
+
+def stored_airports(warehouse: Warehouse) -> DataFrame:
+    """The stored airports, in the columns that the fact needs."""
+    return conformed(warehouse.scan_table(AIRPORTS_TABLE), AIRPORT_COLUMNS)
+
+
 def save_fact(
     warehouse: Warehouse, fact: DataFrame, table: str = FACT_TABLE, mode: str = "errorifexists"
 ) -> None:
@@ -44,8 +61,8 @@ def build_fact(warehouse: Warehouse, mode: str = "errorifexists") -> DataFrame:
 
     The two tables stay available to SQL as the views ``flights`` and ``airports``.
     """
-    flights = warehouse.register_view(FLIGHTS_TABLE, "flights")
-    airports = warehouse.register_view(AIRPORTS_TABLE, "airports")
+    flights = conformed(warehouse.register_view(FLIGHTS_TABLE, "flights"), FLIGHT_COLUMNS)
+    airports = conformed(warehouse.register_view(AIRPORTS_TABLE, "airports"), AIRPORT_COLUMNS)
     save_fact(warehouse, fact_flights(flights, airports), mode=mode)
     return warehouse.scan_table(FACT_TABLE)
 
@@ -62,6 +79,13 @@ def start_growing_fact(
     write_load(warehouse, base, table, _BASE, partition_by=[_FILED_MONTH])
 
 
+def has_growing_fact(warehouse: Warehouse, table: str = GROWING_FACT_TABLE) -> bool:
+    """Whether ``start_growing_fact`` has stored its rows."""
+    if not warehouse.exists(table):
+        return False
+    return not warehouse.scan_table(table).where(F.col(_FILED_MONTH) == _BASE).isEmpty()
+
+
 def append_deliveries(
     warehouse: Warehouse, deliveries: DataFrame, airports: DataFrame, table: str = GROWING_FACT_TABLE
 ) -> None:
@@ -90,7 +114,7 @@ def upsert_airports(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
         changes = changes.unionByName(warehouse.scan_table(APPLIED_CHANGES_TABLE))
     warehouse.replace_table(latest_changes(changes), APPLIED_CHANGES_TABLE)
     winners = warehouse.scan_table(APPLIED_CHANGES_TABLE)
-    warehouse.replace_table(apply_changes(warehouse.scan_table(AIRPORTS_TABLE), winners), AIRPORTS_TABLE)
+    warehouse.replace_table(apply_changes(stored_airports(warehouse), winners), AIRPORTS_TABLE)
     return warehouse.scan_table(AIRPORTS_TABLE)
 
 
@@ -101,6 +125,6 @@ def refresh_fact(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
     """
     airports = upsert_airports(warehouse, changes)
     changed_codes = changes.select("iata").where("iata IS NOT NULL").distinct()
-    flights, fact = warehouse.scan_table(FLIGHTS_TABLE), warehouse.scan_table(FACT_TABLE)
+    flights, fact = stored_flights(warehouse), warehouse.scan_table(FACT_TABLE)
     save_fact(warehouse, refreshed_fact(fact, flights, airports, changed_codes), mode="overwrite")
     return warehouse.scan_table(FACT_TABLE)

@@ -2,7 +2,7 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routelake.operators.traffic import count_flights
@@ -38,16 +38,14 @@ def segment_airports(fact: DataFrame, segments: int = 6, starts: int = 3) -> Dat
         for at, feature in enumerate(_FEATURES)
         for aggregate in ("avg", "stddev_pop", "min", "max")
     }
-    profiles, found = checkpoint(airport_profiles(fact), airports="count(*)", **statistics)
-    if not found["airports"]:
+    profiles, found = checkpoint(airport_profiles(fact), **statistics)
+    varying = [at for at in range(len(_FEATURES)) if found[f"min_{at}"] != found[f"max_{at}"]]
+    if not varying:
         return profiles.withColumn("segment", F.lit(0))
-
-    def standardised(at: int) -> Column:
-        if found[f"min_{at}"] == found[f"max_{at}"]:
-            return F.lit(0.0)
-        return (F.expr(_FEATURES[at]) - found[f"avg_{at}"]) / found[f"stddev_pop_{at}"]
-
-    features = array_to_vector(F.array(*map(standardised, range(len(_FEATURES)))))
+    standardised = (
+        (F.expr(_FEATURES[at]) - found[f"avg_{at}"]) / found[f"stddev_pop_{at}"] for at in varying
+    )
+    features = array_to_vector(F.array(*standardised))
     points = profiles.withColumn("features", features)
     kmeans = KMeans(k=segments, maxIter=_MAX_ITERATIONS, predictionCol="segment")
     models = (kmeans.setSeed(seed).fit(points) for seed in range(starts))

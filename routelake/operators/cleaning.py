@@ -9,9 +9,6 @@ from pyspark.sql.types import BooleanType, StringType
 from routelake.functions import values
 from routelake.functions.names import quoted
 
-# Stands in for a type name: a column of booleans with gaps, which is stored as text.
-GAPPED_BOOLEAN = "gapped boolean"
-
 
 def text_columns(rows: DataFrame) -> list[str]:
     """The names of the string columns."""
@@ -27,13 +24,6 @@ def normalize_missing(
     )
 
 
-def stored_type(kinds: Column) -> Column:
-    """What ``apply_types`` should make of a column that holds these kinds of value."""
-    return F.when(values.is_gapped_boolean(kinds), GAPPED_BOOLEAN).otherwise(
-        values.column_type(kinds)
-    )
-
-
 def infer_types(rows: DataFrame) -> DataFrame:
     """Cast each string column to bigint, double or boolean if all of its values allow it.
 
@@ -43,18 +33,16 @@ def infer_types(rows: DataFrame) -> DataFrame:
     names = text_columns(rows)
     if not names:
         return rows
-    kinds = (F.bit_or(values.value_kind(F.col(quoted(name)))) for name in names)
-    return apply_types(rows, dict(zip(names, rows.agg(*map(stored_type, kinds)).first())))
-
-
-def apply_types(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Cast string columns to the types chosen for them."""
-    gapped = [name for name, chosen in types.items() if chosen == GAPPED_BOOLEAN]
-    casts = {
-        name: F.col(quoted(name)).cast("boolean" if name in gapped else chosen)
-        for name, chosen in types.items()
-        if chosen != "string"
-    }
+    found = rows.agg(*(F.bit_or(values.value_kind(F.col(quoted(name)))) for name in names)).first()
+    return apply_types(rows, {name: kinds or 0 for name, kinds in zip(names, found)})
+
+
+def apply_types(rows: DataFrame, kinds: Mapping[str, int]) -> DataFrame:
+    """Cast string columns to suit the kinds of value in them. Booleans with gaps stay text."""
+    gapped = [name for name, held in kinds.items() if held == values.BOOLEAN_WITH_GAPS]
+    types = {name: values.type_for(held) for name, held in kinds.items()}
+    types.update(dict.fromkeys(gapped, "boolean"))
+    casts = {name: F.col(quoted(name)).cast(to) for name, to in types.items() if to != "string"}
     return coerce_text(rows.withColumns(casts), gapped)
 
 

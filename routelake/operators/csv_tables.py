@@ -131,7 +131,7 @@ def missing_value_counts(csv: CsvFiles) -> DataFrame:
 def column_kinds(csv: CsvFiles) -> DataFrame:
     """``header_columns`` with the kinds of value in each column, from one pass over all records.
 
-    ``kinds`` is null without records. ``absent`` counts the records too short for the column, and
+    ``kinds`` is 0 without records. ``absent`` counts the records too short for the column, and
     ``overlong`` tells whether the file has a record longer than its header.
     """
     per_position = (
@@ -139,7 +139,7 @@ def column_kinds(csv: CsvFiles) -> DataFrame:
         .groupBy("file_id", "position")
         .agg(F.bit_or(values.value_kind(F.col("value"))).alias("kinds"), F.count("*").alias("fields"))
     )
-    with_gaps = f"if(absent > 0, coalesce(kinds, 0) | {values.MISSING}, kinds)"
+    with_gaps = f"coalesce(kinds, 0) | if(absent > 0, {values.MISSING}, 0)"
     return _per_header_column(csv.files, per_position).withColumn("kinds", F.expr(with_gaps))
 
 
@@ -149,7 +149,7 @@ def column_types(csv: CsvFiles) -> DataFrame:
         "file_name",
         "position",
         values.column_type(F.col("kinds")).alias("column_type"),
-        F.expr(f"coalesce(kinds & {values.MISSING} != 0, false) AS has_missing"),
+        F.expr(f"(kinds & {values.MISSING}) != 0 AS has_missing"),
     )
 
 
@@ -164,7 +164,7 @@ def text_value_counts(csv: CsvFiles) -> DataFrame:
             "file_name",
             "position",
             "absent",
-            values.is_gapped_boolean(kinds).alias("booleans"),
+            (kinds == values.BOOLEAN_WITH_GAPS).alias("booleans"),
         )
     )
     value = F.col("value")

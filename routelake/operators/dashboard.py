@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from routelake.operators.traffic import AVG_PRICE, count_flights, measures, roll_up
+from routelake.operators.traffic import AVG_PRICE, count_flights, is_rolled_up, measures, roll_up
 
 # What identifies a member of each leader board. City names recur, so a city is a triple.
 BOARDS = {
@@ -209,5 +209,6 @@ def _regrouped(
         padded = (*names, *["''"] * (len(keys) - len(names)))
         fields = ", ".join(f"{name} AS {key}" for name, key in zip(padded, keys))
         members.append(f"struct({label!r} AS {tag}, {fields})")
-    stacked = roll_up(fact, *used).selectExpr("*", f"inline(array({', '.join(members)}))")
+    reduced = fact if is_rolled_up(fact) else roll_up(fact, *used)
+    stacked = reduced.selectExpr("*", f"inline(array({', '.join(members)}))")
     return roll_up(stacked, *keep, tag, *keys)

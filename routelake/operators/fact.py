@@ -7,11 +7,12 @@ falls back to a shuffled join, whose skewed partitions adaptive execution splits
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from routelake.functions.names import normalized_code
-from routelake.functions.values import UNKNOWN
+from routelake.functions.values import UNKNOWN, parse_number
 from routelake.operators.cleaning import fill_unknown
 from routelake.schemas import FACT_COLUMNS
 
@@ -19,6 +20,25 @@ from routelake.schemas import FACT_COLUMNS
 SIDES = {"origin": "orgin", "dest": "dept"}
 
 _DETAILS = ("airport", "iata", "country", "city", "state")
+_NUMBERS = ("stops", "price")
+
+
+def conformed(table: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """A source table's columns as the fact needs them, whatever a CSV load made of them.
+
+    An absent column is all null. Stops and prices that were loaded as text, because of some word
+    among them, become doubles and are null where they are no number.
+    """
+    types = {field.name.lower(): field.dataType for field in table.schema}
+
+    def conform(name: str) -> Column:
+        column = F.col(name) if name in types else F.lit(None)
+        if name not in _NUMBERS:
+            return column.cast("string")
+        is_numeric = isinstance(types.get(name), NumericType)
+        return column if is_numeric else parse_number(column.cast("string"))
+
+    return table.select(*(conform(name).alias(name) for name in columns))
 
 
 def airport_role(airports: DataFrame, side: str, extra: Sequence[str] = ()) -> DataFrame:

@@ -1,23 +1,26 @@
 """The route network: which airports are connected, how far apart, and which are hubs.
 
 Nodes are the listed airport codes. The flights are read once and reduced to one link per directed
-route; the algorithms then iterate over the links with joins, checkpointing as they go.
+route. The algorithms then pass a value per node along the links, step by step, and checkpoint the
+values to shared storage every few steps.
 """
 
 import itertools
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from routelake.scratch import checkpoint, materialize
+from routelake.scratch import checkpoint
 
-# A value per node is broadcast up to this many bytes, and joined by shuffle beyond.
+# Values per node are broadcast up to this many bytes, and joined by shuffle beyond.
 MAX_BROADCAST_BYTES = 64 << 20
 _BYTES_PER_NODE = 64
 
-_STEPS_PER_CHECKPOINT = 6
+_LINKS_PER_PARTITION = 1_000_000
+_STEPS = 6
 
 
 @dataclass(frozen=True)
@@ -27,65 +30,80 @@ class RouteNetwork:
     nodes: DataFrame
     links: DataFrame
     node_bytes: int
+    link_count: int
 
     @classmethod
     def build(cls, flights: DataFrame, airports: DataFrame) -> "RouteNetwork":
         """Link two different listed codes if a flight joins them; ``min_price`` is above zero."""
         listed = airports.select("iata").where("iata IS NOT NULL")
-        nodes, size = checkpoint(
-            listed.distinct(), bytes=f"coalesce(sum(octet_length(iata) + {_BYTES_PER_NODE}), 0)"
-        )
-        links = (
-            flights.where("orgin != dept")
-            .groupBy("orgin", "dept")
+        node_bytes = f"coalesce(sum(2 * octet_length(iata) + {_BYTES_PER_NODE}), 0)"
+        nodes, of_nodes = checkpoint(listed.distinct(), bytes=node_bytes)
+        links, of_links = checkpoint(
+            flights.groupBy("orgin", "dept")
             .agg(F.count("*").alias("flights"), F.expr("min(if(price > 0, price, NULL)) min_price"))
+            .where("orgin != dept")
             .join(listed, F.expr("orgin = iata"), "left_semi")
-            .join(listed, F.expr("dept = iata"), "left_semi")
+            .join(listed, F.expr("dept = iata"), "left_semi"),
+            count="count(*)",
         )
-        return cls(nodes, materialize(links), size["bytes"])
+        return cls(nodes, links, of_nodes["bytes"], of_links["count"])
 
     def per_node(self, values: DataFrame) -> DataFrame:
         """Prepare a table with at most one narrow row per node for a join."""
         return F.broadcast(values) if self.node_bytes <= MAX_BROADCAST_BYTES else values
 
-    def self_links(self, **constants: int) -> DataFrame:
-        """A link from each node to itself, which carries the node's value to the next step."""
-        return self.nodes.selectExpr("iata AS orgin", "iata AS dept").withColumns(
-            {name: F.lit(value) for name, value in constants.items()}
-        )
+    @contextmanager
+    def stepper(self, links: DataFrame, *aggregates: str) -> Iterator[Callable]:
+        """Give a function that advances values per ``iata`` by several steps along the links.
+
+        In a step each node aggregates its incoming links, joined to the values at their origins.
+        It also gets a link from itself, whose further columns are 0. The links stay cached by
+        destination, so a step with broadcast values shuffles nothing.
+        """
+        stay = self.nodes.selectExpr("iata", "iata", *["0"] * (len(links.columns) - 2))
+        partitions = 2 + self.link_count // _LINKS_PER_PARTITION
+        cached = links.union(stay).repartition(partitions, "dept").persist()
+        at_origin, destination = F.expr("orgin = iata"), F.expr("dept AS iata")
+        columns = [F.expr(aggregate) for aggregate in aggregates]
+
+        def advance(values: DataFrame) -> DataFrame:
+            for _ in range(_STEPS):
+                incoming = cached.join(self.per_node(values), at_origin)
+                values = incoming.groupBy(destination).agg(*columns)
+            return values
+
+        try:
+            yield advance
+        finally:
+            cached.unpersist()
 
 
 def connected_components(network: RouteNetwork) -> DataFrame:
     """Group the airports that flights connect in any direction, under the group's smallest code.
 
-    Each step merges every node into the neighbour with the lowest hash and continues on the merged
-    graph (randomised contraction), so even a long chain takes only logarithmically many steps.
+    Every node joins the one with the lowest hash within a few links, and the search goes on among
+    the merged nodes (randomised contraction). So a long chain takes logarithmically many passes.
     """
     groups = network.nodes.selectExpr("iata", "iata AS node")
-    edges, found = checkpoint(network.links.selectExpr("orgin AS a", "dept AS b"), edges="count(*)")
+    edges, remaining = network.links.select("orgin", "dept"), network.link_count
     for salt in itertools.count():
-        if not found["edges"]:
+        if not remaining:
             break
-        merged, _ = checkpoint(
-            edges.selectExpr(
-                "explode(array(a, b)) AS node",
-                f"least(struct(xxhash64({salt}, a) AS hash, a AS into),"
-                f" struct(xxhash64({salt}, b) AS hash, b AS into)) AS lower_end",
-            )
-            .groupBy("node")
-            .agg(F.expr("min(lower_end).into AS into")),
-            nodes="count(*)",
-        )
+        both_ways = edges.union(edges.select("dept", "orgin"))
+        labels = network.nodes.selectExpr("iata", f"struct(xxhash64({salt}, iata), iata) AS label")
+        with network.stepper(both_ways, "min(label) AS label") as advance:
+            merged, _ = checkpoint(advance(labels).selectExpr("iata", "label.iata"))
         merged = network.per_node(merged)
         edges, found = checkpoint(
-            edges.join(merged.toDF("a", "a_into"), "a")
-            .join(merged.toDF("b", "b_into"), "b")
-            .where("a_into != b_into")
-            .selectExpr("least(a_into, b_into) AS a", "greatest(a_into, b_into) AS b")
+            edges.join(merged.toDF("orgin", "a"), "orgin")
+            .join(merged.toDF("dept", "b"), "dept")
+            .where("a != b")
+            .selectExpr("least(a, b) AS orgin", "greatest(a, b) AS dept")
             .distinct(),
             edges="count(*)",
         )
-        groups = groups.join(merged, "node", "left").selectExpr("iata", "coalesce(into, node) node")
+        remaining = found["edges"]
+        groups = groups.join(merged.toDF("node", "a"), "node").selectExpr("iata", "a AS node")
     summary = groups.groupBy("node").agg(
         F.min("iata").alias("component"), F.count("*").alias("airports")
     )
@@ -94,13 +112,13 @@ def connected_components(network: RouteNetwork) -> DataFrame:
 
 def fewest_legs(network: RouteNetwork, starts: DataFrame) -> DataFrame:
     """The least number of flights from any start code to each airport; null if there is no way."""
-    reached = _shortest_paths(network, network.links.withColumn("cost", F.lit(0)), starts)
-    return network.nodes.join(reached.select("iata", "legs"), "iata", "left")
+    reached = _shortest_paths(network, network.links.selectExpr("orgin", "dept", "0L cost"), starts)
+    return network.nodes.join(network.per_node(reached.select("iata", "legs")), "iata", "left")
 
 
 def cheapest_fares(network: RouteNetwork, starts: DataFrame) -> DataFrame:
     """The lowest total fare from any start code to each reachable airport, and its fewest legs."""
-    priced = network.links.where("min_price IS NOT NULL").withColumn("cost", F.col("min_price"))
+    priced = network.links.where("min_price > 0").selectExpr("orgin", "dept", "min_price AS cost")
     return _shortest_paths(network, priced, starts).withColumnRenamed("cost", "total_price")
 
 
@@ -116,54 +134,44 @@ def hub_rank(network: RouteNetwork, damping: float = 0.85, tolerance: float = 2e
     shares = network.links.selectExpr(
         "orgin", "dept", "flights / sum(flights) OVER (PARTITION BY orgin) AS share"
     )
-    links = materialize(shares.unionByName(network.self_links(share=0)))
-
-    def pass_on(scores: DataFrame) -> DataFrame:
-        return (
-            links.join(network.per_node(scores), F.expr("orgin = iata"))
-            .groupBy(F.col("dept").alias("iata"))
-            .agg(
-                F.expr(f"{1 - damping!r}D + {damping!r}D * sum(share * score) AS score"),
-                F.expr("max(if(orgin = dept, score, NULL)) AS previous"),
+    received = f"{1 - damping!r}D + {damping!r}D * sum(share * score) AS score"
+    own = "max(if(orgin = dept, score, NULL)) AS previous"
+    scores = network.nodes.selectExpr("iata", "1D AS score")
+    with network.stepper(shares, received, own) as advance:
+        for passes in itertools.count(1):
+            earlier = scores
+            scores, found = checkpoint(
+                advance(earlier),
+                settled=f"count_if(abs(score - previous) > {tolerance!r}D * score) = 0",
+                total="sum(score)",
             )
-        )
+            if found["settled"]:
+                return scores.select("iata", (F.col("score") / found["total"]).alias("score"))
+            if passes == 2:
+                scores = _extrapolated(network, scores, earlier, damping**_STEPS)
 
-    scores = network.nodes.withColumn("score", F.lit(1.0))
-    while True:
-        scores, found = checkpoint(
-            _repeated(pass_on, scores),
-            change="coalesce(max(abs(score - previous) / score), 0D)",
-            total="sum(score)",
-        )
-        if found["change"] <= tolerance:
-            return scores.select("iata", (F.col("score") / found["total"]).alias("score"))
+
+def _extrapolated(
+    network: RouteNetwork, scores: DataFrame, earlier: DataFrame, decay: float
+) -> DataFrame:
+    """Cancel the slowest part of the error, which shrinks by a known factor between two passes.
+
+    This is the power extrapolation of Haveliwala, Kamvar, Klein, Manning and Golub (2003).
+    """
+    before = network.per_node(earlier.selectExpr("iata", "score AS before"))
+    limit = f"(score - {decay!r}D * before) / {1 - decay!r}D AS score"
+    return scores.join(before, "iata").selectExpr("iata", limit)
 
 
 def _shortest_paths(network: RouteNetwork, links: DataFrame, starts: DataFrame) -> DataFrame:
     """Bellman-Ford on (cost, legs), for as many steps as it takes until no path improves."""
-    moves = links.selectExpr("orgin", "dept", "cost AS link_cost", "1 AS link_legs").unionByName(
-        network.self_links(link_cost=0, link_legs=0)
+    # Staying put sorts before an equally good move, so a move wins only if it is better.
+    best = "min(struct(path.cost + cost AS cost, path.legs + legs AS legs, legs AS moved)) AS path"
+    paths = network.nodes.join(starts, "iata", "left_semi").selectExpr(
+        "iata", "struct(0L AS cost, 0 AS legs) AS path"
     )
-
-    def extend(paths: DataFrame) -> DataFrame:
-        # Staying put sorts before an equally good move, so a move wins only if it is better.
-        best = "min(struct(cost + link_cost AS cost, legs + link_legs AS legs, link_legs AS moved))"
-        return (
-            moves.join(network.per_node(paths), F.expr("orgin = iata"))
-            .groupBy(F.col("dept").alias("iata"))
-            .agg(F.expr(f"{best} AS best"))
-            .select("iata", "best.*")
-        )
-
-    paths = network.nodes.join(starts, "iata", "left_semi").selectExpr("*", "0L cost", "0 legs")
-    while True:
-        paths, found = checkpoint(_repeated(extend, paths), improved="count_if(moved = 1)")
-        if not found["improved"]:
-            return paths.drop("moved")
-
-
-def _repeated(step: Callable[[DataFrame], DataFrame], state: DataFrame) -> DataFrame:
-    """Chain several steps in one plan, because a checkpoint costs more than a step."""
-    for _ in range(_STEPS_PER_CHECKPOINT):
-        state = step(state)
-    return state
+    with network.stepper(links.selectExpr("*", "1 AS legs"), best) as advance:
+        while True:
+            paths, found = checkpoint(advance(paths), improved="count_if(path.moved = 1)")
+            if not found["improved"]:
+                return paths.select("iata", "path.cost", "path.legs")

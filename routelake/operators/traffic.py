@@ -21,9 +21,14 @@ _MEASURES = {
 AVG_PRICE = "total_price / nullif(priced, 0)"
 
 
+def is_rolled_up(rows: DataFrame) -> bool:
+    """Whether the rows are a roll-up, as opposed to single flights."""
+    return "flights" in rows.columns
+
+
 def measures(rows: DataFrame, *names: str) -> list[Column]:
     """Aggregates for the named measures, or for all, over fact rows or over a roll-up."""
-    rolled_up = "flights" in rows.columns
+    rolled_up = is_rolled_up(rows)
     aggregates = []
     for name in names or _MEASURES:
         single, combine = _MEASURES[name]

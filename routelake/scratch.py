@@ -48,6 +48,8 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
 def checkpoint(rows: DataFrame, **metrics: str) -> tuple[DataFrame, dict]:
     """Cut the lineage of rows, and evaluate SQL aggregates over them in the same job."""
     checkpoint_root(rows.sparkSession)
+    if not metrics:
+        return rows.checkpoint(), {}
     observation = Observation()
     aggregates = [F.expr(sql).alias(name) for name, sql in metrics.items()]
     return rows.observe(observation, *aggregates).checkpoint(), observation.get

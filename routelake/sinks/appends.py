@@ -1,7 +1,7 @@
 """Tables that grow by appends, with columns that must not be null.
 
-Spark accepts ``NOT NULL`` on a Parquet table and then ignores it. So required columns are marked
-in the table's schema metadata, and every append checks them before it writes.
+Spark accepts ``NOT NULL`` on a Parquet table and then ignores it. So a required column is marked
+by the comment ``required`` in the catalog, and every append checks it before it writes.
 """
 
 import secrets
@@ -18,7 +18,7 @@ from routelake.sinks.warehouse import Warehouse
 CHUNK_ROWS = 500_000
 LOAD_ID = "load_id"
 
-_REQUIRED = "routelake.required"
+_REQUIRED = "required"
 
 
 class RequiredColumnError(ValueError):
@@ -38,13 +38,9 @@ def ensure_table(
     partition_by: Sequence[str] = (),
 ) -> DataFrame:
     """Create an empty table with the rows' schema unless it exists, and return the rows."""
-    if not warehouse.exists(table):
-        columns = (
-            F.lit(None).cast(field.dataType).alias(field.name, metadata={_REQUIRED: required})
-            for field in rows.schema
-        )
-        empty = warehouse.spark.range(0, numPartitions=1).select(*columns)
-        warehouse.create_table(empty, table, partition_by)
+    mark = f" COMMENT '{_REQUIRED}'" if required else ""
+    columns = (f"{quoted(name)} {column_type}{mark}" for name, column_type in rows.dtypes)
+    warehouse.define_table(table, ", ".join(columns), partition_by)
     return rows
 
 
@@ -60,11 +56,13 @@ def append_table(
 
     A null in a required column raises ``RequiredColumnError`` and leaves the table unchanged.
     """
-    writer = _checked(warehouse, rows, table).write.option("maxRecordsPerFile", chunk_rows)
     # Jobs of one attempt number share a temporary folder, and committing publishes all of it.
     # A number of its own keeps this job from publishing what a killed application left there.
-    writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
-    writer.format("parquet").mode("append").saveAsTable(warehouse.qualified(table))
+    options = {
+        "maxRecordsPerFile": chunk_rows,
+        "mapreduce.job.application.attempt.id": secrets.randbits(31),
+    }
+    warehouse.insert(_checked(warehouse, rows, table), table, options)
 
 
 def write_load(
@@ -82,7 +80,8 @@ def write_load(
     """
     load = rows.withColumn(LOAD_ID, F.lit(load_id))
     ensure_table(warehouse, load, table, required, [*partition_by, LOAD_ID])
-    _checked(warehouse, load, table).write.insertInto(warehouse.qualified(table), overwrite=True)
+    options = {"maxRecordsPerFile": CHUNK_ROWS, "partitionOverwriteMode": "dynamic"}
+    warehouse.insert(_checked(warehouse, load, table), table, options, overwrite=True)
 
 
 def _checked(warehouse: Warehouse, rows: DataFrame, table: str) -> DataFrame:
@@ -98,4 +97,4 @@ def _checked(warehouse: Warehouse, rows: DataFrame, table: str) -> DataFrame:
 
 
 def _required(schema: StructType) -> list[str]:
-    return [field.name for field in schema if field.metadata.get(_REQUIRED)]
+    return [field.name for field in schema if field.metadata.get("comment") == _REQUIRED]

@@ -2,7 +2,7 @@
 
 import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +20,10 @@ class TableExistsError(RuntimeError):
 
 @dataclass(frozen=True)
 class Warehouse:
-    """A database in the session's catalog. Table names ignore case and need no quoting."""
+    """A database in the session's catalog, for one writer per table at a time.
+
+    Table names ignore case and need no quoting.
+    """
 
     spark: SparkSession
     database: str
@@ -48,12 +51,7 @@ class Warehouse:
 
     def exists(self, table: str) -> bool:
         """Whether the table exists. Completes a replacement that was stopped during its swap."""
-        if self.spark.catalog.tableExists(self.qualified(table)):
-            return True
-        staged = self.table_names(f"{table}{_STAGED}*")
-        if staged:
-            self._rename(staged[-1], table)
-        return bool(staged)
+        return self.spark.catalog.tableExists(self.qualified(table)) or self._publish(table)
 
     def scan_table(self, table: str) -> DataFrame:
         """Read a managed or external table as it is now."""
@@ -77,24 +75,45 @@ class Warehouse:
             self.spark.sql(f"DROP TABLE {name}")
         self.spark.catalog.createTable(name, path=pattern, source="parquet", schema=schema)
 
-    def create_table(self, rows: DataFrame, table: str, partition_by: Sequence[str] = ()) -> None:
-        """Store rows as a new managed table. An existing table is an error and stays as it is.
+    def define_table(self, table: str, columns: str, partition_by: Sequence[str] = ()) -> None:
+        """Create an empty managed table from column definitions in SQL, unless it exists."""
+        keys = ", ".join(map(quoted, partition_by))
+        layout = f"USING parquet PARTITIONED BY ({keys})" if keys else "USING parquet"
+        if not self.exists(table):
+            self.spark.sql(f"CREATE TABLE {self.qualified(table)} ({columns}) {layout}")
+
+    def insert(
+        self, rows: DataFrame, table: str, options: Mapping[str, object], overwrite: bool = False
+    ) -> None:
+        """Write rows, whose columns are in the table's order, with options for this write only.
 
-        An overwrite of a partitioned table will replace only the partitions that it writes.
+        This goes through SQL because a DataFrame writer drops its options on an existing table.
         """
+        settings = ", ".join(f"{_literal(k)} = {_literal(str(v))}" for k, v in options.items())
+        target = f"{'OVERWRITE' if overwrite else 'INTO'} {self.qualified(table)} WITH ({settings})"
+        view = f"insert_{uuid.uuid4().hex}"
+        rows.createTempView(view)
+        try:
+            rows.sparkSession.sql(f"INSERT {target} SELECT * FROM {view}")
+        finally:
+            rows.sparkSession.catalog.dropTempView(view)
+
+    def create_table(self, rows: DataFrame, table: str) -> None:
+        """Store rows as a new managed table. An existing table is an error and stays as it is."""
         if self.exists(table):
             raise TableExistsError(f"{self.qualified(table)} exists already")
-        self._rename(self._stage(rows, table, partition_by), table)
+        self.replace_table(rows, table)
 
     def replace_table(self, rows: DataFrame, table: str) -> None:
         """Create or replace a managed table, rows and schema.
 
-        The new version is written in full before it takes the name. So a failed write leaves the
-        old version in place, and ``rows`` may be computed from the table that they replace.
+        The new version is written in full under a name of its own before it takes the table's. So
+        a failed write leaves the old version in place, the files of a killed application are never
+        in a later one's way, and ``rows`` may be computed from the table that they replace.
         """
-        staged = self._stage(rows, table)
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table)}")
-        self._rename(staged, table)
+        staged = f"{table}{_STAGED}{time.time_ns():x}"
+        rows.write.format("parquet").saveAsTable(self.qualified(staged))
+        self._publish(table)
 
     def materialize_table(self, source: str, target: str) -> None:
         """Create or replace ``target`` as a snapshot of ``source`` with its own copy of the data."""
@@ -112,20 +131,17 @@ class Warehouse:
         setting = f"{_literal(key)} = {_literal(value)}"
         self.spark.sql(f"ALTER TABLE {self.qualified(table)} SET TBLPROPERTIES ({setting})")
 
-    def _stage(self, rows: DataFrame, table: str, partition_by: Sequence[str] = ()) -> str:
-        """Write rows under a name of their own, which enters the catalog once they are complete.
+    def _publish(self, table: str) -> bool:
+        """Swap in the staged versions of a table, oldest first, and tell whether there were any.
 
-        Names sort by age, and files left by a killed application are never in a later one's way.
+        A staged version enters the catalog only once it is complete.
         """
-        staged = f"{table}{_STAGED}{time.time_ns():x}"
-        writer = rows.write.format("parquet")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
-        writer.saveAsTable(self.qualified(staged))
-        return staged
-
-    def _rename(self, staged: str, table: str) -> None:
-        self.spark.sql(f"ALTER TABLE {self.qualified(staged)} RENAME TO {self.qualified(table)}")
+        name = self.qualified(table)
+        versions = self.table_names(f"{table}{_STAGED}*")
+        for version in versions:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+            self.spark.sql(f"ALTER TABLE {self.qualified(version)} RENAME TO {name}")
+        return bool(versions)
 
 
 def _literal(text: str) -> str:

@@ -51,11 +51,17 @@ def read_csv_files(listing: DataFrame, range_bytes: int = RANGE_BYTES) -> CsvFil
         ),
         "file_id",
     )
-    headers = lines.where("record_id = 0").selectExpr("file_id", "record AS header")
+    first = materialize(lines.groupBy("file_id").agg(F.min("record_id").alias("record_id")))
+    headers = lines.join(first, ["file_id", "record_id"]).selectExpr("file_id", "record AS header")
     files = listing.join(headers, "file_id", "left").selectExpr(
         "file_id", "file_name", "header", "file_id AS arrival"
     )
-    return CsvFiles(files, lines.where("record_id > 0"))
+    return CsvFiles(materialize(files), lines.join(first, ["file_id", "record_id"], "left_anti"))
+
+
+def read_landing_folder(spark: SparkSession, folder: str) -> CsvFiles:
+    """All CSV files directly in a folder."""
+    return read_csv_files(discover_csvs(spark, folder))
 
 
 def _ranges(listing: DataFrame, range_bytes: int) -> DataFrame:
@@ -64,7 +70,7 @@ def _ranges(listing: DataFrame, range_bytes: int) -> DataFrame:
         "file_id", "path", f"explode(sequence(0L, size_bytes - 1, {range_bytes})) AS start", "size_bytes"
     )
     total_bytes = listing.agg(F.sum("size_bytes")).first()[0] or 0
-    tasks = max(total_bytes // range_bytes, listing.sparkSession.sparkContext.defaultParallelism)
+    tasks = max(total_bytes // RANGE_BYTES, listing.sparkSession.sparkContext.defaultParallelism)
     followed = starts.where(f"start + {range_bytes} < size_bytes").drop("size_bytes")
     endings = flat_map(followed.repartition(tasks), _range_endings, _ENDINGS, length=range_bytes)
     # A range keeps the state it began in, flips it, or ends in one state whatever it began in.

@@ -1,14 +1,21 @@
 """The input tables, stored as ``<name>.parquet`` in one data folder."""
 
+from urllib.parse import unquote
+
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from routelake.schemas import TABLES
-from routelake.sources.paths import escape_glob
+from routelake.sources.paths import escape_glob, open_file
+
+# Tables whose rows take far more work to unzip or parse than to shuffle.
+_COSTLY_ROWS = ("dataset_archives", "csv_records")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan an input table under its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(f"{escape_glob(data_dir)}/{name}.parquet")
+    rows = spark.read.schema(TABLES[name]).parquet(f"{escape_glob(data_dir)}/{name}.parquet")
+    return rows.hint("rebalance") if name in _COSTLY_ROWS and _leaves_cores_idle(rows) else rows
 
 
 def stream_table(
@@ -20,3 +27,16 @@ def stream_table(
         reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
     # The file source accepts a single file, as well as a folder, only when it is named by a glob.
     return reader.parquet(f"{escape_glob(data_dir)}/{{{name}.parquet}}")
+
+
+def _leaves_cores_idle(scan: DataFrame) -> bool:
+    """Whether a Parquet scan has fewer row groups, which cannot be split, than there are cores."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    files = scan.inputFiles()
+    if len(files) >= cores:
+        return False
+    row_groups = 0
+    for uri in files:
+        with open_file(unquote(uri)) as file:
+            row_groups += pq.read_metadata(file).num_row_groups
+    return row_groups < cores

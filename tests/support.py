@@ -4,14 +4,74 @@ import io
 import math
 import os
 import zipfile
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
 from routelake.schemas import TABLES
 
+_ARROW_TYPES = {
+    "string": pa.string(),
+    "int": pa.int32(),
+    "bigint": pa.int64(),
+    "double": pa.float64(),
+    "boolean": pa.bool_(),
+    "binary": pa.binary(),
+    "timestamp_ntz": pa.timestamp("us"),
+    "array<string>": pa.list_(pa.string()),
+}
+
+
+def start_session(folder: Path) -> SparkSession:
+    """A local session tuned for many small queries.
+
+    Its time zone is far from UTC and has summer time, which no result may depend on.
+    """
+    spark = (
+        SparkSession.builder.master("local[4]")
+        .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.driver.memory", "3g")
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC")
+        .config("spark.buffer.pageSize", "2m")
+        .config("spark.sql.shuffle.partitions", "3")
+        .config("spark.sql.session.timeZone", "America/Sao_Paulo")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.checkpoint.dir", str(folder / "checkpoints"))
+        .config("spark.sql.warehouse.dir", str(folder / "warehouse"))
+        .getOrCreate()
+    )
+    spark.sparkContext.setLogLevel("ERROR")
+    return spark
+
+
+def arrow_table(schema: str, rows: Iterable[tuple]) -> pa.Table:
+    """Rows under a schema written as Spark column definitions."""
+    columns = [column.split() for column in schema.split(",")]
+    arrow_schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in columns])
+    return pa.Table.from_pylist([dict(zip(arrow_schema.names, row)) for row in rows], arrow_schema)
+
+
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """A DataFrame of these rows."""
+    return spark.createDataFrame(arrow_table(schema, rows), schema)
+
+
+def write_tables(folder: Path, rows: Mapping[str, Iterable[tuple]]) -> str:
+    """Write a data folder; the tables that are not given have no rows."""
+    for name, schema in TABLES.items():
+        pq.write_table(arrow_table(schema, rows.get(name, [])), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def stored_rows(folder: str, table: str) -> list[tuple]:
+    """The rows of an input table, read without Spark."""
+    return table_rows(pq.read_table(os.path.join(folder, f"{table}.parquet")))
+
 
 def data_dir(scale: str) -> str:
     """A folder of input tables under ``TEST_DATA_DIR``."""
@@ -29,15 +89,18 @@ def run_sql(folder: str, sql: str) -> pa.Table:
 
 
 def table_rows(table: pa.Table) -> list[tuple]:
+    """The rows of an Arrow table as tuples."""
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
-def rows_of(frame: DataFrame) -> list[tuple]:
+def rows_of(result: DataFrame) -> list[tuple]:
     """The rows in a fixed order, with nulls first."""
-    return in_order(table_rows(frame.toArrow()))
+    return in_order(table_rows(result.toArrow()))
 
 
 def in_order(rows: Iterable[tuple]) -> list[tuple]:
+    """Sort rows that may hold nulls, lists and floats with rounding noise."""
+
     def key(value: object) -> tuple:
         if isinstance(value, float):
             return True, float(f"{value:.9g}")
@@ -46,21 +109,17 @@ def in_order(rows: Iterable[tuple]) -> list[tuple]:
     return sorted(map(tuple, rows), key=lambda row: [key(value) for value in row])
 
 
-def assert_rows(frame: DataFrame, expected: Iterable[tuple]) -> None:
-    """The frame holds exactly these rows, repeats included, in any order."""
-    found, wanted = rows_of(frame), in_order(expected)
-    assert len(found) == len(wanted)
-    for got, want in zip(found, wanted):
-        assert got == want or all(map(_same, got, want)) and len(got) == len(want), (got, want)
+def assert_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
+    """The result holds exactly these rows, repeats included, in any order."""
+    _assert_same_rows(rows_of(result), in_order(expected))
 
 
-def assert_matches_sql(frame: DataFrame, folder: str, sql: str) -> None:
-    """The frame has the columns, types and rows of the SQL's result."""
-    expected = run_sql(folder, sql)
-    schema = frame.limit(0).toArrow().schema
-    assert schema.names == expected.schema.names
-    assert [_kind(t) for t in schema.types] == [_kind(t) for t in expected.schema.types]
-    assert_rows(frame, table_rows(expected))
+def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
+    """The result has the columns, types and rows of the SQL's."""
+    found, expected = result.toArrow(), run_sql(folder, sql)
+    assert found.schema.names == expected.schema.names
+    assert found.schema.types == expected.schema.types
+    _assert_same_rows(in_order(table_rows(found)), in_order(table_rows(expected)))
 
 
 def zipped(members: dict[str, str | bytes] | list[tuple[str, str | bytes]]) -> bytes:
@@ -72,13 +131,13 @@ def zipped(members: dict[str, str | bytes] | list[tuple[str, str | bytes]]) -> b
     return buffer.getvalue()
 
 
+def _assert_same_rows(found: list[tuple], expected: list[tuple]) -> None:
+    for got, want in zip(found, expected):
+        assert got == want or (len(got) == len(want) and all(map(_same, got, want))), (got, want)
+    assert len(found) == len(expected)
+
+
 def _same(got: object, want: object) -> bool:
     if isinstance(got, float) and isinstance(want, float):
         return math.isclose(got, want, rel_tol=1e-9, abs_tol=1e-9)
     return got == want
-
-
-def _kind(arrow_type: pa.DataType) -> str:
-    if pa.types.is_list(arrow_type):
-        return f"list of {_kind(arrow_type.value_type)}"
-    return str(arrow_type)
