@@ -44,6 +44,11 @@ def table_name(file_name: Column, rule: str = "first_dot") -> Column:
     return F.regexp_replace(base, "[^A-Za-z0-9]+", "")
 
 
+def normalized_name(name: Column) -> Column:
+    """A name in upper case, without padding and with one space between its words."""
+    return ascii_upper(F.trim(F.regexp_replace(name, r"[ \t\r\n]+", " ")))
+
+
 def normalized_code(code: Column) -> Column:
     """An airport code without padding and in upper case."""
     return ascii_upper(F.trim(code))

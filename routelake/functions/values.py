@@ -30,6 +30,7 @@ MISSING_MARKERS = (
 
 # A cast alone is too forgiving: it trims, and reads `06D` as a number and `y` as a boolean.
 _INTEGER = r"\A[+-]?+[0-9]++\z"
+_SHORT_INTEGER = r"\A[+-]?+[0-9]{1,18}+\z"
 _NUMBER = r"\A[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
 _BOOLEAN = r"(?i)\A(?:true|false)\z"
 
@@ -54,13 +55,19 @@ def parse_number(text: Column) -> Column:
 
 
 def value_kind(text: Column) -> Column:
-    """The kind of one value, whose missing markers are null already."""
-    numeric = F.when(parse_integer(text).isNotNull(), INTEGER).otherwise(NUMBER)
+    """The kind of one value, whose missing markers are null already.
+
+    This runs for every field of every file, so the usual cases come first: a word, which sorts
+    after all digits and signs, and an integer too short to overflow.
+    """
+    is_boolean = F.octet_length(text).between(len("true"), len("false")) & text.rlike(_BOOLEAN)
     return (
         F.when(text.isNull(), MISSING)
-        .when(text.rlike(_NUMBER), numeric)
-        .when(text.rlike(_BOOLEAN), BOOLEAN)
-        .otherwise(TEXT)
+        .when(text >= "A", F.when(is_boolean, BOOLEAN).otherwise(TEXT))
+        .when(text.rlike(_SHORT_INTEGER), INTEGER)
+        .when(~text.rlike(_NUMBER), TEXT)
+        .when(parse_integer(text).isNotNull(), INTEGER)
+        .otherwise(NUMBER)
     )
 
 

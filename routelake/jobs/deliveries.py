@@ -12,19 +12,17 @@ from routelake.sinks.warehouse import Warehouse
 DELIVERIES_TABLE = "delivered_flights"
 
 
-def cleaned_lines(deliveries: DataFrame) -> DataFrame:
-    """The columns of a delivered line that are stored, with their text filled."""
-    return fill_unknown(deliveries.select(*LINE_KEY, *FLIGHT_COLUMNS))
-
-
-def append_load(warehouse: Warehouse, deliveries: DataFrame, table: str = DELIVERIES_TABLE) -> DataFrame:
+def append_load(
+    warehouse: Warehouse, deliveries: DataFrame, table: str = DELIVERIES_TABLE
+) -> DataFrame:
     """Append each batch whole, or refuse it whole if any row lacks a required value.
 
     The table is created if it is absent, and repeated lines are stored repeatedly. All batches are
     judged in one job and written in another, however many there are. Returns the batches that this
     run refused, which are also stored as ``<table>_refused``.
     """
-    lines = ensure_table(warehouse, cleaned_lines(deliveries), table)
+    lines = fill_unknown(deliveries.select(*LINE_KEY, *FLIGHT_COLUMNS))
+    ensure_table(warehouse, lines, table)
     incomplete = lines.where(any_null(required_columns(warehouse, table)))
     report = f"{table}_refused"
     warehouse.replace_table(

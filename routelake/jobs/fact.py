@@ -16,7 +16,13 @@ from routelake.schemas import (
     FLIGHTS_TABLE,
     LINE_KEY,
 )
-from routelake.sinks.appends import write_load
+from routelake.sinks.lines import (
+    FILED_MONTH,
+    LINE_COLUMNS,
+    new_lines,
+    with_filed_month,
+    write_lines,
+)
 from routelake.sinks.warehouse import Warehouse
 
 # The fact together with the flights delivered since it was built.
@@ -24,7 +30,7 @@ GROWING_FACT_TABLE = "fact_flights_to_date"
 # The winning change of every code so far, withdrawals included.
 APPLIED_CHANGES_TABLE = "airport_changes_applied"
 
-_FILED_MONTH = "filed_month"
+# The load, and filing month, of the flights that the growing fact was started from.
 _BASE = "base"
 
 
@@ -75,32 +81,34 @@ def start_growing_fact(
     Beside the fact's columns the table has each delivered row's line, which is null here.
     """
     no_line = {name: F.lit(None).cast("bigint") for name in LINE_KEY}
-    base = fact_flights(flights, airports).withColumns({**no_line, _FILED_MONTH: F.lit(_BASE)})
-    write_load(warehouse, base, table, _BASE, partition_by=[_FILED_MONTH])
+    base = fact_flights(flights, airports).withColumns({**no_line, FILED_MONTH: F.lit(_BASE)})
+    write_lines(warehouse, base, table, _BASE)
 
 
 def has_growing_fact(warehouse: Warehouse, table: str = GROWING_FACT_TABLE) -> bool:
     """Whether ``start_growing_fact`` has stored its rows."""
     if not warehouse.exists(table):
         return False
-    return not warehouse.scan_table(table).where(F.col(_FILED_MONTH) == _BASE).isEmpty()
+    return not warehouse.scan_table(table).where(F.col(FILED_MONTH) == _BASE).isEmpty()
 
 
 def append_deliveries(
-    warehouse: Warehouse, deliveries: DataFrame, airports: DataFrame, table: str = GROWING_FACT_TABLE
+    warehouse: Warehouse,
+    deliveries: DataFrame,
+    airports: DataFrame,
+    table: str = GROWING_FACT_TABLE,
 ) -> None:
-    """Add the fact rows of those delivered lines that the table does not hold yet.
+    """Extend the growing fact by delivered flights; a repeated or restarted run adds none twice."""
+    lines = with_filed_month(deliveries, FLIGHT_COLUMNS)
+    append_fact_rows(warehouse, lines, airports, table, uuid.uuid4().hex)
 
-    The table is its own record of what was loaded, so no second write can fall out of step with
-    it, and a repeated or restarted run adds nothing twice. A resent line keeps its filing time, so
-    only the months that the deliveries touch are searched.
-    """
-    lines = deliveries.withColumn(_FILED_MONTH, F.date_format(F.col("batch_ts").cast("date"), "yyyy-MM"))
-    months = [row[0] for row in lines.select(_FILED_MONTH).distinct().collect()]
-    loaded = warehouse.scan_table(table).where(F.col(_FILED_MONTH).isin(months))
-    new_lines = lines.dropDuplicates(list(LINE_KEY)).join(loaded, list(LINE_KEY), "left_anti")
-    new_rows = fact_flights(new_lines, airports, carry=[*LINE_KEY, _FILED_MONTH])
-    write_load(warehouse, new_rows, table, uuid.uuid4().hex, partition_by=[_FILED_MONTH])
+
+def append_fact_rows(
+    warehouse: Warehouse, lines: DataFrame, airports: DataFrame, table: str, load_id: str
+) -> None:
+    """Store, as one load, the fact rows of those lines that the table does not hold yet."""
+    unseen = new_lines(warehouse, lines, table, load_id)
+    write_lines(warehouse, fact_flights(unseen, airports, carry=LINE_COLUMNS), table, load_id)
 
 
 def upsert_airports(warehouse: Warehouse, changes: DataFrame) -> DataFrame:

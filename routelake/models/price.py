@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from routelake.functions.values import UNKNOWN
 from routelake.operators.cleaning import fill_unknown
 from routelake.scratch import materialize
 from routelake.sources.paths import escape_glob
@@ -17,7 +18,7 @@ from routelake.sources.paths import escape_glob
 
 @dataclass(frozen=True)
 class _Factor:
-    """The inputs that an effect depends on, and the number of flights at which it is half trusted."""
+    """What an effect depends on, and the number of flights at which it is half trusted."""
 
     name: str
     inputs: tuple[str, ...]
@@ -32,6 +33,16 @@ _FACTORS = (
     _Factor("stops", ("_stops",), 5),
 )
 
+# The tables of a stored model.
+_SCHEMAS = {
+    "airports": "iata string, country string",
+    "countries": "_country_a string, _country_b string, _effect double",
+    "route": "_orgin string, _dept string, _effect double",
+    "airline": "_flight string, _effect double",
+    "stops": "_stops bigint, _effect double",
+    "summary": "intercept double, mean_year double, yearly_drift double",
+}
+
 # The yearly drift of fares is not extrapolated further than this.
 _MAX_YEARS = 5
 
@@ -45,36 +56,28 @@ class PriceModel:
 
     @classmethod
     def fit(cls, flights: DataFrame, airports: DataFrame, path: str) -> "PriceModel":
-        """Learn from the flights with a price above zero and a time, and store the model."""
+        """Learn from the flights with a price above zero and a time; ``path`` must be new.
+
+        The flights are read once and reduced to cells with equal inputs, which are then fitted.
+        """
         model = cls(flights.sparkSession, path)
-        countries = fill_unknown(airports).groupBy("iata").agg(F.min("country").alias("country"))
-        model._write(countries, "airports")
-        priced = flights.where("price > 0 AND flight_ts IS NOT NULL")
-        inputs = _with_inputs(priced)
-        cells = materialize(
-            model._with_countries(
-                inputs.groupBy("_orgin", "_dept", "_flight", "_stops", "_year").agg(
-                    F.count("*").alias("flights"), F.avg(F.ln("price")).alias("log_price")
-                )
-            )
+        model._write(fill_unknown(airports).groupBy("iata").agg(F.min("country")), "airports")
+        per_cell = (
+            _with_inputs(flights.where("price > 0 AND flight_ts IS NOT NULL"))
+            .groupBy("_orgin", "_dept", "_flight", "_stops", "_year")
+            .agg(F.count("*").alias("flights"), F.avg(F.ln("price")).alias("log_price"))
         )
-        mean, mean_year = cells.selectExpr(
-            "sum(flights * log_price) / sum(flights)", "sum(flights * _year) / sum(flights)"
-        ).first()
-        cells = cells.withColumn("_explained", F.lit(mean).cast("double"))
+        cells = materialize(model._with_countries(per_cell))
+        means = cells.agg(_mean("log_price"), _mean("_year")).first()
+        intercept, mean_year = (F.lit(mean).cast("double") for mean in means)
+
+        cells = cells.withColumns({"_explained": intercept, "years": F.col("_year") - mean_year})
         for factor in _FACTORS:
-            shrunk = f"sum(flights * (log_price - _explained)) / (sum(flights) + {factor.prior_flights})"
-            model._write(cells.groupBy(*factor.inputs).agg(F.expr(shrunk).alias("_effect")), factor.name)
+            effect = _mean("log_price - _explained", factor.prior_flights)
+            model._write(cells.groupBy(*factor.inputs).agg(effect), factor.name)
             cells = model._add_effect(cells, factor)
-        summary = cells.withColumn("years", F.col("_year") - F.lit(mean_year)).agg(
-            F.lit(mean).cast("double").alias("intercept"),
-            F.lit(mean_year).cast("double").alias("mean_year"),
-            F.expr(
-                "coalesce(try_divide(sum(flights * years * (log_price - _explained)),"
-                " sum(flights * years * years)), 0D) AS yearly_drift"
-            ),
-        )
-        model._write(summary, "summary")
+        drift = F.try_divide(_mean("years * (log_price - _explained)"), _mean("years * years"))
+        model._write(cells.agg(intercept, mean_year, F.coalesce(drift, F.lit(0.0))), "summary")
         return model
 
     def predict(self, flights: DataFrame) -> DataFrame:
@@ -83,9 +86,9 @@ class PriceModel:
         if summary.intercept is None:
             return flights.limit(0).withColumn("predicted_price", F.lit(None).cast("double"))
         years = F.coalesce(F.col("_year") - summary.mean_year, F.lit(0))
-        drift = summary.yearly_drift * F.greatest(F.lit(-_MAX_YEARS), F.least(years, F.lit(_MAX_YEARS)))
-        rows = self._with_countries(_with_inputs(flights))
-        rows = rows.withColumn("_explained", drift + summary.intercept)
+        bounded_years = F.greatest(F.lit(-_MAX_YEARS), F.least(years, F.lit(_MAX_YEARS)))
+        level = summary.intercept + summary.yearly_drift * bounded_years
+        rows = self._with_countries(_with_inputs(flights)).withColumn("_explained", level)
         for factor in _FACTORS:
             rows = self._add_effect(rows, factor)
         return rows.select(*flights.columns, F.exp("_explained").alias("predicted_price"))
@@ -102,19 +105,23 @@ class PriceModel:
         )
 
     def _add_effect(self, rows: DataFrame, factor: _Factor) -> DataFrame:
-        joined = rows.join(self._read(factor.name), list(factor.inputs), "left")
-        return joined.withColumn("_explained", F.expr("_explained + coalesce(_effect, 0D)")).drop("_effect")
+        return (
+            rows.join(self._read(factor.name), list(factor.inputs), "left")
+            .withColumn("_explained", F.expr("_explained + coalesce(_effect, 0D)"))
+            .drop("_effect")
+        )
 
     def _write(self, rows: DataFrame, part: str) -> None:
-        rows.write.mode("overwrite").parquet(f"{self.path}/{part}")
+        names = (column.split()[0] for column in _SCHEMAS[part].split(","))
+        rows.toDF(*names).write.parquet(f"{self.path}/{part}")
 
     def _read(self, part: str) -> DataFrame:
-        return self.spark.read.parquet(escape_glob(f"{self.path}/{part}"))
+        return self.spark.read.schema(_SCHEMAS[part]).parquet(escape_glob(f"{self.path}/{part}"))
 
 
 def price_errors(predicted: DataFrame, training: DataFrame) -> Row:
     """The mean absolute log error of the predictions, and of always naming the training median."""
-    median = training.where("price > 0").agg(F.percentile_approx("price", 0.5)).first()[0]
+    median = training.where("price > 0").agg(F.percentile_approx("price", 0.5, 1000)).first()[0]
 
     def error(guess: Column) -> Column:
         return F.avg(F.abs(F.ln(guess / F.col("price"))))
@@ -126,11 +133,16 @@ def price_errors(predicted: DataFrame, training: DataFrame) -> Row:
     )
 
 
+def _mean(value: str, prior_flights: int = 0) -> Column:
+    """The mean over the flights of cells, as if ``prior_flights`` more flights had a value of 0."""
+    return F.expr(f"sum(flights * ({value})) / (sum(flights) + {prior_flights})")
+
+
 def _with_inputs(flights: DataFrame) -> DataFrame:
-    """Add the model's inputs beside the flight's own columns, a missing one as a level of its own."""
+    """Add the model's inputs beside the flight's columns; a missing one is a level of its own."""
     return flights.selectExpr(
         "*",
-        *(f"coalesce({name}, 'unknown') AS _{name}" for name in ("flight", "orgin", "dept")),
-        "coalesce(stops, -1) AS _stops",
+        *(f"coalesce({name}, '{UNKNOWN}') AS _{name}" for name in ("flight", "orgin", "dept")),
+        "coalesce(bigint(stops), -1) AS _stops",
         "year(flight_ts) AS _year",
     )

@@ -1,6 +1,9 @@
 """Grouping airports into traffic types, such as international hubs and domestic feeders."""
 
-from pyspark.ml.clustering import KMeans
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,7 +34,7 @@ def airport_profiles(fact: DataFrame) -> DataFrame:
 def segment_airports(fact: DataFrame, segments: int = 6, starts: int = 3) -> DataFrame:
     """The airport profiles with a ``segment`` from k-means on their standardised features.
 
-    Of several random starts the tightest clustering is kept.
+    Several random starts are fitted side by side, and the tightest clustering is kept.
     """
     statistics = {
         f"{aggregate}_{at}": f"{aggregate}({feature})"
@@ -47,7 +50,13 @@ def segment_airports(fact: DataFrame, segments: int = 6, starts: int = 3) -> Dat
     )
     features = array_to_vector(F.array(*standardised))
     points = profiles.withColumn("features", features)
-    kmeans = KMeans(k=segments, maxIter=_MAX_ITERATIONS, predictionCol="segment")
-    models = (kmeans.setSeed(seed).fit(points) for seed in range(starts))
+
+    @inheritable_thread_target(fact.sparkSession)
+    def fit(seed: int) -> KMeansModel:
+        kmeans = KMeans(k=segments, seed=seed, maxIter=_MAX_ITERATIONS, predictionCol="segment")
+        return kmeans.fit(points)
+
+    with ThreadPoolExecutor(starts) as pool:
+        models = list(pool.map(fit, range(starts)))
     tightest = min(models, key=lambda model: model.summary.trainingCost)
     return tightest.transform(points).drop("features")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from routelake.operators.cleaning import fill_unknown
 from routelake.operators.fact import SIDES, airport_role, fact_flights, project_fact
+from routelake.operators.traffic import count_flights, route_traffic
 from routelake.schemas import AIRPORT_COLUMNS, FACT_COLUMNS
 
 _VALIDITY = ("valid_from", "valid_to")
@@ -58,6 +59,26 @@ def fact_flights_as_of(flights: DataFrame, airports: DataFrame, changes: DataFra
     return project_fact(rows, ["flight_ts"])
 
 
+def correction_impact(flights: DataFrame, airports: DataFrame, changes: DataFrame) -> DataFrame:
+    """The countries whose take-offs would change if the changes were applied; nothing is stored.
+
+    Both counts start from the same roll-up of the flights, which Spark computes once.
+    """
+
+    def departures(edition: DataFrame, name: str) -> DataFrame:
+        counts = count_flights(route_traffic(flights, edition), "origin_country")
+        return counts.withColumnRenamed("flights", name)
+
+    before = departures(airports, "flights_before")
+    after = departures(apply_changes(airports, changes), "flights_after")
+    return (
+        before.join(after, "origin_country", "full")
+        .na.fill(0)
+        .selectExpr("*", "flights_after - flights_before AS difference")
+        .where("difference != 0")
+    )
+
+
 def refreshed_fact(
     fact: DataFrame, flights: DataFrame, airports: DataFrame, changed_codes: DataFrame
 ) -> DataFrame:

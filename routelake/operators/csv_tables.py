@@ -4,10 +4,13 @@ All files go through the same few jobs, and a file's records are spread over as
 need. Blank records are skipped, and the fields that a short record lacks are missing.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routelake.functions import names, values
+from routelake.functions.barrier import computed_once
 from routelake.functions.csv_text import (
     column_names,
     header_names,
@@ -16,7 +19,7 @@ from routelake.functions.csv_text import (
     without_byte_order_mark,
 )
 from routelake.reporting import warn_about
-from routelake.schemas import FLIGHT_COLUMNS, FLIGHTS_HEADER
+from routelake.schemas import FLIGHT_COLUMNS, FLIGHT_NUMBERS, FLIGHTS_HEADER
 from routelake.scratch import materialize
 from routelake.sources.csv_files import CsvFiles
 
@@ -53,7 +56,8 @@ def name_tables(files: DataFrame) -> DataFrame:
 
 def with_fields(records: DataFrame) -> DataFrame:
     """The non-blank records with ``fields``, the array of their raw fields."""
-    return records.where("record != ''").withColumn("fields", raw_fields(F.col("record")))
+    fields = computed_once(raw_fields(F.col("record")))
+    return records.where("record != ''").withColumn("fields", fields)
 
 
 def field_text(index: Column | int) -> Column:
@@ -179,12 +183,20 @@ def text_value_counts(csv: CsvFiles) -> DataFrame:
     )
 
 
-def typed_flight(indexes: list[Column | int]) -> dict[str, Column]:
-    """A flight's columns from the fields at these indexes; a number that is none becomes null."""
-    airline, origin, destination, stops, price = map(field_text, indexes)
-    texts = (values.null_if_missing(text) for text in (airline, origin, destination))
-    filled = (F.coalesce(text, F.lit(values.UNKNOWN)) for text in texts)
-    return dict(zip(FLIGHT_COLUMNS, (*filled, *map(values.parse_integer, (stops, price)))))
+def with_flight_text(records: DataFrame, indexes: Iterable[Column | int]) -> DataFrame:
+    """The non-blank records with a flight's columns as the text of the fields at these indexes."""
+    return with_fields(records).withColumns(dict(zip(FLIGHT_COLUMNS, map(field_text, indexes))))
+
+
+def typed_flights(rows: DataFrame) -> DataFrame:
+    """Type the columns that ``with_flight_text`` gives. A number that is none becomes null."""
+
+    def typed(name: str) -> Column:
+        if name in FLIGHT_NUMBERS:
+            return values.parse_integer(F.col(name))
+        return F.coalesce(values.null_if_missing(F.col(name)), F.lit(values.UNKNOWN))
+
+    return rows.withColumns({name: typed(name) for name in FLIGHT_COLUMNS})
 
 
 def classify_flight_records(csv: CsvFiles) -> DataFrame:
@@ -196,8 +208,8 @@ def classify_flight_records(csv: CsvFiles) -> DataFrame:
     files = csv.files.where(header == ",".join(FLIGHTS_HEADER)).select("file_id", "file_name")
 
     def is_bad(name: str) -> Column:
-        text = field_text(FLIGHT_COLUMNS.index(name))
-        return F.isnull(name) & values.null_if_missing(text).isNotNull()
+        text = F.col(name)
+        return values.parse_integer(text).isNull() & values.null_if_missing(text).isNotNull()
 
     status = (
         F.when(F.size("fields") > len(FLIGHT_COLUMNS), "overlong")
@@ -205,11 +217,9 @@ def classify_flight_records(csv: CsvFiles) -> DataFrame:
         .when(is_bad("price"), "bad_price")
         .otherwise("ok")
     )
-    return (
-        with_fields(csv.records.join(files, "file_id"))
-        .withColumns(typed_flight(list(range(len(FLIGHT_COLUMNS)))))
-        .select("file_name", "record_id", "record", status.alias("status"), *FLIGHT_COLUMNS)
-    )
+    texts = with_flight_text(csv.records.join(files, "file_id"), range(len(FLIGHT_COLUMNS)))
+    judged = typed_flights(texts.withColumn("status", computed_once(status)))
+    return judged.select("file_name", "record_id", "record", "status", *FLIGHT_COLUMNS)
 
 
 def schema_drift(headers: DataFrame) -> DataFrame:

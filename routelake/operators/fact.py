@@ -14,13 +14,12 @@ from pyspark.sql.types import NumericType
 from routelake.functions.names import normalized_code
 from routelake.functions.values import UNKNOWN, parse_number
 from routelake.operators.cleaning import fill_unknown
-from routelake.schemas import FACT_COLUMNS
+from routelake.schemas import FACT_COLUMNS, FLIGHT_NUMBERS
 
 # The flight's code column for each end of it.
 SIDES = {"origin": "orgin", "dest": "dept"}
 
 _DETAILS = ("airport", "iata", "country", "city", "state")
-_NUMBERS = ("stops", "price")
 
 
 def conformed(table: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -33,7 +32,7 @@ def conformed(table: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     def conform(name: str) -> Column:
         column = F.col(name) if name in types else F.lit(None)
-        if name not in _NUMBERS:
+        if name not in FLIGHT_NUMBERS:
             return column.cast("string")
         is_numeric = isinstance(types.get(name), NumericType)
         return column if is_numeric else parse_number(column.cast("string"))

@@ -83,6 +83,31 @@ def cheapest_airline_per_route(flights: DataFrame, airports: DataFrame) -> DataF
     )
 
 
+def airline_price_index(flights: DataFrame, airports: DataFrame) -> DataFrame:
+    """Each airline's fares above zero relative to its rivals' mean fare on the same routes.
+
+    A plain mean makes an airline look dear for flying far. An index of 0.9 means that it is a tenth
+    cheaper like for like. Routes without a rival are left out.
+    """
+    traffic = route_traffic(flights.where("price > 0"), airports, "flight")
+    route = "OVER (PARTITION BY origin_iata, dest_iata)"
+    return (
+        roll_up(traffic, *FARE_GROUPS["route"], "flight")
+        .selectExpr(
+            "*",
+            f"sum(total_price) {route} - total_price AS rival_total",
+            f"sum(priced) {route} - priced AS rival_priced",
+        )
+        .where("rival_priced > 0")
+        .groupBy("flight")
+        .agg(
+            F.expr("count(*) AS routes"),
+            F.expr("sum(priced) AS priced"),
+            F.expr("sum(total_price) / sum(rival_total / rival_priced * priced) AS price_index"),
+        )
+    )
+
+
 def country_connections(flights: DataFrame, airports: DataFrame) -> DataFrame:
     """The cheapest trip with one change of plane between countries, beside the direct fare.
 

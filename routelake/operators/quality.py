@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from routelake.functions.names import normalized_code, quoted
+from routelake.functions.names import normalized_code, normalized_name, quoted
 from routelake.operators.cleaning import fill_unknown
 from routelake.operators.fact import SIDES
 from routelake.operators.traffic import count_flights, roll_up
@@ -69,6 +69,21 @@ def duplicate_airport_codes(flights: DataFrame, airports: DataFrame) -> DataFram
     return repeated.join(usage, "iata", "left").na.fill(0, ["flights", "fact_rows"])
 
 
+def airline_name_variants(flights: DataFrame) -> DataFrame:
+    """The spellings that split one airline into several, beside its most frequent spelling.
+
+    Spellings belong together if they differ only in case or in white space.
+    """
+    spellings = count_flights(flights.where("flight IS NOT NULL"), "flight").withColumn(
+        "airline", normalized_name(F.col("flight"))
+    )
+    airlines = spellings.groupBy("airline").agg(
+        F.expr("min_by(flight, struct(-flights, flight)) AS usual_name"),
+        F.expr("sum(flights) AS airline_flights"),
+    )
+    return spellings.join(airlines, "airline").where("flight != usual_name").drop("airline")
+
+
 def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: its rows, nulls, different values, most frequent value and longest value.
 

@@ -32,6 +32,26 @@ def airline_yearly_ranking(fact: DataFrame, ts_col: str = "flight_ts") -> DataFr
     )
 
 
+def route_turnover(fact: DataFrame, ts_col: str = "flight_ts") -> DataFrame:
+    """Per airline and year in which it flies: its routes, and those opened and closed that year."""
+    route = ("flight", "origin_iata", "dest_iata")
+    flown_before = f"lag(year) OVER (PARTITION BY {', '.join(route)} ORDER BY year) = year - 1"
+    year_before = "PARTITION BY flight ORDER BY year RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING"
+    return (
+        count_flights(_with_year(fact, ts_col), *route, "year")
+        .selectExpr("*", f"{flown_before} AS kept")
+        .groupBy("flight", "year")
+        .agg(F.count("*").alias("routes"), F.count_if("kept").alias("kept"))
+        .selectExpr(
+            "flight",
+            "year",
+            "routes",
+            "routes - kept AS opened",
+            f"coalesce(sum(routes) OVER ({year_before}), 0L) - kept AS closed",
+        )
+    )
+
+
 def visits_by_month(fact: DataFrame, ts_col: str = "flight_ts") -> DataFrame:
     """Landings per country and calendar month, which is given as its first day."""
     month = F.trunc(F.col(ts_col).cast("date"), "month").alias("month")

@@ -5,9 +5,19 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from routelake.plans import dashboard, fact, fares, ingestion, models, network, quality, streams
-
-_MODULES = (ingestion, fact, dashboard, fares, quality, network, streams, models)
+from routelake.plans import (
+    dashboard,
+    deliveries,
+    fact,
+    fares,
+    ingestion,
+    models,
+    network,
+    quality,
+    streams,
+)
+
+_MODULES = (ingestion, fact, deliveries, dashboard, fares, quality, network, streams, models)
 
 
 def queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

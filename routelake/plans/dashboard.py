@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from routelake.jobs.dashboard import publish_answers, publish_cube
 from routelake.jobs.fact import save_fact
 from routelake.operators import dashboard, routes, trends
-from routelake.plans.inputs import fact_rows, traffic, traffic_per
+from routelake.operators.fact import fact_flights
+from routelake.plans.inputs import flights_and_airports, traffic, traffic_per
 from routelake.sinks.warehouse import Warehouse
-from routelake.sources.tables import read_table
+from routelake.sources.tables import read_table, spread
 
 
 def total_flights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +84,8 @@ def top_airlines_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact, then publish the answers to the dashboard's five questions from it."""
     warehouse = Warehouse.scratch(spark)
-    save_fact(warehouse, fact_rows(spark, data_dir))
+    flights, airports = flights_and_airports(spark, data_dir)
+    save_fact(warehouse, fact_flights(spread(flights), airports))
     return publish_answers(warehouse)
 
 
@@ -113,6 +115,11 @@ def airline_yearly_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.airline_yearly_ranking(traffic_per(spark, data_dir, "year", "flight"))
 
 
+def route_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The routes that each airline flies, opens and closes, year by year."""
+    return trends.route_turnover(traffic_per(spark, data_dir, "year", "flight"))
+
+
 def monthly_visit_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's landings per month, against the year before and for the year so far."""
     return trends.monthly_visit_trend(traffic_per(spark, data_dir, "month"))

@@ -116,3 +116,16 @@ FROM fact GROUP BY flight"""
 
 BUSIEST_ROUTES = f"""
 SELECT * FROM ({_counts("origin_iata, dest_iata")}) QUALIFY 1000 * flights >= sum(flights) OVER ()"""
+
+ROUTE_TURNOVER = f"""{WITH_FACT},
+flown AS (
+    SELECT DISTINCT flight, year(flight_ts)::INT AS year, origin_iata, dest_iata
+    FROM fact WHERE flight_ts IS NOT NULL),
+last_year AS (SELECT * REPLACE (year + 1 AS year) FROM flown),
+changes AS (
+    SELECT *, 'flown' AS state FROM flown
+    UNION ALL SELECT *, 'opened' FROM (FROM flown EXCEPT FROM last_year)
+    UNION ALL SELECT *, 'closed' FROM (FROM last_year EXCEPT FROM flown))
+SELECT flight, year, count(*) FILTER (state = 'flown') AS routes,
+       count(*) FILTER (state = 'opened') AS opened, count(*) FILTER (state = 'closed') AS closed
+FROM changes GROUP BY flight, year HAVING routes > 0"""

@@ -4,13 +4,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from routelake.jobs import deliveries
 from routelake.jobs.fact import build_fact, refresh_fact, store_sources
 from routelake.operators import cleaning, corrections, fact, sampling
 from routelake.plans.inputs import fact_rows, flights_and_airports
 from routelake.schemas import FLIGHTS_TABLE
 from routelake.sinks.warehouse import Warehouse
-from routelake.sources.tables import read_table
+from routelake.sources.tables import read_table, spread
 
 
 def fill_unknown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,6 +66,18 @@ def fact_flights_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return corrections.fact_flights_as_of(*flights_and_airports(spark, data_dir), changes)
 
 
+def airport_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every airport, with the time from and until which it was valid."""
+    changes = read_table(spark, data_dir, "airport_changes")
+    return corrections.airport_history(read_table(spark, data_dir, "airports"), changes)
+
+
+def correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The countries whose take-offs the corrections to the airports would change."""
+    changes = read_table(spark, data_dir, "airport_changes")
+    return corrections.correction_impact(*flights_and_airports(spark, data_dir), changes)
+
+
 def refresh_fact_after_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact, then bring it up to date with the corrections to the airports."""
     warehouse = _with_sources(spark, data_dir)
@@ -79,14 +90,8 @@ def sample_fact_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return sampling.sample_fact_by_country(fact_rows(spark, data_dir, "flight_ts"))
 
 
-def append_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the delivered batches into a new all-required table, and return its rows."""
-    warehouse = Warehouse.scratch(spark)
-    deliveries.append_load(warehouse, read_table(spark, data_dir, "flight_batches"))
-    return warehouse.scan_table(deliveries.DELIVERIES_TABLE)
-
-
 def _with_sources(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = Warehouse.scratch(spark)
-    store_sources(warehouse, *flights_and_airports(spark, data_dir))
+    flights, airports = flights_and_airports(spark, data_dir)
+    store_sources(warehouse, spread(flights), airports)
     return warehouse

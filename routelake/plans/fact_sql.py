@@ -69,6 +69,22 @@ FROM trips t, LATERAL {_places_at_take_off("orgin")} o, LATERAL {_places_at_take
 FACT_AFTER_CHANGES = f"""{WITH_CORRECTED}
 SELECT {FACT_COLUMN_LIST} FROM ({joined(places="corrected")})"""
 
-COMPLETE_BATCHES = f"""{CLEANED}
-SELECT batch_id, line_no, flight, orgin, dept, stops, price FROM deliveries
-QUALIFY bool_and(stops IS NOT NULL AND price IS NOT NULL) OVER (PARTITION BY batch_id)"""
+AIRPORT_HISTORY = f"""{CLEANED},
+versions AS (
+    SELECT changed_ts, removed, {FILLED_AIRPORT} FROM airport_changes c WHERE c.iata IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY c.iata, changed_ts ORDER BY change_id DESC) = 1)
+SELECT *, NULL::TIMESTAMP AS valid_from,
+       (SELECT min(changed_ts) FROM versions n WHERE n.iata = p.iata) AS valid_to
+FROM places p
+UNION ALL
+SELECT * EXCLUDE (changed_ts, removed), changed_ts,
+       (SELECT min(changed_ts) FROM versions n WHERE n.iata = v.iata AND n.changed_ts > v.changed_ts)
+FROM versions v WHERE NOT removed"""
+
+CORRECTION_IMPACT = f"""{WITH_CORRECTED},
+editions AS (
+    SELECT origin_country, false AS changed FROM ({joined()})
+    UNION ALL SELECT origin_country, true FROM ({joined(places="corrected")}))
+SELECT origin_country, count(*) FILTER (NOT changed) AS flights_before,
+       count(*) FILTER (changed) AS flights_after, flights_after - flights_before AS difference
+FROM editions GROUP BY origin_country HAVING difference != 0"""

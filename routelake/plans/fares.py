@@ -32,6 +32,11 @@ def cheapest_airline_per_route(spark: SparkSession, data_dir: str) -> DataFrame:
     return fares.cheapest_airline_per_route(*flights_and_airports(spark, data_dir))
 
 
+def airline_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How cheap or dear each airline is against its rivals on the same routes."""
+    return fares.airline_price_index(*flights_and_airports(spark, data_dir))
+
+
 def country_connections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cheapest trip with one change of plane between each pair of countries."""
     return fares.country_connections(*flights_and_airports(spark, data_dir))

@@ -48,3 +48,15 @@ medians AS (
 SELECT flight, orgin, dept, price, route_median, if(price <= 0, 'not_positive', 'too_high') AS reason
 FROM trips LEFT JOIN medians USING (orgin, dept)
 WHERE price <= 0 OR (n >= 5 AND price > 10 * route_median)"""
+
+AIRLINE_PRICE_INDEX = f"""{WITH_FACT},
+offers AS (
+    SELECT origin_iata, dest_iata, flight, count(*) AS priced, sum(price) AS total
+    FROM fact WHERE price > 0 GROUP BY ALL),
+compared AS (
+    SELECT a.*, sum(b.total) / sum(b.priced) AS rival_mean
+    FROM offers a JOIN offers b USING (origin_iata, dest_iata) WHERE a.flight != b.flight
+    GROUP BY ALL)
+SELECT flight, count(*) AS routes, sum(priced)::BIGINT AS priced,
+       sum(total) / sum(priced * rival_mean) AS price_index
+FROM compared GROUP BY flight"""

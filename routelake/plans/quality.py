@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from routelake.operators import cleaning, quality
 from routelake.plans.inputs import flights_and_airports
 from routelake.schemas import AIRPORT_COLUMNS, FLIGHT_COLUMNS
+from routelake.sources.tables import read_table
 
 
 def check_required(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +36,11 @@ def duplicate_airport_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.duplicate_airport_codes(*flights_and_airports(spark, data_dir))
 
 
+def airline_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stray spellings that split an airline's flights in the reports."""
+    return quality.airline_name_variants(read_table(spark, data_dir, "flights"))
+
+
 def _for_both_tables(
     spark: SparkSession, data_dir: str, check: Callable[[DataFrame, Sequence[str]], DataFrame]
 ) -> DataFrame:

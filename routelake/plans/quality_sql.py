@@ -8,6 +8,8 @@ _COLUMNS = [
     *(("airports", column) for column in AIRPORT_COLUMNS),
 ]
 
+_SINGLE_SPACED = r"regexp_replace(flight, '[ \t\r\n]+', ' ', 'g')"
+
 _WITH_MATCHES = f"""{CLEANED},
 matches AS (
     SELECT *, (SELECT count(*) FROM places WHERE iata = orgin) AS o,
@@ -60,3 +62,12 @@ repeated AS (
 SELECT iata, airport_rows, distinct_rows, count(o) AS flights,
        coalesce(sum(o * d), 0)::BIGINT AS fact_rows
 FROM repeated LEFT JOIN matches ON iata IN (orgin, dept) GROUP BY ALL"""
+
+AIRLINE_NAME_VARIANTS = f"""
+WITH spellings AS (
+    SELECT flight, count(*) AS flights, {normalized(_SINGLE_SPACED)} AS airline
+    FROM flights WHERE flight IS NOT NULL GROUP BY flight)
+SELECT flight, flights,
+       first(flight) OVER (PARTITION BY airline ORDER BY flights DESC, flight) AS usual_name,
+       (sum(flights) OVER (PARTITION BY airline))::BIGINT AS airline_flights
+FROM spellings QUALIFY flight != usual_name"""

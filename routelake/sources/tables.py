@@ -4,6 +4,7 @@ from urllib.parse import unquote
 
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from routelake.schemas import TABLES
 from routelake.sources.paths import escape_glob, open_file
@@ -11,20 +12,33 @@ from routelake.sources.paths import escape_glob, open_file
 # Tables whose rows take far more work to unzip or parse than to shuffle.
 _COSTLY_ROWS = ("dataset_archives", "csv_records")
 
+# A backlog is taken up in micro-batches of this size, so that a stop costs little work.
+_BATCH_BYTES_PER_CORE = 1 << 30
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan an input table under its declared schema."""
     rows = spark.read.schema(TABLES[name]).parquet(f"{escape_glob(data_dir)}/{name}.parquet")
-    return rows.hint("rebalance") if name in _COSTLY_ROWS and _leaves_cores_idle(rows) else rows
+    return spread(rows) if name in _COSTLY_ROWS else rows
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Shuffle a Parquet scan over all cores, ahead of costly work, if it is too small to use them.
+
+    A scan of any real size is returned as it is.
+    """
+    return scan.hint("rebalance") if _leaves_cores_idle(scan) else scan
+
+
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A stream reader whose micro-batches are bounded by the size of the cluster."""
+    limit = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return spark.readStream.option("maxBytesPerTrigger", limit)
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, max_bytes_per_batch: int | None = None
-) -> DataFrame:
-    """Follow an input table as a stream under its declared schema, taking up files as they land."""
-    reader = spark.readStream.schema(TABLES[name])
-    if max_bytes_per_batch:
-        reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Follow an input table under its declared schema, taking up its files as they land."""
+    reader = file_stream(spark).schema(TABLES[name])
     # The file source accepts a single file, as well as a folder, only when it is named by a glob.
     return reader.parquet(f"{escape_glob(data_dir)}/{{{name}.parquet}}")
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from routelake.functions.csv_text import header_names
-from routelake.operators.csv_tables import typed_flight, with_fields
+from routelake.operators.csv_tables import typed_flights, with_flight_text
 from routelake.reporting import warn_about
 from routelake.schemas import FLIGHT_COLUMNS, FLIGHTS_FILE, FLIGHTS_HEADER
 from routelake.sinks.appends import write_load
@@ -30,13 +30,9 @@ def flights_in_blocks(blocks: DataFrame) -> DataFrame:
             for name, index in zip(FLIGHTS_HEADER, indexes)
         ),
     )
-    records = located.select("archive_id", "width", *indexes, F.explode("records").alias("raw"))
-    return (
-        with_fields(records.withColumn("record", as_text(F.col("raw"))))
-        .where("size(fields) <= width")
-        .withColumns(typed_flight([F.col(index) for index in indexes]))
-        .select("archive_id", *FLIGHT_COLUMNS)
-    )
+    raw = located.select("archive_id", "width", *indexes, F.explode("records").alias("raw"))
+    texts = with_flight_text(raw.withColumn("record", as_text(F.col("raw"))), map(F.col, indexes))
+    return typed_flights(texts.where("size(fields) <= width")).select("archive_id", *FLIGHT_COLUMNS)
 
 
 def stream_archive_ingest(archives: DataFrame, target: StreamTarget) -> StreamingQuery:

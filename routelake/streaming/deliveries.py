@@ -1,58 +1,53 @@
 """Streaming jobs over delivered lines of flights.
 
 A line may be resent at any time and must still count once, so no watermark is set and no row is
-dropped for being late. The keys of the lines seen are kept in RocksDB, on disk and spread evenly
-over the executors by batch and line number.
+dropped for being late. The streams keep no state: each micro-batch looks its lines up in the table
+it adds to, as ``routelake.sinks.lines`` describes.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from routelake.jobs.deliveries import cleaned_lines
+from routelake.jobs.fact import append_fact_rows
 from routelake.operators.cleaning import any_null, fill_unknown
-from routelake.operators.fact import fact_flights
-from routelake.schemas import LINE_KEY
-from routelake.sinks.appends import write_load
+from routelake.operators.deliveries import is_late
+from routelake.schemas import FLIGHT_COLUMNS, LINE_KEY
+from routelake.sinks.appends import LOAD_ID
+from routelake.sinks.lines import new_lines, with_filed_month, write_lines
 from routelake.sinks.warehouse import Warehouse
 from routelake.streaming.runner import StreamTarget
 
 LINES_TABLE = "streamed_flights"
 QUARANTINE_TABLE = "streamed_flights_quarantine"
 FACT_TABLE = "streamed_fact_flights"
+DEPARTURE_LINES_TABLE = "departure_lines"
 DAILY_DEPARTURES_TABLE = "daily_departures"
 LATEST_FARES_TABLE = "latest_fares"
 
-LATE_AFTER_HOURS = 24
-
 
 def stream_append_load(deliveries: DataFrame, target: StreamTarget) -> StreamingQuery:
     """Append each line once: to the required-column table if complete, else to the quarantine."""
+    incomplete = any_null(FLIGHT_COLUMNS)
 
     def write(warehouse: Warehouse, lines: DataFrame, load_id: str) -> None:
-        incomplete = any_null(lines.columns)
-        lines.persist()
-        try:
-            write_load(warehouse, lines.where(incomplete), QUARANTINE_TABLE, load_id)
-            write_load(warehouse, lines.where(~incomplete), LINES_TABLE, load_id, required=True)
-        finally:
-            lines.unpersist()
+        set_aside = new_lines(warehouse, lines.where(incomplete), QUARANTINE_TABLE, load_id)
+        write_lines(warehouse, set_aside, QUARANTINE_TABLE, load_id)
+        accepted = new_lines(warehouse, lines.where(~incomplete), LINES_TABLE, load_id)
+        write_lines(warehouse, accepted, LINES_TABLE, load_id, required=True)
 
-    return target.start(_each_line_once(cleaned_lines(deliveries)), write)
+    return target.start(fill_unknown(with_filed_month(deliveries, FLIGHT_COLUMNS)), write)
 
 
 def stream_fact_flights(
     deliveries: DataFrame, airports: DataFrame, target: StreamTarget
 ) -> StreamingQuery:
     """Append the fact rows of each line once, with the line's batch and number."""
-    lines = _each_line_once(cleaned_lines(deliveries))
 
-    def write(warehouse: Warehouse, batch: DataFrame, load_id: str) -> None:
-        write_load(warehouse, fact_flights(batch, airports, carry=LINE_KEY), FACT_TABLE, load_id)
+    def write(warehouse: Warehouse, lines: DataFrame, load_id: str) -> None:
+        append_fact_rows(warehouse, lines, airports, FACT_TABLE, load_id)
 
-    return target.start(lines, write)
+    return target.start(with_filed_month(deliveries, FLIGHT_COLUMNS), write)
 
 
 def stream_daily_departures(deliveries: DataFrame, target: StreamTarget) -> StreamingQuery:
@@ -60,52 +55,49 @@ def stream_daily_departures(deliveries: DataFrame, target: StreamTarget) -> Stre
 
     A late line corrects the day it belongs to, however long ago that day was stored.
     """
-    lines = deliveries.where("flight_ts IS NOT NULL").selectExpr(
-        *LINE_KEY,
-        "date(flight_ts) AS day",
-        "orgin",
-        f"batch_ts > flight_ts + INTERVAL {LATE_AFTER_HOURS} HOURS AS late",
-    )
-    counts = (
-        _each_line_once(fill_unknown(lines))
-        .groupBy("day", "orgin")
-        .agg(F.count("*").alias("flights"), F.count_if("late").alias("late_flights"))
+    departures = deliveries.where("flight_ts IS NOT NULL").withColumns(
+        {"day": F.col("flight_ts").cast("date"), "late": is_late()}
     )
 
-    def write(warehouse: Warehouse, updated: DataFrame, _: str) -> None:
-        # Counts only grow, so the larger of the stored and the updated count is the current one.
-        largest = [F.max(name).alias(name) for name in ("flights", "late_flights")]
-        merged = _merged(warehouse, DAILY_DEPARTURES_TABLE, updated, ["day", "orgin"], largest)
-        warehouse.replace_table(merged, DAILY_DEPARTURES_TABLE)
+    def write(warehouse: Warehouse, lines: DataFrame, load_id: str) -> None:
+        unseen = new_lines(warehouse, lines, DEPARTURE_LINES_TABLE, load_id)
+        write_lines(warehouse, unseen, DEPARTURE_LINES_TABLE, load_id)
+        _add_to_daily_counts(warehouse, load_id)
 
-    return target.start(counts, write, mode="update")
+    return target.start(fill_unknown(with_filed_month(departures, ["day", "orgin", "late"])), write)
 
 
 def stream_latest_fare(deliveries: DataFrame, target: StreamTarget) -> StreamingQuery:
     """Keep each airline's most recently filed fare on each route.
 
-    Taking the latest line is unaffected by order and repeats, so the table is the only state.
+    Taking the latest line is unaffected by order and repeats, so no line needs to be looked up.
     """
     key = ["flight", "orgin", "dept"]
     filing = ["batch_ts", *LINE_KEY, "price"]
-    fares = fill_unknown(deliveries.where("price IS NOT NULL").select(*key, *filing))
-
-    def write(warehouse: Warehouse, batch: DataFrame, _: str) -> None:
-        latest = [F.max(F.struct(*filing)).alias("latest")]
-        merged = _merged(warehouse, LATEST_FARES_TABLE, batch, key, latest)
-        warehouse.replace_table(merged.select(*key, "latest.*"), LATEST_FARES_TABLE)
-
-    return target.start(fares, write)
 
+    def write(warehouse: Warehouse, fares: DataFrame, _: str) -> None:
+        if warehouse.exists(LATEST_FARES_TABLE):
+            fares = fares.unionByName(warehouse.scan_table(LATEST_FARES_TABLE))
+        latest = fares.groupBy(*key).agg(F.max(F.struct(*filing)).alias("latest"))
+        warehouse.replace_table(latest.select(*key, "latest.*"), LATEST_FARES_TABLE)
 
-def _each_line_once(lines: DataFrame) -> DataFrame:
-    return lines.dropDuplicates(list(LINE_KEY))
+    priced = deliveries.where("price IS NOT NULL").select(*key, *filing)
+    return target.start(fill_unknown(priced), write)
 
 
-def _merged(
-    warehouse: Warehouse, table: str, rows: DataFrame, key: Sequence[str], keep: Sequence[Column]
-) -> DataFrame:
-    """One row per key out of the stored rows, if there are any, and the new ones."""
-    if warehouse.exists(table):
-        rows = rows.unionByName(warehouse.scan_table(table))
-    return rows.groupBy(*key).agg(*keep)
+def _add_to_daily_counts(warehouse: Warehouse, load_id: str) -> None:
+    """Add one load's lines to the counts, which name the last load that they include."""
+    in_load = F.col(LOAD_ID) == load_id
+    counts = (
+        warehouse.scan_table(DEPARTURE_LINES_TABLE)
+        .where(in_load)
+        .selectExpr("day", "orgin", "1L AS flights", "bigint(late) AS late_flights")
+    )
+    if warehouse.exists(DAILY_DEPARTURES_TABLE):
+        stored = warehouse.scan_table(DAILY_DEPARTURES_TABLE)
+        if not stored.where(in_load).isEmpty():
+            return
+        counts = counts.unionByName(stored.drop(LOAD_ID))
+    totals = (F.sum(name).alias(name) for name in ("flights", "late_flights"))
+    summed = counts.groupBy("day", "orgin").agg(*totals, F.lit(load_id).alias(LOAD_ID))
+    warehouse.replace_table(summed, DAILY_DEPARTURES_TABLE)

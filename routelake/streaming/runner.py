@@ -4,22 +4,17 @@ After a stop, Spark replays the last unfinished micro-batch from the checkpoint.
 is safe to replay, so no row is lost or stored twice.
 """
 
-import hashlib
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from routelake import settings
 from routelake.sinks.warehouse import Warehouse
 
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+# Spark's id of a streaming query, which lasts as long as its checkpoint does.
+_QUERY_ID = "sql.streaming.queryId"
 
 # Takes the warehouse, a micro-batch and a name for it that stays the same when it is replayed.
 BatchWriter = Callable[[Warehouse, DataFrame, str], None]
@@ -39,26 +34,14 @@ class StreamTarget:
 
     def start(self, rows: DataFrame, write: BatchWriter, mode: str = "append") -> StreamingQuery:
         """Start a query that hands each micro-batch of ``rows`` to the writer."""
-        stream_name = hashlib.sha256(self.checkpoint.encode()).hexdigest()[:12]
 
         def write_batch(batch: DataFrame, epoch: int) -> None:
-            warehouse = replace(self.warehouse, spark=batch.sparkSession)
-            write(warehouse, batch, f"{stream_name}-{epoch}")
+            spark = batch.sparkSession
+            load_id = f"{spark.sparkContext.getLocalProperty(_QUERY_ID)}-{epoch}"
+            write(replace(self.warehouse, spark=spark), batch, load_id)
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = rows.writeStream.outputMode(mode).option("checkpointLocation", self.checkpoint)
-        with _defaults(rows.sparkSession, _STATE_ON_DISK):
+        # A query copies the session's settings when it starts.
+        with settings.defaults(rows.sparkSession, settings.STATE_ON_DISK):
             return writer.trigger(**trigger).foreachBatch(write_batch).start()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply those settings that the session has not made itself. A query copies them at start."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -3,7 +3,7 @@
 import pytest
 
 from routelake.cli import main
-from routelake.plans import catalogue, dashboard_sql, fact_sql
+from routelake.plans import catalogue, dashboard_sql, deliveries_sql, fact_sql
 from tests.support import assert_matches_sql, zipped
 
 FLIGHTS = "Flight,Orgin,Dept,Stops,Price\nAlpha,VQX,007,0,10\nBeta,VQX,007,x,20\n"
@@ -51,7 +51,7 @@ def test_unpack_then_load_the_folder(run, warehouse, tmp_path):
 def test_deliveries_in_batch_and_as_a_stream(run, warehouse, folders, tmp_path):
     data = folders["awkward"]
     assert run("append-load", "--data", data) == 0
-    assert_matches_sql(warehouse.scan_table("delivered_flights"), data, fact_sql.COMPLETE_BATCHES)
+    assert_matches_sql(warehouse.scan_table("delivered_flights"), data, deliveries_sql.COMPLETE_BATCHES)
     assert run("stream", "fact", "--data", data, "--checkpoint", tmp_path) == 0
     assert not warehouse.scan_table("streamed_fact_flights").isEmpty()
 

@@ -5,6 +5,8 @@ import pytest
 from routelake.plans import (
     dashboard,
     dashboard_sql,
+    deliveries,
+    deliveries_sql,
     fact,
     fact_sql,
     fares,
@@ -58,7 +60,14 @@ CASES = {
     fact.fact_flights_repaired: fact_sql.FACT_FLIGHTS_REPAIRED,
     fact.fact_flights_as_of: fact_sql.FACT_FLIGHTS_AS_OF,
     fact.refresh_fact_after_changes: fact_sql.FACT_AFTER_CHANGES,
-    fact.append_load: fact_sql.COMPLETE_BATCHES,
+    deliveries.append_load: deliveries_sql.COMPLETE_BATCHES,
+    deliveries.delivery_audit: deliveries_sql.DELIVERY_AUDIT,
+    deliveries.filing_delays: deliveries_sql.FILING_DELAYS,
+    fact.airport_history: fact_sql.AIRPORT_HISTORY,
+    fact.correction_impact: fact_sql.CORRECTION_IMPACT,
+    quality.airline_name_variants: quality_sql.AIRLINE_NAME_VARIANTS,
+    fares.airline_price_index: fares_sql.AIRLINE_PRICE_INDEX,
+    dashboard.route_turnover: dashboard_sql.ROUTE_TURNOVER,
     quality.check_required: quality_sql.CHECK_REQUIRED,
     quality.profile_columns: quality_sql.PROFILE_COLUMNS,
     quality.fact_reconciliation: quality_sql.FACT_RECONCILIATION,

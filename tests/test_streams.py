@@ -116,9 +116,24 @@ def test_zip_files_landing_in_a_folder_and_overlong_rows(spark, warehouse, tmp_p
     assert_rows(flights, [("Kept", "AAA", "unknown", None, None)])
 
 
+def test_lines_need_no_state_and_outlive_a_lost_checkpoint(
+    spark, warehouse, tmp_path, folders, expected
+):
+    for checkpoint in ("lost", "new"):
+        lines = stream_table(spark, folders["awkward"], "flight_batches")
+        target = StreamTarget(warehouse, str(tmp_path / checkpoint))
+        query = deliveries.stream_daily_departures(lines, target)
+        query.awaitTermination()
+        assert not query.lastProgress.stateOperators
+    counts = expected(streams_sql.DAILY_DEPARTURES)
+    assert_stored(warehouse, deliveries.DAILY_DEPARTURES_TABLE, counts)
+
+
 def test_state_is_kept_on_disk_without_changing_the_session(spark, warehouse, tmp_path, folders):
-    lines = stream_table(spark, folders["awkward"], "flight_batches")
-    query = deliveries.stream_append_load(lines, StreamTarget(warehouse, str(tmp_path)))
+    volumes = stream_table(spark, folders["awkward"], "dataset_archives")
+    query = archives.stream_archive_ingest(volumes, StreamTarget(warehouse, str(tmp_path)))
     query.awaitTermination()
     assert any("rocksdb" in name for name in query.lastProgress.stateOperators[0].customMetrics)
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+    loads = warehouse.scan_table(archives.FLIGHTS_TABLE).select("load_id").distinct()
+    assert_rows(loads, [(f"{query.id}-0",)])
