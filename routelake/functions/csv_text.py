@@ -1,4 +1,4 @@
-"""From the text of a CSV record to its fields.
+"""From CSV text to its records, and from a record to its fields.
 
 Spark's own CSV functions need the number of columns in advance and cannot tell a short record
 from an overlong one. These expressions give the fields as an array, so one job can read files of
@@ -13,6 +13,16 @@ _INSIDE_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
 _FIELD_AND_COMMA = rf'((?:"{_INSIDE_QUOTES}")?[^,]*+),'
 _ENCLOSING_QUOTES = rf'\A"({_INSIDE_QUOTES})"'
 
+# A non-blank record without its line end. A quote opens a quoted stretch only at a field's start.
+RECORD = rf'(?:[^"\r\n]++|(?<![^,\r\n])"{_INSIDE_QUOTES}"?|")++'
+
+
+def split_records(text: Column) -> Column:
+    """Split text that holds whole records at the line ends outside quotes. Some may be blank."""
+    is_plain = ~text.contains('"') & ~text.contains("\r")
+    by_pattern = F.regexp_extract_all(text, F.lit(RECORD), 0)
+    return F.when(is_plain, F.split(text, "\n")).otherwise(by_pattern)
+
 
 def raw_fields(record: Column) -> Column:
     """Split a record at the commas outside quotes. The fields keep their quotes."""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routelake.operators.cleaning import fill_unknown
-from routelake.operators.fact import SIDES, airport_role, fact_flights, project_fact
+from routelake.operators.fact import SIDES, airport_role, code_matches, fact_flights, project_fact
 from routelake.operators.traffic import count_flights, route_traffic
 from routelake.schemas import AIRPORT_COLUMNS, FACT_COLUMNS
 
@@ -50,12 +50,12 @@ def fact_flights_as_of(flights: DataFrame, airports: DataFrame, changes: DataFra
     """
     history = airport_history(airports, changes)
     rows = fill_unknown(flights)
-    for side, code in SIDES.items():
-        in_force = f"""
-            {code} = {side}_iata
-            AND ({side}_valid_from IS NULL OR {side}_valid_from <= flight_ts)
-            AND coalesce(flight_ts < {side}_valid_to, true)"""
-        rows = rows.join(airport_role(history, side, _VALIDITY), F.expr(in_force))
+    for side in SIDES:
+        in_force = F.expr(
+            f"({side}_valid_from IS NULL OR {side}_valid_from <= flight_ts)"
+            f" AND coalesce(flight_ts < {side}_valid_to, true)"
+        )
+        rows = rows.join(airport_role(history, side, _VALIDITY), code_matches(side) & in_force)
     return project_fact(rows, ["flight_ts"])
 
 

@@ -45,14 +45,24 @@ def airport_role(airports: DataFrame, side: str, extra: Sequence[str] = ()) -> D
     return airports.selectExpr(*(f"{name} AS {side}_{name}" for name in (*_DETAILS, *extra)))
 
 
+def code_matches(side: str) -> Column:
+    """The join condition between a flight's code at one end and an ``airport_role`` for that end.
+
+    Spark finds a bigint key in about half the time of a string, so the key is the codes' hash. The
+    codes themselves must be equal too; written with ``=``, they would become part of the key.
+    """
+    code, listed = F.col(SIDES[side]), F.col(f"{side}_iata")
+    return (F.xxhash64(code) == F.xxhash64(listed)) & code.between(listed, listed)
+
+
 def join_origin(flights: DataFrame, airports: DataFrame) -> DataFrame:
     """Pair each flight with every airport listed under its origin code."""
-    return flights.join(airport_role(airports, "origin"), F.expr("orgin = origin_iata"))
+    return flights.join(airport_role(airports, "origin"), code_matches("origin"))
 
 
 def join_destination(flights: DataFrame, airports: DataFrame) -> DataFrame:
     """Pair each flight with every airport listed under its destination code."""
-    return flights.join(airport_role(airports, "dest"), F.expr("dept = dest_iata"))
+    return flights.join(airport_role(airports, "dest"), code_matches("dest"))
 
 
 def join_airports(flights: DataFrame, airports: DataFrame) -> DataFrame:
@@ -98,7 +108,7 @@ def fact_flights_repaired(flights: DataFrame, airports: DataFrame) -> DataFrame:
     rows = flights.withColumns({code: normalized_code(F.col(code)) for code in SIDES.values()})
     for side, code in SIDES.items():
         role = airport_role(one_per_code, side)
-        rows = rows.join(role, F.expr(f"{code} = {side}_iata"), "left").withColumns(
+        rows = rows.join(role, code_matches(side), "left").withColumns(
             {
                 f"{side}_matched": F.isnotnull(f"{side}_iata"),
                 f"{side}_iata": F.expr(f"if({code} = '', '{UNKNOWN}', {code})"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from routelake.functions.values import UNKNOWN
 from routelake.operators.cleaning import fill_unknown
-from routelake.operators.fact import SIDES
+from routelake.operators.fact import SIDES, join_airports
 from routelake.operators.traffic import AVG_PRICE, price_stats, roll_up, route_traffic
 from routelake.scratch import materialize
 
@@ -115,7 +115,9 @@ def country_connections(flights: DataFrame, airports: DataFrame) -> DataFrame:
     Legs are reduced to those before they meet, so the work at a hub depends on the number of
     countries and not on its flights.
     """
-    legs = route_traffic(flights.where("price > 0"), airports)
+    routes = roll_up(flights.where("price > 0"), *SIDES.values())
+    # Stored, because the three uses below have different filters and would each scan the flights.
+    legs = join_airports(materialize(routes.select(*SIDES.values(), "min_price")), airports)
 
     def cheapest(country: str, other: str, name: str) -> DataFrame:
         known = legs.where(f"{country} != '{UNKNOWN}' AND {other} != '{UNKNOWN}'")

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# A Parquet row group is read by one task. Small ones let many tasks share what one task wrote.
+_ROW_GROUP_BYTES = 4 << 20
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """Return this application's folder under ``spark.checkpoint.dir``.
@@ -41,7 +44,8 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = fresh_folder(spark, "rows")
-    rows.write.partitionBy(*partition_by).parquet(folder)
+    writer = rows.write.option("parquet.block.size", _ROW_GROUP_BYTES)
+    writer.partitionBy(*partition_by).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -24,7 +24,6 @@ RANGE_BYTES = 32 << 20
 
 _ENDINGS = "file_id bigint, path string, start bigint, if_outside boolean, if_inside boolean"
 _BLOCKS = "file_id bigint, start bigint, records array<binary>"
-_RUN_ON_BYTES = 64 << 10
 
 
 def discover_csvs(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,6 +119,7 @@ def _read_range(file_id: int, path: str, start: int, in_quotes: bool, length: in
         text = _lines_from(stream, start, length)
         found, rest = records.cut(b'"' + text if in_quotes else text)
         if rest and (found or not in_quotes):
-            found.append(next(records.record_blocks(stream, rest, _RUN_ON_BYTES))[0])
+            last, _ = records.split_first(records.text_blocks(stream, rest))
+            found.append(last)
     begun_here = found[1:] if in_quotes else found
     yield {"file_id": file_id, "start": start, "records": [record for record in begun_here if record]}

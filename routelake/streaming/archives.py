@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from routelake.functions.csv_text import header_names
+from routelake.functions.csv_text import header_names, split_records
 from routelake.operators.csv_tables import typed_flights, with_flight_text
 from routelake.reporting import warn_about
 from routelake.schemas import FLIGHT_COLUMNS, FLIGHTS_FILE, FLIGHTS_HEADER
 from routelake.sinks.appends import write_load
 from routelake.sinks.warehouse import Warehouse
 from routelake.sources.archives import csv_blocks
-from routelake.sources.tasks import as_text
 from routelake.streaming.runner import StreamTarget
 
 FLIGHTS_TABLE = "archived_flights"
@@ -23,23 +22,28 @@ def flights_in_blocks(blocks: DataFrame) -> DataFrame:
     indexes = [f"{name}_index" for name in FLIGHT_COLUMNS]
     located = blocks.withColumn("names", header_names(F.col("header"))).selectExpr(
         "archive_id",
-        "records",
+        "text",
         "size(names) AS width",
         *(
             f"int(array_position(names, '{name}')) - 1 AS {index}"
             for name, index in zip(FLIGHTS_HEADER, indexes)
         ),
     )
-    raw = located.select("archive_id", "width", *indexes, F.explode("records").alias("raw"))
-    texts = with_flight_text(raw.withColumn("record", as_text(F.col("raw"))), map(F.col, indexes))
+    record = F.explode(split_records(F.col("text"))).alias("record")
+    records = located.select("archive_id", "width", *indexes, record)
+    texts = with_flight_text(records, map(F.col, indexes))
     return typed_flights(texts.where("size(fields) <= width")).select("archive_id", *FLIGHT_COLUMNS)
 
 
 def stream_archive_ingest(archives: DataFrame, target: StreamTarget) -> StreamingQuery:
-    """Append the flights of each archive once, and list the archives that cannot be read."""
+    """Append the flights of each archive once, and list the archives that cannot be read.
+
+    The state is one id per archive. Unzipped text is shuffled in blocks, so a very large volume is
+    parsed and written by all tasks.
+    """
 
     def write(warehouse: Warehouse, batch: DataFrame, load_id: str) -> None:
-        blocks = csv_blocks(batch, FLIGHTS_FILE).persist()
+        blocks = csv_blocks(batch, FLIGHTS_FILE).repartition("archive_id", "part").persist()
         try:
             write_load(warehouse, flights_in_blocks(blocks), FLIGHTS_TABLE, load_id)
             unreadable = blocks.where("member IS NULL").select("archive_id")

@@ -22,6 +22,23 @@ def fields(record):
     return next(csv.reader(io.StringIO(record, newline="")))
 
 
+def records_in(text):
+    """The non-blank records of a text as written, cut where the csv module cuts them."""
+    found, taken = [], []
+
+    def lines():
+        for line in io.StringIO(text, newline=""):
+            taken.append(line)
+            yield line
+        taken.append("")
+
+    for row in csv.reader(lines()):
+        if row:
+            found.append("".join(taken[:-1]) + taken[-1].rstrip("\r\n"))
+        taken.clear()
+    return found
+
+
 def present(text):
     return None if text is None or text in STR_NA_VALUES else text
 

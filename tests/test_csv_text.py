@@ -9,10 +9,16 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from routelake.functions.csv_text import column_names, header_names, raw_fields, unquote
+from routelake.functions.csv_text import (
+    column_names,
+    header_names,
+    raw_fields,
+    split_records,
+    unquote,
+)
 from routelake.functions.names import table_name
 from routelake.sources import records
-from tests.brute_force import fields
+from tests.brute_force import fields, records_in
 from tests.support import assert_rows, frame
 
 
@@ -20,12 +26,26 @@ from tests.support import assert_rows, frame
 @given(st.text(alphabet='a,"\r\né\\', max_size=40), st.integers(1, 8))
 def test_records_are_cut_where_the_csv_module_cuts_them(text, block_bytes):
     blocks = records.file_blocks(io.BytesIO(text.encode()), block_bytes)
-    found = [fields(record.decode()) for block in blocks for record in block]
+    found = [fields(record) for block in blocks for record in records_in(block.decode())]
     assert found == [row for row in csv.reader(io.StringIO(text, newline="")) if row]
 
 
-def test_byte_order_mark_is_not_part_of_the_first_record():
-    assert list(records.file_blocks(io.BytesIO(b'\xef\xbb\xbf"a\nb",c\n'))) == [[b'"a\nb",c']]
+def test_spark_splits_records_where_the_csv_module_does(spark):
+    chance = random.Random(3)
+    alphabets = ('a,"\r\né', "a,\n", "a,\r\n")
+    texts = ["".join(chance.choices(chance.choice(alphabets), k=n % 40)) for n in range(3000)]
+    texts.append('a,"' + '""\n' * 100_000 + '"\nb')
+    found = frame(spark, "text string", [(text,) for text in texts]).select(
+        "text", F.array_remove(split_records(F.col("text")), "")
+    )
+    assert_rows(found, [(text, records_in(text)) for text in texts])
+
+
+@pytest.mark.parametrize("block_bytes", [1, 100])
+def test_header_follows_the_byte_order_mark_and_blank_lines(block_bytes):
+    stream = io.BytesIO(b'\xef\xbb\xbf\r\n"a\nb",c\n1,2')
+    header, rest = records.split_first(records.file_blocks(stream, block_bytes))
+    assert (header, b"".join(rest)) == (b'"a\nb",c', b"\n1,2")
 
 
 def test_fields_survive_being_written_as_csv(spark):

@@ -1,12 +1,12 @@
 """Listing a landing folder and reading its files in byte ranges."""
 
-import io
 import random
 
 import pytest
 
 from routelake.jobs.table_plans import scan_csv_file
-from routelake.sources import landing, records
+from routelake.sources import landing
+from tests.brute_force import records_in
 from tests.support import assert_rows
 
 
@@ -36,8 +36,7 @@ def test_ranges_give_the_records_of_one_sequential_read(spark, tmp_path, range_b
     lines = csv.records.orderBy("record_id").collect()
     assert csv.files.count() == len(texts)
     for file in csv.files.collect():
-        blocks = records.file_blocks(io.BytesIO(texts[file.file_name].encode()))
-        expected = [record.decode() for block in blocks for record in block] or [None]
+        expected = records_in(texts[file.file_name].removeprefix("\ufeff")) or [None]
         assert [file.header, *(x.record for x in lines if x.file_id == file.file_id)] == expected
 
 
