@@ -5,10 +5,12 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from routelake.jobs import dashboard, deliveries, fact, ingest
+from routelake.models.price import PriceModel
 from routelake.plans import catalogue
+from routelake.plans.inputs import flights_and_airports
 from routelake.reporting import StepFailed, log, step
 from routelake.schemas import FACT_TABLE
 from routelake.sinks.warehouse import Warehouse
@@ -35,8 +37,9 @@ _OPTIONS = {
     "--country": {"action": "append", "help": "an origin country to keep; may be repeated"},
     "--data": {"help": "the folder that holds the input tables as <name>.parquet"},
     "--every": {"help": "keep running at this interval, such as '5 minutes'"},
-    "--folder": {"help": "the landing folder of CSV files"},
+    "--folder": {"help": "a landing folder of CSV files, or one such file"},
     "--lake": {"help": "the root of the lake"},
+    "--model": {"help": "the folder of a fare model"},
     "--output": {"help": "write the result as Parquet to this new folder instead of showing it"},
     "--overwrite": {"action": "store_true", "help": "replace the fact if it exists"},
     "--run-id": {"help": "repeat the id of a stopped run to skip the tables it finished"},
@@ -71,7 +74,7 @@ def quarantine(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def build_fact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Build the fact from the stored flights and airports, first storing them if --data is given."""
+    """Build the fact from the stored flights and airports; --data stores those first."""
     warehouse = _warehouse(spark, args)
     if args.data:
         tables = (read_table(spark, args.data, name) for name in ("flights", "airports"))
@@ -105,6 +108,17 @@ def refresh_dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
     dashboard.publish_cube(warehouse, warehouse.scan_table(FACT_TABLE))
 
 
+def fit_fares(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Learn fares from all priced flights, and store the model in a new folder."""
+    PriceModel.fit(*flights_and_airports(spark, args.data), args.model)
+
+
+def predict_fares(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Give each delivered flight the fare that a stored model expects."""
+    flights = read_table(spark, args.data, "flight_batches")
+    _deliver(PriceModel(spark, args.model).predict(flights), args.output)
+
+
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a streaming job over an input table, from where its checkpoint left off."""
     start, followed, static = _STREAMS[args.name]
@@ -122,11 +136,7 @@ def stream_zips(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query over a data folder."""
-    result = catalogue.queries()[args.name](spark, args.data)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(truncate=40)
+    _deliver(catalogue.queries()[args.name](spark, args.data), args.output)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -134,9 +144,14 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="routelake", description=__doc__)
     parser.add_argument("--database", default="flights", help="the warehouse database")
     parser.add_argument("--location", help="where to create the database if it is absent")
+    parser.add_argument(
+        "--conf", action="append", default=[], type=_setting, help="a Spark setting as key=value"
+    )
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(run: Callable, required: str, optional: str = "", **details: object) -> argparse.ArgumentParser:
+    def add(
+        run: Callable, required: str, optional: str = "", **details: object
+    ) -> argparse.ArgumentParser:
         name, summary = run.__name__.replace("_", "-"), inspect.getdoc(run)
         command = commands.add_parser(name, help=summary, description=summary, **details)
         command.set_defaults(run=run, command=name)
@@ -155,6 +170,8 @@ def build_parser() -> argparse.ArgumentParser:
     add(extend_fact, "--data")
     add(correct_airports, "--data")
     add(refresh_dashboard, "", "--country")
+    add(fit_fares, "--data --model")
+    add(predict_fares, "--data --model", "--output")
     add(stream, "--data --checkpoint", "--every").add_argument("name", choices=_STREAMS)
     add(stream_zips, "--archives --checkpoint", "--every")
     listing = {"epilog": catalogue.describe(), "formatter_class": argparse.RawTextHelpFormatter}
@@ -169,7 +186,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"routelake {args.command}").getOrCreate()
+    builder = SparkSession.builder.appName(f"routelake {args.command}")
+    spark = builder.config(map=dict(args.conf)).getOrCreate()
     try:
         with step(args.command):
             args.run(spark, args)
@@ -179,6 +197,20 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"{text!r} is not of the form key=value")
+    return key, value
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(truncate=40)
+
+
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
         log.warning("this session has no metastore, so a later command will not find its tables")

@@ -13,7 +13,9 @@ ANSWERS_TABLE = "dashboard_answers"
 CUBE_TABLE = "dashboard_cube"
 
 
-def publish_answers(warehouse: Warehouse, origin_countries: Sequence[str] | None = None) -> DataFrame:
+def publish_answers(
+    warehouse: Warehouse, origin_countries: Sequence[str] | None = None
+) -> DataFrame:
     """Answer the five questions from the stored fact, replacing the earlier answers."""
     fact = filter_origin(warehouse.scan_table(FACT_TABLE), origin_countries)
     warehouse.replace_table(dashboard_answers(fact), ANSWERS_TABLE)

@@ -53,7 +53,7 @@ def stored_airports(warehouse: Warehouse) -> DataFrame:
 def save_fact(
     warehouse: Warehouse, fact: DataFrame, table: str = FACT_TABLE, mode: str = "errorifexists"
 ) -> None:
-    """Store the fact. An existing table raises ``TableExistsError`` unless mode is ``overwrite``."""
+    """Store the fact. An existing table raises ``TableExistsError`` unless it is overwritten."""
     if mode == "errorifexists":
         warehouse.create_table(fact, table)
     elif mode == "overwrite":

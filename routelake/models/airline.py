@@ -29,8 +29,9 @@ class AirlineModel:
     def fit(cls, flights: DataFrame) -> "AirlineModel":
         """Learn from the flights that name their airline."""
         counts = fill_unknown(count_flights(flights.where("flight IS NOT NULL"), "flight", *_CODES))
+        levels = [["flight", *codes] for codes in (*_FALLBACKS, ())]
         leaders = materialize(
-            counts.groupingSets([["flight", *codes] for codes in (*_FALLBACKS, ())], "flight", *_CODES)
+            counts.groupingSets(levels, "flight", *_CODES)
             .agg(F.sum("flights").alias("flights"))
             .groupBy(*_CODES)
             .agg(F.expr("min_by(flight, struct(-flights, flight)) AS leader"))

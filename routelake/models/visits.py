@@ -5,7 +5,9 @@ and wave are fitted by least squares, for all countries in one aggregation, and
 by as much as the country's own noise makes them doubtful.
 """
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routelake.operators.trends import visits_by_month
@@ -14,6 +16,17 @@ from routelake.operators.trends import visits_by_month
 _TYPICAL_GROWTH = 0.10
 _TYPICAL_WAVE = 0.25
 
+_MONTHS = range(1, 13)
+
+
+@dataclass(frozen=True)
+class _Term:
+    """A curve over ``month``, its sum of squares over the history, and its typical coefficient."""
+
+    curve: Column
+    squares: float
+    typical: float
+
 
 def forecast_country_visits(fact: DataFrame, year: int, history_years: int = 3) -> DataFrame:
     """Forecast the months of ``year`` from the years before it, beside the ``actual`` landings.
@@ -22,48 +35,65 @@ def forecast_country_visits(fact: DataFrame, year: int, history_years: int = 3)
     """
     if history_years < 2:
         raise ValueError("growth can only be measured over two or more years")
-    months = 12 * history_years
-    offsets = [index - (history_years - 1) / 2 for index in range(history_years)]
-    middle_year = year - (history_years + 1) / 2
-    # The terms are orthogonal over whole years. For each: its SQL, its sum of squares, its prior.
-    terms = {
-        "growth": (f"(year(month) - {middle_year}D)", 12 * sum(x * x for x in offsets), _TYPICAL_GROWTH),
-        "cosine": ("cos(pi() * month(month) / 6)", months / 2, _TYPICAL_WAVE),
-        "sine": ("sin(pi() * month(month) / 6)", months / 2, _TYPICAL_WAVE),
+    history = range(year - history_years, year)
+    middle = sum(history) / len(history)
+    offsets = [past - middle for past in history]
+    terms = _terms(middle, offsets)
+    visits = visits_by_month(fact).where(F.year("month").between(history.start, year))
+    fitted = _shrunk(_least_squares(visits, terms, history), terms, 12 * history_years)
+
+    growth, cosine, sine = (F.col(name) * term.curve for name, term in terms.items())
+    mean_growth = sum(F.exp(F.col("growth") * offset) for offset in offsets) / history_years
+    wave = F.greatest(F.lit(0.0), 1 + cosine + sine)
+    forecast = F.col("level") * F.exp(growth) / mean_growth * wave
+    return (
+        fitted.select("*", F.posexplode("actuals").alias("index", "actual"))
+        .withColumn("month", F.make_date(F.lit(year), F.col("index") + 1, F.lit(1)))
+        .select("dest_country", "month", "actual", forecast.alias("forecast"))
+    )
+
+
+def _terms(middle_year: float, offsets: list[float]) -> dict[str, _Term]:
+    """The model's curves. Over whole years they are orthogonal, so each is fitted on its own."""
+    angle = F.pi() * F.month("month") / 6
+    wave_squares = 6.0 * len(offsets)
+    growth_squares = 12.0 * sum(offset**2 for offset in offsets)
+    return {
+        "growth": _Term(F.year("month") - middle_year, growth_squares, _TYPICAL_GROWTH),
+        "cosine": _Term(F.cos(angle), wave_squares, _TYPICAL_WAVE),
+        "sine": _Term(F.sin(angle), wave_squares, _TYPICAL_WAVE),
     }
-    past = f"FILTER (WHERE year(month) < {year})"
-    series = (
-        visits_by_month(fact)
-        .where(f"year(month) BETWEEN {year - history_years} AND {year}")
-        .groupBy("dest_country")
+
+
+def _least_squares(visits: DataFrame, terms: dict[str, _Term], history: range) -> DataFrame:
+    """Per country with a history: its level, its coefficients and the following year's actuals."""
+    is_past = F.year("month") < history.stop
+    past = F.when(is_past, F.col("flights"))
+    actuals = (
+        F.sum(F.when(~is_past & (F.month("month") == month), F.col("flights")).otherwise(0))
+        for month in _MONTHS
+    )
+    return (
+        visits.groupBy("dest_country")
         .agg(
-            F.expr(f"sum(flights) {past} / {months} AS level"),
-            F.expr(f"sum(pow(flights, 2)) {past} AS squares"),
-            *(
-                F.expr(f"sum(flights * {sql}) {past} / {norm}D AS {name}")
-                for name, (sql, norm, _) in terms.items()
-            ),
-            *(
-                F.expr(f"sum(if(month = make_date({year}, {m}, 1), flights, 0L)) AS actual_{m}")
-                for m in range(1, 13)
-            ),
+            (F.sum(past) / (12 * len(history))).alias("level"),
+            F.sum(F.pow(past, 2)).alias("squares"),
+            *((F.sum(past * t.curve) / t.squares).alias(name) for name, t in terms.items()),
+            F.array(*actuals).alias("actuals"),
         )
         .where("level IS NOT NULL")
     )
-    explained = " + ".join(f"{norm}D * pow({name}, 2)" for name, (_, norm, _) in terms.items())
-    noise = f"greatest(0D, squares / pow(level, 2) - {months} - ({explained}) / pow(level, 2))"
-    fitted = series.selectExpr("*", f"{noise} / {months - len(terms) - 1} AS noise").withColumns(
+
+
+def _shrunk(fitted: DataFrame, terms: dict[str, _Term], months: int) -> DataFrame:
+    """The coefficients as shares of the level, each shrunk according to the residual variance."""
+    level = F.col("level")
+    explained = sum(term.squares * F.pow(name, 2) for name, term in terms.items())
+    residual = (F.col("squares") - explained) / F.pow(level, 2) - months
+    variance = F.greatest(F.lit(0.0), residual) / (months - len(terms) - 1)
+    return fitted.withColumn("variance", variance).withColumns(
         {
-            name: F.expr(f"{name} / level / (1 + noise / {norm * prior**2}D)")
-            for name, (_, norm, prior) in terms.items()
+            name: F.col(name) / level / (1 + F.col("variance") / (term.squares * term.typical**2))
+            for name, term in terms.items()
         }
     )
-    mean_growth = f"({' + '.join(f'exp(growth * {x}D)' for x in offsets)}) / {history_years}"
-    trend = f"exp(growth * {terms['growth'][0]}) / ({mean_growth})"
-    wave = f"greatest(0D, 1 + cosine * {terms['cosine'][0]} + sine * {terms['sine'][0]})"
-    actuals = ", ".join(f"actual_{m}" for m in range(1, 13))
-    return (
-        fitted.selectExpr("*", f"posexplode(array({actuals})) AS (index, actual)")
-        .selectExpr("*", f"make_date({year}, index + 1, 1) AS month")
-        .selectExpr("dest_country", "month", "actual", f"level * {trend} * {wave} AS forecast")
-    )

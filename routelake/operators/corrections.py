@@ -4,7 +4,7 @@ A change carries a code's whole new row or withdraws the code. Of a code's chang
 take effect wins, and of simultaneous ones the last to arrive. Changes without a code are ignored.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routelake.operators.cleaning import fill_unknown
@@ -40,7 +40,8 @@ def airport_history(airports: DataFrame, changes: DataFrame) -> DataFrame:
         "changed_ts AS valid_from",
         "lead(changed_ts) OVER (PARTITION BY iata ORDER BY changed_ts) AS valid_to",
     ).where("NOT removed")
-    return changed.unionByName(listed, allowMissingColumns=True).select(*AIRPORT_COLUMNS, *_VALIDITY)
+    history = changed.unionByName(listed, allowMissingColumns=True)
+    return history.select(*AIRPORT_COLUMNS, *_VALIDITY)
 
 
 def fact_flights_as_of(flights: DataFrame, airports: DataFrame, changes: DataFrame) -> DataFrame:
@@ -51,14 +52,29 @@ def fact_flights_as_of(flights: DataFrame, airports: DataFrame, changes: DataFra
     history = airport_history(airports, changes)
     rows = fill_unknown(flights)
     for side in SIDES:
-        in_force = F.expr(
-            f"({side}_valid_from IS NULL OR {side}_valid_from <= flight_ts)"
-            f" AND coalesce(flight_ts < {side}_valid_to, true)"
-        )
-        rows = rows.join(airport_role(history, side, _VALIDITY), code_matches(side) & in_force)
+        rows = rows.join(airport_role(history, side, _VALIDITY), _in_force(side))
     return project_fact(rows, ["flight_ts"])
 
 
+def history_with_departures(
+    flights: DataFrame, airports: DataFrame, changes: DataFrame
+) -> DataFrame:
+    """``airport_history`` with the number of flights that took off under each version."""
+    history = airport_history(airports, changes)
+    period = ("iata", *_VALIDITY)
+    periods = history.selectExpr(*(f"{name} AS origin_{name}" for name in period)).distinct()
+    counts = (
+        fill_unknown(flights)
+        .join(periods, _in_force("origin"))
+        .groupBy(*periods.columns)
+        .agg(F.count("*").alias("departures"))
+    )
+    same_period = F.expr("iata = origin_iata AND valid_from <=> origin_valid_from")
+    return history.join(counts, same_period, "left").select(
+        *history.columns, F.coalesce("departures", F.lit(0)).alias("departures")
+    )
+
+
 def correction_impact(flights: DataFrame, airports: DataFrame, changes: DataFrame) -> DataFrame:
     """The countries whose take-offs would change if the changes were applied; nothing is stored.
 
@@ -95,6 +111,14 @@ def refreshed_fact(
     return kept.select(*FACT_COLUMNS).union(fact_flights(touched, airports))
 
 
+def _in_force(side: str) -> Column:
+    """Whether a version of an airport is the one at this end of a flight when it takes off."""
+    return code_matches(side) & F.expr(
+        f"({side}_valid_from IS NULL OR {side}_valid_from <= flight_ts)"
+        f" AND coalesce(flight_ts < {side}_valid_to, true)"
+    )
+
+
 def _winners(changes: DataFrame, *keys: str) -> DataFrame:
     """The change that wins in each group, with its text filled."""
     order = F.struct("changed_ts", "change_id")

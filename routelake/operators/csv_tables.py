@@ -50,7 +50,7 @@ def name_tables(files: DataFrame) -> DataFrame:
         "table_name",
         "stem_table_name",
         f"concat(table_name, '{names.EXTERNAL_SUFFIX}') AS external_name",
-        "CASE WHEN table_name = '' THEN 'empty' WHEN files > 1 THEN 'clash' ELSE 'ok' END AS status",
+        "if(table_name = '', 'empty', if(files > 1, 'clash', 'ok')) AS status",
     )
 
 
@@ -76,7 +76,7 @@ def header_columns(files: DataFrame) -> DataFrame:
 
 
 def cells(records: DataFrame) -> DataFrame:
-    """One row per field that a record has, as (file_id, position, value); missing values are null."""
+    """A row of (file_id, position, value) per field of a record; a missing value is null."""
     return (
         records.where("record != ''")
         .select("file_id", F.posexplode(raw_fields(F.col("record"))))
@@ -90,7 +90,7 @@ def scan_csv(csv: CsvFiles) -> DataFrame:
 
     A file with a record longer than its header is logged and gives no rows.
     """
-    longest = with_fields(csv.records).groupBy("file_id").agg(F.max(F.size("fields")).alias("longest"))
+    longest = with_fields(csv.records).groupBy("file_id").agg(F.expr("max(size(fields)) longest"))
     files = materialize(
         _with_header_names(csv.files)
         .join(longest, "file_id")
@@ -138,10 +138,11 @@ def column_kinds(csv: CsvFiles) -> DataFrame:
     ``kinds`` is 0 without records. ``absent`` counts the records too short for the column, and
     ``overlong`` tells whether the file has a record longer than its header.
     """
+    kind = values.value_kind(F.col("value"))
     per_position = (
         cells(csv.records)
         .groupBy("file_id", "position")
-        .agg(F.bit_or(values.value_kind(F.col("value"))).alias("kinds"), F.count("*").alias("fields"))
+        .agg(F.bit_or(kind).alias("kinds"), F.count("*").alias("fields"))
     )
     with_gaps = f"coalesce(kinds, 0) | if(absent > 0, {values.MISSING}, 0)"
     return _per_header_column(csv.files, per_position).withColumn("kinds", F.expr(with_gaps))

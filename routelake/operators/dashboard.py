@@ -122,7 +122,8 @@ def leader_boards(fact: DataFrame, k: int = 10) -> DataFrame:
     """The leading airlines, and the leading airports, cities and countries at either end."""
     keys = ("key1", "key2", "key3")
     counts = _regrouped(fact, BOARDS, "board", keys)
-    return top_k(counts, "flights", keys, k, per=["board"]).select("board", "rank", *keys, "flights")
+    leaders = top_k(counts, "flights", keys, k, per=["board"])
+    return leaders.select("board", "rank", *keys, "flights")
 
 
 def top_airlines_per_country(fact: DataFrame, k: int = 3) -> DataFrame:

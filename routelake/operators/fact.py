@@ -99,8 +99,9 @@ def fact_flights_repaired(flights: DataFrame, airports: DataFrame) -> DataFrame:
     Of the airports that share a code, the first by country, state, city and name stands for it.
     ``origin_matched`` and ``dest_matched`` tell whether an airport was found.
     """
+    listed = airports.withColumn("iata", normalized_code(F.col("iata"))).where("iata != ''")
     one_per_code = (
-        fill_unknown(airports.withColumn("iata", normalized_code(F.col("iata"))).where("iata != ''"))
+        fill_unknown(listed)
         .groupBy("iata")
         .agg(F.min(F.struct("country", "state", "city", "airport")).alias("details"))
         .select("iata", "details.*")

@@ -26,7 +26,8 @@ def price_by_country(fact: DataFrame, side: str | None = None) -> DataFrame:
         if side in (None, name)
     )
     pairs = roll_up(fact, "origin_country", "dest_country")
-    return price_stats(pairs.selectExpr("*", f"inline(array({', '.join(ends)}))"), "side", "country")
+    per_end = pairs.selectExpr("*", f"inline(array({', '.join(ends)}))")
+    return price_stats(per_end, "side", "country")
 
 
 def fare_summary(fact: DataFrame, by: str = "airline") -> DataFrame:
@@ -126,14 +127,11 @@ def country_connections(flights: DataFrame, airports: DataFrame) -> DataFrame:
     inbound = cheapest("origin_country", "dest_iata", "first_price")
     onward = cheapest("dest_country", "origin_iata", "second_price")
     pair = ["origin_country", "dest_country"]
+    trip = F.expr("struct(first_price + second_price AS min_price, dest_iata AS via_iata)")
     trips = (
         inbound.join(onward, F.expr("dest_iata = origin_iata AND origin_country != dest_country"))
         .groupBy(*pair)
-        .agg(
-            F.expr(
-                "min(struct(first_price + second_price AS min_price, dest_iata AS via_iata)) AS trip"
-            )
-        )
+        .agg(F.min(trip).alias("trip"))
     )
     direct = cheapest(*pair, "direct_price")
     return trips.join(direct, pair, "left").select(*pair, "trip.*", "direct_price")

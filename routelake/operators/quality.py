@@ -90,7 +90,8 @@ def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     Values are compared as text, and a tie for the most frequent goes to the smallest.
     """
     as_text = rows.selectExpr(*(f"CAST({quoted(c)} AS string) AS {quoted(c)}" for c in columns))
-    counts = as_text.unpivot([], None, "column_name", "value").groupBy("column_name", "value").count()
+    cells = as_text.unpivot([], None, "column_name", "value")
+    counts = cells.groupBy("column_name", "value").count()
     # A column of a table without rows has no values, but is still to be reported.
     no_values = rows.sparkSession.range(1, numPartitions=1).select(
         F.explode(F.lit(list(columns))), F.lit(None), F.lit(0)

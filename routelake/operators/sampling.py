@@ -1,47 +1,50 @@
-"""A small random extract of the fact that covers every origin country."""
+"""A small random extract of the fact that covers every origin country.
 
-import math
+Every row gets a random ticket and the lowest tickets win. Tickets come from hashes of the rows'
+values, so the sample depends on neither row order nor partitioning, and a retried task draws the
+same. Equal rows need a ticket each and so have to be counted. To spare most of that shuffle, the
+draw has two stages: first how many winners each hash bucket holds, then which rows these are.
+"""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from routelake.functions.names import quoted
 from routelake.scratch import materialize
 
+# Only the rows of drawn buckets are shuffled: with 16 per row to draw, a sixteenth of a stratum.
+_BUCKETS_PER_DRAW = 16
+
 
 def stratified_sample(rows: DataFrame, stratum: str, size: int, seed: int = 0) -> DataFrame:
     """Draw ``size`` rows of each stratum, or all if it has fewer, uniformly without replacement.
 
-    ``weight`` is the number of rows that a drawn row stands for. Every row gets a ticket from a
-    hash of its values, and the lowest tickets win, so the sample depends on neither row order nor
-    partitioning. Equal rows are counted first and draw a ticket each.
+    ``weight`` is the number of rows that a drawn row stands for.
     """
     columns = [quoted(name) for name in rows.columns]
-    totals = materialize(rows.groupBy(stratum).agg(F.count("*").alias("_total")).toDF("_of", "_total"))
-    distinct = (
-        rows.groupBy(*columns)
+    row_hash = F.xxhash64(F.lit(seed), *columns, *map(F.isnull, columns))
+    bucketed = rows.withColumn("_bucket", F.pmod(row_hash, _BUCKETS_PER_DRAW * size))
+
+    buckets = (
+        bucketed.groupBy(F.col(quoted(stratum)).alias("_stratum"), "_bucket")
         .agg(F.count("*").alias("_copies"))
-        .selectExpr("*", f"xxhash64({int(seed)}, {', '.join(columns)}) AS _hash")
+        .selectExpr("*", "sum(_copies) OVER (PARTITION BY _stratum) AS _total", f"{size} AS _quota")
     )
-    # Only the `size` lowest tickets among a row's copies can win. They are uniform below the next
-    # lowest, which is drawn directly as a sum of exponential gaps, so no heavy row is expanded.
-    gaps = f"(sum, i) -> sum - ln({_uniform('-i')}) / (_copies - i + 1)"
-    ceiling = f"if(_copies > {size}, -expm1(-aggregate(sequence(1, {size + 1}), 0D, {gaps})), 1D)"
-    tickets = (
-        distinct.selectExpr("*", f"{ceiling} AS _ceiling")
-        .selectExpr("*", f"explode(sequence(1L, least(_copies, {size}))) AS _copy")
-        .selectExpr("*", f"_ceiling * {_uniform('_copy')} AS _ticket")
+    quotas = materialize(
+        _draw(buckets, ["_stratum"], ["_bucket"], F.xxhash64(F.lit(seed), "_stratum", "_bucket"))
+        .selectExpr("*", "_total / least(_total, _quota) AS weight")
+        .groupBy("_stratum", F.expr("_bucket AS _drawn"), F.expr("_copies AS _total"), "weight")
+        .agg(F.count("*").alias("_quota"))
     )
-    # About this many tickets of a stratum pass the filter; fewer than `size` has odds below 1e-30.
-    passing = size + 12 * math.sqrt(size) + 80
-    place = f"row_number() OVER (PARTITION BY _of ORDER BY _ticket, {', '.join(columns)})"
-    return (
-        tickets.join(totals, F.col(stratum).eqNullSafe(F.col("_of")))
-        .where(f"_ticket * _total <= {passing}")
-        .selectExpr("*", f"{place} AS _place")
-        .where(f"_place <= {size}")
-        .selectExpr(*columns, f"_total / least(_total, {size}) AS weight")
+
+    candidates = (
+        bucketed.join(quotas, F.expr(f"{quoted(stratum)} <=> _stratum AND _bucket = _drawn"))
+        .groupBy(*columns, *quotas.columns)
+        .agg(F.count("*").alias("_copies"))
     )
+    return _draw(candidates, ["_stratum", "_drawn"], columns, row_hash).select(*columns, "weight")
 
 
 def sample_fact_by_country(fact: DataFrame, size: int = 500, seed: int = 0) -> DataFrame:
@@ -52,6 +55,27 @@ def sample_fact_by_country(fact: DataFrame, size: int = 500, seed: int = 0) -> D
     return stratified_sample(preview, "origin_country", size, seed)
 
 
-def _uniform(draw: str) -> str:
-    """SQL for a row's draw of that number, uniform between 0 and 1 and never 0."""
-    return f"((shiftrightunsigned(xxhash64(_hash, {draw}), 12) + 0.5D) / {2**52})"
+def _draw(items: DataFrame, urn: Sequence[str], key: Sequence[str], seed: Column) -> DataFrame:
+    """Draw ``_quota`` of the ``_total`` copies in each urn, and return a row per drawn copy.
+
+    An item is told from the others in its urn by ``key``, and stands for ``_copies`` copies. Their
+    tickets are exponential and are made in rising order, each a random gap above the one before, so
+    no item is expanded beyond the quota however many copies it has.
+    """
+
+    def gap(copy: Column) -> Column:
+        uniform = (F.shiftrightunsigned(F.xxhash64(seed, copy), 12) + 0.5) / 2**52
+        return -F.ln(uniform) / (F.col("_copies") - copy + 1)
+
+    # About this many of an urn's tickets are low enough; fewer than the quota has odds below 1e-30.
+    low_tickets = F.expr("_quota + 12 * sqrt(_quota) + 80")
+    first_is_low = -F.expm1(-gap(F.lit(1).cast("bigint"))) * F.col("_total") <= low_tickets
+    item_so_far = Window.partitionBy(*urn, *key).orderBy("_copy")
+    by_ticket = Window.partitionBy(*urn).orderBy("_ticket", *key)
+    return (
+        items.where(first_is_low)
+        .selectExpr("*", "explode(sequence(1L, least(_copies, _quota))) AS _copy")
+        .withColumn("_ticket", F.sum(gap(F.col("_copy"))).over(item_so_far))
+        .withColumn("_place", F.row_number().over(by_ticket))
+        .where("_place <= _quota")
+    )

@@ -43,7 +43,8 @@ ends AS (
     SELECT origin_country AS country, if(origin_country = dest_country, 'home', 'out') AS way
     FROM fact
     UNION ALL SELECT dest_country, 'in' FROM fact WHERE origin_country <> dest_country)
-SELECT country, count(*) FILTER (way = 'home') AS domestic, count(*) FILTER (way = 'out') AS outbound,
+SELECT country, count(*) FILTER (way = 'home') AS domestic,
+       count(*) FILTER (way = 'out') AS outbound,
        count(*) FILTER (way = 'in') AS inbound, inbound - outbound AS net_inbound
 FROM ends GROUP BY country"""
 
@@ -57,7 +58,8 @@ boards AS (
     UNION ALL {_board("origin_country", "origin_country")}
     UNION ALL {_board("dest_country", "dest_country")})
 SELECT board,
-       (row_number() OVER (PARTITION BY board ORDER BY flights DESC, key1, key2, key3))::INT AS rank,
+       (row_number() OVER (PARTITION BY board ORDER BY flights DESC, key1, key2, key3))::INT
+           AS rank,
        key1, key2, key3, flights
 FROM boards QUALIFY rank <= 10"""
 
@@ -78,12 +80,14 @@ UNION ALL SELECT 5, dest_country, '', sum(price) / count(price) FROM fact GROUP
 DASHBOARD_BY_FILTER = f"""{WITH_FACT},
 chosen AS MATERIALIZED (
     SELECT filter_id, flight, origin_iata, dest_country, price FROM fact
-    JOIN dashboard_filters ON origin_countries IS NULL OR list_contains(origin_countries, origin_country))
+    JOIN dashboard_filters
+      ON origin_countries IS NULL OR list_contains(origin_countries, origin_country))
 SELECT filter_id, (SELECT count(*) FROM chosen WHERE chosen.filter_id = f.filter_id) AS flights,
        {_most_frequent("flight")} AS top_airline,
        {_most_frequent("origin_iata")} AS top_origin_iata,
        {_most_frequent("dest_country")} AS top_dest_country,
-       (SELECT sum(price) / count(price) FROM chosen WHERE chosen.filter_id = f.filter_id) AS avg_price
+       (SELECT sum(price) / count(price) FROM chosen WHERE chosen.filter_id = f.filter_id)
+           AS avg_price
 FROM dashboard_filters f"""
 
 DASHBOARD_CUBE = f"""{WITH_FACT}
@@ -93,7 +97,8 @@ FROM fact GROUP BY CUBE (origin_country, dest_country, flight) HAVING count(*) >
 
 AIRLINE_YEARLY_RANKING = f"""{WITH_FACT},
 yearly AS (
-    SELECT year(flight_ts)::INT AS year, flight, count(*) AS flights, sum(price)::BIGINT AS total_price
+    SELECT year(flight_ts)::INT AS year, flight, count(*) AS flights,
+           sum(price)::BIGINT AS total_price
     FROM fact WHERE flight_ts IS NOT NULL GROUP BY ALL)
 SELECT year, flight, flights, flights / sum(flights) OVER (PARTITION BY year) AS share,
        (rank() OVER (PARTITION BY year ORDER BY flights DESC))::INT AS rank, total_price
@@ -115,7 +120,8 @@ SELECT flight, count(*) AS flights, count(DISTINCT (origin_iata, dest_iata)) AS
 FROM fact GROUP BY flight"""
 
 BUSIEST_ROUTES = f"""
-SELECT * FROM ({_counts("origin_iata, dest_iata")}) QUALIFY 1000 * flights >= sum(flights) OVER ()"""
+SELECT * FROM ({_counts("origin_iata, dest_iata")})
+QUALIFY 1000 * flights >= sum(flights) OVER ()"""
 
 ROUTE_TURNOVER = f"""{WITH_FACT},
 flown AS (

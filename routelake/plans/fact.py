@@ -67,9 +67,9 @@ def fact_flights_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def airport_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every version of every airport, with the time from and until which it was valid."""
+    """Every version of every airport, with when it was valid and the take-offs under it."""
     changes = read_table(spark, data_dir, "airport_changes")
-    return corrections.airport_history(read_table(spark, data_dir, "airports"), changes)
+    return corrections.history_with_departures(*flights_and_airports(spark, data_dir), changes)
 
 
 def correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,14 +72,23 @@ SELECT {FACT_COLUMN_LIST} FROM ({joined(places="corrected")})"""
 AIRPORT_HISTORY = f"""{CLEANED},
 versions AS (
     SELECT changed_ts, removed, {FILLED_AIRPORT} FROM airport_changes c WHERE c.iata IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY c.iata, changed_ts ORDER BY change_id DESC) = 1)
-SELECT *, NULL::TIMESTAMP AS valid_from,
-       (SELECT min(changed_ts) FROM versions n WHERE n.iata = p.iata) AS valid_to
-FROM places p
-UNION ALL
-SELECT * EXCLUDE (changed_ts, removed), changed_ts,
-       (SELECT min(changed_ts) FROM versions n WHERE n.iata = v.iata AND n.changed_ts > v.changed_ts)
-FROM versions v WHERE NOT removed"""
+    QUALIFY row_number() OVER (PARTITION BY c.iata, changed_ts ORDER BY change_id DESC) = 1),
+history AS (
+    SELECT *, NULL::TIMESTAMP AS valid_from,
+           (SELECT min(changed_ts) FROM versions n WHERE n.iata = p.iata) AS valid_to
+    FROM places p
+    UNION ALL
+    SELECT * EXCLUDE (changed_ts, removed), changed_ts,
+           (SELECT min(changed_ts) FROM versions n
+            WHERE n.iata = v.iata AND n.changed_ts > v.changed_ts)
+    FROM versions v WHERE NOT removed),
+departures AS (
+    SELECT orgin, (SELECT max(changed_ts) FROM versions
+                   WHERE iata = orgin AND changed_ts <= flight_ts) AS since
+    FROM trips)
+SELECT *, (SELECT count(*) FROM departures
+           WHERE orgin = iata AND since IS NOT DISTINCT FROM valid_from) AS departures
+FROM history"""
 
 CORRECTION_IMPACT = f"""{WITH_CORRECTED},
 editions AS (

@@ -13,7 +13,8 @@ SELECT origin_iata, dest_iata, {PRICE_STATS} FROM fact GROUP BY origin_iata, des
 
 PRICE_BY_STOPS = f"""{WITH_FACT},
 means AS (
-    SELECT origin_country, dest_country, stops, count(*) AS priced, sum(price) / count(*) AS avg_price
+    SELECT origin_country, dest_country, stops, count(*) AS priced,
+           sum(price) / count(*) AS avg_price
     FROM fact WHERE stops IS NOT NULL AND price IS NOT NULL GROUP BY ALL)
 SELECT means.*, means.avg_price / nullif(nonstop.avg_price, 0) AS vs_nonstop
 FROM means LEFT JOIN (SELECT * FROM means WHERE stops = 0) nonstop
@@ -43,9 +44,11 @@ SELECT best.*, direct_price FROM best LEFT JOIN direct USING (origin_country, de
 
 PRICE_OUTLIERS = f"""{CLEANED},
 medians AS (
-    SELECT orgin, dept, count(*) AS n, list(price ORDER BY price)[(count(*) + 1) // 2] AS route_median
+    SELECT orgin, dept, count(*) AS n,
+           list(price ORDER BY price)[(count(*) + 1) // 2] AS route_median
     FROM trips WHERE price > 0 GROUP BY orgin, dept)
-SELECT flight, orgin, dept, price, route_median, if(price <= 0, 'not_positive', 'too_high') AS reason
+SELECT flight, orgin, dept, price, route_median,
+       if(price <= 0, 'not_positive', 'too_high') AS reason
 FROM trips LEFT JOIN medians USING (orgin, dept)
 WHERE price <= 0 OR (n >= 5 AND price > 10 * route_median)"""
 

@@ -1,5 +1,7 @@
 """Common table expressions that the DuckDB statements of the queries start from."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from routelake.schemas import FACT_COLUMNS
 
 FACT_COLUMN_LIST = ", ".join(FACT_COLUMNS)
@@ -41,7 +43,7 @@ def joined(trips: str = "trips", places: str = "places") -> str:
 
 def normalized(code: str) -> str:
     """A code without padding and with a to z in upper case."""
-    return f"translate(trim({code}, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')"
+    return f"translate(trim({code}, ' '), '{ascii_lowercase}', '{ascii_uppercase}')"
 
 
 WITH_FACT = f"{CLEANED}, fact AS ({joined()})"

@@ -22,14 +22,18 @@ def predict_price(spark: SparkSession, data_dir: str, year: int = HELD_OUT_YEAR)
     return predicted
 
 
-def infer_missing_airline(spark: SparkSession, data_dir: str, year: int = HELD_OUT_YEAR) -> DataFrame:
+def infer_missing_airline(
+    spark: SparkSession, data_dir: str, year: int = HELD_OUT_YEAR
+) -> DataFrame:
     """The flights without an airline and those from a year on, with the likeliest airline."""
     flights = read_table(spark, data_dir, "flights")
     predicted, _ = predictions.infer_missing_airline(flights, date(year, 1, 1))
     return predicted
 
 
-def forecast_country_visits(spark: SparkSession, data_dir: str, year: int = HELD_OUT_YEAR) -> DataFrame:
+def forecast_country_visits(
+    spark: SparkSession, data_dir: str, year: int = HELD_OUT_YEAR
+) -> DataFrame:
     """Each country's monthly landings in a year, forecast from the three years before."""
     return visits.forecast_country_visits(traffic_per(spark, data_dir, "month"), year)
 

@@ -13,7 +13,9 @@ def route_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.connected_components(RouteNetwork.build(*flights_and_airports(spark, data_dir)))
 
 
-def fewest_legs_from_country(spark: SparkSession, data_dir: str, country: str = "Velmora") -> DataFrame:
+def fewest_legs_from_country(
+    spark: SparkSession, data_dir: str, country: str = "Velmora"
+) -> DataFrame:
     """How many flights it takes at least to reach each airport from a country."""
     flights, airports = flights_and_airports(spark, data_dir)
     starts = airports.where(F.col("country") == country)

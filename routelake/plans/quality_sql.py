@@ -49,9 +49,11 @@ FROM matches GROUP BY outcome"""
 
 ORPHAN_CODES = f"""{_WITH_MATCHES},
 orphans AS (
-    SELECT 'origin' AS side, orgin AS code, count(*) AS flights FROM matches WHERE o = 0 GROUP BY orgin
+    SELECT 'origin' AS side, orgin AS code, count(*) AS flights
+    FROM matches WHERE o = 0 GROUP BY orgin
     UNION ALL SELECT 'dest', dept, count(*) FROM matches WHERE d = 0 GROUP BY dept)
-SELECT *, (SELECT min(iata) FROM places WHERE {normalized("iata")} = {normalized("code")}) AS near_code
+SELECT *, (SELECT min(iata) FROM places WHERE {normalized("iata")} = {normalized("code")})
+              AS near_code
 FROM orphans"""
 
 DUPLICATE_AIRPORT_CODES = f"""{_WITH_MATCHES},

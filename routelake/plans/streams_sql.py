@@ -10,7 +10,8 @@ FROM lines"""
 FACT_OF_LINES = f"{CLEANED} SELECT batch_id, line_no, {FACT_COLUMN_LIST} FROM ({joined('lines')})"
 
 COUNTRY_PAIR_FARES = f"""{WITH_FACT}
-SELECT origin_country, dest_country, {PRICE_STATS} FROM fact GROUP BY origin_country, dest_country"""
+SELECT origin_country, dest_country, {PRICE_STATS}
+FROM fact GROUP BY origin_country, dest_country"""
 
 DAILY_DEPARTURES = f"""{CLEANED}
 SELECT flight_ts::DATE AS day, orgin, count(*) AS flights,

@@ -116,7 +116,7 @@ class Warehouse:
         self._publish(table)
 
     def materialize_table(self, source: str, target: str) -> None:
-        """Create or replace ``target`` as a snapshot of ``source`` with its own copy of the data."""
+        """Create or replace ``target`` as a snapshot of ``source`` that owns its data."""
         self.replace_table(self.scan_table(source), target)
 
     def table_property(self, table: str, key: str) -> str | None:

@@ -10,7 +10,6 @@ import codecs
 from collections.abc import Iterator
 from typing import BinaryIO
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,16 +25,9 @@ _ENDINGS = "file_id bigint, path string, start bigint, if_outside boolean, if_in
 _BLOCKS = "file_id bigint, start bigint, records array<binary>"
 
 
-def discover_csvs(spark: SparkSession, folder: str) -> DataFrame:
-    """The files directly in a folder whose names end in ``.csv``, with their paths and sizes."""
-    found = paths.list_files(folder, CSV_SUFFIX)
-    listing = {
-        "file_id": pa.array(range(1, len(found) + 1), pa.int64()),
-        "file_name": pa.array([name for name, _ in found], pa.string()),
-        "size_bytes": pa.array([size for _, size in found], pa.int64()),
-    }
-    path = F.concat(F.lit(folder.rstrip("/") + "/"), "file_name")
-    return spark.createDataFrame(pa.table(listing)).withColumn("path", path)
+def discover_csvs(spark: SparkSession, location: str) -> DataFrame:
+    """One CSV file, or those directly in a folder, with their paths and sizes."""
+    return spark.createDataFrame(paths.list_files(location, CSV_SUFFIX))
 
 
 def read_csv_files(listing: DataFrame, range_bytes: int = RANGE_BYTES) -> CsvFiles:
@@ -58,16 +50,15 @@ def read_csv_files(listing: DataFrame, range_bytes: int = RANGE_BYTES) -> CsvFil
     return CsvFiles(materialize(files), lines.join(first, ["file_id", "record_id"], "left_anti"))
 
 
-def read_landing_folder(spark: SparkSession, folder: str) -> CsvFiles:
-    """All CSV files directly in a folder."""
-    return read_csv_files(discover_csvs(spark, folder))
+def read_landing_folder(spark: SparkSession, location: str) -> CsvFiles:
+    """All CSV files directly in a folder, or the one file named."""
+    return read_csv_files(discover_csvs(spark, location))
 
 
 def _ranges(listing: DataFrame, range_bytes: int) -> DataFrame:
     """The files' byte ranges, each with whether its first line begins inside quotes."""
-    starts = listing.where("size_bytes > 0").selectExpr(
-        "file_id", "path", f"explode(sequence(0L, size_bytes - 1, {range_bytes})) AS start", "size_bytes"
-    )
+    start = f"explode(sequence(0L, size_bytes - 1, {range_bytes})) AS start"
+    starts = listing.where("size_bytes > 0").selectExpr("file_id", "path", start, "size_bytes")
     total_bytes = listing.agg(F.sum("size_bytes")).first()[0] or 0
     tasks = max(total_bytes // RANGE_BYTES, listing.sparkSession.sparkContext.defaultParallelism)
     followed = starts.where(f"start + {range_bytes} < size_bytes").drop("size_bytes")
@@ -84,8 +75,8 @@ def _ranges(listing: DataFrame, range_bytes: int) -> DataFrame:
             f"(coalesce(last(settled, true) {so_far}, 0) + flips) % 2 = 1 AS in_quotes",
         )
     )
-    first_ranges = starts.where("start = 0").selectExpr("file_id", "path", "start", "false in_quotes")
-    return first_ranges.union(later_ranges).repartition(tasks)
+    first_ranges = starts.where("start = 0").select("file_id", "path", "start", F.lit(False))
+    return later_ranges.union(first_ranges).repartition(tasks)
 
 
 def _lines_from(stream: BinaryIO, start: int, length: int) -> bytes:
@@ -113,7 +104,9 @@ def _range_endings(file_id: int, path: str, start: int, length: int) -> Iterator
     }
 
 
-def _read_range(file_id: int, path: str, start: int, in_quotes: bool, length: int) -> Iterator[dict]:
+def _read_range(
+    file_id: int, path: str, start: int, in_quotes: bool, length: int
+) -> Iterator[dict]:
     """The non-blank records that begin within the range; the last may run on beyond it."""
     with paths.open_file(path) as stream:
         text = _lines_from(stream, start, length)
@@ -122,4 +115,4 @@ def _read_range(file_id: int, path: str, start: int, in_quotes: bool, length: in
             last, _ = records.split_first(records.text_blocks(stream, rest))
             found.append(last)
     begun_here = found[1:] if in_quotes else found
-    yield {"file_id": file_id, "start": start, "records": [record for record in begun_here if record]}
+    yield {"file_id": file_id, "start": start, "records": list(filter(None, begun_here))}

@@ -5,11 +5,15 @@ import os
 import re
 from urllib.parse import quote
 
+import pyarrow as pa
 from pyarrow import fs
 
 _URI = re.compile(r"([a-z][a-z0-9+.-]*):(?://([^/]*))?(/.*)", re.DOTALL)
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _READ_BUFFER_BYTES = 1 << 20
+_LISTING = pa.schema(
+    {"file_id": pa.int64(), "file_name": pa.string(), "size_bytes": pa.int64(), "path": pa.string()}
+)
 
 
 def escape_glob(path: str) -> str:
@@ -35,15 +39,23 @@ def open_file(path: str) -> io.BufferedReader:
     return io.BufferedReader(filesystem.open_input_file(within), _READ_BUFFER_BYTES)
 
 
-def list_files(folder: str, suffix: str) -> list[tuple[str, int]]:
-    """Names and sizes of the files directly in a folder that end in the suffix, by name.
+def list_files(location: str, suffix: str) -> pa.Table:
+    """The files directly in a folder, or the one file named, whose names end in the suffix.
 
-    Unlike Spark's listing, this one keeps empty files and names that start with ``_`` or ``.``.
+    They are numbered by name, as (file_id, file_name, size_bytes, path). Unlike Spark's listing,
+    this one keeps empty files and names that start with ``_`` or ``.``.
     """
-    filesystem, within = resolve(folder)
-    entries = filesystem.get_file_info(fs.FileSelector(within))
-    files = ((entry.base_name, entry.size) for entry in entries if entry.is_file)
-    return sorted(file for file in files if file[0].endswith(suffix))
+    filesystem, within = resolve(location)
+    entry = filesystem.get_file_info(within)
+    if entry.is_file:
+        entries, folder = [entry], location.removesuffix(entry.base_name)
+    else:
+        entries = filesystem.get_file_info(fs.FileSelector(within))
+        folder = location.rstrip("/") + "/"
+    found = sorted((e.base_name, e.size) for e in entries if e.is_file)
+    files = [(name, size) for name, size in found if name.endswith(suffix)]
+    rows = ((number, name, size, folder + name) for number, (name, size) in enumerate(files, 1))
+    return pa.Table.from_pylist([dict(zip(_LISTING.names, row)) for row in rows], _LISTING)
 
 
 def has_entries(folder: str) -> bool:

@@ -124,7 +124,9 @@ CSV_RECORDS = [(at, *record) for at, record in enumerate([*_RECORDS, (99, "of,no
 
 _FIRST_VOLUME = zipped(
     {
-        "Flights(2).csv": f'\ufeff{_HEADER}\r\nAlpha,007,1E5,0,10\r\n\r\n"Two\r\nlines",007,NA,1\r\n',
+        "Flights(2).csv": (
+            f'\ufeff{_HEADER}\r\nAlpha,007,1E5,0,10\r\n\r\n"Two\r\nlines",007,NA,1\r\n'
+        ),
         "old/": "",
         "old/Flights(2).csv": f"{_HEADER}\nOld,007,007,0,1\n",
         "../stray.csv": "x\n1\n",
@@ -139,10 +141,18 @@ DATASET_ARCHIVES = [
     (3, "b.zip", _FIRST_VOLUME),
     (4, "c.zip", _FIRST_VOLUME[:-30]),
     (5, "d.zip", b"<html>made-up error page</html>"),
-    (6, "e.zip", zipped({"AirPorts.csv": "iata,airport,City,Country\n007,Bond,A,NA\n1E5,B,B,B\n,C,C,C"})),
+    (
+        6,
+        "e.zip",
+        zipped({"AirPorts.csv": "iata,airport,City,Country\n007,Bond,A,NA\n1E5,B,B,B\n,C,C,C"}),
+    ),
     (7, "f.zip", zipped({"Flights(2).csv": "Price,Dept,Orgin,Flight,Stops\nfree,007,1E5,,2.5"})),
     (8, "g.zip", zipped({"Flights(2).csv": f"{_HEADER},Cabin\nBeta,007,007,1,20,Y\n"})),
-    (9, "h.zip", zipped({"Flights(2).csv": '"Flight",Orgin,Dept\nGamma,1E5,ZZZ\n', "Rules.v2.csv": "a"})),
+    (
+        9,
+        "h.zip",
+        zipped({"Flights(2).csv": '"Flight",Orgin,Dept\nGamma,1E5,ZZZ\n', "Rules.v2.csv": "a"}),
+    ),
     (10, "i.zip", zipped({"Flights(2).csv": "", "Rules.v2.csv": "b\n1\n"})),
     (11, "j.zip", zipped({"Flights(2).csv": '"Flight",Orgin,Dept,Stops,Price\n'})),
     (12, "k.zip", zipped({})),

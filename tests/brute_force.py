@@ -101,7 +101,8 @@ def loose_columns(folder):
     """(file name, position, values) of each header column."""
     for name, header, records in loose_files(folder):
         for at in range(len(header)):
-            yield name, at + 1, [present((row + [None] * len(header))[at]) for row in records.values()]
+            padded = (row + [None] * len(header) for row in records.values())
+            yield name, at + 1, [present(row[at]) for row in padded]
 
 
 def overlong_files(folder):
@@ -128,10 +129,13 @@ def scanned(folder):
         names = []
         for at, column in enumerate(header):
             repeats = header[:at].count(column)
-            names.append(f"Unnamed: {at}" if not column else f"{column}.{repeats}" if repeats else column)
+            names.append(
+                f"Unnamed: {at}" if not column else f"{column}.{repeats}" if repeats else column
+            )
         if name not in refused:
             for row in records.values():
-                yield name, names, [field or None for field in row] + [None] * (len(names) - len(row))
+                padded = row + [""] * (len(names) - len(row))
+                yield name, names, [field or None for field in padded]
 
 
 def missing_counts(folder):
@@ -213,13 +217,17 @@ def dataset_rows(folder, member):
     for archive_id, name, text in slices(folder):
         if name == member:
             header, *rows = filter(None, csv.reader(io.StringIO(text, newline="")))
-            yield from ((archive_id, dict(zip(header, row))) for row in rows if len(row) <= len(header))
+            yield from (
+                (archive_id, dict(zip(header, row))) for row in rows if len(row) <= len(header)
+            )
 
 
 def dataset_fact(folder):
     places = defaultdict(list)
     for _, row in dataset_rows(folder, "AirPorts.csv"):
-        details = [filled(row.get(name)) for name in ("airport", "iata", "Country", "City", "State")]
+        details = [
+            filled(row.get(name)) for name in ("airport", "iata", "Country", "City", "State")
+        ]
         places[details[1]].append(details)
     for _, row in dataset_rows(folder, "Flights(2).csv"):
         numbers = as_number(row.get("Stops")), as_number(row.get("Price"))
@@ -282,7 +290,9 @@ def components(folder):
             small, large = sorted((group[a], group[b]), key=len)
             large |= small
             group.update(dict.fromkeys(small, large))
-    smallest = {id(members): min(members) for members in {id(g): g for g in group.values()}.values()}
+    smallest = {
+        id(members): min(members) for members in {id(g): g for g in group.values()}.values()
+    }
     return [(node, smallest[id(group[node])], len(group[node])) for node in nodes]
 
 

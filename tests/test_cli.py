@@ -4,6 +4,7 @@ import pytest
 
 from routelake.cli import main
 from routelake.plans import catalogue, dashboard_sql, deliveries_sql, fact_sql
+from tests import awkward
 from tests.support import assert_matches_sql, zipped
 
 FLIGHTS = "Flight,Orgin,Dept,Stops,Price\nAlpha,VQX,007,0,10\nBeta,VQX,007,x,20\n"
@@ -21,7 +22,9 @@ def test_from_tables_to_dashboard(run, warehouse, folders, caplog):
     assert run("build-fact") == 1
     assert "step 'build-fact' failed" in caplog.text
     assert run("refresh-dashboard") == 0
-    assert_matches_sql(warehouse.scan_table("dashboard_answers"), data, dashboard_sql.DASHBOARD_REPORT)
+    assert_matches_sql(
+        warehouse.scan_table("dashboard_answers"), data, dashboard_sql.DASHBOARD_REPORT
+    )
     assert run("extend-fact", "--data", data) == 0
     assert run("correct-airports", "--data", data) == 0
     assert_matches_sql(warehouse.scan_table("fact_flights"), data, fact_sql.FACT_AFTER_CHANGES)
@@ -51,11 +54,30 @@ def test_unpack_then_load_the_folder(run, warehouse, tmp_path):
 def test_deliveries_in_batch_and_as_a_stream(run, warehouse, folders, tmp_path):
     data = folders["awkward"]
     assert run("append-load", "--data", data) == 0
-    assert_matches_sql(warehouse.scan_table("delivered_flights"), data, deliveries_sql.COMPLETE_BATCHES)
+    assert_matches_sql(
+        warehouse.scan_table("delivered_flights"), data, deliveries_sql.COMPLETE_BATCHES
+    )
     assert run("stream", "fact", "--data", data, "--checkpoint", tmp_path) == 0
     assert not warehouse.scan_table("streamed_fact_flights").isEmpty()
 
 
+def test_one_file_of_a_folder(run, warehouse, tmp_path):
+    for name, text in {"Flights(2).csv": FLIGHTS, "AirPorts.csv": AIRPORTS}.items():
+        (tmp_path / name).write_text(text)
+    file, lake = tmp_path / "AirPorts.csv", tmp_path / "lake"
+    assert run("ingest-csv", "--folder", file, "--lake", lake) == 0
+    assert warehouse.table_names() == ["airports", "airports_external"]
+
+
+def test_fare_model_is_stored_once_and_applied_to_deliveries(run, spark, folders, tmp_path):
+    inputs, output = ("--data", folders["awkward"], "--model", tmp_path / "model"), tmp_path / "out"
+    assert run("fit-fares", *inputs) == 0
+    assert run("fit-fares", *inputs) == 1
+    assert run("predict-fares", *inputs, "--output", output) == 0
+    predicted = spark.read.parquet(str(output)).where("predicted_price > 0")
+    assert predicted.count() == len(awkward.FLIGHT_BATCHES)
+
+
 def test_query_by_name(run, spark, folders, tmp_path):
     data, output = folders["awkward"], tmp_path / "out"
     assert run("query", "total_flights", "--data", data, "--output", output) == 0

@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from routelake.operators.sampling import stratified_sample
 from routelake.plans import fact, fares
@@ -60,7 +61,9 @@ def test_estimate_where_countries_have_many_flights(spark, check):
 def test_sample_ignores_row_order_and_partitioning(spark):
     values = [(None if n % 7 == 0 else "a", n % 900) for n in range(3000)]
     first = stratified_sample(frame(spark, "k string, v bigint", values), "k", 50)
-    second = stratified_sample(frame(spark, "k string, v bigint", values[::-1]).repartition(5), "k", 50)
+    second = stratified_sample(
+        frame(spark, "k string, v bigint", values[::-1]).repartition(5), "k", 50
+    )
     assert rows_of(first) == rows_of(second)
     assert first.count() == 100
 
@@ -70,3 +73,13 @@ def test_copies_of_one_row_are_drawn_in_proportion(spark):
     drawn = stratified_sample(rows, "k", 300).selectExpr("count(*)", "avg(int(v = -1))").first()
     assert drawn[0] == 20 * 300
     assert drawn[1] == pytest.approx(1 / 3, abs=0.025)
+
+
+def test_every_pair_of_copies_is_equally_likely(spark):
+    """Of the copies a, a, a, b and c, two are drawn in each of many strata."""
+    strata = 20_000
+    rows = spark.range(strata).selectExpr("id", "explode(array('a', 'a', 'a', 'b', 'c')) AS v")
+    drawn = stratified_sample(rows, "id", 2).groupBy("id").agg(F.collect_list("v").alias("pair"))
+    found = Counter("".join(sorted(row.pair)) for row in drawn.collect())
+    shares = {pair: count / strata for pair, count in found.items()}
+    assert shares == pytest.approx({"aa": 0.3, "ab": 0.3, "ac": 0.3, "bc": 0.1}, abs=0.012)

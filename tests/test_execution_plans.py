@@ -55,7 +55,9 @@ def test_counts_read_only_the_codes_and_reduce_them_before_joining(spark, folder
 
 
 def test_rankings_are_cut_before_their_shuffle(spark, folders):
-    assert re.search(r"row_number\(\), 10, Partial", plan_of(dashboard.top_k(spark, folders["generated"])))
+    assert re.search(
+        r"row_number\(\), 10, Partial", plan_of(dashboard.top_k(spark, folders["generated"]))
+    )
 
 
 def test_fact_is_the_same_when_airports_are_too_large_to_broadcast(spark, folders):

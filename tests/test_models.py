@@ -27,7 +27,9 @@ def is_held_out(flight):
 
 def test_every_later_flight_gets_a_positive_price(spark, folder):
     predicted = models.predict_price(spark, folder)
-    assert_rows(predicted.drop("predicted_price"), filter(is_held_out, stored_rows(folder, "flights")))
+    assert_rows(
+        predicted.drop("predicted_price"), filter(is_held_out, stored_rows(folder, "flights"))
+    )
     assert all(0 < row.predicted_price < math.inf for row in predicted.collect())
 
 
@@ -50,7 +52,9 @@ def test_price_model_beats_the_median_and_can_be_reloaded(spark, folders, tmp_pa
 def test_every_guess_is_an_airline_seen_in_training(spark, folder):
     flights = stored_rows(folder, "flights")
     guessed = models.infer_missing_airline(spark, folder)
-    assert_rows(guessed.drop("predicted_flight"), [f for f in flights if f[0] is None or is_held_out(f)])
+    assert_rows(
+        guessed.drop("predicted_flight"), [f for f in flights if f[0] is None or is_held_out(f)]
+    )
     seen = {f[0] for f in flights if f[5] is not None and not is_held_out(f)} - {None}
     assert {row.predicted_flight for row in guessed.collect()} <= seen
 
@@ -94,7 +98,9 @@ def test_forecast_against_the_flat_mean(spark, scale, bound):
     monthly = traffic_per(spark, data_dir(scale), "month")
     forecasts = forecast_country_visits(monthly, 2024)
     error = sum(abs(row.forecast - row.actual) for row in forecasts.collect())
-    assert error < bound * sum(abs(mean - actual) for *_, actual, mean in expected_actuals(data_dir(scale)))
+    assert error < bound * sum(
+        abs(mean - actual) for *_, actual, mean in expected_actuals(data_dir(scale))
+    )
     blind = forecast_country_visits(monthly.where(f"NOT {HELD_OUT}"), 2024)
     assert_rows(blind.drop("actual"), forecasts.drop("actual").collect())
 
@@ -113,7 +119,9 @@ def check_segments(spark, folder):
     points = (points - points.mean(axis=0)) / np.where(points.std(axis=0), points.std(axis=0), 1)
     segments = np.array([row.segment for row in rows])
     assert set(segments) == set(range(min(6, len(np.unique(points, axis=0)))))
-    means = np.array([points[segments == segment].mean(axis=0) for segment in sorted(set(segments))])
+    means = np.array(
+        [points[segments == segment].mean(axis=0) for segment in sorted(set(segments))]
+    )
     distances = ((points[:, None] - means) ** 2).sum(axis=2)
     own = distances[np.arange(len(rows)), segments]
     assert np.mean(own <= distances.min(axis=1) + 1e-9) >= 0.98
@@ -125,6 +133,9 @@ def test_segments_are_tight(spark, folder):
 
 
 def test_identical_airports_share_one_segment(spark):
-    schema = "origin_iata string, dest_iata string, origin_country string, dest_country string, stops bigint"
+    schema = (
+        "origin_iata string, dest_iata string, origin_country string, dest_country string,"
+        " stops bigint"
+    )
     fact = frame(spark, schema, [(code, "Z", "A", "B", 0) for code in "PQR"])
     assert_rows(segment_airports(fact).select("segment"), [(0,)] * 3)

@@ -27,7 +27,9 @@ def test_components_of_a_long_sorted_chain_take_few_passes(spark, tmp_path, monk
     folder = network_folder(tmp_path, [*chain(1000), ("B", "A", 1)])
     checkpoints = []
     real = network.checkpoint
-    monkeypatch.setattr(network, "checkpoint", lambda *a, **k: checkpoints.append(1) or real(*a, **k))
+    monkeypatch.setattr(
+        network, "checkpoint", lambda *a, **k: checkpoints.append(1) or real(*a, **k)
+    )
     assert_rows(plans.route_network_components(spark, folder), brute_force.components(folder))
     assert len(checkpoints) < 20
 

@@ -17,7 +17,9 @@ def fewest_legs(folder):
 def cheapest_fares(folder):
     nodes, links = brute_force.network(folder)
     priced = [link for link in links if (link[2] or 0) > 0]
-    return [(node, *path) for node, path in brute_force.shortest_paths(priced, {"VQX"} & nodes).items()]
+    return [
+        (node, *path) for node, path in brute_force.shortest_paths(priced, {"VQX"} & nodes).items()
+    ]
 
 
 CASES = {

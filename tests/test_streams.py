@@ -84,7 +84,9 @@ def test_fact_flights(warehouse, feed, expected, airports):
 
 def test_daily_departures(warehouse, feed, expected):
     feed(deliveries.stream_daily_departures, "flight_batches")
-    assert_stored(warehouse, deliveries.DAILY_DEPARTURES_TABLE, expected(streams_sql.DAILY_DEPARTURES))
+    assert_stored(
+        warehouse, deliveries.DAILY_DEPARTURES_TABLE, expected(streams_sql.DAILY_DEPARTURES)
+    )
 
 
 def test_latest_fare(warehouse, feed, expected):
@@ -94,7 +96,9 @@ def test_latest_fare(warehouse, feed, expected):
 
 def test_country_dashboard(warehouse, feed, expected, airports):
     feed(dashboard.stream_country_dashboard, "flights", airports)
-    assert_stored(warehouse, dashboard.COUNTRY_PAIRS_TABLE, expected(streams_sql.COUNTRY_PAIR_FARES))
+    assert_stored(
+        warehouse, dashboard.COUNTRY_PAIRS_TABLE, expected(streams_sql.COUNTRY_PAIR_FARES)
+    )
 
 
 def test_archive_ingest(warehouse, feed, folders):

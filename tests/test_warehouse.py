@@ -17,7 +17,9 @@ def numbers(spark, *values):
 
 
 def failing(spark):
-    return spark.range(2).select(F.raise_error(F.col("id").cast("string")).cast("bigint").alias("n"))
+    return spark.range(2).select(
+        F.raise_error(F.col("id").cast("string")).cast("bigint").alias("n")
+    )
 
 
 def table_folder(warehouse, table):
