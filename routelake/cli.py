@@ -56,8 +56,9 @@ def ingest_dataset(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def ingest_csv(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load each CSV file of a landing folder as a table."""
+    warehouse = _warehouse(spark, args)
     csv = landing.read_landing_folder(spark, args.folder)
-    report = ingest.ingest_csv(csv, args.lake, _warehouse(spark, args))
+    report = ingest.ingest_csv(csv, args.lake, warehouse)
     log.info("stored %s", ", ".join(report.tables))
 
 
@@ -69,8 +70,8 @@ def unpack(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def quarantine(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the flights files of a landing folder, setting bad records aside."""
-    csv = landing.read_landing_folder(spark, args.folder)
-    ingest.quarantine_flight_records(csv, _warehouse(spark, args))
+    warehouse = _warehouse(spark, args)
+    ingest.quarantine_flight_records(landing.read_landing_folder(spark, args.folder), warehouse)
 
 
 def build_fact(spark: SparkSession, args: argparse.Namespace) -> None:

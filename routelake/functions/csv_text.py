@@ -13,8 +13,13 @@ _INSIDE_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
 _FIELD_AND_COMMA = rf'((?:"{_INSIDE_QUOTES}")?[^,]*+),'
 _ENCLOSING_QUOTES = rf'\A"({_INSIDE_QUOTES})"'
 
-# A non-blank record without its line end. A quote opens a quoted stretch only at a field's start.
-RECORD = rf'(?:[^"\r\n]++|(?<![^,\r\n])"{_INSIDE_QUOTES}"?|")++'
+# A quote opens a quoted stretch only at the start of a field; elsewhere it is a character.
+_OPENING_QUOTE = r'(?<![^,\r\n])"'
+_PLAIN_QUOTE = r'(?<=[^,\r\n])"'
+
+# A non-blank record without its line end, and text in which every opening quote is closed.
+RECORD = rf'(?:[^"\r\n]++|{_OPENING_QUOTE}{_INSIDE_QUOTES}"?|{_PLAIN_QUOTE})++'
+CLOSED_TEXT = rf'(?:[^"]++|{_OPENING_QUOTE}{_INSIDE_QUOTES}"|{_PLAIN_QUOTE})*+'
 
 
 def split_records(text: Column) -> Column:

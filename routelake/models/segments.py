@@ -53,8 +53,9 @@ def segment_airports(fact: DataFrame, segments: int = 6, starts: int = 3) -> Dat
 
     @inheritable_thread_target(fact.sparkSession)
     def fit(seed: int) -> KMeansModel:
-        kmeans = KMeans(k=segments, seed=seed, maxIter=_MAX_ITERATIONS, predictionCol="segment")
-        return kmeans.fit(points)
+        # With a seeding step per segment, all segments are used even if few profiles differ.
+        kmeans = KMeans(k=segments, seed=seed, initSteps=segments, maxIter=_MAX_ITERATIONS)
+        return kmeans.setPredictionCol("segment").fit(points)
 
     with ThreadPoolExecutor(starts) as pool:
         models = list(pool.map(fit, range(starts)))

@@ -32,7 +32,7 @@ def new_lines(warehouse: Warehouse, lines: DataFrame, table: str, load_id: str)
 
     The load's own rows are ignored, so a load that is replayed finds the same lines again.
     """
-    once = lines.dropDuplicates(list(LINE_KEY))
+    once = lines.distinct()
     if not warehouse.exists(table):
         return once
     months, first_batch, last_batch = lines.agg(

@@ -3,16 +3,18 @@
 Spark's reader gives a file to one task if its fields may hold line breaks. Here a file is read in
 byte ranges all the same. A first pass finds out, for each range, where it would end if it began
 inside quotes and if it did not; a window over those answers settles where each range really
-begins, and a second pass cuts the records.
+begins, and a second pass cuts the text into blocks of whole records.
 """
 
 import codecs
+import io
 from collections.abc import Iterator
 from typing import BinaryIO
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from routelake.functions.csv_text import split_records
 from routelake.functions.names import CSV_SUFFIX
 from routelake.scratch import materialize
 from routelake.sources import paths, records
@@ -22,7 +24,7 @@ from routelake.sources.tasks import as_text, flat_map
 RANGE_BYTES = 32 << 20
 
 _ENDINGS = "file_id bigint, path string, start bigint, if_outside boolean, if_inside boolean"
-_BLOCKS = "file_id bigint, start bigint, records array<binary>"
+_BLOCKS = "file_id bigint, start bigint, first_record binary, text binary"
 
 
 def discover_csvs(spark: SparkSession, location: str) -> DataFrame:
@@ -31,23 +33,25 @@ def discover_csvs(spark: SparkSession, location: str) -> DataFrame:
 
 
 def read_csv_files(listing: DataFrame, range_bytes: int = RANGE_BYTES) -> CsvFiles:
-    """Read the files of a ``discover_csvs`` listing into staged records on shared storage.
+    """Read the files of a ``discover_csvs`` listing into staged text on shared storage.
 
     The records get a ``record_id`` that is unique within their file and rises through it.
     """
     blocks = flat_map(_ranges(listing, range_bytes), _read_range, _BLOCKS, length=range_bytes)
-    lines = materialize(
-        blocks.select("file_id", "start", F.posexplode("records")).select(
-            "file_id", F.expr("start + pos AS record_id"), as_text(F.col("col")).alias("record")
-        ),
-        "file_id",
+    staged = materialize(blocks, "file_id")
+    headers = (
+        staged.where("first_record IS NOT NULL")
+        .groupBy("file_id")
+        .agg(as_text(F.min_by("first_record", "start")).alias("header"), F.expr("min(start) start"))
     )
-    first = materialize(lines.groupBy("file_id").agg(F.min("record_id").alias("record_id")))
-    headers = lines.join(first, ["file_id", "record_id"]).selectExpr("file_id", "record AS header")
-    files = listing.join(headers, "file_id", "left").selectExpr(
-        "file_id", "file_name", "header", "file_id AS arrival"
+    files = materialize(listing.join(headers, "file_id", "left"))
+    rows = (
+        staged.join(files, ["file_id", "start"], "left_anti")
+        .select("file_id", "start", F.posexplode(split_records(as_text(F.col("text")))))
+        .selectExpr("file_id", "start + pos AS record_id", "col AS record")
+        .where("record != ''")
     )
-    return CsvFiles(materialize(files), lines.join(first, ["file_id", "record_id"], "left_anti"))
+    return CsvFiles(files.selectExpr("file_id", "file_name", "header", "file_id AS arrival"), rows)
 
 
 def read_landing_folder(spark: SparkSession, location: str) -> CsvFiles:
@@ -94,25 +98,34 @@ def _range_endings(file_id: int, path: str, start: int, length: int) -> Iterator
     """Whether the range ends inside quotes, if it begins outside and if it begins inside them."""
     with paths.open_file(path) as stream:
         text = _lines_from(stream, start, length)
-    has_quotes = b'"' in text
     yield {
         "file_id": file_id,
         "path": path,
         "start": start,
-        "if_outside": has_quotes and bool(records.cut(text)[1]),
-        "if_inside": not has_quotes or bool(records.cut(b'"' + text)[1]),
+        "if_outside": records.ends_in_quotes(text),
+        "if_inside": records.ends_in_quotes(b'"' + text),
     }
 
 
 def _read_range(
     file_id: int, path: str, start: int, in_quotes: bool, length: int
 ) -> Iterator[dict]:
-    """The non-blank records that begin within the range; the last may run on beyond it."""
+    """The records that begin within the range, in blocks; the last may run on beyond the range.
+
+    The first record is a block of its own, since it may be the file's header.
+    """
     with paths.open_file(path) as stream:
         text = _lines_from(stream, start, length)
-        found, rest = records.cut(b'"' + text if in_quotes else text)
-        if rest and (found or not in_quotes):
-            last, _ = records.split_first(records.text_blocks(stream, rest))
-            found.append(last)
-    begun_here = found[1:] if in_quotes else found
-    yield {"file_id": file_id, "start": start, "records": list(filter(None, begun_here))}
+        if in_quotes:
+            text = text[len(records.rest_of_record(io.BytesIO(text))) :]
+        offset = stream.tell() - len(text)
+        if records.ends_in_quotes(text):
+            text += records.rest_of_record(stream)
+    first, blocks = records.split_first(records.text_blocks(io.BytesIO(text)))
+    if first is None:
+        return
+    yield {"file_id": file_id, "start": offset, "first_record": first, "text": first}
+    offset += len(first)
+    for block in blocks:
+        yield {"file_id": file_id, "start": offset, "text": block}
+        offset += len(block)

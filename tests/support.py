@@ -25,6 +25,8 @@ _ARROW_TYPES = {
     "array<string>": pa.list_(pa.string()),
 }
 
+_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 def start_session(folder: Path) -> SparkSession:
     """A local session tuned for many small queries.
@@ -36,9 +38,10 @@ def start_session(folder: Path) -> SparkSession:
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "3g")
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC")
+        .config("spark.driver.extraJavaOptions", _QUICK_JVM)
         .config("spark.buffer.pageSize", "2m")
         .config("spark.sql.shuffle.partitions", "3")
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.sql.session.timeZone", "America/Sao_Paulo")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.checkpoint.dir", str(folder / "checkpoints"))

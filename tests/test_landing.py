@@ -23,7 +23,7 @@ def test_listing_keeps_odd_names_and_empty_files(spark, tmp_path):
 def test_ranges_give_the_records_of_one_sequential_read(spark, tmp_path, range_bytes):
     # Deliberately unruly text, made up for the test: quotes in any place and long quoted fields.
     chance = random.Random(range_bytes)
-    pieces = ["a", "é", ",", '"', '""', ',"', '",', "\n", "\r\n", '"\n', "long " * 20]
+    pieces = ["a", "é", ",", '"', '""', ',"', '",', "\n", "\r\n", "\r", '"\n', "long " * 20]
     texts = {f"{n}.csv": "h\n" + "".join(chance.choices(pieces, k=150)) for n in range(8)}
     texts["mark.csv"] = '\ufeff"h\n\nh",i\r\n1,2'
     texts["blank lines first.csv"] = "\n" * 70 + "h\n1\n"
@@ -35,6 +35,7 @@ def test_ranges_give_the_records_of_one_sequential_read(spark, tmp_path, range_b
 
     lines = csv.records.orderBy("record_id").collect()
     assert csv.files.count() == len(texts)
+    assert len({(line.file_id, line.record_id) for line in lines}) == len(lines)
     for file in csv.files.collect():
         expected = records_in(texts[file.file_name].removeprefix("\ufeff")) or [None]
         assert [file.header, *(x.record for x in lines if x.file_id == file.file_id)] == expected

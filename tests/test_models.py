@@ -139,3 +139,15 @@ def test_identical_airports_share_one_segment(spark):
     )
     fact = frame(spark, schema, [(code, "Z", "A", "B", 0) for code in "PQR"])
     assert_rows(segment_airports(fact).select("segment"), [(0,)] * 3)
+
+
+def test_six_different_airports_among_many_equal_ones_get_six_segments(spark):
+    flights = {**{f"S{n}": 1 for n in range(300)}, "A": 2, "B": 10**3, "C": 10**3 + 1}
+    flights.update(D=10**6, E=10**6 + 10**4)
+    schema = (
+        "origin_iata string, dest_iata string, origin_country string, dest_country string,"
+        " stops bigint, flights bigint"
+    )
+    traffic = frame(spark, schema, [(code, "X", "P", "P", 0, n) for code, n in flights.items()])
+    found = segment_airports(traffic).select("flights", "segment").distinct().collect()
+    assert sorted(row.segment for row in found) == list(range(6))
