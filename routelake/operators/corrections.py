@@ -4,6 +4,8 @@ A change carries a code's whole new row or withdraws the code. Of a code's chang
 take effect wins, and of simultaneous ones the last to arrive. Changes without a code are ignored.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,8 +13,59 @@ from routelake.operators.cleaning import fill_unknown
 from routelake.operators.fact import SIDES, airport_role, code_matches, fact_flights, project_fact
 from routelake.operators.traffic import count_flights, route_traffic
 from routelake.schemas import AIRPORT_COLUMNS, FACT_COLUMNS
+from routelake.scratch import materialize
+
+# A code with more changes than this gets a time slot for every so many of them.
+CHANGES_PER_SLOT = 16
 
 _VALIDITY = ("valid_from", "valid_to")
+_GRID = ("grid_code", "grid_start", "grid_span", "grid_slots")
+
+
+@dataclass(frozen=True)
+class SlottedHistory:
+    """The airports' history, laid out for looking up the version in force at a take-off.
+
+    The time from an often-changed code's first change to its last is cut into equal slots, which
+    ``grids`` describes. ``versions`` lists each version under every slot that it overlaps. So a
+    hub's flight meets only the versions of its own slot, and a shuffle spreads the hub over tasks.
+    """
+
+    versions: DataFrame
+    grids: DataFrame
+
+    @classmethod
+    def build(cls, airports: DataFrame, changes: DataFrame) -> "SlottedHistory":
+        """Store the versions; knowing their size, Spark need not shuffle flights to meet a few."""
+        grids = (
+            changes.groupBy("iata")
+            .agg(
+                F.min("changed_ts"),
+                F.max("changed_ts") - F.min("changed_ts"),
+                F.expr(f"ceil(count(*) / {CHANGES_PER_SLOT})"),
+            )
+            .toDF(*_GRID)
+            .where("grid_slots > 1 AND grid_span > INTERVAL '0' SECOND")
+        )
+        last = F.when(F.isnotnull("valid_to"), _slot("valid_to")).otherwise(
+            F.expr("coalesce(grid_slots + 1, 0)")
+        )
+        slot = F.explode(F.sequence(_slot("valid_from"), last)).alias("slot")
+        history = airport_history(airports, changes)
+        versions = history.join(grids, F.expr("iata = grid_code"), "left")
+        return cls(materialize(versions.select(*history.columns, slot)), grids)
+
+    def join(self, flights: DataFrame, side: str) -> DataFrame:
+        """Pair each cleaned flight with the versions in force at one end when it takes off."""
+        slotted = flights.join(self.grids, F.col(SIDES[side]) == F.col("grid_code"), "left").select(
+            *flights.columns, _slot("flight_ts").alias("slot")
+        )
+        in_force = code_matches(side, "slot") & F.expr(
+            f"({side}_valid_from IS NULL OR {side}_valid_from <= flight_ts)"
+            f" AND coalesce(flight_ts < {side}_valid_to, true)"
+        )
+        role = airport_role(self.versions, side, (*_VALIDITY, "slot"))
+        return slotted.join(role, in_force).drop("slot", f"{side}_slot")
 
 
 def latest_changes(changes: DataFrame) -> DataFrame:
@@ -30,16 +83,22 @@ def apply_changes(airports: DataFrame, changes: DataFrame) -> DataFrame:
 def airport_history(airports: DataFrame, changes: DataFrame) -> DataFrame:
     """Every version of every airport, valid from ``valid_from`` until just before ``valid_to``.
 
-    The listed rows have no start and the current ones no end.
+    The listed rows have no start and the current ones no end. Changes are sorted day by day, and
+    a day's last one ends at the code's next day with a change, so no task sorts a whole history.
     """
-    versions = _winners(changes, "iata", "changed_ts")
-    first_change = versions.groupBy("iata").agg(F.min("changed_ts").alias("valid_to"))
+    versions = _winners(changes, "iata", "changed_ts").selectExpr("*", "date(changed_ts) AS day")
+    days = versions.groupBy("iata", "day").agg(F.min("changed_ts").alias("first_ts"))
+    first_change = days.groupBy("iata").agg(F.min("first_ts").alias("valid_to"))
     listed = fill_unknown(airports).join(first_change, "iata", "left")
-    changed = versions.selectExpr(
-        "*",
-        "changed_ts AS valid_from",
-        "lead(changed_ts) OVER (PARTITION BY iata ORDER BY changed_ts) AS valid_to",
-    ).where("NOT removed")
+    next_days = days.selectExpr(
+        "iata", "day", "lead(first_ts) OVER (PARTITION BY iata ORDER BY day) AS next_day_ts"
+    )
+    same_day = "lead(changed_ts) OVER (PARTITION BY iata, day ORDER BY changed_ts)"
+    changed = (
+        versions.join(next_days, ["iata", "day"])
+        .selectExpr("*", "changed_ts valid_from", f"coalesce({same_day}, next_day_ts) valid_to")
+        .where("NOT removed")
+    )
     history = changed.unionByName(listed, allowMissingColumns=True)
     return history.select(*AIRPORT_COLUMNS, *_VALIDITY)
 
@@ -47,12 +106,12 @@ def airport_history(airports: DataFrame, changes: DataFrame) -> DataFrame:
 def fact_flights_as_of(flights: DataFrame, airports: DataFrame, changes: DataFrame) -> DataFrame:
     """The fact with each airport as it stood at take-off, or as first listed if that is unknown.
 
-    The flights meet the airports' history in an equi-join on the code, so they are not sorted.
+    The flights meet the airports' history in equi-joins, so they are not sorted by time.
     """
-    history = airport_history(airports, changes)
+    history = SlottedHistory.build(airports, changes)
     rows = fill_unknown(flights)
     for side in SIDES:
-        rows = rows.join(airport_role(history, side, _VALIDITY), _in_force(side))
+        rows = history.join(rows, side)
     return project_fact(rows, ["flight_ts"])
 
 
@@ -60,15 +119,16 @@ def history_with_departures(
     flights: DataFrame, airports: DataFrame, changes: DataFrame
 ) -> DataFrame:
     """``airport_history`` with the number of flights that took off under each version."""
-    history = airport_history(airports, changes)
-    period = ("iata", *_VALIDITY)
-    periods = history.selectExpr(*(f"{name} AS origin_{name}" for name in period)).distinct()
+    slotted = SlottedHistory.build(airports, changes)
+    # A code that is listed twice must not count its flights twice.
+    periods = slotted.versions.dropDuplicates(["iata", "valid_from", "slot"])
     counts = (
-        fill_unknown(flights)
-        .join(periods, _in_force("origin"))
-        .groupBy(*periods.columns)
+        SlottedHistory(periods, slotted.grids)
+        .join(fill_unknown(flights), "origin")
+        .groupBy("origin_iata", "origin_valid_from")
         .agg(F.count("*").alias("departures"))
     )
+    history = airport_history(airports, changes)
     same_period = F.expr("iata = origin_iata AND valid_from <=> origin_valid_from")
     return history.join(counts, same_period, "left").select(
         *history.columns, F.coalesce("departures", F.lit(0)).alias("departures")
@@ -111,12 +171,10 @@ def refreshed_fact(
     return kept.select(*FACT_COLUMNS).union(fact_flights(touched, airports))
 
 
-def _in_force(side: str) -> Column:
-    """Whether a version of an airport is the one at this end of a flight when it takes off."""
-    return code_matches(side) & F.expr(
-        f"({side}_valid_from IS NULL OR {side}_valid_from <= flight_ts)"
-        f" AND coalesce(flight_ts < {side}_valid_to, true)"
-    )
+def _slot(time: str) -> Column:
+    """The slot of a time in its code's grid: 0 before it, for no time, and without a grid."""
+    bucket = f"width_bucket({time} - grid_start, INTERVAL '0' SECOND, grid_span, grid_slots)"
+    return F.expr(f"coalesce({bucket}, 0)")
 
 
 def _winners(changes: DataFrame, *keys: str) -> DataFrame:

@@ -6,6 +6,8 @@ falls back to a shuffled join, whose skewed partitions adaptive execution splits
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,14 +47,17 @@ def airport_role(airports: DataFrame, side: str, extra: Sequence[str] = ()) -> D
     return airports.selectExpr(*(f"{name} AS {side}_{name}" for name in (*_DETAILS, *extra)))
 
 
-def code_matches(side: str) -> Column:
+def code_matches(side: str, *further: str) -> Column:
     """The join condition between a flight's code at one end and an ``airport_role`` for that end.
 
-    Spark finds a bigint key in about half the time of a string, so the key is the codes' hash. The
-    codes themselves must be equal too; written with ``=``, they would become part of the key.
+    ``further`` names flight columns that must equal the role's columns of that name as well.
+    Spark finds a bigint key in about half the time of a string, so the key is the values' hash. The
+    values themselves must be equal too; written with ``=``, they would become part of the key.
     """
-    code, listed = F.col(SIDES[side]), F.col(f"{side}_iata")
-    return (F.xxhash64(code) == F.xxhash64(listed)) & code.between(listed, listed)
+    own = [F.col(name) for name in (SIDES[side], *further)]
+    listed = [F.col(f"{side}_{name}") for name in ("iata", *further)]
+    equal = (value.between(other, other) for value, other in zip(own, listed))
+    return reduce(and_, equal, F.xxhash64(*own) == F.xxhash64(*listed))
 
 
 def join_origin(flights: DataFrame, airports: DataFrame) -> DataFrame:
