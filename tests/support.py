@@ -122,7 +122,10 @@ def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
     found, expected = result.toArrow(), run_sql(folder, sql)
     assert found.schema.names == expected.schema.names
     assert found.schema.types == expected.schema.types
-    _assert_same_rows(in_order(table_rows(found)), in_order(table_rows(expected)))
+    # Comparing row by row, which allows for rounding noise, is slow and needless for equal tables.
+    order = [(name, "ascending") for name in found.schema.names]
+    if not found.cast(expected.schema).sort_by(order).equals(expected.sort_by(order)):
+        _assert_same_rows(in_order(table_rows(found)), in_order(table_rows(expected)))
 
 
 def zipped(members: dict[str, str | bytes] | list[tuple[str, str | bytes]]) -> bytes:
