@@ -7,13 +7,24 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from routelake.jobs import dashboard, deliveries, fact, ingest
+from routelake.jobs import (
+    compaction,
+    csv_appends,
+    dashboard,
+    deliveries,
+    editions,
+    fact,
+    ingest,
+    maintenance,
+)
+from routelake.jobs.table_plans import scan_csv_file
 from routelake.models.price import PriceModel
+from routelake.operators import cleaning
 from routelake.plans import catalogue
 from routelake.plans.inputs import flights_and_airports
 from routelake.reporting import StepFailed, log, step
-from routelake.schemas import FACT_TABLE
-from routelake.sinks.warehouse import Warehouse
+from routelake.schemas import AIRPORTS_TABLE, DASHBOARD_FILTERS
+from routelake.sinks.warehouse import SESSION_CATALOG, Warehouse
 from routelake.sources import archives, landing
 from routelake.sources.tables import read_table, stream_table
 from routelake.streaming import archives as archive_stream
@@ -37,29 +48,57 @@ _OPTIONS = {
     "--country": {"action": "append", "help": "an origin country to keep; may be repeated"},
     "--data": {"help": "the folder that holds the input tables as <name>.parquet"},
     "--every": {"help": "keep running at this interval, such as '5 minutes'"},
+    "--file": {"help": "the name of one CSV file"},
     "--folder": {"help": "a landing folder of CSV files, or one such file"},
     "--lake": {"help": "the root of the lake"},
     "--model": {"help": "the folder of a fare model"},
     "--output": {"help": "write the result as Parquet to this new folder instead of showing it"},
     "--overwrite": {"action": "store_true", "help": "replace the fact if it exists"},
     "--run-id": {"help": "repeat the id of a stopped run to skip the tables it finished"},
+    "--selection": {"type": int, "help": "the id under which the answers are published"},
+    "--staging": {"help": "the database in which the new edition is staged"},
     "--target": {"help": "a new or empty folder on shared storage"},
+    "--with-take-off": {"action": "store_true", "help": "keep flight_ts, for yearly answers"},
+    "--year": {"type": int, "help": "only this year"},
 }
 
 
 def ingest_dataset(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load a zipped dataset into the lake and the warehouse, and build the fact."""
     volumes = archives.list_archives(spark, args.archives)
-    report = ingest.ingest_dataset(volumes, args.lake, _warehouse(spark, args), args.run_id)
-    log.info("stored %s", ", ".join(report.tables))
+    load = ingest.ingest_dataset(volumes, args.lake, _warehouse(spark, args), args.run_id)
+    log.info("stored %s", ", ".join(load.tables))
 
 
 def ingest_csv(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load each CSV file of a landing folder as a table."""
     warehouse = _warehouse(spark, args)
     csv = landing.read_landing_folder(spark, args.folder)
-    report = ingest.ingest_csv(csv, args.lake, warehouse)
-    log.info("stored %s", ", ".join(report.tables))
+    load = ingest.ingest_csv(csv, args.lake, warehouse)
+    log.info("stored %s", ", ".join(load.tables))
+
+
+def append_csv(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Append each CSV file of a landing folder to an all-required table, refusing misfits."""
+    csv = landing.read_landing_folder(spark, args.folder)
+    for outcome in csv_appends.append_csv(csv, _warehouse(spark, args)):
+        log.info("%s: %s", outcome.file_name, outcome.status)
+
+
+def preview_csv(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show one CSV file of a landing folder with its inferred types, storing no table."""
+    text = scan_csv_file(landing.read_landing_folder(spark, args.folder), args.file)
+    rows = cleaning.infer_types(cleaning.normalize_missing(text))
+    rows.printSchema()
+    _deliver(rows, args.output)
+
+
+def compare_editions(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Stage a zipped dataset in a second database and lake, and show what it would change."""
+    volumes = archives.list_archives(spark, args.archives)
+    staging = Warehouse.open(spark, args.staging, catalog=args.catalog)
+    changes = editions.compare_editions(volumes, args.lake, _warehouse(spark, args), staging)
+    _deliver(changes, args.output)
 
 
 def unpack(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -80,7 +119,9 @@ def build_fact(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.data:
         tables = (read_table(spark, args.data, name) for name in ("flights", "airports"))
         fact.store_sources(warehouse, *tables)
-    fact.build_fact(warehouse, "overwrite" if args.overwrite else "errorifexists")
+    fact.build_fact(
+        warehouse, "overwrite" if args.overwrite else "errorifexists", args.with_take_off
+    )
 
 
 def append_load(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -88,13 +129,20 @@ def append_load(spark: SparkSession, args: argparse.Namespace) -> None:
     deliveries.append_load(_warehouse(spark, args), read_table(spark, args.data, "flight_batches"))
 
 
+def log_deliveries(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Append all delivered rows to the monthly log."""
+    rows = read_table(spark, args.data, "flight_batches")
+    compaction.log_deliveries(_warehouse(spark, args), rows)
+
+
+def compact_deliveries(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Drop the resent lines of the monthly log, and merge its small files."""
+    _deliver(compaction.compact_deliveries(_warehouse(spark, args)), args.output)
+
+
 def extend_fact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Add newly delivered flights to the growing fact, starting it if it is absent."""
-    warehouse = _warehouse(spark, args)
-    airports = fact.stored_airports(warehouse)
-    if not fact.has_growing_fact(warehouse):
-        fact.start_growing_fact(warehouse, fact.stored_flights(warehouse), airports)
-    fact.append_deliveries(warehouse, read_table(spark, args.data, "flight_batches"), airports)
+    """Add newly delivered flights to the fact."""
+    fact.extend_fact(_warehouse(spark, args), read_table(spark, args.data, "flight_batches"))
 
 
 def correct_airports(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -105,8 +153,33 @@ def correct_airports(spark: SparkSession, args: argparse.Namespace) -> None:
 def refresh_dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the dashboard's answers and its cube from the stored fact."""
     warehouse = _warehouse(spark, args)
-    dashboard.publish_answers(warehouse, args.country)
-    dashboard.publish_cube(warehouse, warehouse.scan_table(FACT_TABLE))
+    dashboard.publish_answers(warehouse)
+    dashboard.publish_cube(warehouse, dashboard.stored_fact(warehouse))
+
+
+def maintain(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take in deliveries and corrections, update the fact and publish the dashboard's answers."""
+    arrivals = (read_table(spark, args.data, t) for t in ("flight_batches", "airport_changes"))
+    warehouse = _warehouse(spark, args)
+    sources = None if warehouse.exists(AIRPORTS_TABLE) else flights_and_airports(spark, args.data)
+    maintenance.maintain_warehouse(warehouse, sources, *arrivals)
+
+
+def publish_selection(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish every report for a choice of origin countries, beside those of other choices."""
+    selection = spark.createDataFrame([(args.selection, args.country)], DASHBOARD_FILTERS)
+    dashboard.publish_selections(_warehouse(spark, args), selection)
+
+
+def publish_years(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish each year's fare total, favourite airline and most visited country."""
+    _deliver(dashboard.publish_years(_warehouse(spark, args), args.year), args.output)
+
+
+def report(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a report over the stored fact, for all origin countries or for those given."""
+    rows = dashboard.stored_fact(_warehouse(spark, args), args.country)
+    _deliver(catalogue.REPORTS[args.name](rows), args.output)
 
 
 def fit_fares(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -143,6 +216,7 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all commands."""
     parser = argparse.ArgumentParser(prog="routelake", description=__doc__)
+    parser.add_argument("--catalog", default=SESSION_CATALOG, help="the catalog of the database")
     parser.add_argument("--database", default="flights", help="the warehouse database")
     parser.add_argument("--location", help="where to create the database if it is absent")
     parser.add_argument(
@@ -164,13 +238,22 @@ def build_parser() -> argparse.ArgumentParser:
 
     add(ingest_dataset, "--archives --lake", "--run-id")
     add(ingest_csv, "--folder --lake")
+    add(append_csv, "--folder")
+    add(preview_csv, "--folder --file", "--output")
+    add(compare_editions, "--archives --staging --lake", "--output")
     add(unpack, "--archives --target")
     add(quarantine, "--folder")
-    add(build_fact, "", "--data --overwrite")
+    add(build_fact, "", "--data --overwrite --with-take-off")
     add(append_load, "--data")
+    add(log_deliveries, "--data")
+    add(compact_deliveries, "", "--output")
     add(extend_fact, "--data")
     add(correct_airports, "--data")
-    add(refresh_dashboard, "", "--country")
+    add(refresh_dashboard, "")
+    add(maintain, "--data")
+    add(publish_selection, "--selection", "--country")
+    add(publish_years, "", "--year --output")
+    add(report, "", "--country --output").add_argument("name", choices=catalogue.REPORTS)
     add(fit_fares, "--data --model")
     add(predict_fares, "--data --model", "--output")
     add(stream, "--data --checkpoint", "--every").add_argument("name", choices=_STREAMS)
@@ -215,4 +298,4 @@ def _deliver(result: DataFrame, output: str | None) -> None:
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
         log.warning("this session has no metastore, so a later command will not find its tables")
-    return Warehouse.open(spark, args.database, args.location)
+    return Warehouse.open(spark, args.database, args.location, args.catalog)

@@ -19,7 +19,7 @@ _PLAIN_QUOTE = r'(?<=[^,\r\n])"'
 
 # A non-blank record without its line end, and text in which every opening quote is closed.
 RECORD = rf'(?:[^"\r\n]++|{_OPENING_QUOTE}{_INSIDE_QUOTES}"?|{_PLAIN_QUOTE})++'
-CLOSED_TEXT = rf'(?:[^"]++|{_OPENING_QUOTE}{_INSIDE_QUOTES}"|{_PLAIN_QUOTE})*+'
+_CLOSED_TEXT = rf'(?:[^"]++|{_OPENING_QUOTE}{_INSIDE_QUOTES}"|{_PLAIN_QUOTE})*+'
 
 
 def split_records(text: Column) -> Column:
@@ -29,6 +29,11 @@ def split_records(text: Column) -> Column:
     return F.when(is_plain, F.split(text, "\n")).otherwise(by_pattern)
 
 
+def has_open_quote(line: Column) -> Column:
+    """Whether a line that begins a record ends inside a quoted field."""
+    return line.contains('"') & ~line.rlike(rf"\A{_CLOSED_TEXT}\z")
+
+
 def raw_fields(record: Column) -> Column:
     """Split a record at the commas outside quotes. The fields keep their quotes."""
     with_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)

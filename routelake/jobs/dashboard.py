@@ -1,24 +1,30 @@
-"""Publishing the tables that the dashboard reads."""
+"""Publishing the tables that the dashboard reads, all from the one stored fact."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from routelake.operators.dashboard import dashboard_answers, dashboard_cube
+from routelake.operators.dashboard import dashboard_answers, dashboard_cube, selection_answers
 from routelake.operators.fact import filter_origin
-from routelake.schemas import FACT_TABLE
+from routelake.operators.trends import yearly_report
+from routelake.schemas import FACT_TABLE, TAKE_OFF
 from routelake.sinks.warehouse import Warehouse
 
 ANSWERS_TABLE = "dashboard_answers"
 CUBE_TABLE = "dashboard_cube"
+SELECTIONS_TABLE = "selection_answers"
+YEARS_TABLE = "yearly_answers"
 
 
-def publish_answers(
-    warehouse: Warehouse, origin_countries: Sequence[str] | None = None
-) -> DataFrame:
-    """Answer the five questions from the stored fact, replacing the earlier answers."""
-    fact = filter_origin(warehouse.scan_table(FACT_TABLE), origin_countries)
-    warehouse.replace_table(dashboard_answers(fact), ANSWERS_TABLE)
+def stored_fact(warehouse: Warehouse, origin_countries: Sequence[str] | None = None) -> DataFrame:
+    """The stored fact, for any report; None means all origin countries."""
+    return filter_origin(warehouse.scan_table(FACT_TABLE), origin_countries)
+
+
+def publish_answers(warehouse: Warehouse) -> DataFrame:
+    """Answer the five questions for all countries, replacing the earlier answers."""
+    warehouse.replace_table(dashboard_answers(stored_fact(warehouse)), ANSWERS_TABLE)
     return warehouse.scan_table(ANSWERS_TABLE)
 
 
@@ -26,3 +32,35 @@ def publish_cube(warehouse: Warehouse, fact: DataFrame) -> DataFrame:
     """Store the cube of a fact or a roll-up of it, replacing the earlier cube."""
     warehouse.replace_table(dashboard_cube(fact), CUBE_TABLE)
     return warehouse.scan_table(CUBE_TABLE)
+
+
+def publish_selections(warehouse: Warehouse, selections: DataFrame) -> DataFrame:
+    """Publish every report for each selection (``filter_id``, ``origin_countries``).
+
+    The answers of other selections stay as they are. Each row names its selection's countries, and
+    a selection without flights has one row with a null ``report``. Returns the whole table.
+    """
+    selections = selections.select("filter_id", "origin_countries")
+    answers = selection_answers(stored_fact(warehouse), selections)
+    rows = selections.join(answers, "filter_id", "left")
+    if warehouse.exists(SELECTIONS_TABLE):
+        others = warehouse.scan_table(SELECTIONS_TABLE).join(selections, "filter_id", "left_anti")
+        rows = rows.unionByName(others)
+    warehouse.replace_table(rows, SELECTIONS_TABLE)
+    return warehouse.scan_table(SELECTIONS_TABLE)
+
+
+def publish_years(warehouse: Warehouse, year: int | None = None) -> DataFrame:
+    """Publish the ``yearly_report`` of all years, or of one beside the others' earlier answers.
+
+    Returns the published rows of the years asked for.
+    """
+    fact = stored_fact(warehouse)
+    if TAKE_OFF not in fact.columns:
+        raise ValueError(f"{FACT_TABLE} was built without take-off times")
+    asked = F.lit(True) if year is None else F.col("year") == year
+    rows = yearly_report(fact).where(asked)
+    if warehouse.exists(YEARS_TABLE):
+        rows = rows.unionByName(warehouse.scan_table(YEARS_TABLE).where(~asked))
+    warehouse.replace_table(rows, YEARS_TABLE)
+    return warehouse.scan_table(YEARS_TABLE).where(asked)

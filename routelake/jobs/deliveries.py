@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routelake.operators.cleaning import any_null, fill_unknown
-from routelake.reporting import warn_about
+from routelake.reporting import point_to
 from routelake.schemas import FLIGHT_COLUMNS, LINE_KEY
 from routelake.sinks.appends import append_table, ensure_table, required_columns
 from routelake.sinks.warehouse import Warehouse
@@ -29,6 +29,6 @@ def append_load(
         incomplete.groupBy("batch_id").agg(F.count("*").alias("incomplete_rows")), report
     )
     refused = warehouse.scan_table(report)
-    warn_about(refused, f"refused batches, all listed in {report}")
+    point_to(refused, "refused batches", report)
     append_table(warehouse, lines.join(refused, "batch_id", "left_anti"), table)
     return refused

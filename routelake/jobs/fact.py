@@ -1,37 +1,36 @@
-"""Building the stored fact, and keeping it current as flights and corrections arrive."""
+"""Building the stored fact, and keeping it current as flights and corrections arrive.
 
-import uuid
+There is one fact. It pairs the stored flights and the delivered lines with the stored airports,
+and records which airports and which loads of lines it was made from. Deliveries and corrections
+only change those source tables; ``update_fact`` then makes up whatever the fact lacks, so a run
+that stops at any point is completed by the next, whatever that one brings.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routelake.operators.cleaning import fill_unknown
-from routelake.operators.corrections import apply_changes, latest_changes, refreshed_fact
+from routelake.operators.corrections import apply_changes, latest_changes
 from routelake.operators.fact import conformed, fact_flights
 from routelake.schemas import (
     AIRPORT_COLUMNS,
     AIRPORTS_TABLE,
+    FACT_COLUMNS,
     FACT_TABLE,
     FLIGHT_COLUMNS,
     FLIGHTS_TABLE,
-    LINE_KEY,
-)
-from routelake.sinks.lines import (
-    FILED_MONTH,
-    LINE_COLUMNS,
-    new_lines,
-    with_filed_month,
-    write_lines,
+    TAKE_OFF,
 )
+from routelake.sinks.appends import LOAD_ID, write_load
+from routelake.sinks.lines import new_lines, with_filed_day, write_lines
 from routelake.sinks.warehouse import Warehouse
 
-# The fact together with the flights delivered since it was built.
-GROWING_FACT_TABLE = "fact_flights_to_date"
+# Every delivered line once, matched or not, in loads that are numbered from 1.
+DELIVERED_LINES_TABLE = "delivered_lines"
 # The winning change of every code so far, withdrawals included.
 APPLIED_CHANGES_TABLE = "airport_changes_applied"
 
-# The load, and filing month, of the flights that the growing fact was started from.
-_BASE = "base"
+_SOURCES_PROPERTY = "routelake.sources"
 
 
 def store_sources(warehouse: Warehouse, flights: DataFrame, airports: DataFrame) -> None:
@@ -40,11 +39,6 @@ def store_sources(warehouse: Warehouse, flights: DataFrame, airports: DataFrame)
     warehouse.replace_table(fill_unknown(airports), AIRPORTS_TABLE)
 
 
-def stored_flights(warehouse: Warehouse) -> DataFrame:
-    """The stored flights, in the columns that the fact needs."""
-    return conformed(warehouse.scan_table(FLIGHTS_TABLE), FLIGHT_COLUMNS)
-
-
 def stored_airports(warehouse: Warehouse) -> DataFrame:
     """The stored airports, in the columns that the fact needs."""
     return conformed(warehouse.scan_table(AIRPORTS_TABLE), AIRPORT_COLUMNS)
@@ -53,62 +47,62 @@ def stored_airports(warehouse: Warehouse) -> DataFrame:
 def save_fact(
     warehouse: Warehouse, fact: DataFrame, table: str = FACT_TABLE, mode: str = "errorifexists"
 ) -> None:
-    """Store the fact. An existing table raises ``TableExistsError`` unless it is overwritten."""
-    if mode == "errorifexists":
-        warehouse.create_table(fact, table)
-    elif mode == "overwrite":
-        warehouse.replace_table(fact, table)
-    else:
-        raise ValueError(f"mode must be 'errorifexists' or 'overwrite', not {mode!r}")
+    """Store a fact. An existing table raises ``TableExistsError`` unless it is overwritten."""
+    _check_mode(warehouse, table, mode)
+    warehouse.replace_table(fact, table)
 
 
-def build_fact(warehouse: Warehouse, mode: str = "errorifexists") -> DataFrame:
-    """Build and store the fact from the stored tables, and return it.
+def build_fact(
+    warehouse: Warehouse, mode: str = "errorifexists", with_take_off: bool = False
+) -> DataFrame:
+    """Build and store the fact from the stored tables and all delivered lines, and return it.
 
-    The two tables stay available to SQL as the views ``flights`` and ``airports``.
+    ``with_take_off`` keeps ``flight_ts`` beside the 13 columns, also for rows that are added
+    later. The two source tables stay available to SQL as the views ``flights`` and ``airports``.
     """
-    flights = conformed(warehouse.register_view(FLIGHTS_TABLE, "flights"), FLIGHT_COLUMNS)
+    _check_mode(warehouse, FACT_TABLE, mode)
+    carry = (TAKE_OFF,) if with_take_off else ()
+    flights = conformed(warehouse.register_view(FLIGHTS_TABLE, "flights"), FLIGHT_COLUMNS + carry)
     airports = conformed(warehouse.register_view(AIRPORTS_TABLE, "airports"), AIRPORT_COLUMNS)
-    save_fact(warehouse, fact_flights(flights, airports), mode=mode)
+    if last_load := _last_load(warehouse, DELIVERED_LINES_TABLE):
+        flights = flights.union(_lines_after(warehouse, 0).select(flights.columns))
+    fact = fact_flights(flights, airports, carry).withColumn(LOAD_ID, F.lit(str(last_load)))
+    properties = {_SOURCES_PROPERTY: _sources(warehouse)}
+    warehouse.replace_table(fact, FACT_TABLE, [LOAD_ID], properties)
     return warehouse.scan_table(FACT_TABLE)
 
 
-def start_growing_fact(
-    warehouse: Warehouse, flights: DataFrame, airports: DataFrame, table: str = GROWING_FACT_TABLE
-) -> None:
-    """Store the fact in a layout that ``append_deliveries`` can extend. A rerun replaces this part.
+def update_fact(warehouse: Warehouse) -> DataFrame:
+    """Bring the fact in line with the stored tables, building it if it is absent, and return it.
 
-    Beside the fact's columns the table has each delivered row's line, which is null here.
+    New loads of lines are joined and added as one partition, and the other files stay. Changed
+    airports mean a rebuild: a code's flights lie all over the fact, and those that were dropped
+    are not in it at all, so patching it would read more than building it does.
     """
-    no_line = {name: F.lit(None).cast("bigint") for name in LINE_KEY}
-    base = fact_flights(flights, airports).withColumns({**no_line, FILED_MONTH: F.lit(_BASE)})
-    write_lines(warehouse, base, table, _BASE)
-
+    columns = warehouse.scan_table(FACT_TABLE).columns if warehouse.exists(FACT_TABLE) else []
+    if warehouse.table_property(FACT_TABLE, _SOURCES_PROPERTY) != _sources(warehouse):
+        return build_fact(warehouse, "overwrite", TAKE_OFF in columns)
+    version = warehouse.current_version(FACT_TABLE)
+    included, last_load = (_last_load(warehouse, t) for t in (version, DELIVERED_LINES_TABLE))
+    if included < last_load:
+        lines, carry = _lines_after(warehouse, included), columns[len(FACT_COLUMNS) :]
+        added = fact_flights(lines, stored_airports(warehouse), carry)
+        write_load(warehouse, added, version, str(last_load))
+    return warehouse.scan_table(FACT_TABLE)
 
-def has_growing_fact(warehouse: Warehouse, table: str = GROWING_FACT_TABLE) -> bool:
-    """Whether ``start_growing_fact`` has stored its rows."""
-    if not warehouse.exists(table):
-        return False
-    return not warehouse.scan_table(table).where(F.col(FILED_MONTH) == _BASE).isEmpty()
 
+def store_deliveries(warehouse: Warehouse, deliveries: DataFrame) -> None:
+    """Add the lines that were not delivered before to ``delivered_lines``, as its next load."""
+    load_id = str(_last_load(warehouse, DELIVERED_LINES_TABLE) + 1)
+    lines = fill_unknown(with_filed_day(deliveries, (*FLIGHT_COLUMNS, TAKE_OFF)))
+    unseen = new_lines(warehouse, lines, DELIVERED_LINES_TABLE, load_id)
+    write_lines(warehouse, unseen, DELIVERED_LINES_TABLE, load_id)
 
-def append_deliveries(
-    warehouse: Warehouse,
-    deliveries: DataFrame,
-    airports: DataFrame,
-    table: str = GROWING_FACT_TABLE,
-) -> None:
-    """Extend the growing fact by delivered flights; a repeated or restarted run adds none twice."""
-    lines = with_filed_month(deliveries, FLIGHT_COLUMNS)
-    append_fact_rows(warehouse, lines, airports, table, uuid.uuid4().hex)
 
-
-def append_fact_rows(
-    warehouse: Warehouse, lines: DataFrame, airports: DataFrame, table: str, load_id: str
-) -> None:
-    """Store, as one load, the fact rows of those lines that the table does not hold yet."""
-    unseen = new_lines(warehouse, lines, table, load_id)
-    write_lines(warehouse, fact_flights(unseen, airports, carry=LINE_COLUMNS), table, load_id)
+def extend_fact(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
+    """Add delivered flights to the fact, and return it. No rerun or resending adds one twice."""
+    store_deliveries(warehouse, deliveries)
+    return update_fact(warehouse)
 
 
 def upsert_airports(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
@@ -127,12 +121,31 @@ def upsert_airports(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
 
 
 def refresh_fact(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
-    """Apply airport changes, bring the stored fact in line with them, and return it.
+    """Apply airport changes, bring the fact in line with these and all before, and return it."""
+    upsert_airports(warehouse, changes)
+    return update_fact(warehouse)
 
-    Only flights to or from a code named in ``changes`` are joined again; the other rows are kept.
-    """
-    airports = upsert_airports(warehouse, changes)
-    changed_codes = changes.select("iata").where("iata IS NOT NULL").distinct()
-    flights, fact = stored_flights(warehouse), warehouse.scan_table(FACT_TABLE)
-    save_fact(warehouse, refreshed_fact(fact, flights, airports, changed_codes), mode="overwrite")
-    return warehouse.scan_table(FACT_TABLE)
+
+def _check_mode(warehouse: Warehouse, table: str, mode: str) -> None:
+    if mode not in ("errorifexists", "overwrite"):
+        raise ValueError(f"mode must be 'errorifexists' or 'overwrite', not {mode!r}")
+    if mode == "errorifexists":
+        warehouse.require_absent(table)
+
+
+def _sources(warehouse: Warehouse) -> str:
+    """The flights' version and a checksum of the airports, which changes only if their rows do."""
+    digest = F.sha2(F.to_json(F.struct(*AIRPORT_COLUMNS)), 256)
+    number = F.conv(F.substring(digest, 1, 16), 16, 10).cast("decimal(28, 0)")
+    checksum = stored_airports(warehouse).agg(F.sum(number)).first()[0]
+    return f"{warehouse.current_version(FLIGHTS_TABLE)} {checksum}"
+
+
+def _last_load(warehouse: Warehouse, table: str) -> int:
+    """A partition of the fact is named after the last load of lines that it includes."""
+    loads = warehouse.partition_values(table, LOAD_ID) if warehouse.exists(table) else ()
+    return max(map(int, loads), default=0)
+
+
+def _lines_after(warehouse: Warehouse, load: int) -> DataFrame:
+    return warehouse.scan_table(DELIVERED_LINES_TABLE).where(F.col(LOAD_ID).cast("bigint") > load)

@@ -43,9 +43,6 @@ _SCHEMAS = {
     "summary": "intercept double, mean_year double, yearly_drift double",
 }
 
-# The yearly drift of fares is not extrapolated further than this.
-_MAX_YEARS = 5
-
 
 @dataclass(frozen=True)
 class PriceModel:
@@ -80,13 +77,17 @@ class PriceModel:
         model._write(cells.agg(intercept, mean_year, F.coalesce(drift, F.lit(0.0))), "summary")
         return model
 
-    def predict(self, flights: DataFrame) -> DataFrame:
-        """Add ``predicted_price``. A model that was fitted on no flights gives no rows."""
+    def predict(self, flights: DataFrame, drift_years: float = 5.0) -> DataFrame:
+        """Add ``predicted_price``. A model that was fitted on no flights gives no rows.
+
+        The yearly drift of fares is carried at most ``drift_years`` from the training flights' mean
+        year, so that a mistyped date cannot give an absurd fare.
+        """
         summary = self._read("summary").first()
         if summary.intercept is None:
             return flights.limit(0).withColumn("predicted_price", F.lit(None).cast("double"))
         years = F.coalesce(F.col("_year") - summary.mean_year, F.lit(0))
-        bounded_years = F.greatest(F.lit(-_MAX_YEARS), F.least(years, F.lit(_MAX_YEARS)))
+        bounded_years = F.greatest(F.lit(-drift_years), F.least(years, F.lit(drift_years)))
         level = summary.intercept + summary.yearly_drift * bounded_years
         rows = self._with_countries(_with_inputs(flights)).withColumn("_explained", level)
         for factor in _FACTORS:

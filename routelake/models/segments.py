@@ -12,7 +12,6 @@ from routelake.operators.traffic import count_flights
 from routelake.scratch import checkpoint
 
 _FEATURES = ("ln(flights)", "ln(destinations)", "international_share", "nonstop_share")
-_MAX_ITERATIONS = 100
 
 
 def airport_profiles(fact: DataFrame) -> DataFrame:
@@ -31,10 +30,13 @@ def airport_profiles(fact: DataFrame) -> DataFrame:
     )
 
 
-def segment_airports(fact: DataFrame, segments: int = 6, starts: int = 3) -> DataFrame:
+def segment_airports(
+    fact: DataFrame, segments: int = 6, starts: int = 3, max_iterations: int = 300
+) -> DataFrame:
     """The airport profiles with a ``segment`` from k-means on their standardised features.
 
-    Several random starts are fitted side by side, and the tightest clustering is kept.
+    Several random starts are fitted side by side, and the tightest clustering is kept. It is an
+    error if that has not settled within ``max_iterations``.
     """
     statistics = {
         f"{aggregate}_{at}": f"{aggregate}({feature})"
@@ -54,10 +56,12 @@ def segment_airports(fact: DataFrame, segments: int = 6, starts: int = 3) -> Dat
     @inheritable_thread_target(fact.sparkSession)
     def fit(seed: int) -> KMeansModel:
         # With a seeding step per segment, all segments are used even if few profiles differ.
-        kmeans = KMeans(k=segments, seed=seed, initSteps=segments, maxIter=_MAX_ITERATIONS)
+        kmeans = KMeans(k=segments, seed=seed, initSteps=segments, maxIter=max_iterations)
         return kmeans.setPredictionCol("segment").fit(points)
 
     with ThreadPoolExecutor(starts) as pool:
         models = list(pool.map(fit, range(starts)))
     tightest = min(models, key=lambda model: model.summary.trainingCost)
+    if tightest.summary.numIter >= max_iterations:
+        raise RuntimeError(f"k-means did not settle within {max_iterations} iterations")
     return tightest.transform(points).drop("features")

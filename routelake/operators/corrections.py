@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routelake.operators.cleaning import fill_unknown
-from routelake.operators.fact import SIDES, airport_role, code_matches, fact_flights, project_fact
+from routelake.operators.fact import SIDES, airport_role, code_matches, project_fact
 from routelake.operators.traffic import count_flights, route_traffic
-from routelake.schemas import AIRPORT_COLUMNS, FACT_COLUMNS
+from routelake.schemas import AIRPORT_COLUMNS
 from routelake.scratch import materialize
 
 # A code with more changes than this gets a time slot for every so many of them.
@@ -155,22 +155,6 @@ def correction_impact(flights: DataFrame, airports: DataFrame, changes: DataFram
     )
 
 
-def refreshed_fact(
-    fact: DataFrame, flights: DataFrame, airports: DataFrame, changed_codes: DataFrame
-) -> DataFrame:
-    """The fact with the flights to or from changed codes joined anew to the current airports.
-
-    They are taken from the flights, not the fact, so that a flight that was dropped enters once
-    its code is listed.
-    """
-    codes = changed_codes.select(F.col("iata").alias("changed"))
-    kept = fact.join(codes, F.expr("origin_iata = changed"), "left_anti").join(
-        codes, F.expr("dest_iata = changed"), "left_anti"
-    )
-    touched = fill_unknown(flights).where(F.col("orgin").isin(codes) | F.col("dept").isin(codes))
-    return kept.select(*FACT_COLUMNS).union(fact_flights(touched, airports))
-
-
 def _slot(time: str) -> Column:
     """The slot of a time in its code's grid: 0 before it, for no time, and without a grid."""
     bucket = f"width_bucket({time} - grid_start, INTERVAL '0' SECOND, grid_span, grid_slots)"

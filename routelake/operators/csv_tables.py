@@ -18,7 +18,6 @@ from routelake.functions.csv_text import (
     unquote,
     without_byte_order_mark,
 )
-from routelake.reporting import warn_about
 from routelake.schemas import FLIGHT_COLUMNS, FLIGHT_NUMBERS, FLIGHTS_HEADER
 from routelake.scratch import materialize
 from routelake.sources.csv_files import CsvFiles
@@ -85,10 +84,10 @@ def cells(records: DataFrame) -> DataFrame:
     )
 
 
-def scan_csv(csv: CsvFiles) -> DataFrame:
+def scan_csv(csv: CsvFiles) -> tuple[DataFrame, DataFrame]:
     """Every record as (file_name, column_names, fields): untyped text, null where it is empty.
 
-    A file with a record longer than its header is logged and gives no rows.
+    A file with a record longer than its header gives no rows. The second table names all of those.
     """
     longest = with_fields(csv.records).groupBy("file_id").agg(F.expr("max(size(fields)) longest"))
     files = materialize(
@@ -101,35 +100,44 @@ def scan_csv(csv: CsvFiles) -> DataFrame:
             F.expr("longest > size(names) AS overlong"),
         )
     )
-    warn_about(files.where("overlong").select("file_name"), "files refused for an overlong record")
-    padded = F.transform("column_names", lambda _, index: F.nullif(field_text(index), F.lit("")))
-    return (
-        with_fields(csv.records)
-        .join(files.where("NOT overlong"), "file_id")
-        .select("file_name", "column_names", padded.alias("fields"))
+    rows = with_fields(csv.records).join(files.where("NOT overlong"), "file_id")
+    fields = _padded_fields(markers=("",)).alias("fields")
+    return rows.select(
+        "file_name", "column_names", fields
+    ), files.where("overlong").select("file_name")
+
+
+def normalized_rows(csv: CsvFiles) -> DataFrame:
+    """Every record as (file_id, column_names, fields), with null for each missing field.
+
+    All other text is unchanged. There is one field per header column; surplus ones are left out.
+    """
+    files = _with_header_names(csv.files).select(
+        "file_id", column_names(F.col("names")).alias("column_names")
+    )
+    rows = with_fields(csv.records).join(files, "file_id")
+    return rows.select(
+        "file_id", "column_names", _padded_fields(values.MISSING_MARKERS).alias("fields")
     )
 
 
 def missing_value_counts(csv: CsvFiles) -> DataFrame:
-    """Per file and column: the records, the missing fields and the number of different values."""
+    """Per file and column of ``normalized_rows``: the rows, the nulls and the different values."""
+    totals = {
+        "row_count": "sum(count)",
+        "null_rows": "sum(if(col IS NULL, count, 0L))",
+        "distinct_values": "count(col)",
+    }
     per_position = (
-        cells(csv.records)
-        .groupBy("file_id", "position", "value")
+        normalized_rows(csv)
+        .select("file_id", F.posexplode("fields"))
+        .groupBy("file_id", F.expr("pos + 1 AS position"), "col")
         .count()
         .groupBy("file_id", "position")
-        .agg(
-            F.expr("sum(count) AS fields"),
-            F.expr("sum(if(value IS NULL, 0L, count)) AS present"),
-            F.expr("count(value) AS distinct_values"),
-        )
-    )
-    return _per_header_column(csv.files, per_position).selectExpr(
-        "file_name",
-        "position",
-        "row_count",
-        "row_count - coalesce(present, 0L) AS null_rows",
-        "coalesce(distinct_values, 0L) AS distinct_values",
+        .agg(*(F.expr(total).alias(name) for name, total in totals.items()))
     )
+    counted = header_columns(csv.files).join(per_position, ["file_id", "position"], "left")
+    return counted.select("file_name", "position", *totals).na.fill(0)
 
 
 def column_kinds(csv: CsvFiles) -> DataFrame:
@@ -250,6 +258,12 @@ def schema_drift(headers: DataFrame) -> DataFrame:
     )
 
 
+def _padded_fields(markers: tuple[str, ...]) -> Column:
+    """A record's text under each of ``column_names``, null where it is absent or a marker."""
+    texts = F.transform("column_names", lambda _, index: field_text(index))
+    return F.transform(texts, lambda text: values.null_if_missing(text, markers))
+
+
 def _with_header_names(files: DataFrame) -> DataFrame:
     return files.where("header IS NOT NULL").withColumn("names", header_names(F.col("header")))
 

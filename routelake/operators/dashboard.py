@@ -154,26 +154,9 @@ def dashboard_cube(fact: DataFrame) -> DataFrame:
 
 
 def dashboard_by_filter(fact: DataFrame, filters: DataFrame) -> DataFrame:
-    """The headline answers for every saved choice of origin countries, in one pass.
-
-    The fact is summed per origin country and once more for all countries, under a null scope.
-    Each filter then picks its scopes with an equi-join.
-    """
+    """The headline answers for every saved choice of origin countries, in one pass."""
     facets = {name: (name,) for name in ("flight", "origin_iata", "dest_country")}
-    per_country = _regrouped(fact, facets, "facet", ("value",), keep=("origin_country",))
-    per_scope = roll_up(
-        per_country.selectExpr("*", "explode(array(origin_country, NULL)) AS scope"),
-        "scope",
-        "facet",
-        "value",
-    )
-    choices = filters.selectExpr(
-        "filter_id",
-        "explode(coalesce(array_distinct(array_compact(origin_countries)), array(NULL))) AS choice",
-    )
-    selected = roll_up(
-        per_scope.join(choices, F.expr("scope <=> choice")), "filter_id", "facet", "value"
-    )
+    selected = _per_selection(fact, filters, facets, "facet", ("value",))
 
     def leader(facet: str) -> Column:
         return F.expr(f"min_by(value, struct(-flights, value)) FILTER (WHERE facet = '{facet}')")
@@ -197,6 +180,33 @@ def dashboard_by_filter(fact: DataFrame, filters: DataFrame) -> DataFrame:
     )
 
 
+def selection_answers(fact: DataFrame, filters: DataFrame) -> DataFrame:
+    """Flights and the mean price for every group of every report, for each choice of countries."""
+    keys = ("key1", "key2", "key3")
+    reports = {"country_pair": QUESTIONS[1], **BOARDS}
+    return _per_selection(fact, filters, reports, "report", keys).selectExpr(
+        "filter_id", "report", *keys, "flights", f"{AVG_PRICE} AS avg_price"
+    )
+
+
+def _per_selection(
+    fact: DataFrame, filters: DataFrame, groupings: dict, tag: str, keys: Sequence[str]
+) -> DataFrame:
+    """``_regrouped`` for the origin countries of each ``filter_id``.
+
+    The fact is summed per origin country and once more for all countries, under a null scope.
+    Each filter then picks its scopes with an equi-join.
+    """
+    per_country = _regrouped(fact, groupings, tag, keys, keep=("origin_country",))
+    scoped = per_country.selectExpr("*", "explode(array(origin_country, NULL)) AS scope")
+    choices = filters.selectExpr(
+        "filter_id",
+        "explode(coalesce(array_distinct(array_compact(origin_countries)), array(NULL))) AS choice",
+    )
+    chosen = roll_up(scoped, "scope", tag, *keys).join(choices, F.expr("scope <=> choice"))
+    return roll_up(chosen, "filter_id", tag, *keys)
+
+
 def _regrouped(
     fact: DataFrame, groupings: dict, tag: str, keys: Sequence[str], keep: Sequence[str] = ()
 ) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql.types import NumericType
 from routelake.functions.names import normalized_code
 from routelake.functions.values import UNKNOWN, parse_number
 from routelake.operators.cleaning import fill_unknown
-from routelake.schemas import FACT_COLUMNS, FLIGHT_NUMBERS
+from routelake.schemas import FACT_COLUMNS, FLIGHT_NUMBERS, TAKE_OFF
 
 # The flight's code column for each end of it.
 SIDES = {"origin": "orgin", "dest": "dept"}
@@ -34,6 +34,8 @@ def conformed(table: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     def conform(name: str) -> Column:
         column = F.col(name) if name in types else F.lit(None)
+        if name == TAKE_OFF:
+            return column.try_cast("timestamp_ntz")
         if name not in FLIGHT_NUMBERS:
             return column.cast("string")
         is_numeric = isinstance(types.get(name), NumericType)

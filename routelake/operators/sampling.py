@@ -72,10 +72,13 @@ def _draw(items: DataFrame, urn: Sequence[str], key: Sequence[str], seed: Column
     first_is_low = -F.expm1(-gap(F.lit(1).cast("bigint"))) * F.col("_total") <= low_tickets
     item_so_far = Window.partitionBy(*urn, *key).orderBy("_copy")
     by_ticket = Window.partitionBy(*urn).orderBy("_ticket", *key)
-    return (
+    drawn = (
         items.where(first_is_low)
         .selectExpr("*", "explode(sequence(1L, least(_copies, _quota))) AS _copy")
         .withColumn("_ticket", F.sum(gap(F.col("_copy"))).over(item_so_far))
         .withColumn("_place", F.row_number().over(by_ticket))
-        .where("_place <= _quota")
+        .withColumn("_tickets", F.count("*").over(Window.partitionBy(*urn)))
     )
+    is_filled = F.when(F.expr("_tickets >= least(_quota, _total)"), True)
+    short = F.raise_error("too few low tickets were drawn; draw again with another seed")
+    return drawn.where(is_filled.otherwise(short.cast("boolean")) & F.expr("_place <= _quota"))

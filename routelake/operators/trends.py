@@ -20,6 +20,37 @@ def top_country_per_year(fact: DataFrame, ts_col: str = "flight_ts") -> DataFram
     return visits_by_year(fact, ts_col).withColumn("rank", rank).where("rank = 1").drop("rank")
 
 
+def yearly_report(fact: DataFrame, ts_col: str = "flight_ts") -> DataFrame:
+    """Each year's flights and fare total, and its most used airline and most visited country.
+
+    Ties go to the smallest name.
+    """
+    pairs = roll_up(_with_year(fact, ts_col), "year", "flight", "dest_country")
+    members = pairs.selectExpr(
+        "*", "stack(2, true, flight, false, dest_country) AS (is_airline, name)"
+    )
+    leader = "min(struct(-flights AS fewer, name)) FILTER (WHERE {})"
+    years = (
+        roll_up(members, "year", "is_airline", "name")
+        .groupBy("year")
+        .agg(
+            F.expr("sum(flights) FILTER (WHERE is_airline) AS flights"),
+            F.expr("sum(total_price) FILTER (WHERE is_airline) AS total_price"),
+            F.expr(leader.format("is_airline")).alias("airline"),
+            F.expr(leader.format("NOT is_airline")).alias("country"),
+        )
+    )
+    return years.selectExpr(
+        "year",
+        "flights",
+        "total_price",
+        "airline.name AS top_airline",
+        "-airline.fewer AS airline_flights",
+        "country.name AS top_dest_country",
+        "-country.fewer AS country_flights",
+    )
+
+
 def airline_yearly_ranking(fact: DataFrame, ts_col: str = "flight_ts") -> DataFrame:
     """Each airline's flights, share, rank and fare total, year by year. Ties share a rank."""
     return roll_up(_with_year(fact, ts_col), "year", "flight").selectExpr(

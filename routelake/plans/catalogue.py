@@ -5,6 +5,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from routelake.operators import dashboard as counts
+from routelake.operators import fares as prices
+from routelake.operators import routes, trends
 from routelake.plans import (
     dashboard,
     deliveries,
@@ -19,6 +22,39 @@ from routelake.plans import (
 
 _MODULES = (ingestion, fact, deliveries, dashboard, fares, quality, network, streams, models)
 
+# The reports that are functions of the fact alone. Those of ``trends`` need its take-off times.
+REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
+    report.__name__: report
+    for report in (
+        counts.dashboard_answers,
+        counts.dashboard_cube,
+        counts.total_flights,
+        counts.flights_between_countries,
+        counts.tourism_flows,
+        counts.airline_popularity,
+        counts.departures_by_airport,
+        counts.departures_by_city,
+        counts.departures_by_country,
+        counts.arrivals_by_airport,
+        counts.arrivals_by_city,
+        counts.most_visited_countries,
+        counts.departure_intensity,
+        counts.country_traffic_balance,
+        counts.leader_boards,
+        counts.top_airlines_per_country,
+        prices.price_by_country,
+        prices.fare_summary,
+        prices.price_by_stops,
+        routes.routes_per_airline,
+        routes.busiest_routes,
+        trends.visits_by_year,
+        trends.top_country_per_year,
+        trends.yearly_report,
+        trends.airline_yearly_ranking,
+        trends.monthly_visit_trend,
+    )
+}
+
 
 def queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every public function of the query modules."""

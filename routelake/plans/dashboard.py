@@ -2,13 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from routelake.jobs.dashboard import publish_answers, publish_cube
-from routelake.jobs.fact import save_fact
+from routelake.jobs import dashboard as publishing
+from routelake.jobs.fact import build_fact, extend_fact, save_fact
 from routelake.operators import dashboard, routes, trends
-from routelake.operators.fact import fact_flights
-from routelake.plans.inputs import flights_and_airports, traffic, traffic_per
+from routelake.plans.inputs import fact_rows, traffic, traffic_per, with_sources
 from routelake.sinks.warehouse import Warehouse
-from routelake.sources.tables import read_table, spread
+from routelake.sources.tables import read_table
 
 
 def total_flights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,10 +82,22 @@ def top_airlines_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact, then publish the answers to the dashboard's five questions from it."""
-    warehouse = Warehouse.scratch(spark)
-    flights, airports = flights_and_airports(spark, data_dir)
-    save_fact(warehouse, fact_flights(spread(flights), airports))
-    return publish_answers(warehouse)
+    return publishing.publish_answers(_with_fact(spark, data_dir))
+
+
+def publish_selections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the fact, then publish every report for each saved choice of origin countries."""
+    filters = read_table(spark, data_dir, "dashboard_filters")
+    published = publishing.publish_selections(_with_fact(spark, data_dir), filters)
+    return published.where("report IS NOT NULL").drop("origin_countries")
+
+
+def yearly_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the fact with take-off times, add the deliveries, and publish each year's leaders."""
+    warehouse = with_sources(spark, data_dir)
+    build_fact(warehouse, with_take_off=True)
+    extend_fact(warehouse, read_table(spark, data_dir, "flight_batches"))
+    return publishing.publish_years(warehouse)
 
 
 def dashboard_by_filter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +108,7 @@ def dashboard_by_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish flights and fares for every combination of the two countries and the airline."""
-    return publish_cube(Warehouse.scratch(spark), traffic(spark, data_dir, "flight"))
+    return publishing.publish_cube(Warehouse.scratch(spark), traffic(spark, data_dir, "flight"))
 
 
 def visits_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,3 +144,9 @@ def routes_per_airline(spark: SparkSession, data_dir: str) -> DataFrame:
 def busiest_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The routes that carry at least a thousandth of all flights."""
     return routes.busiest_routes(traffic(spark, data_dir))
+
+
+def _with_fact(spark: SparkSession, data_dir: str) -> Warehouse:
+    warehouse = Warehouse.scratch(spark)
+    save_fact(warehouse, fact_rows(spark, data_dir))
+    return warehouse

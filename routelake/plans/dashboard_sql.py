@@ -1,6 +1,6 @@
 """The results of ``routelake.plans.dashboard`` in DuckDB SQL, computed row by row on the fact."""
 
-from routelake.plans.inputs_sql import WITH_FACT
+from routelake.plans.inputs_sql import CLEANED, WITH_FACT, joined
 
 
 def _counts(keys: str, where: str = "true") -> str:
@@ -20,6 +20,29 @@ def _most_frequent(column: str) -> str:
     GROUP BY {column} ORDER BY count(*) DESC, {column} LIMIT 1)"""
 
 
+def _selected(name: str, *keys: str) -> str:
+    key1, key2, key3 = (*keys, "''", "''")[:3]
+    return f"""
+    SELECT filter_id, '{name}' AS report, {key1} AS key1, {key2} AS key2, {key3} AS key3,
+           count(*) AS flights, avg(price) AS avg_price
+    FROM chosen GROUP BY filter_id, {", ".join(keys)}"""
+
+
+def _yearly_leader(column: str, name: str, count: str) -> str:
+    return f"""(
+    SELECT year, {column} AS {name}, count(*) AS {count} FROM dated GROUP BY year, {column}
+    QUALIFY row_number() OVER (PARTITION BY year ORDER BY count(*) DESC, {column}) = 1)"""
+
+
+FIVE_ANSWERS = """
+SELECT 1 AS question, origin_country AS label, dest_country AS detail, count(*)::DOUBLE AS value
+FROM fact GROUP BY origin_country, dest_country
+UNION ALL SELECT 2, flight, '', count(*) FROM fact GROUP BY flight
+UNION ALL SELECT 3, origin_iata, origin_airport, count(*) FROM fact
+GROUP BY origin_iata, origin_airport
+UNION ALL SELECT 4, dest_country, '', count(*) FROM fact GROUP BY dest_country
+UNION ALL SELECT 5, dest_country, '', avg(price) FROM fact GROUP BY dest_country"""
+
 TOTAL_FLIGHTS = f"{WITH_FACT} SELECT count(*) AS flights FROM fact"
 FLIGHTS_BETWEEN_COUNTRIES = _counts("origin_country, dest_country")
 TOURISM_FLOWS = _counts("origin_country, dest_country", "origin_country <> dest_country")
@@ -69,13 +92,7 @@ SELECT origin_country,
        flight, flights, flights / sum(flights) OVER (PARTITION BY origin_country) AS share
 FROM ({_counts("origin_country, flight")}) QUALIFY rank <= 3"""
 
-DASHBOARD_REPORT = f"""{WITH_FACT}
-SELECT 1 AS question, origin_country AS label, dest_country AS detail, count(*)::DOUBLE AS value
-FROM fact GROUP BY origin_country, dest_country
-UNION ALL SELECT 2, flight, '', count(*) FROM fact GROUP BY flight
-UNION ALL SELECT 3, origin_iata, origin_airport, count(*) FROM fact GROUP BY 2, 3
-UNION ALL SELECT 4, dest_country, '', count(*) FROM fact GROUP BY dest_country
-UNION ALL SELECT 5, dest_country, '', sum(price) / count(price) FROM fact GROUP BY dest_country"""
+DASHBOARD_REPORT = f"{WITH_FACT} {FIVE_ANSWERS}"
 
 DASHBOARD_BY_FILTER = f"""{WITH_FACT},
 chosen AS MATERIALIZED (
@@ -135,3 +152,24 @@ changes AS (
 SELECT flight, year, count(*) FILTER (state = 'flown') AS routes,
        count(*) FILTER (state = 'opened') AS opened, count(*) FILTER (state = 'closed') AS closed
 FROM changes GROUP BY flight, year HAVING routes > 0"""
+
+SELECTION_ANSWERS = f"""{WITH_FACT},
+chosen AS (
+    SELECT * FROM fact JOIN dashboard_filters
+    ON origin_countries IS NULL OR list_contains(origin_countries, origin_country))
+{_selected("country_pair", "origin_country", "dest_country")}
+UNION ALL {_selected("airline", "flight")}
+UNION ALL {_selected("origin_airport", "origin_iata", "origin_airport")}
+UNION ALL {_selected("dest_airport", "dest_iata", "dest_airport")}
+UNION ALL {_selected("origin_city", "origin_country", "origin_state", "origin_city")}
+UNION ALL {_selected("dest_city", "dest_country", "dest_state", "dest_city")}
+UNION ALL {_selected("origin_country", "origin_country")}
+UNION ALL {_selected("dest_country", "dest_country")}"""
+
+YEARLY_REPORT = f"""{CLEANED},
+flown AS (FROM trips UNION ALL SELECT * EXCLUDE (batch_id, line_no, batch_ts) FROM lines),
+dated AS (SELECT *, year(flight_ts)::INT AS year FROM ({joined("flown")}) WHERE year IS NOT NULL)
+SELECT *
+FROM (SELECT year, count(*) AS flights, sum(price)::BIGINT AS total_price FROM dated GROUP BY year)
+JOIN {_yearly_leader("flight", "top_airline", "airline_flights")} USING (year)
+JOIN {_yearly_leader("dest_country", "top_dest_country", "country_flights")} USING (year)"""

@@ -4,12 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from routelake.jobs.fact import build_fact, refresh_fact, store_sources
+from routelake.jobs.fact import build_fact, refresh_fact
 from routelake.operators import cleaning, corrections, fact, sampling
-from routelake.plans.inputs import fact_rows, flights_and_airports
+from routelake.plans.inputs import fact_rows, flights_and_airports, with_sources
 from routelake.schemas import FLIGHTS_TABLE
-from routelake.sinks.warehouse import Warehouse
-from routelake.sources.tables import read_table, spread
+from routelake.sources.tables import read_table
 
 
 def fill_unknown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,12 +18,12 @@ def fill_unknown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the cleaned tables, and read the flights back from the catalog by name."""
-    return _with_sources(spark, data_dir).scan_table(FLIGHTS_TABLE)
+    return with_sources(spark, data_dir).scan_table(FLIGHTS_TABLE)
 
 
 def register_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer the stored flights to SQL as the view ``flights``, and count them per origin code."""
-    _with_sources(spark, data_dir).register_view(FLIGHTS_TABLE, "flights")
+    with_sources(spark, data_dir).register_view(FLIGHTS_TABLE, "flights")
     return spark.sql("SELECT orgin, count(*) AS flights FROM flights GROUP BY orgin")
 
 
@@ -45,7 +44,7 @@ def project_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the cleaned flights and airports, then build and store the fact from those tables."""
-    return build_fact(_with_sources(spark, data_dir))
+    return build_fact(with_sources(spark, data_dir))
 
 
 def filter_origin(
@@ -80,7 +79,7 @@ def correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_fact_after_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact, then bring it up to date with the corrections to the airports."""
-    warehouse = _with_sources(spark, data_dir)
+    warehouse = with_sources(spark, data_dir)
     build_fact(warehouse)
     return refresh_fact(warehouse, read_table(spark, data_dir, "airport_changes"))
 
@@ -88,10 +87,3 @@ def refresh_fact_after_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_fact_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """A weighted extract of up to 500 flights out of each country, for previews."""
     return sampling.sample_fact_by_country(fact_rows(spark, data_dir, "flight_ts"))
-
-
-def _with_sources(spark: SparkSession, data_dir: str) -> Warehouse:
-    warehouse = Warehouse.scratch(spark)
-    flights, airports = flights_and_airports(spark, data_dir)
-    store_sources(warehouse, spread(flights), airports)
-    return warehouse

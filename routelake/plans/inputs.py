@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from routelake.jobs.fact import store_sources
 from routelake.operators.fact import fact_flights
 from routelake.operators.traffic import dated_traffic, route_traffic
+from routelake.sinks.warehouse import Warehouse
 from routelake.sources.tables import read_table
 
 
@@ -12,6 +14,13 @@ def flights_and_airports(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
     return read_table(spark, data_dir, "flights"), read_table(spark, data_dir, "airports")
 
 
+def with_sources(spark: SparkSession, data_dir: str) -> Warehouse:
+    """A new warehouse that holds the cleaned flights and airports."""
+    warehouse = Warehouse.scratch(spark)
+    store_sources(warehouse, *flights_and_airports(spark, data_dir))
+    return warehouse
+
+
 def fact_rows(spark: SparkSession, data_dir: str, *carry: str) -> DataFrame:
     """The fact, not stored."""
     return fact_flights(*flights_and_airports(spark, data_dir), carry)

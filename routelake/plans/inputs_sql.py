@@ -48,11 +48,25 @@ def normalized(code: str) -> str:
 
 WITH_FACT = f"{CLEANED}, fact AS ({joined()})"
 
-# Adds `corrected`, the airports after all changes.
-WITH_CORRECTED = f"""{CLEANED},
+
+def with_corrected(offered: str = "true") -> str:
+    """Adds ``corrected``, the airports after the changes that meet a condition."""
+    return f"""{CLEANED},
 winners AS (
-    SELECT removed, {FILLED_AIRPORT} FROM airport_changes c WHERE c.iata IS NOT NULL
+    SELECT removed, {FILLED_AIRPORT} FROM airport_changes c WHERE c.iata IS NOT NULL AND {offered}
     QUALIFY row_number() OVER (PARTITION BY c.iata ORDER BY changed_ts DESC, change_id DESC) = 1),
 corrected AS (
     SELECT * FROM places WHERE iata NOT IN (SELECT iata FROM winners)
     UNION ALL SELECT * EXCLUDE (removed) FROM winners WHERE NOT removed)"""
+
+
+def with_maintained(lines_offered: str = "true", changes_offered: str = "true") -> str:
+    """Adds ``fact``: the flights and the offered lines, under the offered changes."""
+    return f"""{with_corrected(changes_offered)},
+flown AS (
+    FROM trips
+    UNION ALL SELECT * EXCLUDE (batch_id, line_no, batch_ts) FROM lines WHERE {lines_offered}),
+fact AS ({joined("flown", "corrected")})"""
+
+
+WITH_CORRECTED = with_corrected()

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from routelake.schemas import FACT_COLUMNS, LINE_KEY
 from routelake.scratch import fresh_folder
 from routelake.sinks.appends import LOAD_ID
-from routelake.sinks.lines import FILED_MONTH
+from routelake.sinks.lines import FILED_DAY
 from routelake.sinks.warehouse import Warehouse
 from routelake.sources.tables import read_table, stream_table
 from routelake.streaming import archives, dashboard, deliveries
@@ -30,7 +30,7 @@ def stream_append_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         accepted.withColumn("accepted", F.lit(True))
         .unionByName(set_aside.withColumn("accepted", F.lit(False)))
-        .drop(FILED_MONTH, LOAD_ID)
+        .drop(FILED_DAY, LOAD_ID)
     )
 
 
@@ -55,7 +55,8 @@ def stream_daily_departures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take-offs per day and airport, with the number of late reports."""
     target = _scratch_target(spark)
     deliveries.stream_daily_departures(_lines(spark, data_dir), target).awaitTermination()
-    return target.warehouse.scan_table(deliveries.DAILY_DEPARTURES_TABLE).drop(LOAD_ID)
+    counts = target.warehouse.scan_table(deliveries.DAILY_DEPARTURES_TABLE)
+    return counts.drop(LOAD_ID, deliveries.MONTH)
 
 
 def stream_latest_fare(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,12 +3,13 @@
 import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import islice
 
 from pyspark.sql import DataFrame
 
 log = logging.getLogger("routelake")
 
-LOGGED_ROWS = 20
+_ROWS_PER_LINE = 100
 
 
 class StepFailed(RuntimeError):
@@ -32,9 +33,13 @@ def step(name: str) -> Iterator[None]:
 
 
 def warn_about(rows: DataFrame, problem: str) -> None:
-    """Log the first rows of a report on rejected input, if it has any."""
-    shown = rows.take(LOGGED_ROWS + 1)
-    if shown:
-        examples = "; ".join(", ".join(map(str, row)) for row in shown[:LOGGED_ROWS])
-        more = "; and more" if len(shown) > LOGGED_ROWS else ""
-        log.warning("%s (%s): %s%s", problem, ", ".join(rows.columns), examples, more)
+    """Log every row of a report on rejected input, however many there are."""
+    texts = (", ".join(map(str, row)) for row in rows.toLocalIterator())
+    while line := "; ".join(islice(texts, _ROWS_PER_LINE)):
+        log.warning("%s (%s): %s", problem, ", ".join(rows.columns), line)
+
+
+def point_to(rows: DataFrame, problem: str, table: str) -> None:
+    """Log how many rows of rejected input a table lists, if there are any."""
+    if count := rows.count():
+        log.warning("%d %s, all listed in %s", count, problem, table)

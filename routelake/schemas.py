@@ -26,6 +26,7 @@ TABLES = {
 
 FLIGHT_COLUMNS = ("flight", "orgin", "dept", "stops", "price")
 FLIGHT_NUMBERS = ("stops", "price")
+TAKE_OFF = "flight_ts"
 AIRPORT_COLUMNS = ("iata", "airport", "city", "state", "country")
 
 # A delivered line is identified by its batch and its number in it; rows that share both are copies.

@@ -72,6 +72,7 @@ def write_load(
     load_id: str,
     required: bool = False,
     partition_by: Sequence[str] = (),
+    sort_by: Sequence[str] = (),
 ) -> None:
     """Add rows to a table under the partition value ``load_id``, creating the table if absent.
 
@@ -81,7 +82,12 @@ def write_load(
     load = rows.withColumn(LOAD_ID, F.lit(load_id))
     ensure_table(warehouse, load, table, required, [*partition_by, LOAD_ID])
     options = {"maxRecordsPerFile": CHUNK_ROWS, "partitionOverwriteMode": "dynamic"}
-    warehouse.insert(_checked(warehouse, load, table), table, options, overwrite=True)
+    load = _checked(warehouse, load, table)
+    if partition_by:
+        # One file per partition, unless it is large enough for adaptive execution to split it.
+        load = load.hint("rebalance", *partition_by)
+        load = load.sortWithinPartitions(*partition_by, LOAD_ID, *sort_by)
+    warehouse.insert(load, table, options, overwrite=True)
 
 
 def _checked(warehouse: Warehouse, rows: DataFrame, table: str) -> DataFrame:

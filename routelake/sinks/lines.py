@@ -2,8 +2,8 @@
 
 Such a table is its own record of what was loaded. No second write can fall out of step with it,
 and a stream needs no state that grows with every line it has seen. A resent line is a copy, so it
-has the same filing time: the table is partitioned by the month of that time, and a load searches
-only its own months, and within them only the Parquet row groups in its range of batches.
+has the same filing time: the table is partitioned by the day of that time and sorted by batch, and
+a load searches only its own days, and within them the row groups in its range of batches.
 """
 
 from collections.abc import Sequence
@@ -15,16 +15,15 @@ from routelake.schemas import LINE_KEY
 from routelake.sinks.appends import LOAD_ID, write_load
 from routelake.sinks.warehouse import Warehouse
 
-FILED_MONTH = "filed_month"
+FILED_DAY = "filed_day"
 
 # The columns by which a stored row is traced to its line.
-LINE_COLUMNS = (*LINE_KEY, FILED_MONTH)
+LINE_COLUMNS = (*LINE_KEY, FILED_DAY)
 
 
-def with_filed_month(deliveries: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The chosen columns of delivered rows, between their line's key and its filing month."""
-    month = F.date_format(F.col("batch_ts").cast("date"), "yyyy-MM")
-    return deliveries.select(*LINE_KEY, *columns, month.alias(FILED_MONTH))
+def with_filed_day(deliveries: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The chosen columns of delivered rows, between their line's key and its filing day."""
+    return deliveries.select(*LINE_KEY, *columns, F.col("batch_ts").cast("date").alias(FILED_DAY))
 
 
 def new_lines(warehouse: Warehouse, lines: DataFrame, table: str, load_id: str) -> DataFrame:
@@ -35,11 +34,11 @@ def new_lines(warehouse: Warehouse, lines: DataFrame, table: str, load_id: str)
     once = lines.distinct()
     if not warehouse.exists(table):
         return once
-    months, first_batch, last_batch = lines.agg(
-        F.collect_set(FILED_MONTH), F.min("batch_id"), F.max("batch_id")
+    days, first_batch, last_batch = lines.agg(
+        F.collect_set(FILED_DAY), F.min("batch_id"), F.max("batch_id")
     ).first()
     loaded = warehouse.scan_table(table).where(
-        F.col(FILED_MONTH).isin(months)
+        F.col(FILED_DAY).isin(days)
         & F.col("batch_id").between(first_batch, last_batch)
         & (F.col(LOAD_ID) != load_id)
     )
@@ -50,4 +49,4 @@ def write_lines(
     warehouse: Warehouse, rows: DataFrame, table: str, load_id: str, required: bool = False
 ) -> None:
     """Store rows that have the ``LINE_COLUMNS`` as one load, in place of an earlier try at it."""
-    write_load(warehouse, rows, table, load_id, required, partition_by=[FILED_MONTH])
+    write_load(warehouse, rows, table, load_id, required, [FILED_DAY], sort_by=["batch_id"])

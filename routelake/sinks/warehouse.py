@@ -1,17 +1,28 @@
-"""One database of Spark's catalog, and the ways its Parquet tables are created and replaced."""
+"""One database of Spark's catalog, and the ways its Parquet tables are created and replaced.
 
+Spark's catalog cannot replace a table in one step, but it can redefine a view in one. So each
+version of a replaceable table is a managed table of its own, and the table's name is a view of
+the current one. Whoever reads that name, by this class or by SQL, finds the old or the new rows.
+"""
+
+import json
+import re
 import time
 import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from routelake.functions.names import quoted
 from routelake.scratch import fresh_folder
 from routelake.sources.paths import escape_glob
 
-_STAGED = "__staged_"
+SESSION_CATALOG = "spark_catalog"
+
+_VERSION = "__version_"
+_SLOT = "_slot"
 
 
 class TableExistsError(RuntimeError):
@@ -20,45 +31,64 @@ class TableExistsError(RuntimeError):
 
 @dataclass(frozen=True)
 class Warehouse:
-    """A database in the session's catalog, for one writer per table at a time.
+    """The tables ``catalog.database.*``, for any readers and one writer per table at a time.
 
-    Table names ignore case and need no quoting.
+    Table names ignore case and need no quoting. Reading never changes the catalog.
     """
 
     spark: SparkSession
     database: str
+    catalog: str = field(default=SESSION_CATALOG, kw_only=True)
 
     @classmethod
-    def open(cls, spark: SparkSession, database: str, location: str | None = None) -> "Warehouse":
+    def open(
+        cls,
+        spark: SparkSession,
+        database: str,
+        location: str | None = None,
+        catalog: str = SESSION_CATALOG,
+    ) -> "Warehouse":
         """Use a database, creating it if it is absent; ``location`` is where a new one lives."""
+        warehouse = cls(spark, database, catalog=catalog)
         place = f" LOCATION {_literal(location)}" if location else ""
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}{place}")
-        return cls(spark, database)
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {warehouse._namespace}{place}")
+        return warehouse
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> "Warehouse":
+    def scratch(cls, spark: SparkSession, catalog: str = SESSION_CATALOG) -> "Warehouse":
         """Create a new, empty database on shared storage."""
-        return cls.open(spark, f"routelake_{uuid.uuid4().hex}", fresh_folder(spark, "warehouse"))
+        database = f"routelake_{uuid.uuid4().hex}"
+        return cls.open(spark, database, fresh_folder(spark, "warehouse"), catalog)
 
     def qualified(self, table: str) -> str:
-        """The table's full name, as SQL takes it."""
-        return f"{quoted(self.database)}.{quoted(table)}"
+        """The table's three-part name, as SQL takes it."""
+        return f"{self._namespace}.{quoted(table)}"
 
-    def table_names(self, pattern: str = "*") -> list[str]:
-        """The names of the database's tables, in lower case."""
-        listing = self.spark.sql(f"SHOW TABLES IN {quoted(self.database)} LIKE {_literal(pattern)}")
-        return sorted(row.tableName for row in listing.collect() if not row.isTemporary)
+    def table_names(self) -> list[str]:
+        """The names of the database's tables, in lower case and without those of their versions."""
+        return [name for name in self._listed("*") if _VERSION not in name]
 
     def exists(self, table: str) -> bool:
-        """Whether the table exists. Completes a replacement that was stopped during its swap."""
-        return self.spark.catalog.tableExists(self.qualified(table)) or self._publish(table)
+        """Whether the table exists."""
+        return self.spark.catalog.tableExists(self.qualified(table))
 
     def scan_table(self, table: str) -> DataFrame:
-        """Read a managed or external table as it is now."""
-        self.exists(table)
+        """Read a table as it is now. The scan outlasts the table's next replacement."""
         self.spark.catalog.refreshTable(self.qualified(table))
         return self.spark.table(self.qualified(table))
 
+    def current_version(self, table: str) -> str:
+        """The table that holds the rows of this name: its current version, or else itself."""
+        view_text = self._described(table).get("view_text", "")
+        version = re.search(rf"{_VERSION}[0-9a-f]+(?=`$)", view_text)
+        return table + version[0] if version else table
+
+    def partition_values(self, table: str, column: str) -> set[str]:
+        """The values of a partition column, as text, from the catalog alone."""
+        partitions = self.spark.sql(f"SHOW PARTITIONS {self.qualified(table)}")
+        value = F.url_decode(F.regexp_extract("partition", f"(?:^|/){column}=([^/]*)", 1))
+        return {row[0] for row in partitions.select(value).collect()}
+
     def register_view(self, table: str, view: str) -> DataFrame:
         """Offer a table to SQL under a session-wide name, replacing any earlier view."""
         self.scan_table(table).createOrReplaceTempView(quoted(view))
@@ -70,7 +100,7 @@ class Warehouse:
         pattern = escape_glob(path)
         schema = self.spark.read.parquet(pattern).schema
         if self.exists(table):
-            if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
+            if self._described(table)["type"] != "EXTERNAL":
                 raise TableExistsError(f"{name} owns its data; replacing it would lose that data")
             self.spark.sql(f"DROP TABLE {name}")
         self.spark.catalog.createTable(name, path=pattern, source="parquet", schema=schema)
@@ -89,59 +119,118 @@ class Warehouse:
 
         This goes through SQL because a DataFrame writer drops its options on an existing table.
         """
-        settings = ", ".join(f"{_literal(k)} = {_literal(str(v))}" for k, v in options.items())
-        target = f"{'OVERWRITE' if overwrite else 'INTO'} {self.qualified(table)} WITH ({settings})"
+        target = f"{'OVERWRITE' if overwrite else 'INTO'} {self.qualified(table)}"
         view = f"insert_{uuid.uuid4().hex}"
         rows.createTempView(view)
         try:
-            rows.sparkSession.sql(f"INSERT {target} SELECT * FROM {view}")
+            rows.sparkSession.sql(f"INSERT {target} WITH ({_pairs(options)}) SELECT * FROM {view}")
         finally:
             rows.sparkSession.catalog.dropTempView(view)
 
+    def replace_table(
+        self,
+        rows: DataFrame,
+        table: str,
+        hidden_partitions: Sequence[str] = (),
+        properties: Mapping[str, str] | None = None,
+    ) -> None:
+        """Create or replace a table, with its schema and properties, in one catalog step.
+
+        Until that step nothing changes for readers, so a failed write is harmless and ``rows`` may
+        be computed from the table that they replace. The version before stays for those who are
+        still reading it; earlier ones are dropped. ``hidden_partitions`` are columns that divide
+        the version's files, and that the table's name does not show.
+        """
+        before = self.current_version(table) if self.exists(table) else None
+        if before == table:
+            raise TableExistsError(f"{self.qualified(table)} is not a replaceable table")
+        version = f"{table}{_VERSION}{time.time_ns():x}"
+        writer = rows.write.format("parquet").partitionBy(*hidden_partitions)
+        writer.saveAsTable(self.qualified(version))
+        if properties:
+            self.set_properties(version, properties)
+
+        shown = ", ".join(quoted(name) for name in rows.columns if name not in hidden_partitions)
+        view = f"VIEW {self.qualified(table)} AS SELECT {shown} FROM {self.qualified(version)}"
+        self.spark.sql(f"{'ALTER' if before else 'CREATE'} {view}")
+        for name in self._listed(f"{table}{_VERSION}*"):
+            if name not in (version.lower(), (before or "").lower()):
+                self.spark.sql(f"DROP TABLE {self.qualified(name)}")
+
     def create_table(self, rows: DataFrame, table: str) -> None:
-        """Store rows as a new managed table. An existing table is an error and stays as it is."""
-        if self.exists(table):
-            raise TableExistsError(f"{self.qualified(table)} exists already")
+        """Store rows as a new, replaceable table. An existing one is an error, and stays."""
+        self.require_absent(table)
         self.replace_table(rows, table)
 
-    def replace_table(self, rows: DataFrame, table: str) -> None:
-        """Create or replace a managed table, rows and schema.
-
-        The new version is written in full under a name of its own before it takes the table's. So
-        a failed write leaves the old version in place, the files of a killed application are never
-        in a later one's way, and ``rows`` may be computed from the table that they replace.
-        """
-        staged = f"{table}{_STAGED}{time.time_ns():x}"
-        rows.write.format("parquet").saveAsTable(self.qualified(staged))
-        self._publish(table)
+    def require_absent(self, table: str) -> None:
+        """Raise ``TableExistsError`` if the table exists."""
+        if self.exists(table):
+            raise TableExistsError(f"{self.qualified(table)} exists already")
 
     def materialize_table(self, source: str, target: str) -> None:
         """Create or replace ``target`` as a snapshot of ``source`` that owns its data."""
         self.replace_table(self.scan_table(source), target)
 
+    def replace_partitions(
+        self, rows: DataFrame, table: str, key: str, values: Sequence[object], chunk_rows: int = 0
+    ) -> None:
+        """Replace the partitions of these values of ``key``, each in one catalog step.
+
+        ``rows`` must be all rows of those partitions, and may be computed from the table, which is
+        created if it is absent. A partition alternates between two folders: the new rows overwrite
+        the version before last, and the catalog is then pointed at them. Others keep their files.
+        """
+        self.define_table(table, rows.schema.toDDL(), [key])
+        if not values:
+            return
+        stored = self.scan_table(table)
+        is_first = F.col("_metadata.file_path").contains(f"/{_SLOT}=0/")
+        in_use = dict(
+            stored.where(F.col(key).isin(values)).select(key, is_first).distinct().collect()
+        )
+        slot = F.col(key).isin([value for value in in_use if in_use[value]]).cast("int")
+        folder = f"{self._described(table)['location']}/_replaced"
+        writer = rows.select(*stored.columns, slot.alias(_SLOT)).write.partitionBy(_SLOT, key)
+        options = {"partitionOverwriteMode": "dynamic", "maxRecordsPerFile": chunk_rows}
+        writer.options(**options).mode("overwrite").parquet(folder)
+
+        def place(value: object) -> tuple[str, str]:
+            location = f"{folder}/{_SLOT}={int(in_use.get(value, False))}/{key}={value}"
+            return f"PARTITION ({key} = {_literal(str(value))})", f"LOCATION {_literal(location)}"
+
+        alter, known = f"ALTER TABLE {self.qualified(table)}", self.partition_values(table, key)
+        for value in values:
+            if str(value) in known:
+                self.spark.sql(f"{alter} {' SET '.join(place(value))}")
+        if new := [" ".join(place(value)) for value in values if str(value) not in known]:
+            self.spark.sql(f"{alter} ADD {' '.join(new)}")
+
     def table_property(self, table: str, key: str) -> str | None:
         """A property of the table, or None if the table or the property is absent."""
         if not self.exists(table):
             return None
-        properties = self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(table)}").collect()
-        return dict(properties).get(key)
+        return self._described(self.current_version(table)).get("table_properties", {}).get(key)
 
-    def set_table_property(self, table: str, key: str, value: str) -> None:
-        """Record a property in the catalog. It lasts until the table is replaced."""
-        setting = f"{_literal(key)} = {_literal(value)}"
-        self.spark.sql(f"ALTER TABLE {self.qualified(table)} SET TBLPROPERTIES ({setting})")
+    def set_properties(self, table: str, properties: Mapping[str, str]) -> None:
+        """Record properties in the catalog. They last until the table is replaced."""
+        name = self.qualified(self.current_version(table))
+        self.spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({_pairs(properties)})")
 
-    def _publish(self, table: str) -> bool:
-        """Swap in the staged versions of a table, oldest first, and tell whether there were any.
+    @property
+    def _namespace(self) -> str:
+        return f"{quoted(self.catalog)}.{quoted(self.database)}"
 
-        A staged version enters the catalog only once it is complete.
-        """
-        name = self.qualified(table)
-        versions = self.table_names(f"{table}{_STAGED}*")
-        for version in versions:
-            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-            self.spark.sql(f"ALTER TABLE {self.qualified(version)} RENAME TO {name}")
-        return bool(versions)
+    def _listed(self, pattern: str) -> list[str]:
+        listing = self.spark.sql(f"SHOW TABLES IN {self._namespace} LIKE {_literal(pattern)}")
+        return sorted(row.tableName for row in listing.collect() if not row.isTemporary)
+
+    def _described(self, table: str) -> dict:
+        described = self.spark.sql(f"DESCRIBE EXTENDED {self.qualified(table)} AS JSON")
+        return json.loads(described.collect()[0][0])
+
+
+def _pairs(settings: Mapping[str, object]) -> str:
+    return ", ".join(f"{_literal(key)} = {_literal(str(value))}" for key, value in settings.items())
 
 
 def _literal(text: str) -> str:

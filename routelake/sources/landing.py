@@ -1,30 +1,25 @@
 """A landing folder of CSV files.
 
-Spark's reader gives a file to one task if its fields may hold line breaks. Here a file is read in
-byte ranges all the same. A first pass finds out, for each range, where it would end if it began
-inside quotes and if it did not; a window over those answers settles where each range really
-begins, and a second pass cuts the text into blocks of whole records.
+Files whose records are single lines are read by Spark's text reader, which splits a large one
+over many tasks. Spark's readers cannot give the others' records unchanged: its CSV reader rewrites
+the line breaks within quotes, and it lists no name that starts with ``_`` or ``.``. Those files are
+read from start to end like the members of a zip, and their records are then shared out.
 """
 
-import codecs
-import io
 from collections.abc import Iterator
-from typing import BinaryIO
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routelake.functions.csv_text import split_records
+from routelake.functions.csv_text import has_open_quote, split_records
 from routelake.functions.names import CSV_SUFFIX
 from routelake.scratch import materialize
 from routelake.sources import paths, records
 from routelake.sources.csv_files import CsvFiles
 from routelake.sources.tasks import as_text, flat_map
 
-RANGE_BYTES = 32 << 20
-
-_ENDINGS = "file_id bigint, path string, start bigint, if_outside boolean, if_inside boolean"
-_BLOCKS = "file_id bigint, start bigint, first_record binary, text binary"
+_BLOCKS = "file_id bigint, start bigint, text binary"
 
 
 def discover_csvs(spark: SparkSession, location: str) -> DataFrame:
@@ -32,100 +27,66 @@ def discover_csvs(spark: SparkSession, location: str) -> DataFrame:
     return spark.createDataFrame(paths.list_files(location, CSV_SUFFIX))
 
 
-def read_csv_files(listing: DataFrame, range_bytes: int = RANGE_BYTES) -> CsvFiles:
-    """Read the files of a ``discover_csvs`` listing into staged text on shared storage.
+def read_landing_folder(spark: SparkSession, location: str) -> CsvFiles:
+    """Read all CSV files directly in a folder, or the one named, into staged text.
 
     The records get a ``record_id`` that is unique within their file and rises through it.
     """
-    blocks = flat_map(_ranges(listing, range_bytes), _read_range, _BLOCKS, length=range_bytes)
-    staged = materialize(blocks, "file_id")
-    headers = (
-        staged.where("first_record IS NOT NULL")
-        .groupBy("file_id")
-        .agg(as_text(F.min_by("first_record", "start")).alias("header"), F.expr("min(start) start"))
+    listing = materialize(discover_csvs(spark, location))
+    lines = materialize(_lines(listing), "file_id")
+    by_line = materialize(
+        lines.groupBy("file_id")
+        .agg(F.bool_or(has_open_quote(F.col("record"))).alias("is_open"))
+        .where("NOT is_open")
+        .select("file_id")
+    )
+    others = listing.join(by_line, "file_id", "left_anti").select("file_id", "path")
+    tasks = spark.sparkContext.defaultParallelism
+    blocks = materialize(flat_map(others.repartition(tasks), _read_blocks, _BLOCKS), "file_id")
+
+    first_rows = materialize(lines.groupBy("file_id", "start").agg(F.min("row").alias("first")))
+    numbered = (
+        lines.join(first_rows.join(by_line, "file_id"), ["file_id", "start"])
+        .selectExpr("file_id", "start + row - first AS record_id", "record")
+        .union(
+            blocks.select("file_id", "start", F.posexplode(split_records(as_text(F.col("text")))))
+            .selectExpr("file_id", "start + pos", "col")
+            .where("col != ''")
+        )
+    )
+    headers = numbered.groupBy("file_id").agg(
+        F.min("record_id").alias("record_id"), F.min_by("record", "record_id").alias("header")
     )
     files = materialize(listing.join(headers, "file_id", "left"))
-    rows = (
-        staged.join(files, ["file_id", "start"], "left_anti")
-        .select("file_id", "start", F.posexplode(split_records(as_text(F.col("text")))))
-        .selectExpr("file_id", "start + pos AS record_id", "col AS record")
-        .where("record != ''")
+    return CsvFiles(
+        files.selectExpr("file_id", "file_name", "header", "file_id AS arrival"),
+        numbered.join(files, ["file_id", "record_id"], "left_anti"),
+        is_staged=True,
     )
-    return CsvFiles(files.selectExpr("file_id", "file_name", "header", "file_id AS arrival"), rows)
-
-
-def read_landing_folder(spark: SparkSession, location: str) -> CsvFiles:
-    """All CSV files directly in a folder, or the one file named."""
-    return read_csv_files(discover_csvs(spark, location))
 
 
-def _ranges(listing: DataFrame, range_bytes: int) -> DataFrame:
-    """The files' byte ranges, each with whether its first line begins inside quotes."""
-    start = f"explode(sequence(0L, size_bytes - 1, {range_bytes})) AS start"
-    starts = listing.where("size_bytes > 0").selectExpr("file_id", "path", start, "size_bytes")
-    total_bytes = listing.agg(F.sum("size_bytes")).first()[0] or 0
-    tasks = max(total_bytes // RANGE_BYTES, listing.sparkSession.sparkContext.defaultParallelism)
-    followed = starts.where(f"start + {range_bytes} < size_bytes").drop("size_bytes")
-    endings = flat_map(followed.repartition(tasks), _range_endings, _ENDINGS, length=range_bytes)
-    # A range keeps the state it began in, flips it, or ends in one state whatever it began in.
-    so_far = "OVER (PARTITION BY file_id ORDER BY start ROWS UNBOUNDED PRECEDING)"
-    later_ranges = (
-        endings.selectExpr("*", f"count_if(if_outside AND NOT if_inside) {so_far} AS flips")
-        .selectExpr("*", "if(if_outside = if_inside, int(if_outside) + flips, NULL) AS settled")
-        .selectExpr(
-            "file_id",
-            "path",
-            f"start + {range_bytes} AS start",
-            f"(coalesce(last(settled, true) {so_far}, 0) + flips) % 2 = 1 AS in_quotes",
-        )
+def _lines(listing: DataFrame) -> DataFrame:
+    """The non-blank lines that Spark lists, with their split's ``start`` and a rising ``row``."""
+    visible = listing.where("size_bytes > 0 AND NOT file_name RLIKE '^[_.]'")
+    names = [paths.escape_glob(row.path) for row in visible.select("path").collect()]
+    spark = listing.sparkSession
+    if not names:
+        return spark.createDataFrame([], "file_id bigint, start bigint, row bigint, record string")
+    # The metadata column names a file as a part of a URI, in which a plus is no space.
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit(quote("+"))))
+    lines = spark.read.text(names).where("value != ''")
+    lines = lines.select(
+        name.alias("file_name"),
+        F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("row"),
+        F.make_valid_utf8("value").alias("record"),
     )
-    first_ranges = starts.where("start = 0").select("file_id", "path", "start", F.lit(False))
-    return later_ranges.union(first_ranges).repartition(tasks)
-
-
-def _lines_from(stream: BinaryIO, start: int, length: int) -> bytes:
-    """The whole lines that begin within a byte range."""
-    if start:
-        stream.seek(start - 1)
-        stream.readline()
-    text = stream.read(max(0, start + length - stream.tell()))
-    if text and not text.endswith(b"\n"):
-        text += stream.readline()
-    return text if start else text.removeprefix(codecs.BOM_UTF8)
-
-
-def _range_endings(file_id: int, path: str, start: int, length: int) -> Iterator[dict]:
-    """Whether the range ends inside quotes, if it begins outside and if it begins inside them."""
-    with paths.open_file(path) as stream:
-        text = _lines_from(stream, start, length)
-    yield {
-        "file_id": file_id,
-        "path": path,
-        "start": start,
-        "if_outside": records.ends_in_quotes(text),
-        "if_inside": records.ends_in_quotes(b'"' + text),
-    }
+    return lines.join(visible, "file_name").select("file_id", "start", "row", "record")
 
 
-def _read_range(
-    file_id: int, path: str, start: int, in_quotes: bool, length: int
-) -> Iterator[dict]:
-    """The records that begin within the range, in blocks; the last may run on beyond the range.
-
-    The first record is a block of its own, since it may be the file's header.
-    """
+def _read_blocks(file_id: int, path: str) -> Iterator[dict]:
+    start = 0
     with paths.open_file(path) as stream:
-        text = _lines_from(stream, start, length)
-        if in_quotes:
-            text = text[len(records.rest_of_record(io.BytesIO(text))) :]
-        offset = stream.tell() - len(text)
-        if records.ends_in_quotes(text):
-            text += records.rest_of_record(stream)
-    first, blocks = records.split_first(records.text_blocks(io.BytesIO(text)))
-    if first is None:
-        return
-    yield {"file_id": file_id, "start": offset, "first_record": first, "text": first}
-    offset += len(first)
-    for block in blocks:
-        yield {"file_id": file_id, "start": offset, "text": block}
-        offset += len(block)
+        for block in records.file_blocks(stream):
+            yield {"file_id": file_id, "start": start, "text": block}
+            start += len(block)

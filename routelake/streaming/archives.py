@@ -6,15 +6,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from routelake.functions.csv_text import header_names, split_records
 from routelake.operators.csv_tables import typed_flights, with_flight_text
-from routelake.reporting import warn_about
+from routelake.reporting import point_to
 from routelake.schemas import FLIGHT_COLUMNS, FLIGHTS_FILE, FLIGHTS_HEADER
-from routelake.sinks.appends import write_load
+from routelake.sinks.appends import LOAD_ID, write_load
 from routelake.sinks.warehouse import Warehouse
 from routelake.sources.archives import csv_blocks
-from routelake.streaming.runner import StreamTarget
+from routelake.streaming.runner import StreamTarget, persisted
 
 FLIGHTS_TABLE = "archived_flights"
 UNREADABLE_TABLE = "unreadable_archives"
+SEEN_TABLE = "seen_archives"
 
 
 def flights_in_blocks(blocks: DataFrame) -> DataFrame:
@@ -38,18 +39,25 @@ def flights_in_blocks(blocks: DataFrame) -> DataFrame:
 def stream_archive_ingest(archives: DataFrame, target: StreamTarget) -> StreamingQuery:
     """Append the flights of each archive once, and list the archives that cannot be read.
 
-    The state is one id per archive. Unzipped text is shuffled in blocks, so a very large volume is
+    The stream keeps no state: a micro-batch looks its ids up in ``seen_archives``. Zips are opened
+    where they are read, and only unzipped text is shuffled, in blocks, so a very large volume is
     parsed and written by all tasks.
     """
 
     def write(warehouse: Warehouse, batch: DataFrame, load_id: str) -> None:
-        blocks = csv_blocks(batch, FLIGHTS_FILE).repartition("archive_id", "part").persist()
-        try:
-            write_load(warehouse, flights_in_blocks(blocks), FLIGHTS_TABLE, load_id)
-            unreadable = blocks.where("member IS NULL").select("archive_id")
+        ids, blocks = batch.select("archive_id").distinct(), csv_blocks(batch, FLIGHTS_FILE)
+        if warehouse.exists(SEEN_TABLE):
+            seen = warehouse.scan_table(SEEN_TABLE).where(F.col(LOAD_ID) != load_id)
+            ids = ids.join(seen, "archive_id", "left_anti")
+        with persisted(
+            blocks.dropDuplicates(["archive_id", "part"])
+        ) as blocks, persisted(ids) as ids:
+            damaged = blocks.where("member IS NULL").select("archive_id")
+            sound = blocks.join(ids.subtract(damaged), "archive_id", "left_semi")
+            write_load(warehouse, flights_in_blocks(sound), FLIGHTS_TABLE, load_id)
+            unreadable = ids.intersect(damaged)
             write_load(warehouse, unreadable, UNREADABLE_TABLE, load_id)
-            warn_about(unreadable, f"unreadable archives, all listed in {UNREADABLE_TABLE}")
-        finally:
-            blocks.unpersist()
+            point_to(unreadable, "unreadable archives", UNREADABLE_TABLE)
+            write_load(warehouse, ids, SEEN_TABLE, load_id)
 
-    return target.start(archives.dropDuplicates(["archive_id"]), write)
+    return target.start(archives, write)

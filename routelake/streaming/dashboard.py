@@ -16,12 +16,12 @@ def stream_country_dashboard(
 ) -> StreamingQuery:
     """Keep one row of flight counts and price statistics per origin and destination country.
 
-    The state is one row per route, so it does not grow with the flights, and none is too late to
-    count. Airports are looked up per route when the table is published, not per flight.
+    The state is that same row per pair, so it grows neither with the flights nor with unlisted
+    codes, and no flight is too late to count.
     """
+    keys = ("origin_country", "dest_country")
 
-    def write(warehouse: Warehouse, routes: DataFrame, _: str) -> None:
-        pairs = price_stats(join_airports(routes, airports), "origin_country", "dest_country")
-        warehouse.replace_table(pairs, COUNTRY_PAIRS_TABLE)
+    def write(warehouse: Warehouse, pairs: DataFrame, _: str) -> None:
+        warehouse.replace_table(price_stats(pairs, *keys), COUNTRY_PAIRS_TABLE)
 
-    return target.start(roll_up(flights, "orgin", "dept"), write, mode="complete")
+    return target.start(roll_up(join_airports(flights, airports), *keys), write, mode="complete")

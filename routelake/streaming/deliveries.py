@@ -2,21 +2,22 @@
 
 A line may be resent at any time and must still count once, so no watermark is set and no row is
 dropped for being late. The streams keep no state: each micro-batch looks its lines up in the table
-it adds to, as ``routelake.sinks.lines`` describes.
+it adds to, as ``routelake.sinks.lines`` describes. Summary tables are partitioned, and a
+micro-batch reads and replaces only the partitions that its lines fall in.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from routelake.jobs.fact import append_fact_rows
 from routelake.operators.cleaning import any_null, fill_unknown
 from routelake.operators.deliveries import is_late
+from routelake.operators.fact import fact_flights
 from routelake.schemas import FLIGHT_COLUMNS, LINE_KEY
 from routelake.sinks.appends import LOAD_ID
-from routelake.sinks.lines import new_lines, with_filed_month, write_lines
+from routelake.sinks.lines import LINE_COLUMNS, new_lines, with_filed_day, write_lines
 from routelake.sinks.warehouse import Warehouse
-from routelake.streaming.runner import StreamTarget
+from routelake.streaming.runner import StreamTarget, persisted
 
 LINES_TABLE = "streamed_flights"
 QUARANTINE_TABLE = "streamed_flights_quarantine"
@@ -25,18 +26,24 @@ DEPARTURE_LINES_TABLE = "departure_lines"
 DAILY_DEPARTURES_TABLE = "daily_departures"
 LATEST_FARES_TABLE = "latest_fares"
 
+# The partition columns of the two summaries, and the number of buckets that fares are kept in.
+MONTH = "month"
+BUCKET = "bucket"
+FARE_BUCKETS = 32
+
 
 def stream_append_load(deliveries: DataFrame, target: StreamTarget) -> StreamingQuery:
     """Append each line once: to the required-column table if complete, else to the quarantine."""
     incomplete = any_null(FLIGHT_COLUMNS)
 
     def write(warehouse: Warehouse, lines: DataFrame, load_id: str) -> None:
-        set_aside = new_lines(warehouse, lines.where(incomplete), QUARANTINE_TABLE, load_id)
-        write_lines(warehouse, set_aside, QUARANTINE_TABLE, load_id)
-        accepted = new_lines(warehouse, lines.where(~incomplete), LINES_TABLE, load_id)
-        write_lines(warehouse, accepted, LINES_TABLE, load_id, required=True)
+        with persisted(lines):
+            set_aside = new_lines(warehouse, lines.where(incomplete), QUARANTINE_TABLE, load_id)
+            write_lines(warehouse, set_aside, QUARANTINE_TABLE, load_id)
+            accepted = new_lines(warehouse, lines.where(~incomplete), LINES_TABLE, load_id)
+            write_lines(warehouse, accepted, LINES_TABLE, load_id, required=True)
 
-    return target.start(fill_unknown(with_filed_month(deliveries, FLIGHT_COLUMNS)), write)
+    return target.start(fill_unknown(with_filed_day(deliveries, FLIGHT_COLUMNS)), write)
 
 
 def stream_fact_flights(
@@ -45,9 +52,10 @@ def stream_fact_flights(
     """Append the fact rows of each line once, with the line's batch and number."""
 
     def write(warehouse: Warehouse, lines: DataFrame, load_id: str) -> None:
-        append_fact_rows(warehouse, lines, airports, FACT_TABLE, load_id)
+        unseen = new_lines(warehouse, lines, FACT_TABLE, load_id)
+        write_lines(warehouse, fact_flights(unseen, airports, LINE_COLUMNS), FACT_TABLE, load_id)
 
-    return target.start(with_filed_month(deliveries, FLIGHT_COLUMNS), write)
+    return target.start(with_filed_day(deliveries, FLIGHT_COLUMNS), write)
 
 
 def stream_daily_departures(deliveries: DataFrame, target: StreamTarget) -> StreamingQuery:
@@ -64,7 +72,7 @@ def stream_daily_departures(deliveries: DataFrame, target: StreamTarget) -> Stre
         write_lines(warehouse, unseen, DEPARTURE_LINES_TABLE, load_id)
         _add_to_daily_counts(warehouse, load_id)
 
-    return target.start(fill_unknown(with_filed_month(departures, ["day", "orgin", "late"])), write)
+    return target.start(fill_unknown(with_filed_day(departures, ["day", "orgin", "late"])), write)
 
 
 def stream_latest_fare(deliveries: DataFrame, target: StreamTarget) -> StreamingQuery:
@@ -74,30 +82,39 @@ def stream_latest_fare(deliveries: DataFrame, target: StreamTarget) -> Streaming
     """
     key = ["flight", "orgin", "dept"]
     filing = ["batch_ts", *LINE_KEY, "price"]
-
-    def write(warehouse: Warehouse, fares: DataFrame, _: str) -> None:
-        if warehouse.exists(LATEST_FARES_TABLE):
-            fares = fares.unionByName(warehouse.scan_table(LATEST_FARES_TABLE))
-        latest = fares.groupBy(*key).agg(F.max(F.struct(*filing)).alias("latest"))
-        warehouse.replace_table(latest.select(*key, "latest.*"), LATEST_FARES_TABLE)
+    bucket = F.pmod(F.xxhash64(*key), F.lit(FARE_BUCKETS)).cast("int")
+
+    def write(warehouse: Warehouse, batch: DataFrame, _: str) -> None:
+        with persisted(batch.withColumn(BUCKET, bucket)) as fares:
+            buckets = _distinct_values(fares, BUCKET)
+            if warehouse.exists(LATEST_FARES_TABLE):
+                stored = warehouse.scan_table(LATEST_FARES_TABLE)
+                fares = fares.unionByName(stored.where(F.col(BUCKET).isin(buckets)))
+            latest = fares.groupBy(*key, BUCKET).agg(F.max(F.struct(*filing)).alias("latest"))
+            rows = latest.select(*key, "latest.*", BUCKET).hint("rebalance", BUCKET)
+            warehouse.replace_partitions(rows, LATEST_FARES_TABLE, BUCKET, buckets)
 
     priced = deliveries.where("price IS NOT NULL").select(*key, *filing)
     return target.start(fill_unknown(priced), write)
 
 
 def _add_to_daily_counts(warehouse: Warehouse, load_id: str) -> None:
-    """Add one load's lines to the counts, which name the last load that they include."""
+    """Add one load's lines to their months' counts, which name the last load that they include."""
     in_load = F.col(LOAD_ID) == load_id
-    counts = (
-        warehouse.scan_table(DEPARTURE_LINES_TABLE)
-        .where(in_load)
-        .selectExpr("day", "orgin", "1L AS flights", "bigint(late) AS late_flights")
-    )
+    lines = warehouse.scan_table(DEPARTURE_LINES_TABLE).where(in_load)
+    counts = lines.selectExpr("day", "orgin", "1L AS flights", "bigint(late) AS late_flights")
+    counts = counts.withColumn(MONTH, F.trunc("day", "month"))
+    months = _distinct_values(counts, MONTH)
     if warehouse.exists(DAILY_DEPARTURES_TABLE):
-        stored = warehouse.scan_table(DAILY_DEPARTURES_TABLE)
-        if not stored.where(in_load).isEmpty():
-            return
-        counts = counts.unionByName(stored.drop(LOAD_ID))
+        stored = warehouse.scan_table(DAILY_DEPARTURES_TABLE).where(F.col(MONTH).isin(months))
+        months = sorted({*months} - {*_distinct_values(stored.where(in_load), MONTH)})
+        counts = counts.unionByName(stored.drop(LOAD_ID)).where(F.col(MONTH).isin(months))
     totals = (F.sum(name).alias(name) for name in ("flights", "late_flights"))
-    summed = counts.groupBy("day", "orgin").agg(*totals, F.lit(load_id).alias(LOAD_ID))
-    warehouse.replace_table(summed, DAILY_DEPARTURES_TABLE)
+    summed = counts.groupBy("day", "orgin", MONTH).agg(*totals, F.lit(load_id).alias(LOAD_ID))
+    warehouse.replace_partitions(
+        summed.hint("rebalance", MONTH), DAILY_DEPARTURES_TABLE, MONTH, months
+    )
+
+
+def _distinct_values(rows: DataFrame, partition_column: str) -> list:
+    return sorted(row[0] for row in rows.select(partition_column).distinct().collect())

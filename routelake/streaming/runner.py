@@ -4,7 +4,8 @@ After a stop, Spark replays the last unfinished micro-batch from the checkpoint.
 is safe to replay, so no row is lost or stored twice.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -20,6 +21,15 @@ _QUERY_ID = "sql.streaming.queryId"
 BatchWriter = Callable[[Warehouse, DataFrame, str], None]
 
 
+@contextmanager
+def persisted(rows: DataFrame) -> Iterator[DataFrame]:
+    """Rows that are computed once for all their uses in a block."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 @dataclass(frozen=True)
 class StreamTarget:
     """Where a streaming job writes and keeps its checkpoint, which must be on shared storage.

@@ -168,6 +168,36 @@ def stored_column_totals(folder):
         yield table_name(name), position, kind, len(values), nulls, unknown, total
 
 
+def append_outcomes(folder):
+    files = {name: (header, records) for name, header, records in loose_files(folder)}
+    columns = defaultdict(list)
+    for name, _, values in loose_columns(folder):
+        columns[name].append(values)
+    overlong, schemas, totals, outcomes = overlong_files(folder), {}, defaultdict(Counter), []
+    for file_id, name, _ in sorted(stored_rows(folder, "csv_files")):
+        if not is_loaded(name):
+            continue
+        table = table_name(name.removesuffix(".csv").replace(".", "")).lower()
+        types = [column_type(values) for values in columns[name]]
+        if name not in files or name in overlong:
+            types, status = None, "malformed"
+        elif not table:
+            status = "unnamed"
+        elif any(kind == "double" and None in values for kind, values in zip(types, columns[name])):
+            status = "incomplete"
+        elif schemas.setdefault(table, schema := sorted(zip(files[name][0], types))) != schema:
+            status = "mismatch"
+        else:
+            status = "appended"
+            texts = [clean_text(v) for kind, v in zip(types, columns[name]) if kind == "string"]
+            unknown = sum(values.count("unknown") for values in texts)
+            totals[table].update(rows=len(files[name][1]), unknown=unknown)
+        outcomes.append((file_id, name, table, types, status))
+    for *outcome, status in outcomes:
+        total = totals[outcome[2]] if status == "appended" else {}
+        yield *outcome, status, total.get("rows"), total.get("unknown")
+
+
 def record_verdicts(folder):
     for _, header, records in loose_files(folder):
         for record_id, row in records.items() if header == FLIGHTS_HEADER else ():
@@ -236,6 +266,38 @@ def dataset_fact(folder):
                 yield filled(row.get("Flight")), *origin, *destination, *numbers
 
 
+def edition_changes(folder):
+    new_flights = [
+        tuple(filled(row.get(name)) for name in FLIGHTS_HEADER[:3])
+        + tuple(as_number(row.get(name)) for name in FLIGHTS_HEADER[3:])
+        for _, row in dataset_rows(folder, "Flights(2).csv")
+    ]
+    flights = [
+        (*("unknown" if text is None else text for text in row[:3]), *row[3:5])
+        for row in stored_rows(folder, "flights")
+    ]
+    airports = [
+        tuple("unknown" if text is None else text for text in row)
+        for row in stored_rows(folder, "airports")
+    ]
+    new_airports = [
+        tuple(filled(row.get(name)) for name in ("iata", "airport", "City", "State", "Country"))
+        for _, row in dataset_rows(folder, "AirPorts.csv")
+    ]
+    for table, code_at, old, new in [
+        ("Flights2", 1, Counter(flights), Counter(new_flights)),
+        ("AirPorts", 0, Counter(airports), Counter(new_airports)),
+    ]:
+        counts = defaultdict(lambda: [0, 0, 0])
+        for at, edition in enumerate((old, new, old & new)):
+            for row, copies in edition.items():
+                counts[row[code_at]][at] += copies
+        for code, (before, after, kept) in counts.items():
+            status = "same" if before == after == kept else "changed"
+            status = "added" if not before else "removed" if not after else status
+            yield table, code, before, after, kept, status
+
+
 def archived_flights(folder):
     for archive_id, row in dataset_rows(folder, "Flights(2).csv"):
         texts = (filled(row.get(name)) for name in FLIGHTS_HEADER[:3])

@@ -11,6 +11,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from routelake.schemas import TABLES
 
@@ -21,8 +22,10 @@ _ARROW_TYPES = {
     "double": pa.float64(),
     "boolean": pa.bool_(),
     "binary": pa.binary(),
+    "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
     "array<string>": pa.list_(pa.string()),
+    "array<float>": pa.list_(pa.float32()),
 }
 
 _QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
@@ -78,6 +81,8 @@ def stored_rows(folder: str, table: str) -> list[tuple]:
 
 def data_dir(scale: str) -> str:
     """A folder of input tables under ``TEST_DATA_DIR``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -101,6 +106,11 @@ def rows_of(result: DataFrame) -> list[tuple]:
     return in_order(table_rows(result.toArrow()))
 
 
+def files_of(scan: DataFrame) -> set[str]:
+    """The files from which a scan's rows come."""
+    return {row[0] for row in scan.select(F.input_file_name()).distinct().collect()}
+
+
 def in_order(rows: Iterable[tuple]) -> list[tuple]:
     """Sort rows that may hold nulls, lists and floats with rounding noise."""
 

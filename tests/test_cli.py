@@ -4,8 +4,9 @@ import pytest
 
 from routelake.cli import main
 from routelake.plans import catalogue, dashboard_sql, deliveries_sql, fact_sql
+from routelake.plans.inputs_sql import with_maintained
 from tests import awkward
-from tests.support import assert_matches_sql, zipped
+from tests.support import assert_matches_sql, assert_rows, zipped
 
 FLIGHTS = "Flight,Orgin,Dept,Stops,Price\nAlpha,VQX,007,0,10\nBeta,VQX,007,x,20\n"
 AIRPORTS = "iata,airport,City,State,Country\nVQX,Hub,Vel,,Velmora\n007,Bond,Agent,,Syldavia\n"
@@ -25,17 +26,54 @@ def test_from_tables_to_dashboard(run, warehouse, folders, caplog):
     assert_matches_sql(
         warehouse.scan_table("dashboard_answers"), data, dashboard_sql.DASHBOARD_REPORT
     )
-    assert run("extend-fact", "--data", data) == 0
     assert run("correct-airports", "--data", data) == 0
     assert_matches_sql(warehouse.scan_table("fact_flights"), data, fact_sql.FACT_AFTER_CHANGES)
+    assert run("extend-fact", "--data", data) == 0
+    assert run("refresh-dashboard") == 0
+    answers = f"{with_maintained()} {dashboard_sql.FIVE_ANSWERS}"
+    assert_matches_sql(warehouse.scan_table("dashboard_answers"), data, answers)
+    assert run("maintain", "--data", data) == 0
+    assert_matches_sql(warehouse.scan_table("dashboard_answers"), data, answers)
+
+
+def test_reports_by_country_and_by_year(run, spark, warehouse, folders, tmp_path):
+    data = folders["awkward"]
+    assert run("build-fact", "--data", data, "--with-take-off") == 0
+    assert run(
+        "report", "departures_by_country", "--country", "Velmora", "--output", tmp_path / "a"
+    ) == 0
+    chosen = f"FROM ({dashboard_sql.DEPARTURES_BY_COUNTRY}) WHERE origin_country = 'Velmora'"
+    assert_matches_sql(spark.read.parquet(str(tmp_path / "a")), data, chosen)
+    for report in catalogue.REPORTS.values():
+        assert report(warehouse.scan_table("fact_flights")).columns
+    assert run("extend-fact", "--data", data) == 0
+    assert run("publish-years") == 0
+    assert_matches_sql(warehouse.scan_table("yearly_answers"), data, dashboard_sql.YEARLY_REPORT)
+
+
+def test_append_any_csv_under_a_three_part_name(run, warehouse, tmp_path, capsys):
+    (tmp_path / "Seats.v2.csv").write_text("row,class\n1,\n3,N\n")
+    (tmp_path / "seatsv2.csv").write_text("class,row\nY,2\n")
+    (tmp_path / "seats v2.csv").write_text("class,row\nY,two\n")
+    for _ in range(2):
+        assert run("--catalog", "spark_catalog", "append-csv", "--folder", tmp_path) == 0
+    assert_rows(warehouse.scan_table("seatsv2"), [(1, "unknown"), (2, "Y"), (3, "N")] * 2)
+    assert run("--catalog", "absent", "append-csv", "--folder", tmp_path) == 1
+    assert run("preview-csv", "--folder", tmp_path, "--file", "seatsv2.csv") == 0
+    assert "row: long" in capsys.readouterr().out
 
 
-def test_from_a_zip_to_the_fact_and_on(run, warehouse, folders, tmp_path):
+def test_from_a_zip_to_the_fact_and_on(run, spark, warehouse, folders, tmp_path):
     archive = tmp_path / "dataset.zip"
     archive.write_bytes(zipped({"Flights(2).csv": FLIGHTS, "AirPorts.csv": AIRPORTS}))
     assert run("ingest-dataset", "--archives", archive, "--lake", tmp_path / "lake") == 0
     loaded = warehouse.scan_table("fact_flights").dtypes
-    assert run("refresh-dashboard", "--country", "Velmora") == 0
+    assert run("publish-selection", "--selection", 7, "--country", "Velmora") == 0
+    airlines = warehouse.scan_table("selection_answers").where("report = 'airline'")
+    assert_rows(airlines.select("filter_id", "key1"), [(7, "Alpha"), (7, "Beta")])
+    staging = ("--staging", f"{warehouse.database}_next", "--lake", tmp_path / "next")
+    assert run("compare-editions", "--archives", archive, *staging, "--output", tmp_path / "a") == 0
+    assert_rows(spark.read.parquet(str(tmp_path / "a")).select("status").distinct(), [("same",)])
     assert run("build-fact", "--overwrite") == 0
     assert run("correct-airports", "--data", folders["awkward"]) == 0
     assert warehouse.scan_table("fact_flights").dtypes == loaded
@@ -57,6 +95,9 @@ def test_deliveries_in_batch_and_as_a_stream(run, warehouse, folders, tmp_path):
     assert_matches_sql(
         warehouse.scan_table("delivered_flights"), data, deliveries_sql.COMPLETE_BATCHES
     )
+    assert run("log-deliveries", "--data", data) == 0
+    assert run("compact-deliveries") == 0
+    assert warehouse.scan_table("delivery_log").count() == len(set(awkward.FLIGHT_BATCHES))
     assert run("stream", "fact", "--data", data, "--checkpoint", tmp_path) == 0
     assert not warehouse.scan_table("streamed_fact_flights").isEmpty()
 

@@ -1,10 +1,11 @@
-"""Listing a landing folder and reading its files in byte ranges."""
+"""Listing a landing folder and reading its files."""
 
 import random
 
 import pytest
 
 from routelake.jobs.table_plans import scan_csv_file
+from routelake.settings import defaults
 from routelake.sources import landing
 from tests.brute_force import records_in
 from tests.support import assert_rows
@@ -19,19 +20,21 @@ def test_listing_keeps_odd_names_and_empty_files(spark, tmp_path):
     assert_rows(found, [(name, len(text.encode())) for name, text in listed.items()])
 
 
-@pytest.mark.parametrize("range_bytes", [5, 64, landing.RANGE_BYTES])
-def test_ranges_give_the_records_of_one_sequential_read(spark, tmp_path, range_bytes):
+@pytest.mark.parametrize("split_bytes", [64, 1 << 27])
+def test_files_give_the_records_of_one_sequential_read(spark, tmp_path, split_bytes):
     # Deliberately unruly text, made up for the test: quotes in any place and long quoted fields.
-    chance = random.Random(range_bytes)
+    chance = random.Random(split_bytes)
     pieces = ["a", "é", ",", '"', '""', ',"', '",', "\n", "\r\n", "\r", '"\n', "long " * 20]
     texts = {f"{n}.csv": "h\n" + "".join(chance.choices(pieces, k=150)) for n in range(8)}
     texts["mark.csv"] = '\ufeff"h\n\nh",i\r\n1,2'
     texts["blank lines first.csv"] = "\n" * 70 + "h\n1\n"
     texts["empty.csv"] = ""
+    texts["_hidden.csv"] = texts["a+b 100% [é].csv"] = '\ufeffh,i\r\n"1,""",5" disk\r\n\r\n' * 20
     for name, text in texts.items():
         (tmp_path / name).write_bytes(text.encode())
 
-    csv = landing.read_csv_files(landing.discover_csvs(spark, str(tmp_path)), range_bytes)
+    with defaults(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
+        csv = landing.read_landing_folder(spark, str(tmp_path))
 
     lines = csv.records.orderBy("record_id").collect()
     assert csv.files.count() == len(texts)
@@ -41,6 +44,13 @@ def test_ranges_give_the_records_of_one_sequential_read(spark, tmp_path, range_b
         assert [file.header, *(x.record for x in lines if x.file_id == file.file_id)] == expected
 
 
+def test_file_of_single_line_records_is_read_by_many_tasks(spark, tmp_path):
+    (tmp_path / "a b+c.csv").write_text("n\n" + "".join(f"{n}\n" for n in range(10_000)))
+    with defaults(spark, {"spark.sql.files.maxPartitionBytes": "8192"}):
+        csv = landing.read_landing_folder(spark, str(tmp_path))
+    assert sum("file_id=1" in file for file in csv.records.inputFiles()) > 4
+
+
 def test_one_file_as_a_table_of_text(spark, tmp_path):
     (tmp_path / "a [1].csv").write_text('a,a,,B,b\n"x,""y""\nz",NA,007\n')
     (tmp_path / "long.csv").write_text("a\n1,2\n")

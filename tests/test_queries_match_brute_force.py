@@ -33,6 +33,8 @@ CASES = {
     ingestion.unpack_archives: brute_force.manifest,
     ingestion.archive_schema_drift: brute_force.schema_drift,
     ingestion.ingest_dataset: brute_force.dataset_fact,
+    ingestion.append_csv: brute_force.append_outcomes,
+    ingestion.compare_editions: brute_force.edition_changes,
     streams.stream_archive_ingest: brute_force.archived_flights,
     network.route_network_components: brute_force.components,
     network.fewest_legs_from_country: fewest_legs,

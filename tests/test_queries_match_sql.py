@@ -35,6 +35,8 @@ CASES = {
     dashboard.top_airlines_per_country: dashboard_sql.TOP_AIRLINES_PER_COUNTRY,
     dashboard.dashboard_report: dashboard_sql.DASHBOARD_REPORT,
     dashboard.dashboard_by_filter: dashboard_sql.DASHBOARD_BY_FILTER,
+    dashboard.publish_selections: dashboard_sql.SELECTION_ANSWERS,
+    dashboard.yearly_report: dashboard_sql.YEARLY_REPORT,
     dashboard.dashboard_cube: dashboard_sql.DASHBOARD_CUBE,
     dashboard.visits_by_year: dashboard_sql.VISITS_BY_YEAR,
     dashboard.top_country_per_year: dashboard_sql.TOP_COUNTRY_PER_YEAR,

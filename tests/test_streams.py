@@ -1,6 +1,8 @@
 """Streams that get their input in pieces, out of order, and are stopped at the worst moment."""
 
 from dataclasses import dataclass, field
+from datetime import datetime
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,12 +10,13 @@ from pyspark.errors import StreamingQueryException
 
 from routelake.plans import streams_sql
 from routelake.schemas import TABLES
+from routelake.sinks import lines
 from routelake.sources.archives import stream_archives
 from routelake.sources.tables import read_table, stream_table
 from routelake.streaming import archives, dashboard, deliveries
 from routelake.streaming.runner import StreamTarget
 from tests import awkward, brute_force
-from tests.support import arrow_table, assert_rows, run_sql, table_rows, zipped
+from tests.support import arrow_table, assert_rows, files_of, frame, run_sql, table_rows, zipped
 
 
 @dataclass(frozen=True)
@@ -72,9 +75,9 @@ def assert_stored(warehouse, table, expected):
 
 def test_append_load(warehouse, feed, expected):
     feed(deliveries.stream_append_load, "flight_batches")
-    lines = f"SELECT * EXCLUDE (accepted) FROM ({streams_sql.LINES_WITH_VERDICT})"
-    assert_stored(warehouse, deliveries.LINES_TABLE, expected(f"{lines} WHERE accepted"))
-    assert_stored(warehouse, deliveries.QUARANTINE_TABLE, expected(f"{lines} WHERE NOT accepted"))
+    stored = f"SELECT * EXCLUDE (accepted) FROM ({streams_sql.LINES_WITH_VERDICT})"
+    assert_stored(warehouse, deliveries.LINES_TABLE, expected(f"{stored} WHERE accepted"))
+    assert_stored(warehouse, deliveries.QUARANTINE_TABLE, expected(f"{stored} WHERE NOT accepted"))
 
 
 def test_fact_flights(warehouse, feed, expected, airports):
@@ -115,7 +118,9 @@ def test_zip_files_landing_in_a_folder_and_overlong_rows(spark, warehouse, tmp_p
     member = "Orgin,Flight\nAAA,Kept\nAAA,Overlong,\n"
     (landing / "1.zip").write_bytes(zipped({"Flights(2).csv": member}))
     target = StreamTarget(warehouse, str(tmp_path / "checkpoint"))
-    archives.stream_archive_ingest(stream_archives(spark, str(landing)), target).awaitTermination()
+    volumes = stream_archives(spark, str(landing))
+    assert volumes.columns == ["archive_id", "path"]
+    archives.stream_archive_ingest(volumes, target).awaitTermination()
     flights = warehouse.scan_table(archives.FLIGHTS_TABLE).drop("archive_id", "load_id")
     assert_rows(flights, [("Kept", "AAA", "unknown", None, None)])
 
@@ -124,20 +129,67 @@ def test_lines_need_no_state_and_outlive_a_lost_checkpoint(
     spark, warehouse, tmp_path, folders, expected
 ):
     for checkpoint in ("lost", "new"):
-        lines = stream_table(spark, folders["awkward"], "flight_batches")
+        batches = stream_table(spark, folders["awkward"], "flight_batches")
         target = StreamTarget(warehouse, str(tmp_path / checkpoint))
-        query = deliveries.stream_daily_departures(lines, target)
+        query = deliveries.stream_daily_departures(batches, target)
         query.awaitTermination()
         assert not query.lastProgress.stateOperators
     counts = expected(streams_sql.DAILY_DEPARTURES)
     assert_stored(warehouse, deliveries.DAILY_DEPARTURES_TABLE, counts)
 
 
-def test_state_is_kept_on_disk_without_changing_the_session(spark, warehouse, tmp_path, folders):
-    volumes = stream_table(spark, folders["awkward"], "dataset_archives")
-    query = archives.stream_archive_ingest(volumes, StreamTarget(warehouse, str(tmp_path)))
+def test_state_is_kept_on_disk_without_changing_the_session(
+    spark, warehouse, tmp_path, folders, airports
+):
+    flights = stream_table(spark, folders["awkward"], "flights")
+    target = StreamTarget(warehouse, str(tmp_path))
+    query = dashboard.stream_country_dashboard(flights, airports, target)
     query.awaitTermination()
     assert any("rocksdb" in name for name in query.lastProgress.stateOperators[0].customMetrics)
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_archives_need_no_state_and_loads_are_named_by_query(spark, warehouse, tmp_path, folders):
+    volumes = stream_table(spark, folders["awkward"], "dataset_archives")
+    query = archives.stream_archive_ingest(volumes, StreamTarget(warehouse, str(tmp_path)))
+    query.awaitTermination()
+    assert not query.lastProgress.stateOperators
     loads = warehouse.scan_table(archives.FLIGHTS_TABLE).select("load_id").distinct()
     assert_rows(loads, [(f"{query.id}-0",)])
+
+
+def line(number, month, airline):
+    return (number, 1, datetime(2025, month, 2), airline, "A", "B", 0, 9, datetime(2025, month, 1))
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (deliveries.stream_daily_departures, deliveries.DAILY_DEPARTURES_TABLE),
+        (deliveries.stream_latest_fare, deliveries.LATEST_FARES_TABLE),
+    ],
+)
+def test_summary_rewrites_only_the_partition_that_a_line_falls_in(
+    spark, warehouse, tmp_path, job, table
+):
+    landing, files = tmp_path / "flight_batches.parquet", []
+    landing.mkdir()
+    target = StreamTarget(warehouse, str(tmp_path / "checkpoint"))
+    for rows in ([line(n, n, f"Air {n}") for n in range(1, 7)], [line(7, 1, "Air 1")]):
+        pq.write_table(
+            arrow_table(TABLES["flight_batches"], rows), landing / f"{len(rows)}.parquet"
+        )
+        job(stream_table(spark, str(tmp_path), "flight_batches"), target).awaitTermination()
+        files.append(files_of(warehouse.scan_table(table)))
+    assert len(files[0]) > 1 and len(files[0] - files[1]) == len(files[1] - files[0]) == 1
+
+
+def test_lookup_reads_only_its_own_days(spark, warehouse):
+    def delivered(*rows):
+        return lines.with_filed_day(frame(spark, TABLES["flight_batches"], rows), ["flight"])
+
+    lines.write_lines(warehouse, delivered(line(1, 1, "A"), line(2, 2, "A")), "t", "first")
+    (other_day,) = files_of(warehouse.scan_table("t").where("batch_id = 2"))
+    Path(other_day.removeprefix("file://")).write_text("deliberately spoilt for the test")
+    unseen = lines.new_lines(warehouse, delivered(line(1, 1, "A"), line(3, 1, "A")), "t", "second")
+    assert_rows(unseen.select("batch_id"), [(3,)])

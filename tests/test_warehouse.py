@@ -1,6 +1,7 @@
 """Creating, replacing and appending to tables, also when something goes wrong on the way."""
 
 import shutil
+from itertools import groupby
 from pathlib import Path
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from routelake.sinks import appends, lake
 from routelake.sinks.warehouse import TableExistsError, Warehouse
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, files_of, frame, rows_of
 
 
 def numbers(spark, *values):
@@ -85,7 +86,8 @@ def test_external_table_never_replaces_a_managed_one(spark, warehouse, tmp_path)
 def test_snapshot_stays_until_it_is_refreshed(spark, warehouse, tmp_path):
     warehouse.register_external("source", lake.write_lake(numbers(spark, 1), str(tmp_path), "t"))
     warehouse.materialize_table("source", "Copy")
-    assert spark.catalog.getTable(warehouse.qualified("copy")).tableType == "MANAGED"
+    version = warehouse.qualified(warehouse.current_version("copy"))
+    assert spark.catalog.getTable(version).tableType == "MANAGED"
     lake.write_lake(numbers(spark, 2, 2), str(tmp_path), "t")
     assert_rows(warehouse.scan_table("Copy"), [(1,)])
     warehouse.materialize_table("source", "Copy")
@@ -103,20 +105,99 @@ def test_failed_replacement_keeps_the_old_table(spark, warehouse):
     assert warehouse.table_names() == ["t"]
 
 
-@pytest.mark.parametrize("old_version_dropped", [False, True])
-def test_replacement_stopped_during_its_swap_is_completed(
-    spark, warehouse, monkeypatch, old_version_dropped
-):
+@pytest.fixture
+def watch_statements(spark, monkeypatch):
+    """Call a function with every SQL statement, before it runs."""
+
+    def watch(observer):
+        run, busy = type(spark).sql, []
+
+        def observed(session, statement, *arguments, **named):
+            if not busy:
+                busy.append(statement)
+                try:
+                    observer(statement)
+                finally:
+                    busy.clear()
+            return run(session, statement, *arguments, **named)
+
+        monkeypatch.setattr(type(spark), "sql", observed)
+
+    return watch
+
+
+def test_reader_finds_old_or_new_rows_at_every_step_of_a_swap(spark, warehouse, watch_statements):
+    warehouse.create_table(numbers(spark, 0), "t")
+    warehouse.replace_table(numbers(spark, 1), "t")
+    begun, seen = warehouse.scan_table("t"), []
+
+    def read(_):
+        seen.append(rows_of(warehouse.scan_table("t")))
+        seen.append(rows_of(spark.sql(f"SELECT * FROM {warehouse.qualified('t')}")))
+
+    watch_statements(read)
+    warehouse.replace_table(frame(spark, "other string", [("new",)]), "t")
+    assert [rows for rows, _ in groupby(seen)] == [[(1,)], [("new",)]]
+    assert_rows(begun, [(1,)])
+
+
+def test_reading_runs_no_definition_statement(spark, warehouse, watch_statements):
     warehouse.create_table(numbers(spark, 1), "t")
-    with monkeypatch.context() as patch:
-        patch.setattr(Warehouse, "_publish", lambda *_: False)
+    statements = []
+    watch_statements(statements.append)
+    assert warehouse.exists("t") and not warehouse.exists("absent")
+    assert warehouse.scan_table("t").count() == 1
+    assert warehouse.table_property("t", "absent") is None
+    assert warehouse.table_names() == ["t"]
+    assert {statement.split()[0] for statement in statements} == {"SHOW", "DESCRIBE"}
+
+
+@pytest.mark.parametrize(("stop_at", "found"), [("ALTER VIEW", 1), ("DROP TABLE", 2)])
+def test_replacement_stopped_during_its_swap_is_tidied_by_the_next(
+    spark, warehouse, watch_statements, stop_at, found
+):
+    warehouse.create_table(numbers(spark, 0), "t")
+    warehouse.replace_table(numbers(spark, 1), "t")
+    stops = [OSError("stop staged by the test")]
+
+    def stop_once(statement):
+        if statement.startswith(stop_at) and stops:
+            raise stops.pop()
+
+    watch_statements(stop_once)
+    with pytest.raises(OSError):
         warehouse.replace_table(numbers(spark, 2), "t")
-    if old_version_dropped:
-        spark.sql(f"DROP TABLE {warehouse.qualified('t')}")
-    assert_rows(warehouse.scan_table("t"), [(2 if old_version_dropped else 1,)])
+    assert_rows(warehouse.scan_table("t"), [(found,)])
     warehouse.replace_table(numbers(spark, 3), "t")
     assert_rows(warehouse.scan_table("t"), [(3,)])
     assert warehouse.table_names() == ["t"]
+    assert len(list(table_folder(warehouse, "").iterdir())) == 2
+
+
+def test_partitions_are_switched_whole_and_others_keep_their_files(
+    spark, warehouse, watch_statements
+):
+    def replace(rows):
+        keys = sorted({key for _, key in rows})
+        warehouse.replace_partitions(frame(spark, "n bigint, k int", rows), "t", "k", keys)
+
+    replace([(1, 1), (1, 2), (1, 3)])
+    untouched, seen = files_of(warehouse.scan_table("t").where("k = 3")), []
+    watch_statements(
+        lambda _: seen.append(sorted(k for _, k in warehouse.scan_table("t").collect()))
+    )
+    for n in (2, 3, 4):
+        replace([(n, 1), (n, 2)])
+    assert all(keys == [1, 2, 3] for keys in seen)
+    assert_rows(warehouse.scan_table("t"), [(4, 1), (4, 2), (1, 3)])
+    assert files_of(warehouse.scan_table("t").where("k = 3")) == untouched
+    assert len({file.parent for file in table_folder(warehouse, "t").rglob("*.parquet")}) == 5
+
+
+def test_tables_are_addressed_by_three_parts(spark, warehouse):
+    assert warehouse.qualified("t") == f"`spark_catalog`.`{warehouse.database}`.`t`"
+    with pytest.raises(AnalysisException):
+        Warehouse(spark, warehouse.database, catalog="absent").create_table(numbers(spark, 1), "t")
 
 
 def test_view_replaces_an_earlier_one(spark, warehouse):
