@@ -3,6 +3,9 @@
 Texts are split into pieces, and each distinct piece of a batch is encoded once. Pieces of
 similar length form the rows of a padded matrix. In each round every row merges its leftmost pair
 of lowest rank and closes the gap, and finished rows leave the matrix.
+
+The ids are those of the tiktoken library, but for letters and digits so new to Unicode that the
+``regex`` package knows them and that library does not: they may split a text differently.
 """
 
 import base64
@@ -55,7 +58,9 @@ class Tokenizer:
         self._merged = np.append(merged, _NONE).astype(np.int32)
 
     @classmethod
-    def load(cls, file_name: str, folder: str | None = None, pattern: str = SPLIT_PATTERN) -> "Tokenizer":
+    def load(
+        cls, file_name: str, folder: str | None = None, pattern: str = SPLIT_PATTERN
+    ) -> "Tokenizer":
         """Read a rank file from a local folder, by default the one in ``TOKENIZER_DIR``."""
         with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], file_name), "rb") as file:
             lines = [line.split() for line in file if line.strip()]
@@ -154,7 +159,9 @@ def packed(token_ids: Column) -> Column:
     @F.arrow_udf("binary")
     def pack(lists: pa.Array) -> pa.Array:
         offsets, ids = flat_lists(lists)
-        return binary_array(4 * offsets, ids.to_numpy().astype("<u4").view(np.uint8)).cast(pa.binary())
+        return binary_array(
+            4 * offsets, ids.to_numpy().astype("<u4").view(np.uint8)
+        ).cast(pa.binary())
 
     return pack(token_ids)
 

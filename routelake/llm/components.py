@@ -25,7 +25,11 @@ def components(edges: DataFrame, workspace: Workspace) -> DataFrame:
         nodes = workspace.store(
             edges.select(F.inline(ends))
             .groupBy("node")
-            .agg(F.min("least").alias("least"), F.max("above").alias("above"), F.count("*").alias("n"))
+            .agg(
+                F.min("least").alias("least"),
+                F.max("above").alias("above"),
+                F.count("*").alias("n"),
+            )
         )
         if nodes.where("above = 1 AND n > 1").isEmpty():
             return edges.select(high.alias("node"), low.alias("component"))

@@ -60,19 +60,25 @@ def near_duplicate_vectors(
     with Workspace(embeddings.sparkSession) as workspace:
         vectors = workspace.store(usable_vectors(embeddings))
         nodes = workspace.store(
-            vectors.groupBy("embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
+            vectors.groupBy("embedding").agg(
+                F.min("vec_id").alias("node"), F.count("*").alias("copies")
+            )
         )
         count, width = shape(nodes)
         passes = _passes(count, threshold, window, miss_rate)
         planes = np.random.default_rng(seed).standard_normal((passes, width, _BITS))
         forests = [
-            _sorted_passes(nodes, planes[first : first + _PASSES_AT_ONCE], threshold, window, workspace)
+            _sorted_passes(
+                nodes, planes[first : first + _PASSES_AT_ONCE], threshold, window, workspace
+            )
             for first in range(0, passes, _PASSES_AT_ONCE)
         ]
         members = components(reduce(DataFrame.union, forests), workspace)
         members = members.union(members.select("component", "component").distinct())
         members = workspace.store(nodes.join(members, "node"))
-        linked = members.select("node", "component").join(_count_links(members, threshold, width), "node")
+        linked = members.select("node", "component").join(
+            _count_links(members, threshold, width), "node"
+        )
         linked = workspace.store(nodes.join(linked, "node", "left"))
         results = store(
             vectors.join(linked, "embedding").select(
@@ -140,12 +146,8 @@ def _sorted_passes(
 
 def _places(keys: DataFrame, workspace: Workspace) -> DataFrame:
     """Each ``node``'s ``place`` in the order of all passes, one after the other."""
-    ordered = keys.orderBy("pass", "key", "node")
-    ordered = workspace.store(
-        ordered.select(
-            "node", F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("row")
-        )
-    )
+    part, row = F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("row")
+    ordered = workspace.store(keys.orderBy("pass", "key", "node").select("node", part, row))
     parts = ordered.groupBy("part").agg(F.min("row").alias("first"), F.count("*").alias("size"))
     before = F.sum("size").over(Window.orderBy("part")) - F.col("size")
     shifts = parts.select("part", (before - F.col("first")).alias("shift"))

@@ -48,7 +48,9 @@ _SETS = (
 _LINKS = "set_id binary, node bigint, root bigint, links bigint"
 
 
-def jaccard_groups(documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
+def jaccard_groups(
+    documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8
+) -> DataFrame:
     """Link the documents whose shingle sets have a Jaccard similarity of ``threshold`` or more.
 
     A shingle is ``shingle_words`` consecutive words of ``text``, with A-Z lower-cased, known by a
@@ -262,7 +264,9 @@ class _Postings:
         sparse = np.flatnonzero(~is_dense[columns])
         for part in chunks(self.counts[columns[sparse]], _SPARSE_PAIRS):
             entry, partner = self._lookup(columns[sparse[part]])
-            np.add.at(product.ravel(), rows[sparse[part]][entry] * self.height + partner, np.int32(1))
+            np.add.at(
+                product.ravel(), rows[sparse[part]][entry] * self.height + partner, np.int32(1)
+            )
 
         dense = np.flatnonzero(is_dense)
         entries = np.flatnonzero(is_dense[columns])
@@ -280,7 +284,9 @@ class _Postings:
     def _lookup(self, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All entries of these columns, as (index into ``columns``, row)."""
         counts = self.counts[columns]
-        return np.repeat(np.arange(len(columns)), counts), self.rows[ranges(self.starts[columns], counts)]
+        return np.repeat(
+            np.arange(len(columns)), counts
+        ), self.rows[ranges(self.starts[columns], counts)]
 
 
 def _entries(chosen: np.ndarray, offsets: np.ndarray, columns: np.ndarray) -> tuple:

@@ -83,7 +83,9 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     return from_text(documents, predict, "lang_pred string, score double", _SLICE_BYTES)
 
 
-def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float = 0.25) -> DataFrame:
+def keep_identified(
+    documents: DataFrame, model: LanguageModel, min_score: float = 0.25
+) -> DataFrame:
     """Keep, unchanged, the rows to which ``identify_languages`` gives ``min_score`` or more."""
     predict = _predictor(documents.sparkSession, model)
 

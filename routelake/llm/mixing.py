@@ -109,7 +109,9 @@ def _quotas(leaves: DataFrame, mixture: Mixture) -> DataFrame:
     # level that spends the quota is the highest of those found by taking the first few as dry.
     siblings = Window.partitionBy("parent")
     drying = siblings.orderBy(F.col("capacity") / F.col("weight"), "path")
-    spent = F.sum("capacity").over(drying.rowsBetween(Window.unboundedPreceding, 0)) - F.col("capacity")
+    spent = F.sum("capacity").over(
+        drying.rowsBetween(Window.unboundedPreceding, 0)
+    ) - F.col("capacity")
     rising = siblings.orderBy((F.col("capacity") / F.col("weight")).desc(), F.col("path").desc())
     open_weight = F.sum("weight").over(rising.rowsBetween(Window.unboundedPreceding, 0))
 
@@ -154,7 +156,7 @@ def _cutoffs(rows: DataFrame, quotas: DataFrame, seed: int) -> DataFrame:
 
 
 def _crossing(rows: DataFrame, key: str) -> DataFrame:
-    """The value of ``key`` at which a leaf's tokens reach ``rest``, and the rest still due there."""
+    """The value of ``key`` at which a leaf's tokens reach ``rest``, and the rest due there."""
     totals = rows.groupBy("path", "rest", key).agg(F.sum("tokens").alias("tokens"))
     before = F.sum("tokens").over(Window.partitionBy("path").orderBy(key)) - F.col("tokens")
     due = totals.withColumn("rest", F.col("rest") - before)

@@ -30,7 +30,7 @@ _FOUND = "query_id bigint, vec_id bigint, score double"
 
 @dataclass(frozen=True)
 class PermutationIndex:
-    """Stored rows of ``vec_id``, ``embedding`` and ``nearest_pivots``, and the pivots themselves."""
+    """Stored rows of ``vec_id``, ``embedding`` and ``nearest_pivots``, and the pivots."""
 
     rows: DataFrame
     size: int
@@ -78,7 +78,9 @@ class PermutationIndex:
             .cogroup(_dealt(self.rows, "shard", shards, "block", blocks).groupBy("shard", "block"))
             .applyInArrow(search_tile, _FOUND)
         )
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        rank = F.row_number().over(
+            Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        )
         ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score")
         return ranked.where(F.col("rank") <= k)
 
@@ -101,9 +103,13 @@ class _Shard:
     def search(self, queries: pa.Table, k: int, step: int) -> list[np.ndarray]:
         found = []
         vectors = matrix(queries["embedding"], self.pivots.shape[1])
-        for query_id, vector, nearest in zip(queries["vec_id"].to_numpy(), vectors, _permutations(queries)):
+        for query_id, vector, nearest in zip(
+            queries["vec_id"].to_numpy(), vectors, _permutations(queries)
+        ):
             candidates = self._ranking(vector, nearest)
-            best, scores = self._rerank(vector, candidates[self.ids[candidates] != query_id], k, step)
+            best, scores = self._rerank(
+                vector, candidates[self.ids[candidates] != query_id], k, step
+            )
             found.append((np.full(len(best), query_id), self.ids[best], scores))
         return [np.concatenate(column) for column in zip(*found)]
 
@@ -119,7 +125,9 @@ class _Shard:
         closeness = np.bincount(owners, np.concatenate(shared), len(self.ids))
         standard = (closeness - closeness.mean()) / (closeness.std() or 1)
         products = self.pivots @ vector
-        return np.argsort(-self.norms * (products.mean() + products.std() * standard), kind="stable")
+        return np.argsort(
+            -self.norms * (products.mean() + products.std() * standard), kind="stable"
+        )
 
     def _rerank(self, vector: np.ndarray, candidates: np.ndarray, k: int, step: int) -> tuple:
         best, scores = np.empty(0, np.int64), np.empty(0)

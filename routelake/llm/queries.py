@@ -91,7 +91,9 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
         documents.select("doc_id", "lang", "source", word_count(F.col("text")).alias("n_tokens"))
     )
     return mix_sources(sized, mixture, F.col("n_tokens")).select(
-        "doc_id", "epoch", recipes.domain(F.col("source")).alias("domain"), "lang", "source", "n_tokens"
+        "doc_id", "epoch", recipes.domain(
+            F.col("source")
+        ).alias("domain"), "lang", "source", "n_tokens"
     )
 
 
@@ -108,7 +110,9 @@ def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove every run of 35 words that occurs twice, and give a digest of the words left."""
     return remove_repeats(read(spark, data_dir, "documents"), window=35).select(
-        "doc_id", "n_words", "n_removed", F.sha2(single_spaced(F.col("text")), 256).alias("kept_sha256")
+        "doc_id", "n_words", "n_removed", F.sha2(
+            single_spaced(F.col("text")), 256
+        ).alias("kept_sha256")
     )
 
 

@@ -86,7 +86,9 @@ def secret_spans(text: Column, false_discovery_rate: float = 0.05) -> Column:
         )
         kinds = F.lit(list(KINDS))
         return F.transform(
-            ordered, lambda span: F.struct(span.start, span.end, F.get(kinds, span.rank).alias("kind"))
+            ordered, lambda span: F.struct(
+                span.start, span.end, F.get(kinds, span.rank).alias("kind")
+            )
         )
 
     known = F.concat(
@@ -139,7 +141,9 @@ def _departure(values: Column, class_sizes: Column) -> Column:
         return _sum(F.transform(z_scores, lambda z: z * z))
 
     ends = _scan(class_sizes, lambda a, b: a + b)
-    classes = _let(ends, lambda e: F.transform(values, lambda v: F.size(F.filter(e, lambda x: x <= v))))
+    classes = _let(
+        ends, lambda e: F.transform(values, lambda v: F.size(F.filter(e, lambda x: x <= v)))
+    )
     return _let(classes, battery)
 
 
@@ -175,7 +179,9 @@ def _random_runs(text: Column, known: Column, rate: float) -> Column:
 
     def discoveries(scored: Column) -> Column:
         bounded = F.filter(scored, lambda run, i: run.p <= rate * (i + 1) / F.size(scored))
-        return _let(F.get(bounded, F.size(bounded) - 1).p, lambda p: F.filter(scored, lambda r: r.p <= p))
+        return _let(
+            F.get(bounded, F.size(bounded) - 1).p, lambda p: F.filter(scored, lambda r: r.p <= p)
+        )
 
     def score(run: Column) -> Column:
         return F.struct(text_p_value(run.value).alias("p"), run.start, run.end)

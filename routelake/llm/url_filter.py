@@ -58,7 +58,9 @@ def url_path(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), _HOST_AND_PATH, 2)
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, settings: Propagation = Propagation()) -> DataFrame:
+def judge_urls(
+    pages: DataFrame, rules: DataFrame, settings: Propagation = Propagation()
+) -> DataFrame:
     """Give each page (``page_id``, ``url``, ``html``) the verdict ``allow`` or ``block``.
 
     A rule (``verdict``, ``host``, ``path``) fits its host and all subdomains if the URL's path
@@ -143,7 +145,9 @@ def host_scores(
         if steps[-1].where(F.col("mass") > settings.tolerance).isEmpty():
             break
         reached = steps[-1].join(directed, ["signal", "host"])
-        steps.append(workspace.store(reached.groupBy("signal", F.col("target").alias("host")).agg(passed_on)))
+        steps.append(
+            workspace.store(reached.groupBy("signal", F.col("target").alias("host")).agg(passed_on))
+        )
 
     def score(signal: str) -> Column:
         mass = F.when(F.col("signal") == signal, F.col("mass")).otherwise(0.0)

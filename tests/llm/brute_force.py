@@ -43,8 +43,8 @@ def smallest_reachable(nodes, links) -> dict:
     return {node: root(node) for node in nodes}
 
 
-def lm_scores(rows, order=3, smoothing=Smoothing()) -> list[tuple]:
-    """Interpolate by recursion, for rows of (id, text, held out)."""
+def lm_probability(rows, order=3, smoothing=Smoothing()) -> tuple:
+    """The probability of an n-gram's last token, and the counts, from rows (id, text, held out)."""
     streams = [[_END, *words(text, fold_case=True), _END] for _, text, _ in rows]
     counts = Counter(
         tuple(stream[start : end + 1])
@@ -63,6 +63,15 @@ def lm_scores(rows, order=3, smoothing=Smoothing()) -> list[tuple]:
         prior = smoothing.strength * max(seen, 1) ** smoothing.growth
         return (counts[gram] + prior * probability(gram[1:])) / (seen + prior)
 
+    return probability, counts
+
+
+def lm_scores(rows, order=3) -> list[tuple]:
+    """Score rows (id, text, held out) token by token."""
+    streams = [[_END, *words(text, fold_case=True), _END] for _, text, _ in rows]
+    probability, counts = lm_probability(rows, order)
+    train_tokens = sum(count for gram, count in counts.items() if len(gram) == 1)
+
     def log10(stream: list, n: int) -> float:
         grams = (tuple(stream[max(0, end - n + 1) : end + 1]) for end in range(1, len(stream)))
         return sum(math.log10(probability(gram)) for gram in grams)
@@ -73,7 +82,7 @@ def lm_scores(rows, order=3, smoothing=Smoothing()) -> list[tuple]:
             held_out,
             len(stream) - 1,
             sum(counts[(token,)] > 0 for token in stream[1:]),
-            sum(singles),
+            train_tokens,
             log10(stream, 1),
             log10(stream, order),
         )
@@ -84,9 +93,14 @@ def lm_scores(rows, order=3, smoothing=Smoothing()) -> list[tuple]:
 def pattern_secrets(text: str | None) -> list[tuple[int, int, str]]:
     """The spans of the three patterns, as (start, end, kind)."""
     assignment = (
-        r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+        r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
+        "([A-Za-z0-9+/_.=-]+)"
     )
-    kinds = [("assign", assignment, 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18), ("hex", "[0-9a-f]+", 0, 16)]
+    kinds = [
+        ("assign", assignment, 2, 12),
+        ("access", "AKIA[A-Z0-9]+", 0, 18),
+        ("hex", "[0-9a-f]+", 0, 16),
+    ]
     spans = [
         (*match.span(group), kind)
         for kind, pattern, group, least in kinds
@@ -99,7 +113,9 @@ def pattern_secrets(text: str | None) -> list[tuple[int, int, str]]:
 def tiktoken_encoding(file_name: str) -> tiktoken.Encoding:
     with open(os.path.join(os.environ["TOKENIZER_DIR"], file_name), "rb") as file:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(
+        "test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
 
 
 def jaccard_groups(rows, shingle_words: int, threshold: str) -> list[tuple]:
@@ -114,8 +130,12 @@ def jaccard_groups(rows, shingle_words: int, threshold: str) -> list[tuple]:
         (i, j)
         for i, a in enumerate(sets)
         for j, b in enumerate(sets[:i])
-        if a and b and min(len(a), len(b)) * bound.denominator >= max(len(a), len(b)) * bound.numerator
-        if (shared := len(a & b)) * bound.denominator >= (len(a) + len(b) - shared) * bound.numerator
+        if a and b and min(
+            len(a), len(b)
+        ) * bound.denominator >= max(len(a), len(b)) * bound.numerator
+        if (shared := len(a & b)) * bound.denominator >= (
+            len(a) + len(b) - shared
+        ) * bound.numerator
     ]
     ids = [doc_id for doc_id, _ in rows]
     component = smallest_reachable(ids, [(ids[i], ids[j]) for i, j in links])
