@@ -36,7 +36,7 @@ def components(edges: DataFrame, workspace: Workspace) -> DataFrame:
 
         lifted = edges.join(nodes, low == F.col("node")).select(high, F.col("least").alias("low"))
         lifted = workspace.store(lifted)
-        least = lifted.groupBy("high").agg(F.min("low").alias("least"))
+        least = workspace.store(lifted.groupBy("high").agg(F.min("low").alias("least")))
         edges = (
             lifted.join(least, "high")
             .select(F.when(low == F.col("least"), high).otherwise(low).alias("high"), "least")

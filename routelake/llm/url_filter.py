@@ -136,7 +136,7 @@ def host_scores(
     directed = edges.select(F.lit("trust").alias("signal"), F.col("source").alias("host"), "target")
     directed = directed.union(edges.select(F.lit("distrust"), "target", "source"))
     degrees = directed.groupBy("signal", "host").agg(F.count("*").alias("degree"))
-    directed = workspace.store(directed.join(degrees, ["signal", "host"]))
+    directed = workspace.store(directed.join(workspace.store(degrees), ["signal", "host"]))
 
     start = seeds.unpivot("host", ["trust", "distrust"], "signal", "mass").where("mass > 0")
     steps = [workspace.store(start.select("signal", "host", "mass"))]

@@ -8,8 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from routelake.scratch import fresh_folder
 from routelake.settings import defaults
 
-# Once rows are stored, nothing can need the shuffles that made them.
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_WRITE_SETTINGS = {
+    # Once rows are stored, nothing can need the shuffles that made them.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A join's hot key is split even if the aggregation after it then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
 
 # Small row groups, even of few large rows, let many tasks share what one task wrote.
 _PARQUET_OPTIONS = {
@@ -49,6 +53,6 @@ class Workspace:
 
 
 def _write(rows: DataFrame, folder: str) -> DataFrame:
-    with defaults(rows.sparkSession, _FREE_SHUFFLES):
+    with defaults(rows.sparkSession, _WRITE_SETTINGS):
         rows.write.options(**_PARQUET_OPTIONS).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
