@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routelake.llm.arrays import flat_bytes, offsets_of, ranges, sums
@@ -48,20 +48,20 @@ class LanguageModel:
     ) -> "LanguageModel":
         """Learn from a sample of the rows that have a ``lang`` and a ``text`` with a letter.
 
-        A language's reference is an excerpt of ``excerpt_chars`` from each of ``excerpts``
-        distinct texts. Texts and places are chosen by a hash of the text, so the same rows give
-        the same model. More than ``max_languages`` labels are an error.
+        A language's texts are dealt into ``excerpts`` lots, and its reference is an excerpt of
+        ``excerpt_chars`` from one text of each lot. Lots, texts and places are chosen by a hash of
+        the text, so the same rows give the same model however often they are repeated. More than
+        ``max_languages`` labels are an error. Together these bound what each task holds: a few
+        hundred bytes per character of a reference, or about 15 MB a language by default.
         """
         text, draw = F.col("text"), F.xxhash64("text")
         start = F.pmod(draw, F.greatest(F.length(text) - excerpt_chars + 1, F.lit(1))) + 1
         excerpt = F.substring(text, start.cast("int"), excerpt_chars)
-        rank = F.dense_rank().over(Window.partitionBy("lang").orderBy("draw"))
         sample = (
             labelled.where(F.col("lang").isNotNull() & text.rlike(_LETTER))
-            .select(F.col("lang").alias("lang"), draw.alias("draw"), excerpt.alias("excerpt"))
-            .distinct()
-            .withColumn("rank", rank)
-            .where(F.col("rank") <= excerpts)
+            .select("lang", F.struct(draw.alias("draw"), excerpt.alias("excerpt")).alias("drawn"))
+            .groupBy("lang", F.pmod("drawn.draw", F.lit(excerpts)))
+            .agg(F.min("drawn").excerpt.alias("excerpt"))
             .groupBy("lang")
             .agg(F.array_join(F.sort_array(F.collect_list("excerpt")), " "))
         )
