@@ -77,7 +77,7 @@ def near_duplicate_vectors(
         members = members.union(members.select("component", "component").distinct())
         members = workspace.store(nodes.join(members, "node"))
         linked = members.select("node", "component").join(
-            _count_links(members, threshold, width), "node"
+            _count_links(members, threshold, width, workspace), "node"
         )
         linked = workspace.store(nodes.join(linked, "node", "left"))
         results = store(
@@ -156,7 +156,9 @@ def _places(keys: DataFrame, workspace: Workspace) -> DataFrame:
     return shifted.select("node", (F.col("row") + F.col("shift")).alias("place"))
 
 
-def _count_links(members: DataFrame, threshold: float, width: int) -> DataFrame:
+def _count_links(
+    members: DataFrame, threshold: float, width: int, workspace: Workspace
+) -> DataFrame:
     """For each ``node``, the copies of other nodes of its component that it links with."""
     schema = arrow_schema(_LINKS)
 
@@ -172,12 +174,15 @@ def _count_links(members: DataFrame, threshold: float, width: int) -> DataFrame:
         links[right] += copies[left] @ linked
         return table([tile["node"].to_numpy(), links], schema)
 
-    sides = members.groupBy("component").agg(F.ceil(F.count("*") / TILE_VECTORS).alias("sides"))
+    sizes = members.groupBy("component").agg(F.ceil(F.count("*") / TILE_VECTORS).alias("sides"))
+    sides = F.coalesce("sides", F.lit(1))
+    # A key of its own keeps the tiles of a component from sharing that component's task.
     tiles = (
-        members.join(sides, "component")
-        .withColumn("side", F.pmod(F.xxhash64("node"), "sides"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("sides") - 1)))
+        members.join(workspace.store(sizes.where("sides > 1")), "component", "left")
+        .withColumn("side", F.pmod(F.xxhash64("node"), sides))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), sides - 1)))
         .withColumns({"first": F.least("side", "other"), "second": F.greatest("side", "other")})
+        .withColumn("tile", F.concat_ws(" ", "component", "first", "second"))
     )
-    counted = tiles.groupBy("component", "first", "second").applyInArrow(count, _LINKS)
+    counted = tiles.groupBy("tile").applyInArrow(count, _LINKS)
     return counted.groupBy("node").agg(F.sum("links").alias("links"))
