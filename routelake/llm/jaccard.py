@@ -11,7 +11,8 @@ little of that product to compute:
 - An overlap below ``threshold / (1 + threshold)`` times the sum of the two sizes is no link.
 
 Equal sets are one row. A tile of the product returns link counts and a spanning forest, never
-its pairs, and a large group of near copies is spread over as many tiles as it takes.
+its pairs, and a large group of near copies is spread over as many tiles as it takes. Counting the
+links of such a group takes all of its tiles; merely finding the group takes a few per block.
 """
 
 from dataclasses import dataclass
@@ -49,7 +50,7 @@ _LINKS = "set_id binary, node bigint, root bigint, links bigint"
 
 
 def jaccard_groups(
-    documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8
+    documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8, count_links: bool = True
 ) -> DataFrame:
     """Link the documents whose shingle sets have a Jaccard similarity of ``threshold`` or more.
 
@@ -57,6 +58,8 @@ def jaccard_groups(
     64-bit fingerprint; a shorter text is one shingle. The threshold is compared as an exact
     fraction. Each input row gives one row of ``doc_id``, ``n_shingles``, ``component_id``, which
     is the smallest id that links reach, and ``n_links``, the number of rows linked directly.
+    Without ``count_links`` that column is left out. The groups are the same, but the work on a
+    large group of near copies then grows with its size and not with the square of it.
 
     A text that is null or has no words links with nothing, and neither does a row without an id.
     Repeated rows link with each other. Other columns are ignored.
@@ -72,27 +75,14 @@ def jaccard_groups(
         with Workspace(spark) as counting:
             blocks = Blocks.of(texts, counting)
             sets = workspace.store(blocks.map(join.describe, _SETS, blocks.count(join.occurrences)))
-        rows = workspace.store(_distinct_sets(sets))
-        links = workspace.store(_product(workspace.store(_in_blocks(rows)), join))
-        forest = links.select(F.col("node").alias("a"), F.col("root").alias("b"))
-        linked = workspace.store(
-            rows.select("set_id", "node", "copies")
-            .join(links.groupBy("set_id").agg(F.sum("links").alias("links")), "set_id")
-            .join(components(forest, workspace), "node", "left")
-        )
-        alone = sets.where("set_id IS NULL").select(
-            "doc_id",
-            "n_shingles",
-            F.col("doc_id").alias("component_id"),
-            F.lit(0).cast("bigint").alias("n_links"),
-        )
-        grouped = sets.join(linked, "set_id").select(
-            "doc_id",
-            "n_shingles",
-            F.coalesce("component", "node").alias("component_id"),
-            (F.col("links") + F.col("copies") - 1).alias("n_links"),
+        rows = workspace.store(_in_blocks(workspace.store(_distinct_sets(sets))))
+        group = _counted_groups if count_links else _connected_groups
+        linked = workspace.store(group(rows, join, workspace))
+        alone = sets.where("set_id IS NULL").withColumns(
+            {"component_id": F.col("doc_id"), "n_links": F.lit(0)}
         )
-        return store(alone.unionByName(grouped))
+        columns = ["doc_id", "n_shingles", *linked.drop("set_id").columns]
+        return store(alone.select(columns).union(sets.join(linked, "set_id").select(columns)))
 
 
 def drop_near_duplicates(
@@ -102,7 +92,7 @@ def drop_near_duplicates(
 
     Of rows that share an id one stays. Rows without an id all stay.
     """
-    groups = jaccard_groups(documents, shingle_words, threshold)
+    groups = jaccard_groups(documents, shingle_words, threshold, count_links=False)
     copies = groups.where("doc_id <> component_id").select("doc_id")
     rows = documents.select("doc_id", F.struct("*").alias("row"))
     kept = rows.where("doc_id IS NOT NULL").join(copies, "doc_id", "left_anti")
@@ -139,24 +129,86 @@ def _in_blocks(rows: DataFrame) -> DataFrame:
     return rows.join(heavy, "locality", "left").withColumn("block", block).drop("weight")
 
 
-def _product(rows: DataFrame, join: "_Join") -> DataFrame:
-    """Multiply each block with itself and with the blocks that may hold partners of its rows."""
+def _counted_groups(rows: DataFrame, join: "_Join", workspace: Workspace) -> DataFrame:
+    """Each set's ``component_id`` and ``n_links``, from every tile that may hold a link."""
+    entries = _prefix_entries(rows)
+    visits = _visits(entries, entries, join).union(rows.select("set_id", "block"))
+    links = workspace.store(_product(rows, visits, join))
+    counted = rows.join(links.groupBy("set_id").agg(F.sum("links").alias("links")), "set_id")
+    return _labelled(counted, components(_forest(links), workspace)).select(
+        "set_id", "component_id", (F.col("links") + F.col("copies") - 1).alias("n_links")
+    )
+
+
+def _connected_groups(rows: DataFrame, join: "_Join", workspace: Workspace) -> DataFrame:
+    """Each set's ``component_id``, without the tiles that could only confirm a connection.
+
+    Of the blocks that have a prefix shingle, the first is its hub. Multiplying each block with
+    itself and with the hubs already connects a group of near copies. Of the remaining pairs with
+    that shingle, those within its largest component can change nothing; all others are compared.
+    """
+
+    def meetings(few: DataFrame, many: DataFrame) -> DataFrame:
+        return _visits(few, many, join).union(_visits(many, few, join))
+
+    entries = _prefix_entries(rows)
+    hubs = entries.groupBy("shingle").agg(F.min("block").alias("hub"), F.max("block").alias("last"))
+    hubs = workspace.store(hubs.where("hub < last").drop("last"))
+    entries = workspace.store(entries.join(hubs, "shingle"))
+    others = entries.where("block <> hub")
+    visits = meetings(entries.where("block = hub"), others).union(rows.select("set_id", "block"))
+    known = components(_forest(_product(rows, visits, join)), workspace)
+
+    others = _labelled(others, known)
+    sizes = others.groupBy("shingle", "component_id").count()
+    contested = sizes.groupBy("shingle").agg(
+        F.max_by("component_id", "count").alias("main"), F.count("*").alias("components")
+    )
+    contested = workspace.store(contested.where("components > 1").drop("components"))
+    others = workspace.store(others.join(contested, "shingle"))
+    late = _product(rows, meetings(others.where("component_id <> main"), others), join)
+    found = components(_forest(late).union(known), workspace)
+    return _labelled(rows, found).select("set_id", "component_id")
+
+
+def _forest(links: DataFrame) -> DataFrame:
+    return links.select(F.col("node").alias("a"), F.col("root").alias("b"))
+
+
+def _labelled(rows: DataFrame, found: DataFrame) -> DataFrame:
+    """Add the ``component_id`` of each row's ``node``."""
+    return rows.join(found, "node", "left").select(
+        *rows.columns, F.coalesce("component", "node").alias("component_id")
+    )
+
+
+def _prefix_entries(rows: DataFrame) -> DataFrame:
+    """One row for each set and each ``shingle`` of its prefix."""
+    shingle = F.explode("prefix").alias("shingle")
+    return rows.select("set_id", "node", "block", "n_shingles", shingle)
+
+
+def _visits(guests: DataFrame, hosts: DataFrame, join: "_Join") -> DataFrame:
+    """For the sets of some prefix entries, each ``other`` block where ``hosts`` may link."""
     size = F.col("n_shingles")
-    entries = rows.select("set_id", "block", size, F.explode("prefix").alias("shingle"))
-    postings = entries.groupBy("shingle", F.col("block").alias("other")).agg(
+    postings = hosts.groupBy("shingle", F.col("block").alias("other")).agg(
         F.min(size).alias("smallest"), F.max(size).alias("largest")
     )
-    visits = (
-        entries.join(postings, "shingle")
+    return (
+        guests.join(postings, "shingle")
         .where(F.col("other") != F.col("block"))
         .where(F.col("largest") * join.denominator >= size * join.numerator)
         .where(F.col("smallest") * join.numerator <= size * join.denominator)
-        .groupBy("set_id")
-        .agg(F.collect_set("other").alias("others"))
+        .select("set_id", "other")
     )
-    others = F.array_append(F.coalesce("others", F.array().cast("array<bigint>")), F.col("block"))
-    tiles = rows.join(visits, "set_id", "left").select(
-        "set_id", "node", "copies", size, "shingles", "block", F.explode(others).alias("other")
+
+
+def _product(rows: DataFrame, visits: DataFrame, join: "_Join") -> DataFrame:
+    """Multiply the rows that meet in a tile: that of their own block and one that they visit."""
+    visits = visits.groupBy("set_id").agg(F.collect_set("other").alias("others"))
+    other = F.explode("others").alias("other")
+    tiles = rows.join(visits, "set_id").select(
+        "set_id", "node", "copies", "n_shingles", "shingles", "block", other
     )
     tiles = tiles.withColumns(
         {"first": F.least("block", "other"), "second": F.greatest("block", "other")}
@@ -284,9 +336,8 @@ class _Postings:
     def _lookup(self, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All entries of these columns, as (index into ``columns``, row)."""
         counts = self.counts[columns]
-        return np.repeat(
-            np.arange(len(columns)), counts
-        ), self.rows[ranges(self.starts[columns], counts)]
+        rows = self.rows[ranges(self.starts[columns], counts)]
+        return np.repeat(np.arange(len(columns)), counts), rows
 
 
 def _entries(chosen: np.ndarray, offsets: np.ndarray, columns: np.ndarray) -> tuple:
