@@ -159,9 +159,8 @@ def packed(token_ids: Column) -> Column:
     @F.arrow_udf("binary")
     def pack(lists: pa.Array) -> pa.Array:
         offsets, ids = flat_lists(lists)
-        return binary_array(
-            4 * offsets, ids.to_numpy().astype("<u4").view(np.uint8)
-        ).cast(pa.binary())
+        little_endian = ids.to_numpy().astype("<u4").view(np.uint8)
+        return binary_array(4 * offsets, little_endian).cast(pa.binary())
 
     return pack(token_ids)
 

@@ -109,9 +109,8 @@ def _quotas(leaves: DataFrame, mixture: Mixture) -> DataFrame:
     # level that spends the quota is the highest of those found by taking the first few as dry.
     siblings = Window.partitionBy("parent")
     drying = siblings.orderBy(F.col("capacity") / F.col("weight"), "path")
-    spent = F.sum("capacity").over(
-        drying.rowsBetween(Window.unboundedPreceding, 0)
-    ) - F.col("capacity")
+    so_far = drying.rowsBetween(Window.unboundedPreceding, 0)
+    spent = F.sum("capacity").over(so_far) - F.col("capacity")
     rising = siblings.orderBy((F.col("capacity") / F.col("weight")).desc(), F.col("path").desc())
     open_weight = F.sum("weight").over(rising.rowsBetween(Window.unboundedPreceding, 0))
 

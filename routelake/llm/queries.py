@@ -90,11 +90,9 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     sized = store(
         documents.select("doc_id", "lang", "source", word_count(F.col("text")).alias("n_tokens"))
     )
-    return mix_sources(sized, mixture, F.col("n_tokens")).select(
-        "doc_id", "epoch", recipes.domain(
-            F.col("source")
-        ).alias("domain"), "lang", "source", "n_tokens"
-    )
+    domain = recipes.domain(F.col("source")).alias("domain")
+    mixed = mix_sources(sized, mixture, F.col("n_tokens"))
+    return mixed.select("doc_id", "epoch", domain, "lang", "source", "n_tokens")
 
 
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,11 +107,9 @@ def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove every run of 35 words that occurs twice, and give a digest of the words left."""
-    return remove_repeats(read(spark, data_dir, "documents"), window=35).select(
-        "doc_id", "n_words", "n_removed", F.sha2(
-            single_spaced(F.col("text")), 256
-        ).alias("kept_sha256")
-    )
+    kept = remove_repeats(read(spark, data_dir, "documents"), window=35)
+    digest = F.sha2(single_spaced(F.col("text")), 256)
+    return kept.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
 
 
 def _in_fold(fold: int, of: int) -> Column:

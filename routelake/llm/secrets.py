@@ -86,9 +86,8 @@ def secret_spans(text: Column, false_discovery_rate: float = 0.05) -> Column:
         )
         kinds = F.lit(list(KINDS))
         return F.transform(
-            ordered, lambda span: F.struct(
-                span.start, span.end, F.get(kinds, span.rank).alias("kind")
-            )
+            ordered,
+            lambda span: F.struct(span.start, span.end, F.get(kinds, span.rank).alias("kind")),
         )
 
     known = F.concat(

@@ -130,12 +130,8 @@ def jaccard_groups(rows, shingle_words: int, threshold: str) -> list[tuple]:
         (i, j)
         for i, a in enumerate(sets)
         for j, b in enumerate(sets[:i])
-        if a and b and min(
-            len(a), len(b)
-        ) * bound.denominator >= max(len(a), len(b)) * bound.numerator
-        if (shared := len(a & b)) * bound.denominator >= (
-            len(a) + len(b) - shared
-        ) * bound.numerator
+        if a and b and Fraction(*sorted((len(a), len(b)))) >= bound
+        if Fraction(shared := len(a & b), len(a) + len(b) - shared) >= bound
     ]
     ids = [doc_id for doc_id, _ in rows]
     component = smallest_reachable(ids, [(ids[i], ids[j]) for i, j in links])
