@@ -102,9 +102,8 @@ def scan_csv(csv: CsvFiles) -> tuple[DataFrame, DataFrame]:
     )
     rows = with_fields(csv.records).join(files.where("NOT overlong"), "file_id")
     fields = _padded_fields(markers=("",)).alias("fields")
-    return rows.select(
-        "file_name", "column_names", fields
-    ), files.where("overlong").select("file_name")
+    refused = files.where("overlong").select("file_name")
+    return rows.select("file_name", "column_names", fields), refused
 
 
 def normalized_rows(csv: CsvFiles) -> DataFrame:

@@ -49,9 +49,8 @@ def stream_archive_ingest(archives: DataFrame, target: StreamTarget) -> Streamin
         if warehouse.exists(SEEN_TABLE):
             seen = warehouse.scan_table(SEEN_TABLE).where(F.col(LOAD_ID) != load_id)
             ids = ids.join(seen, "archive_id", "left_anti")
-        with persisted(
-            blocks.dropDuplicates(["archive_id", "part"])
-        ) as blocks, persisted(ids) as ids:
+        blocks = blocks.dropDuplicates(["archive_id", "part"])
+        with persisted(blocks), persisted(ids):
             damaged = blocks.where("member IS NULL").select("archive_id")
             sound = blocks.join(ids.subtract(damaged), "archive_id", "left_semi")
             write_load(warehouse, flights_in_blocks(sound), FLIGHTS_TABLE, load_id)

@@ -39,9 +39,8 @@ def test_from_tables_to_dashboard(run, warehouse, folders, caplog):
 def test_reports_by_country_and_by_year(run, spark, warehouse, folders, tmp_path):
     data = folders["awkward"]
     assert run("build-fact", "--data", data, "--with-take-off") == 0
-    assert run(
-        "report", "departures_by_country", "--country", "Velmora", "--output", tmp_path / "a"
-    ) == 0
+    selection = ("--country", "Velmora", "--output", tmp_path / "a")
+    assert run("report", "departures_by_country", *selection) == 0
     chosen = f"FROM ({dashboard_sql.DEPARTURES_BY_COUNTRY}) WHERE origin_country = 'Velmora'"
     assert_matches_sql(spark.read.parquet(str(tmp_path / "a")), data, chosen)
     for report in catalogue.REPORTS.values():
