@@ -35,8 +35,8 @@ BLOCK_SHINGLES = 1 << 20
 _ROW_SHINGLES = 512
 
 _STRIP_ROWS = 512
-_DENSE_COLUMNS = 1024
-_SPARSE_PAIRS = 1 << 20
+_DENSE_COLUMNS = 512
+_SPARSE_PAIRS = 1 << 18
 
 # Adding one pair to the product costs as much as this many cells of a dense multiplication.
 _PAIR_COST = 300
@@ -208,7 +208,7 @@ class _Join:
     def link(self, tile: pa.RecordBatch) -> list:
         """The number of documents that each row links with in a tile, and the root of its tree."""
         offsets, shingles = flat_lists(tile["shingles"])
-        columns = np.unique(shingles.to_numpy(), return_inverse=True)[1]
+        columns = shingles.dictionary_encode().indices.to_numpy()
         sizes, copies = tile["n_shingles"].to_numpy(), tile["copies"].to_numpy()
         block = tile["block"].to_numpy()
         left = np.flatnonzero(block == tile["first"].to_numpy())
@@ -220,16 +220,22 @@ class _Join:
         for start in range(0, len(left), _STRIP_ROWS):
             strip = left[start : start + _STRIP_ROWS]
             overlaps = postings.overlaps(*_entries(strip, offsets, columns), len(strip))
-            both = (sizes[strip, None] + sizes[right]) * self.numerator
-            a, b = np.nonzero(overlaps >= -(-both // (self.numerator + self.denominator)))
-            a, b = strip[a], right[b]
+            linked = self._reaches_threshold(overlaps, sizes[strip], sizes[right])
             if is_diagonal:
-                a, b = a[a < b], b[a < b]
-            np.add.at(links, a, copies[b])
-            np.add.at(links, b, copies[a])
-            unite(roots, a, b)
+                linked &= strip[:, None] < right
+            links[strip] += np.einsum("ab,b->a", linked, copies[right])
+            links[right] += np.einsum("ab,a->b", linked, copies[strip])
+            _span(roots, strip, right, linked)
         return [tile["set_id"], tile["node"], tile["node"].take(roots), links]
 
+    def _reaches_threshold(
+        self, overlaps: np.ndarray, left_sizes: np.ndarray, right_sizes: np.ndarray
+    ) -> np.ndarray:
+        """Which overlaps are at least the threshold's share of their two sets' union."""
+        surplus = np.multiply(overlaps, self.numerator + self.denominator, dtype=np.int64)
+        surplus -= right_sizes * self.numerator
+        return surplus >= left_sizes[:, None] * self.numerator
+
     def _incidence(self, rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """A block's distinct shingles in order, and each text's set as (offsets, their numbers)."""
         words = Words(rows["text"], fold_case=True)
@@ -283,13 +289,27 @@ class _Postings:
 
     def _lookup(self, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All entries of these columns, as (index into ``columns``, row)."""
-        counts = self.counts[columns]
-        return np.repeat(
-            np.arange(len(columns)), counts
-        ), self.rows[ranges(self.starts[columns], counts)]
+        return _runs(self.rows, self.starts[columns], self.counts[columns])
 
 
 def _entries(chosen: np.ndarray, offsets: np.ndarray, columns: np.ndarray) -> tuple:
     """The entries of some rows, as (index into ``chosen``, column)."""
-    counts = offsets[chosen + 1] - offsets[chosen]
-    return np.repeat(np.arange(len(chosen)), counts), columns[ranges(offsets[chosen], counts)]
+    return _runs(columns, offsets[chosen], offsets[chosen + 1] - offsets[chosen])
+
+
+def _runs(values: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> tuple:
+    """Runs of values laid end to end, as (number of the run, value)."""
+    found = values[ranges(starts, counts)]
+    return np.repeat(np.arange(len(starts), dtype=np.int32), counts), found
+
+
+def _span(roots: np.ndarray, left: np.ndarray, right: np.ndarray, linked: np.ndarray) -> None:
+    """Unite the rows that a matrix links, taking one link per row at a time.
+
+    Each pass joins every tree that still has a link out of it to another, so few passes are needed
+    and the pairs of a group of near copies are never listed.
+    """
+    while (apart := linked & (roots[left, None] != roots[right])).any():
+        a, b = np.flatnonzero(apart.any(axis=1)), np.flatnonzero(apart.any(axis=0))
+        unite(roots, left[a], right[apart.argmax(axis=1)[a]])
+        unite(roots, left[apart.argmax(axis=0)[b]], right[b])
