@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from routelake.models.airline import AirlineModel
 from routelake.models.price import PriceModel, price_errors
 from routelake.reporting import log
+from routelake.scratch import materialize
 
 
 def predict_price(
@@ -15,11 +16,12 @@ def predict_price(
 ) -> tuple[DataFrame, Row]:
     """Predict the fares from ``cutoff`` on with a model of those before, kept at ``model_path``.
 
-    Returns the predictions, and the held-out error of the ``model`` and of the ``baseline``.
+    Returns the predictions, and the held-out error of the ``model`` and of the ``baseline``. The
+    flights are scored once, and the errors are taken from the stored predictions.
     """
     training = flights.where(_before(cutoff))
     model = PriceModel.fit(training, airports, model_path)
-    predicted = model.predict(flights.where(~_before(cutoff)))
+    predicted = materialize(model.predict(flights.where(~_before(cutoff))))
     errors = price_errors(predicted, training)
     log.info("held-out mean absolute log error: %s, against %s for the median fare", *errors)
     return predicted, errors

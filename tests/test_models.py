@@ -151,3 +151,13 @@ def test_six_different_airports_among_many_equal_ones_get_six_segments(spark):
     traffic = frame(spark, schema, [(code, "X", "P", "P", 0, n) for code, n in flights.items()])
     found = segment_airports(traffic).select("flights", "segment").distinct().collect()
     assert sorted(row.segment for row in found) == list(range(6))
+
+
+def test_a_clustering_that_has_not_settled_is_an_error(spark):
+    schema = (
+        "origin_iata string, dest_iata string, origin_country string, dest_country string,"
+        " stops bigint, flights bigint"
+    )
+    traffic = frame(spark, schema, [(f"A{n}", "X", "P", "P", 0, n) for n in range(1, 40)])
+    with pytest.raises(RuntimeError, match="did not settle"):
+        segment_airports(traffic, starts=1, max_iterations=1)
