@@ -47,6 +47,12 @@ _OPTIONS = {
     "--checkpoint": {"help": "this stream's own folder on shared storage"},
     "--country": {"action": "append", "help": "an origin country to keep; may be repeated"},
     "--data": {"help": "the folder that holds the input tables as <name>.parquet"},
+    "--declare": {
+        "action": "append",
+        "nargs": 2,
+        "metavar": ("FILE", "COLUMNS"),
+        "help": "a file's name and types, such as 'id bigint, fare double', to skip inference",
+    },
     "--every": {"help": "keep running at this interval, such as '5 minutes'"},
     "--file": {"help": "the name of one CSV file"},
     "--folder": {"help": "a landing folder of CSV files, or one such file"},
@@ -74,7 +80,7 @@ def ingest_csv(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load each CSV file of a landing folder as a table."""
     warehouse = _warehouse(spark, args)
     csv = landing.read_landing_folder(spark, args.folder)
-    load = ingest.ingest_csv(csv, args.lake, warehouse)
+    load = ingest.ingest_csv(csv, args.lake, warehouse, dict(args.declare or ()))
     log.info("stored %s", ", ".join(load.tables))
 
 
@@ -237,7 +243,7 @@ def build_parser() -> argparse.ArgumentParser:
         return command
 
     add(ingest_dataset, "--archives --lake", "--run-id")
-    add(ingest_csv, "--folder --lake")
+    add(ingest_csv, "--folder --lake", "--declare")
     add(append_csv, "--folder")
     add(preview_csv, "--folder --file", "--output")
     add(compare_editions, "--archives --staging --lake", "--output")

@@ -38,6 +38,14 @@ _BOOLEAN = r"(?i)\A(?:true|false)\z"
 MISSING, INTEGER, NUMBER, BOOLEAN, TEXT = 1, 2, 4, 8, 16
 BOOLEAN_WITH_GAPS = BOOLEAN | MISSING
 
+# The kinds of value that a column of each type can hold, besides gaps.
+KINDS_OF_TYPE = {
+    "bigint": INTEGER,
+    "double": INTEGER | NUMBER,
+    "boolean": BOOLEAN,
+    "string": INTEGER | NUMBER | BOOLEAN | TEXT,
+}
+
 
 def null_if_missing(text: Column, markers: tuple[str, ...] = MISSING_MARKERS) -> Column:
     """Null in place of a missing marker; any other text as it is."""

@@ -30,7 +30,8 @@ def write_lake(
     """Store rows as ``<stem>.parquet`` in place of any earlier version, and return the path.
 
     A failed write is retried after a pause that doubles. Each attempt overwrites, so what an
-    earlier one left behind adds no rows.
+    earlier one left behind adds no rows. An invalid query, or one that refuses its own input, is
+    not retried.
     """
     path = lake_path(lake_root, stem)
     failures = 0
@@ -39,7 +40,7 @@ def write_lake(
             rows.write.mode("overwrite").parquet(path)
             return path
         except (Py4JJavaError, PySparkException) as error:
-            if isinstance(error, AnalysisException) or failures == retries:
+            if _is_lasting(error) or failures == retries:
                 raise
             time.sleep(pause_seconds * 2**failures)
             failures += 1
@@ -49,3 +50,7 @@ def write_lake(
 def read_lake(spark: SparkSession, lake_root: str, stem: str) -> DataFrame:
     """Scan what the lake holds under a stem now."""
     return spark.read.parquet(escape_glob(lake_path(lake_root, stem)))
+
+
+def _is_lasting(error: Exception) -> bool:
+    return isinstance(error, AnalysisException) or "[USER_RAISED_EXCEPTION]" in str(error)

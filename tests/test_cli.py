@@ -109,6 +109,14 @@ def test_one_file_of_a_folder(run, warehouse, tmp_path):
     assert warehouse.table_names() == ["airports", "airports_external"]
 
 
+def test_types_can_be_declared(run, warehouse, tmp_path):
+    file, lake = tmp_path / "gates.csv", tmp_path / "lake"
+    file.write_text("code,seats\n007,NA\n")
+    declare = ("--declare", "gates.csv", "seats bigint")
+    assert run("ingest-csv", "--folder", file, "--lake", lake, *declare) == 0
+    assert warehouse.scan_table("gates").dtypes == [("code", "string"), ("seats", "bigint")]
+
+
 def test_fare_model_is_stored_once_and_applied_to_deliveries(run, spark, folders, tmp_path):
     inputs, output = ("--data", folders["awkward"], "--model", tmp_path / "model"), tmp_path / "out"
     assert run("fit-fares", *inputs) == 0
