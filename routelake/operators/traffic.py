@@ -63,7 +63,8 @@ def route_traffic(flights: DataFrame, airports: DataFrame, *keys: str) -> DataFr
 def dated_traffic(flights: DataFrame, airports: DataFrame, unit: str, *keys: str) -> DataFrame:
     """``route_traffic`` of the flights with a take-off time, per ``month`` or ``year``.
 
-    ``flight_ts`` becomes the first day of that period.
+    ``flight_ts`` becomes the first day of that period. Routes and periods together are nearly as
+    many as the flights, so a report that needs no routes is faster on the fact's own rows.
     """
     dated = flights.where("flight_ts IS NOT NULL")
     periods = dated.withColumn("flight_ts", F.trunc(F.col("flight_ts").cast("date"), unit))

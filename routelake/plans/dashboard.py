@@ -113,17 +113,17 @@ def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def visits_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landings per year and country."""
-    return trends.visits_by_year(traffic_per(spark, data_dir, "year"))
+    return trends.visits_by_year(fact_rows(spark, data_dir, "flight_ts"))
 
 
 def top_country_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most visited country of each year."""
-    return trends.top_country_per_year(traffic_per(spark, data_dir, "year"))
+    return trends.top_country_per_year(fact_rows(spark, data_dir, "flight_ts"))
 
 
 def airline_yearly_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Airlines ranked year by year, with their share of flights and their fare total."""
-    return trends.airline_yearly_ranking(traffic_per(spark, data_dir, "year", "flight"))
+    return trends.airline_yearly_ranking(fact_rows(spark, data_dir, "flight_ts"))
 
 
 def route_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +133,7 @@ def route_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_visit_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's landings per month, against the year before and for the year so far."""
-    return trends.monthly_visit_trend(traffic_per(spark, data_dir, "month"))
+    return trends.monthly_visit_trend(fact_rows(spark, data_dir, "flight_ts"))
 
 
 def routes_per_airline(spark: SparkSession, data_dir: str) -> DataFrame:

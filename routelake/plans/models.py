@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from routelake.jobs import predictions
 from routelake.models import segments, visits
-from routelake.plans.inputs import flights_and_airports, traffic, traffic_per
+from routelake.plans.inputs import fact_rows, flights_and_airports, traffic
 from routelake.scratch import fresh_folder
 from routelake.sources.tables import read_table
 
@@ -35,7 +35,7 @@ def forecast_country_visits(
     spark: SparkSession, data_dir: str, year: int = HELD_OUT_YEAR
 ) -> DataFrame:
     """Each country's monthly landings in a year, forecast from the three years before."""
-    return visits.forecast_country_visits(traffic_per(spark, data_dir, "month"), year)
+    return visits.forecast_country_visits(fact_rows(spark, data_dir, "flight_ts"), year)
 
 
 def segment_airports(spark: SparkSession, data_dir: str) -> DataFrame:
