@@ -2,10 +2,12 @@
 
 Each pass hashes every vector to the signs of 63 random projections and sorts the vectors by that
 string of bits. Near duplicates share long prefixes, so each vector is compared with a bounded
-window of those that follow it. The verified pairs of all passes are united into components.
+window of those that follow it. Where vectors crowd, more of them share a prefix than a window
+holds; all pairs of such a bucket are compared, tile by tile. So a pair that shares its prefix in
+any pass is found, whatever else lies near it.
 
-A window cannot hold every partner in a large group of near copies, and need not: it only has to
-connect the group. The links within each component are then counted exactly, tile by tile.
+The verified pairs of all passes are united into components. The links within each component are
+then counted exactly, again in tiles.
 """
 
 import math
@@ -14,7 +16,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from routelake.llm.arrays import unite
@@ -31,6 +33,9 @@ TILE_VECTORS = 2048
 _PASSES_AT_ONCE = 4
 _BITS = 63
 
+# The rows of a tile whose pairs are listed at once.
+_STRIP_VECTORS = 128
+
 _KEYS = "pass int, key bigint, node bigint"
 _EDGES = "a bigint, b bigint"
 _LINKS = "node bigint, links bigint"
@@ -46,7 +51,8 @@ def near_duplicate_vectors(
     """Link the rows (``vec_id``, ``embedding``) whose cosine is ``threshold`` or more.
 
     There are as many passes as it takes for a lone pair at the threshold to be missed with a
-    chance of about ``miss_rate``; closer pairs and larger groups are missed far less often. No
+    chance of at most ``miss_rate``, however the vectors are spread; closer pairs and larger groups
+    are missed far less often. The work within a dense region grows with the square of its size. No
     pair below the threshold is linked. Each input row gives one row of ``vec_id``, ``n_links``
     (the other ids linked directly), ``component_id`` (the smallest id that links reach) and
     ``kept``, which says that this is the row's own.
@@ -65,11 +71,12 @@ def near_duplicate_vectors(
             )
         )
         count, width = shape(nodes)
-        passes = _passes(count, threshold, window, miss_rate)
+        depth = _depth(count, window)
+        passes = _passes(depth, threshold, miss_rate)
         planes = np.random.default_rng(seed).standard_normal((passes, width, _BITS))
         forests = [
             _sorted_passes(
-                nodes, planes[first : first + _PASSES_AT_ONCE], threshold, window, workspace
+                nodes, planes[first : first + _PASSES_AT_ONCE], depth, threshold, window, workspace
             )
             for first in range(0, passes, _PASSES_AT_ONCE)
         ]
@@ -98,16 +105,26 @@ def near_duplicate_vectors(
     )
 
 
-def _passes(count: int, threshold: float, window: int, miss_rate: float) -> int:
-    """A pair meets in a pass if it agrees in the bits that narrow the vectors down to a window."""
-    if count <= window + 1:
+def _depth(count: int, window: int) -> int:
+    """The bits of a prefix: enough to narrow evenly spread vectors down to half a window."""
+    return math.ceil(math.log2(count / window)) + 1 if count > window + 1 else 0
+
+
+def _passes(depth: int, threshold: float, miss_rate: float) -> int:
+    """A pair meets in every pass in which it agrees in the first ``depth`` bits."""
+    if depth == 0:
         return 1
-    meets = (1 - math.acos(threshold) / math.pi) ** (math.log2(count / window) + 1)
+    meets = (1 - math.acos(threshold) / math.pi) ** depth
     return math.ceil(math.log(miss_rate) / math.log1p(-meets))
 
 
 def _sorted_passes(
-    nodes: DataFrame, planes: np.ndarray, threshold: float, window: int, workspace: Workspace
+    nodes: DataFrame,
+    planes: np.ndarray,
+    depth: int,
+    threshold: float,
+    window: int,
+    workspace: Workspace,
 ) -> DataFrame:
     """A spanning forest (``a``, ``b``) of the pairs that these passes verify."""
     width, keys_schema, edges_schema = planes.shape[1], arrow_schema(_KEYS), arrow_schema(_EDGES)
@@ -127,11 +144,7 @@ def _sorted_passes(
             cosines = vectors[start : start + window] @ vectors[start : start + 2 * window].T
             a, b = np.nonzero(np.triu(np.tril(cosines >= threshold, window), 1))
             unite(roots, start + a, start + b)
-        # Stars around the smallest id agree between passes, and are quick to unite.
-        least = ids.copy()
-        np.minimum.at(least, roots, ids)
-        linked = ids != least[roots]
-        return table([ids[linked], least[roots][linked]], edges_schema)
+        return table(_stars(ids, roots), edges_schema)
 
     with Workspace(nodes.sparkSession) as sorting:
         keys = sorting.store(nodes.select("node", "embedding").mapInArrow(hash_vectors, _KEYS))
@@ -141,7 +154,45 @@ def _sorted_passes(
         )
         placed = _places(keys, sorting).join(nodes, "node")
         placed = placed.select("node", "place", "embedding", F.explode(runs).alias("run"))
-        return workspace.store(placed.groupBy("run").applyInArrow(compare, _EDGES))
+        edges = placed.groupBy("run").applyInArrow(compare, _EDGES)
+        crowded = _crowded(keys, depth, window, sorting).join(nodes, "node")
+        return workspace.store(edges.union(_connect_buckets(crowded, threshold, width)))
+
+
+def _crowded(keys: DataFrame, depth: int, window: int, workspace: Workspace) -> DataFrame:
+    """Each ``node`` of a ``bucket`` that no window spans, and the ``sides`` that this takes."""
+    bucket = F.concat_ws(" ", "pass", F.shiftright("key", _BITS - depth))
+    buckets = keys.select("node", bucket.alias("bucket"))
+    sizes = buckets.groupBy("bucket").count().where(F.col("count") > window + 1)
+    sides = sizes.select("bucket", F.ceil(F.col("count") / TILE_VECTORS).alias("sides"))
+    return buckets.join(workspace.store(sides), "bucket")
+
+
+def _connect_buckets(members: DataFrame, threshold: float, width: int) -> DataFrame:
+    """Edges (``a``, ``b``) that connect every linked pair within a ``bucket``."""
+    schema = arrow_schema(_EDGES)
+
+    def connect(tile: pa.Table) -> pa.Table:
+        vectors, roots = directions(matrix(tile["embedding"], width)), np.arange(len(tile))
+        side, first, second = (tile[name].to_numpy() for name in ("side", "first", "second"))
+        left, right = np.flatnonzero(side == first), np.flatnonzero(side == second)
+        others = vectors[right].T
+        for start in range(0, len(left), _STRIP_VECTORS):
+            strip = left[start : start + _STRIP_VECTORS]
+            apart = roots[strip, None] != roots[right]
+            a, b = np.nonzero(apart & (vectors[strip] @ others >= threshold))
+            unite(roots, strip[a], right[b])
+        return table(_stars(tile["node"].to_numpy(), roots), schema)
+
+    return _tiles(members, "bucket").applyInArrow(connect, _EDGES)
+
+
+def _stars(ids: np.ndarray, roots: np.ndarray) -> list[np.ndarray]:
+    """Edges to each group's smallest id, which agree between passes and are quick to unite."""
+    least = ids.copy()
+    np.minimum.at(least, roots, ids)
+    linked = ids != least[roots]
+    return [ids[linked], least[roots][linked]]
 
 
 def _places(keys: DataFrame, workspace: Workspace) -> DataFrame:
@@ -175,14 +226,19 @@ def _count_links(
         return table([tile["node"].to_numpy(), links], schema)
 
     sizes = members.groupBy("component").agg(F.ceil(F.count("*") / TILE_VECTORS).alias("sides"))
+    members = members.join(workspace.store(sizes.where("sides > 1")), "component", "left")
+    counted = _tiles(members, "component").applyInArrow(count, _LINKS)
+    return counted.groupBy("node").agg(F.sum("links").alias("links"))
+
+
+def _tiles(members: DataFrame, group: str) -> GroupedData:
+    """Deal a group's nodes to its ``sides`` (one if null), and make a tile of every two sides."""
     sides = F.coalesce("sides", F.lit(1))
-    # A key of its own keeps the tiles of a component from sharing that component's task.
-    tiles = (
-        members.join(workspace.store(sizes.where("sides > 1")), "component", "left")
-        .withColumn("side", F.pmod(F.xxhash64("node"), sides))
+    # A key of its own keeps the tiles of a group from sharing that group's task.
+    return (
+        members.withColumn("side", F.pmod(F.xxhash64("node"), sides))
         .withColumn("other", F.explode(F.sequence(F.lit(0), sides - 1)))
         .withColumns({"first": F.least("side", "other"), "second": F.greatest("side", "other")})
-        .withColumn("tile", F.concat_ws(" ", "component", "first", "second"))
+        .withColumn("tile", F.concat_ws(" ", group, "first", "second"))
+        .groupBy("tile")
     )
-    counted = tiles.groupBy("tile").applyInArrow(count, _LINKS)
-    return counted.groupBy("node").agg(F.sum("links").alias("links"))

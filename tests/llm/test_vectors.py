@@ -67,6 +67,17 @@ def test_links_and_components_are_those_of_all_pairs(spark, monkeypatch):
     assert_rows(groups, brute_force.cosine_groups(rows, 0.95))
 
 
+def test_lone_pairs_within_a_dense_topic_are_linked(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "TILE_VECTORS", 300)
+    chance = np.random.default_rng(0)
+    centre = chance.standard_normal(64)
+    topic = [near(centre, 0.95, chance) for _ in range(2500)]
+    partners = [near(np.array(vector), 0.951, chance) for vector in topic[:100]]
+    rows = numbered([*topic, *partners, *map(as_floats, chance.standard_normal((500, 64)))])
+    groups = near_duplicate_vectors(table(spark, VECTORS, rows), window=16)
+    assert_rows(groups, brute_force.cosine_groups(rows, 0.95))
+
+
 def test_dedup_of_repeated_rows_null_ids_and_huge_components(spark):
     rows = [(2, [3e38, 3e38]), (2, [3e38, 3e38]), (1, [1e-40, 1e-40, 0.0]), (None, [1.0, 1.0])]
     assert_rows(
