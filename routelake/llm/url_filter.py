@@ -3,8 +3,12 @@
 Rules decide the pages that they fit, and make seeds of those pages' hosts. Trust then flows along
 links from allowed pages' hosts, as in TrustRank (Gyongyi et al., 2004), and distrust flows against
 links from blocked pages' hosts: good hosts seldom link to bad ones.
+
+Distrust is shared among all who link to a host, so each of many promoters gets little of it. A
+host's exposure says how far its own links lead to blocked hosts, whoever else links there.
 """
 
+import itertools
 import string
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -23,6 +27,8 @@ _LINKED_HOST = r"""(?i)<a\s[^<>]*?\bhref\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s<
 # A name in the DNS has at most this many labels, and so has the host of a rule.
 _RULE_LABELS = 127
 
+_SIGNALS = ("trust", "distrust", "exposure")
+
 
 @dataclass(frozen=True)
 class Propagation:
@@ -30,16 +36,22 @@ class Propagation:
 
     A seed has the share of its pages that rules allow, or block, so that scores do not depend on
     the size of the graph. Each step passes ``damping`` of a host's score on to its neighbours.
-    Steps end after ``iterations``, or once no host receives more than ``tolerance``. A host is
-    blocked if its distrust is at least ``min_distrust`` and above ``ratio`` times its trust.
+    Steps go on until at most ``tolerance`` of all trust and distrust is left to pass on and no host
+    receives more than ``tolerance``, unless ``iterations`` asks for fewer. A host is blocked if its
+    distrust or exposure is at least ``min_distrust``, and its distrust is above ``ratio`` times its
+    trust.
     """
 
     damping: float = 0.85
-    iterations: int = 20
+    iterations: int | None = None
     tolerance: float = 1e-4
     min_distrust: float = 0.01
     ratio: float = 2.0
 
+    def __post_init__(self) -> None:
+        if self.iterations is None and not (0 <= self.damping < 1 and self.tolerance > 0):
+            raise ValueError("scores settle only with a damping in [0, 1) and a positive tolerance")
+
 
 def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> DataFrame:
     """A table of a few (``verdict``, ``host``, ``path``) rules."""
@@ -87,12 +99,14 @@ def judge_urls(
                 F.avg(rule.verdict.eqNullSafe(ALLOW).cast("int")).alias("trust"),
                 F.avg(rule.verdict.eqNullSafe(BLOCK).cast("int")).alias("distrust"),
             )
+            .withColumn("exposure", F.col("distrust"))
         )
         scores = host_scores(host_edges(pages), seeds, workspace, settings)
         hosts = store(scores.join(by_host, "host", "full"))
 
-    trust, distrust = (F.coalesce(name, F.lit(0.0)) for name in ("trust", "distrust"))
-    distrusted = (distrust >= settings.min_distrust) & (distrust > settings.ratio * trust)
+    trust, distrust, exposure = (F.coalesce(name, F.lit(0.0)) for name in _SIGNALS)
+    suspect = F.greatest(distrust, exposure) >= settings.min_distrust
+    distrusted = suspect & (distrust > settings.ratio * trust)
     return urls.join(hosts, "host", "left").select(
         "page_id",
         "host",
@@ -131,18 +145,26 @@ def host_scores(
 
     ``trust`` follows the edges and ``distrust`` the reversed edges. A score is the sum of what
     reaches a host in each step, so the steps shrink to the hosts that something still reaches.
+
+    Seeds may also have an ``exposure``. It follows the reversed edges too, but a host takes the
+    mean over the hosts that it links to, in place of a share from each.
     """
+    signals = [signal for signal in _SIGNALS if signal in seeds.columns]
     edges = workspace.store(edges)
     directed = edges.select(F.lit("trust").alias("signal"), F.col("source").alias("host"), "target")
     directed = directed.union(edges.select(F.lit("distrust"), "target", "source"))
     degrees = directed.groupBy("signal", "host").agg(F.count("*").alias("degree"))
     directed = workspace.store(directed.join(workspace.store(degrees), ["signal", "host"]))
+    forward = directed.where("signal = 'trust'")
+    directed = directed.union(forward.select(F.lit("exposure"), "target", "host", "degree"))
 
-    start = seeds.unpivot("host", ["trust", "distrust"], "signal", "mass").where("mass > 0")
+    start = seeds.unpivot("host", signals, "signal", "mass").where("mass > 0")
     steps = [workspace.store(start.select("signal", "host", "mass"))]
     passed_on = F.sum(settings.damping * F.col("mass") / F.col("degree")).alias("mass")
-    for _ in range(settings.iterations):
-        if steps[-1].where(F.col("mass") > settings.tolerance).isEmpty():
+    for step in itertools.islice(itertools.count(), settings.iterations):
+        # Thinly spread mass can gather again, so all of it counts until damping has shrunk its sum.
+        negligible = settings.tolerance if settings.damping**step <= settings.tolerance else 0
+        if steps[-1].where(F.col("mass") > negligible).isEmpty():
             break
         reached = steps[-1].join(directed, ["signal", "host"])
         steps.append(
@@ -153,7 +175,7 @@ def host_scores(
         mass = F.when(F.col("signal") == signal, F.col("mass")).otherwise(0.0)
         return ((1 - settings.damping) * F.sum(mass)).alias(signal)
 
-    return reduce(DataFrame.union, steps).groupBy("host").agg(score("trust"), score("distrust"))
+    return reduce(DataFrame.union, steps).groupBy("host").agg(*map(score, signals))
 
 
 def _rules_by_host(hosts: DataFrame, rules: DataFrame) -> DataFrame:

@@ -55,6 +55,40 @@ def test_links_decide_the_pages_without_a_rule(spark):
     assert_rows(blocked, [("bad.test",), ("promoter.test",), ("feeder.test",)])
 
 
+def test_promoters_are_blocked_however_many_there_are(spark):
+    links = {f"promoter{n}.test": ["bad.test"] for n in range(40)}
+    links |= {"bad.test": [], "feeder.test": ["promoter0.test"]}
+    blocked = [(host,) for host in links]
+    links["directory.test"] = ["bad.test", *(f"site{n}.test" for n in range(99))]
+    pages = [
+        (0, f"http://{host}/", "".join(f"<a href='//{target}/'>" for target in targets))
+        for host, targets in links.items()
+    ]
+    judged = judge_urls(table(spark, PAGES, pages), rule_table(spark, [("block", "bad.test", "/")]))
+    assert_rows(judged.where("verdict = 'block'").select("host"), blocked)
+
+
+@pytest.mark.parametrize(
+    ("edges", "settings"),
+    [
+        ([("seed", "a"), ("a", "seed")], Propagation(damping=0.7)),
+        (
+            [edge for n in range(100) for edge in [("seed", f"h{n}"), (f"h{n}", "hub")]],
+            Propagation(tolerance=0.01),
+        ),
+    ],
+    ids=["a cycle", "spread thin and gathered again"],
+)
+def test_scores_settle_to_within_the_tolerance(spark, edges, settings):
+    seeds = frame(spark, "host string, trust double, distrust double", [("seed", 1, 0)])
+    settled = brute_force.personalised_pagerank(edges, {"seed": 1}, settings.damping, 200)
+    with Workspace(spark) as workspace:
+        links = frame(spark, "source string, target string", edges)
+        scores = host_scores(links, seeds, workspace, settings)
+        trust = dict(scores.select("host", "trust").collect())
+    assert sum(abs(settled[host] - trust.get(host, 0)) for host in settled) <= settings.tolerance
+
+
 def test_scores_are_personalised_pagerank_both_ways(spark):
     chance = random.Random(0)
     edges = sorted(
