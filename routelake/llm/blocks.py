@@ -16,7 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routelake.llm.arrays import flat_bytes, offsets_of
-from routelake.llm.tasks import arrow_schema, record_batch, table, text_slices
+from routelake.llm.tasks import (
+    arrow_schema,
+    batch_bytes,
+    read_batch,
+    record_batch,
+    table,
+    text_slices,
+)
 from routelake.llm.workspace import Workspace
 
 BLOCK_BYTES = 4 << 20
@@ -58,7 +65,7 @@ class Blocks:
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in text_slices(batches, limit):
-                yield record_batch([[_to_bytes(batch)], flat_bytes(batch["text"])[0][-1:]], schema)
+                yield record_batch([[batch_bytes(batch)], flat_bytes(batch["text"])[0][-1:]], schema)
 
         packed = documents.mapInArrow(pack, _BLOCKS)
         stored = workspace.store(packed.withColumn("block", F.monotonically_increasing_id()))
@@ -99,7 +106,7 @@ class Blocks:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for row in range(len(batch)):
-                    rows = pa.ipc.open_stream(batch["rows"][row].as_buffer()).read_next_batch()
+                    rows = read_batch(batch["rows"][row].as_buffer())
                     totals = [_totals(batch[name][row].as_py() or []) for name in names]
                     yield worker(batch["block"][row].as_py(), rows, *totals)
 
@@ -168,11 +175,3 @@ def _unpack(packed: bytes, size: int) -> np.ndarray:
     width = len(packed) // size
     values[:, :width] = np.frombuffer(packed, np.uint8).reshape(width, size).T
     return values.view("<u8").ravel()
-
-
-def _to_bytes(batch: pa.RecordBatch) -> bytes:
-    sink = pa.BufferOutputStream()
-    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-    with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
-        writer.write_batch(batch)
-    return sink.getvalue().to_pybytes()

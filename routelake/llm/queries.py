@@ -5,12 +5,16 @@ from pyspark.sql import functions as F
 
 from routelake.llm import recipes
 from routelake.llm.bpe import Tokenizer, decoded, encode_texts, packed
+from routelake.llm.collocations import mine_collocations
 from routelake.llm.embedding_dedup import near_duplicate_vectors
 from routelake.llm.jaccard import jaccard_groups
 from routelake.llm.language_id import LanguageModel, identify_languages
 from routelake.llm.language_model import score_texts
 from routelake.llm.mixing import Mixture, mix_sources
 from routelake.llm.neighbours import PermutationIndex
+from routelake.llm.piece_model import PieceModel
+from routelake.llm.pieces import decode_pieces, encode_pieces
+from routelake.llm.resampling import resample
 from routelake.llm.secrets import find_secrets
 from routelake.llm.substrings import remove_repeats
 from routelake.llm.url_filter import judge_urls, rule_table
@@ -20,7 +24,7 @@ from routelake.sources.paths import escape_glob
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan ``documents``, ``embeddings`` or ``pages``."""
+    """Scan ``documents``, ``embeddings``, ``pages`` or ``benchmark``."""
     return spark.read.parquet(f"{escape_glob(data_dir)}/{name}.parquet")
 
 
@@ -112,6 +116,29 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
 
 
+def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode and decode every document, and give digests of the ids and of the decoded text."""
+    model, ids = PieceModel.load(recipes.PIECE_MODEL), F.col("token_ids")
+    encoded = encode_pieces(read(spark, data_dir, "documents").select("doc_id", "text"), model)
+    return encoded.select(
+        "doc_id",
+        F.size(ids).cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(ids.cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(decode_pieces(ids, model), 256).alias("decoded_sha256"),
+    )
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank each language's 2000 most closely bound phrases of those that occur 100 times."""
+    return mine_collocations(read(spark, data_dir, "documents"), min_count=100, top=2000)
+
+
+def importance_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weigh every document by its likeness to the benchmark, and draw a twentieth of them."""
+    documents, target = (read(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return resample(documents, target, percent=5, seed=42).drop("n_words")
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether a document is in one of so many folds; a row without an id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from routelake.llm.mixing import Level
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 # The URL rules, as (verdict, host, path).
 URL_RULES = (

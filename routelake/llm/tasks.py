@@ -33,6 +33,20 @@ def table(columns: Sequence, schema: pa.Schema) -> pa.Table:
     return pa.Table.from_batches([record_batch(columns, schema)])
 
 
+def batch_bytes(batch: pa.RecordBatch) -> bytes:
+    """Rows of any columns as one compressed value."""
+    sink = pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
+        writer.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
+def read_batch(value: bytes | pa.Buffer) -> pa.RecordBatch:
+    """The inverse of ``batch_bytes``."""
+    return pa.ipc.open_stream(value).read_next_batch()
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
     """Cut batches into slices with about ``limit`` bytes of ``text``. No row is cut."""
     for batch in batches:

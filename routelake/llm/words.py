@@ -1,5 +1,7 @@
 """Words, which are the runs between ASCII white space, and fingerprints of word sequences."""
 
+import re
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -25,6 +27,24 @@ def single_spaced(text: Column) -> Column:
     return F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), irregular, " "))
 
 
+def byte_class(pattern: str) -> np.ndarray:
+    """For each of the 256 bytes, whether a character class holds it."""
+    return np.array([bool(re.match(pattern, chr(byte))) for byte in range(256)])
+
+
+def lower_case(data: np.ndarray) -> np.ndarray:
+    """Bytes with A to Z lower-cased."""
+    return data | (data - np.uint8(ord("A")) < 26).view(np.uint8) << 5
+
+
+def runs(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of marked bytes starts and ends; none goes on past one of the offsets."""
+    continued = np.zeros(len(inside) + 1, bool)
+    continued[1:-1] = inside[1:] & inside[:-1]
+    continued[offsets] = False
+    return np.flatnonzero(inside & ~continued[:-1]), np.flatnonzero(inside & ~continued[1:]) + 1
+
+
 class Words:
     """The words of a batch of texts, numbered through the batch.
 
@@ -35,17 +55,11 @@ class Words:
     def __init__(self, texts: pa.Array, fold_case: bool = False):
         self.offsets, self.data = flat_bytes(texts)
         inside = (self.data != 0x20) & (self.data - np.uint8(0x09) > 0x0D - 0x09)
-        continued = np.zeros(len(inside) + 1, bool)
-        continued[1:-1] = inside[1:] & inside[:-1]
-        continued[self.offsets] = False
-        self.starts = np.flatnonzero(inside & ~continued[:-1])
-        ends = np.flatnonzero(inside & ~continued[1:]) + 1
+        self.starts, ends = runs(inside, self.offsets)
         self.first = np.searchsorted(self.starts, self.offsets)
         self.counts = np.diff(self.first)
 
-        letters = self.data[inside]
-        if fold_case:
-            letters |= (letters - np.uint8(ord("A")) < 26).view(np.uint8) << 5
+        letters = lower_case(self.data[inside]) if fold_case else self.data[inside]
         coded = binary_array(offsets_of(ends - self.starts), letters).dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False)
         hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))

@@ -6,10 +6,12 @@ import math
 import os
 import re
 import string
+import zlib
 from collections import Counter, defaultdict
 from fractions import Fraction
 
 import numpy as np
+import sentencepiece
 import tiktoken
 
 from routelake.llm.bpe import SPLIT_PATTERN
@@ -196,3 +198,73 @@ def personalised_pagerank(edges, seeds: dict, damping: float, steps: int) -> dic
                 passed_on[target] += damping * amount / len(targets[host])
         mass = passed_on
     return scores
+
+
+def sentencepiece_processor(file_name: str) -> sentencepiece.SentencePieceProcessor:
+    path = os.path.join(os.environ["TOKENIZER_DIR"], file_name)
+    return sentencepiece.SentencePieceProcessor(model_file=path)
+
+
+def phrase_counts(rows, max_words: int) -> dict[str, Counter]:
+    """Count every phrase of rows (lang, text), by language."""
+    counts = defaultdict(Counter)
+    for lang, text in rows:
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", (text or "").translate(_LOWER)):
+            tokens = re.findall(r"[^\x20\x09]+", piece)
+            counts["und" if lang is None else lang].update(_runs(tokens, max_words))
+    return counts
+
+
+def collocations(rows, min_count=100, max_words=5, absorbed_percent=100, top=2000) -> list[tuple]:
+    """Score every cut of every frequent phrase: (lang, rank, phrase, a, l, r, n, score)."""
+    results = []
+    for lang, f in phrase_counts(rows, max_words).items():
+        n = sum(count for phrase, count in f.items() if len(phrase) == 1)
+        candidates = {phrase for phrase, a in f.items() if len(phrase) > 1 and a >= min_count}
+        absorbed = {
+            inner
+            for phrase in candidates
+            for inner in _runs(phrase, len(phrase) - 1)
+            if 100 * f[phrase] >= absorbed_percent * f[inner]
+        }
+        scored = []
+        for phrase in candidates - absorbed:
+            a, cuts = f[phrase], [(f[phrase[:k]], f[phrase[k:]]) for k in range(1, len(phrase))]
+            scores = [1000 * a * n // (left * right) for left, right in cuts]
+            scored.append((" ".join(phrase), a, *cuts[scores.index(min(scores))], n, min(scores)))
+        scored.sort(key=lambda row: (-row[-1], -row[1], row[0].encode()))
+        results += [(lang, rank, *row) for rank, row in enumerate(scored[:top], 1)]
+    return results
+
+
+def resampled(rows, targets, percent=5, min_words=20, max_words=3, buckets=10_000) -> list[tuple]:
+    """Spell out every feature of rows (id, text): (id, features, weight, score, rank)."""
+
+    def tokens(text: str | None) -> list[str]:
+        return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").translate(_LOWER))
+
+    def features(text: str | None) -> list[int]:
+        grams = _runs(tokens(text), max_words)
+        return [zlib.crc32(" ".join(gram).encode()) % buckets for gram in grams]
+
+    found = [features(text) for _, text in rows]
+    s = Counter(bucket for text in found for bucket in text)
+    t = Counter(bucket for text in targets for bucket in features(text))
+    s_all, t_all = s.total() + buckets, t.total() + buckets
+    gains = {b: math.floor(1000 * math.log((t[b] + 1) * s_all / ((s[b] + 1) * t_all))) for b in s}
+    results, eligible = [], []
+    for (doc_id, text), own in zip(rows, found):
+        weight, h = sum(map(gains.get, own)), int(sha256(f"42:{doc_id}")[:8], 16)
+        score = weight + math.floor(-1000 * math.log(-math.log((h + 0.5) / 2**32)))
+        results.append([doc_id, len(own), weight, None if doc_id is None else score, None])
+        if doc_id is not None and len(tokens(text)) >= min_words:
+            eligible.append(results[-1])
+    eligible.sort(key=lambda row: (-row[3], row[0]))
+    for rank, row in enumerate(eligible[: percent * len(eligible) // 100], 1):
+        row[4] = rank
+    return [tuple(row) for row in results]
+
+
+def _runs(tokens, longest: int) -> list[tuple]:
+    lengths = range(1, longest + 1)
+    return [tuple(tokens[at : at + n]) for n in lengths for at in range(len(tokens) - n + 1)]

@@ -85,6 +85,28 @@ def test_embedding_queries(spark, data):
     assert_rows(queries.embedding_dedup(spark, data), brute_force.cosine_groups(rows, 0.95))
 
 
+def test_sentencepiece_round_trip(spark, data, texts):
+    processor, expected = brute_force.sentencepiece_processor(recipes.PIECE_MODEL), []
+    for doc_id, text in texts:
+        ids = processor.encode(text)
+        digests = map(brute_force.sha256, (",".join(map(str, ids)), processor.decode(ids)))
+        expected.append((doc_id, len(ids), *digests))
+    assert_rows(queries.sentencepiece_round_trip(spark, data), expected)
+
+
+def test_phrase_collocations(spark):
+    larger = data_dir("sf0.01")
+    rows = [(lang, text) for _, text, lang, *_ in stored_rows(larger, "documents")]
+    expected = brute_force.collocations(rows)
+    assert expected
+    assert_rows(queries.phrase_collocations(spark, larger), expected)
+
+
+def test_importance_resampling(spark, data, texts):
+    targets = [text for _, text in stored_rows(data, "benchmark")]
+    assert_rows(queries.importance_resampling(spark, data), brute_force.resampled(texts, targets))
+
+
 def test_source_mixture_follows_the_domain_weights(spark):
     mixed = queries.source_mixture(spark, data_dir("sf0.1"))
     tokens = dict(mixed.groupBy("domain").sum("n_tokens").collect())
