@@ -2,6 +2,7 @@
 
 import io
 import os
+import posixpath
 import re
 from urllib.parse import quote
 
@@ -21,6 +22,11 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\\[\]{}*?])", r"\\\1", path)
 
 
+def unescape_glob(pattern: str) -> str:
+    """The inverse of ``escape_glob``."""
+    return re.sub(r"\\(.)", r"\1", pattern)
+
+
 def resolve(path: str) -> tuple[fs.FileSystem, str]:
     """The Arrow file system that holds a path, and the path within it."""
     uri = _URI.fullmatch(path)
@@ -39,6 +45,22 @@ def open_file(path: str) -> io.BufferedReader:
     return io.BufferedReader(filesystem.open_input_file(within), _READ_BUFFER_BYTES)
 
 
+def create_file(path: str) -> pa.NativeFile:
+    """Open a new file on any shared storage, creating its folder if need be."""
+    filesystem, within = resolve(path)
+    filesystem.create_dir(posixpath.dirname(within))
+    return filesystem.open_output_stream(within)
+
+
+def move_file(path: str, new_path: str) -> str:
+    """Move a file within one storage, unless an earlier attempt has, and return its new path."""
+    (filesystem, source), (_, destination) = resolve(path), resolve(new_path)
+    if not filesystem.get_file_info(destination).is_file:
+        filesystem.create_dir(posixpath.dirname(destination))
+        filesystem.move(source, destination)
+    return new_path
+
+
 def list_files(location: str, suffix: str) -> pa.Table:
     """The files directly in a folder, or the one file named, whose names end in the suffix.
 
