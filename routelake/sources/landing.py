@@ -1,26 +1,33 @@
 """A landing folder of CSV files.
 
-Files whose records are single lines are read by Spark's text reader, which splits a large one
-over many tasks. Spark's readers cannot give the others' records unchanged: its CSV reader rewrites
-the line breaks within quotes, and it lists no name that starts with ``_`` or ``.``. Those files are
-read from start to end like the members of a zip, and their records are then shared out.
+Spark's text reader splits a large file over many tasks, and ``quoted_lines`` puts together the
+records that hold line breaks. Spark's CSV reader cannot do this: it gives such a file to one task,
+and rewrites the line breaks. No reader of Spark's opens a name that starts with ``_`` or ``.``, so
+those files are read from start to end like the members of a zip, and their records then shared out.
 """
 
 from collections.abc import Iterator
+from functools import reduce
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routelake.functions.csv_text import has_open_quote, split_records
+from routelake.functions.csv_text import split_records
 from routelake.functions.names import CSV_SUFFIX
 from routelake.scratch import materialize
 from routelake.sources import paths, records
 from routelake.sources.csv_files import CsvFiles
+from routelake.sources.quoted_lines import assemble_records
 from routelake.sources.tasks import as_text, flat_map
 
+_LINES = "file_id bigint, start bigint, row bigint, text string"
+_FILES = "file_id bigint, file_name string, path string, line_end string, final_end string"
 _BLOCKS = "file_id bigint, start bigint, text binary"
 
+# A file with returns but no line feed in so many first bytes is cut at its returns.
+_HEAD_BYTES = 1 << 20
+
 
 def discover_csvs(spark: SparkSession, location: str) -> DataFrame:
     """One CSV file, or those directly in a folder, with their paths and sizes."""
@@ -33,27 +40,16 @@ def read_landing_folder(spark: SparkSession, location: str) -> CsvFiles:
     The records get a ``record_id`` that is unique within their file and rises through it.
     """
     listing = materialize(discover_csvs(spark, location))
-    lines = materialize(_lines(listing), "file_id")
-    by_line = materialize(
-        lines.groupBy("file_id")
-        .agg(F.bool_or(has_open_quote(F.col("record"))).alias("is_open"))
-        .where("NOT is_open")
-        .select("file_id")
-    )
-    others = listing.join(by_line, "file_id", "left_anti").select("file_id", "path")
-    tasks = spark.sparkContext.defaultParallelism
-    blocks = materialize(flat_map(others.repartition(tasks), _read_blocks, _BLOCKS), "file_id")
-
-    first_rows = materialize(lines.groupBy("file_id", "start").agg(F.min("row").alias("first")))
-    numbered = (
-        lines.join(first_rows.join(by_line, "file_id"), ["file_id", "start"])
-        .selectExpr("file_id", "start + row - first AS record_id", "record")
-        .union(
-            blocks.select("file_id", "start", F.posexplode(split_records(as_text(F.col("text")))))
-            .selectExpr("file_id", "start + pos", "col")
-            .where("col != ''")
-        )
-    )
+    filled = listing.where("size_bytes > 0").repartition(spark.sparkContext.defaultParallelism)
+    is_hidden = F.col("file_name").rlike("^[_.]")
+    visible = materialize(flat_map(filled.where(~is_hidden), _with_line_ends, _FILES))
+    numbered = assemble_records(_lines(visible), visible)
+
+    blocks = flat_map(filled.where(is_hidden).select("file_id", "path"), _read_blocks, _BLOCKS)
+    found = F.posexplode(split_records(as_text(F.col("text"))))
+    hidden = materialize(blocks, "file_id").select("file_id", "start", found).where("col != ''")
+    numbered = numbered.union(hidden.selectExpr("file_id", "start + pos", "col"))
+
     headers = numbered.groupBy("file_id").agg(
         F.min("record_id").alias("record_id"), F.min_by("record", "record_id").alias("header")
     )
@@ -65,23 +61,35 @@ def read_landing_folder(spark: SparkSession, location: str) -> CsvFiles:
     )
 
 
-def _lines(listing: DataFrame) -> DataFrame:
-    """The non-blank lines that Spark lists, with their split's ``start`` and a rising ``row``."""
-    visible = listing.where("size_bytes > 0 AND NOT file_name RLIKE '^[_.]'")
-    names = [paths.escape_glob(row.path) for row in visible.select("path").collect()]
-    spark = listing.sparkSession
-    if not names:
-        return spark.createDataFrame([], "file_id bigint, start bigint, row bigint, record string")
+def _lines(files: DataFrame) -> DataFrame:
+    """Every line of the files, with its split's ``start`` and a rising ``row``."""
+    spark = files.sparkSession
     # The metadata column names a file as a part of a URI, in which a plus is no space.
     name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit(quote("+"))))
-    lines = spark.read.text(names).where("value != ''")
-    lines = lines.select(
-        name.alias("file_name"),
-        F.col("_metadata.file_block_start").alias("start"),
-        F.monotonically_increasing_id().alias("row"),
-        F.make_valid_utf8("value").alias("record"),
-    )
-    return lines.join(visible, "file_name").select("file_id", "start", "row", "record")
+
+    def read(line_end: str, names: list[str]) -> DataFrame:
+        lines = spark.read.text(list(map(paths.escape_glob, names)), lineSep=line_end).select(
+            name.alias("file_name"),
+            F.col("_metadata.file_block_start").alias("start"),
+            F.monotonically_increasing_id().alias("row"),
+            F.make_valid_utf8("value").alias("text"),
+        )
+        return lines.join(files, "file_name").select("file_id", "start", "row", "text")
+
+    groups = files.groupBy("line_end").agg(F.collect_list("path")).collect()
+    nothing = spark.createDataFrame([], _LINES).limit(0)
+    return reduce(DataFrame.union, (read(*group) for group in groups), nothing)
+
+
+def _with_line_ends(file_id: int, file_name: str, size_bytes: int, path: str) -> Iterator[dict]:
+    """Choose where to cut a file. Either choice gives the same records, but not as short lines."""
+    with paths.open_file(path) as stream:
+        head = stream.read(_HEAD_BYTES)
+        line_end = "\r" if b"\r" in head and b"\n" not in head else "\n"
+        stream.seek(size_bytes - 1)
+        final_end = line_end if stream.read(1) == line_end.encode() else ""
+    file = {"file_id": file_id, "file_name": file_name, "path": path}
+    yield {**file, "line_end": line_end, "final_end": final_end}
 
 
 def _read_blocks(file_id: int, path: str) -> Iterator[dict]:

@@ -29,6 +29,8 @@ def test_files_give_the_records_of_one_sequential_read(spark, tmp_path, split_by
     texts["mark.csv"] = '\ufeff"h\n\nh",i\r\n1,2'
     texts["blank lines first.csv"] = "\n" * 70 + "h\n1\n"
     texts["empty.csv"] = ""
+    texts |= {f"unclosed {len(end)}.csv": f'h\n"a\n\nb{end}' for end in ("", "\n", "\r\n")}
+    texts["returns.csv"] = 'h\r"a\r\rb",1\r\r2\r"c\r'
     texts["_hidden.csv"] = texts["a+b 100% [é].csv"] = '\ufeffh,i\r\n"1,""",5" disk\r\n\r\n' * 20
     for name, text in texts.items():
         (tmp_path / name).write_bytes(text.encode())
@@ -71,3 +73,16 @@ def test_invalid_bytes_are_replaced(spark, tmp_path):
 def test_folder_without_files(spark, tmp_path):
     csv = landing.read_landing_folder(spark, str(tmp_path))
     assert csv.files.isEmpty() and csv.records.isEmpty()
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"])
+def test_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, tmp_path, line_end):
+    # Some remarks look like records, and one is longer than several splits.
+    remarks = ["", line_end, f'a{line_end}7,""b""{line_end}{line_end},', '"",""']
+    records = [f'{n},"{remarks[n % 4]}"' for n in range(8000)]
+    records[4000] = '4000,"' + f"long{line_end}" * 6000 + '"'
+    (tmp_path / "a.csv").write_bytes(line_end.join(["n,remark", *records]).encode())
+    with defaults(spark, {"spark.sql.files.maxPartitionBytes": "8192"}):
+        csv = landing.read_landing_folder(spark, str(tmp_path))
+    assert sum("file_id=1" in file for file in csv.records.inputFiles()) > 10
+    assert [row.record for row in csv.records.orderBy("record_id").collect()] == records
