@@ -44,6 +44,7 @@ _STREAMS = {
 
 _OPTIONS = {
     "--archives": {"help": "a zip file, or a folder of them"},
+    "--batch": {"action": "append", "type": int, "help": "a batch's id; may be repeated"},
     "--checkpoint": {"help": "this stream's own folder on shared storage"},
     "--country": {"action": "append", "help": "an origin country to keep; may be repeated"},
     "--data": {"help": "the folder that holds the input tables as <name>.parquet"},
@@ -56,13 +57,15 @@ _OPTIONS = {
     "--every": {"help": "keep running at this interval, such as '5 minutes'"},
     "--file": {"help": "the name of one CSV file"},
     "--folder": {"help": "a landing folder of CSV files, or one such file"},
+    "--grace-seconds": {"type": float, "help": "give readers this long, then free the old files"},
     "--lake": {"help": "the root of the lake"},
     "--model": {"help": "the folder of a fare model"},
     "--output": {"help": "write the result as Parquet to this new folder instead of showing it"},
     "--overwrite": {"action": "store_true", "help": "replace the fact if it exists"},
     "--run-id": {"help": "repeat the id of a stopped run to skip the tables it finished"},
     "--selection": {"type": int, "help": "the id under which the answers are published"},
-    "--staging": {"help": "the database in which the new edition is staged"},
+    "--staging": {"help": "the database, or catalog.database, in which the edition is staged"},
+    "--staging-location": {"help": "the folder of the staging database"},
     "--target": {"help": "a new or empty folder on shared storage"},
     "--with-take-off": {"action": "store_true", "help": "keep flight_ts, for yearly answers"},
     "--year": {"type": int, "help": "only this year"},
@@ -91,6 +94,21 @@ def append_csv(spark: SparkSession, args: argparse.Namespace) -> None:
         log.info("%s: %s", outcome.file_name, outcome.status)
 
 
+def append_flights(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Append the flights files of a landing folder to the loaded flights, and update the fact."""
+    warehouse = _warehouse(spark, args)
+    csv_appends.append_flights(landing.read_landing_folder(spark, args.folder), warehouse)
+    fact.update_fact(warehouse)
+
+
+def attach(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the tables stored at the location, and fail if any of them cannot be attached."""
+    attached = _warehouse(spark, args).attach()
+    log.info("attached %s", ", ".join(attached.tables) or "nothing")
+    if attached.refused:
+        raise RuntimeError(f"could not attach {', '.join(attached.refused)}")
+
+
 def preview_csv(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show one CSV file of a landing folder with its inferred types, storing no table."""
     text = scan_csv_file(landing.read_landing_folder(spark, args.folder), args.file)
@@ -102,9 +120,24 @@ def preview_csv(spark: SparkSession, args: argparse.Namespace) -> None:
 def compare_editions(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stage a zipped dataset in a second database and lake, and show what it would change."""
     volumes = archives.list_archives(spark, args.archives)
-    staging = Warehouse.open(spark, args.staging, catalog=args.catalog)
-    changes = editions.compare_editions(volumes, args.lake, _warehouse(spark, args), staging)
-    _deliver(changes, args.output)
+    live, staging = _warehouse(spark, args), _staging(spark, args)
+    _deliver(editions.compare_editions(volumes, args.lake, live, staging), args.output)
+
+
+def stage_edition(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Stage a zipped dataset, with its fact, in a second database and lake."""
+    volumes = archives.list_archives(spark, args.archives)
+    editions.stage_edition(volumes, args.lake, _staging(spark, args))
+
+
+def promote_edition(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Make the staged flights, airports and fact live."""
+    editions.promote_edition(_warehouse(spark, args), _staging(spark, args))
+
+
+def restore_edition(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Go back to the tables that were live before the last promotion."""
+    editions.restore_edition(_warehouse(spark, args))
 
 
 def unpack(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -143,7 +176,8 @@ def log_deliveries(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def compact_deliveries(spark: SparkSession, args: argparse.Namespace) -> None:
     """Drop the resent lines of the monthly log, and merge its small files."""
-    _deliver(compaction.compact_deliveries(_warehouse(spark, args)), args.output)
+    warehouse, grace = _warehouse(spark, args), args.grace_seconds
+    _deliver(compaction.compact_deliveries(warehouse, grace_seconds=grace), args.output)
 
 
 def extend_fact(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -171,6 +205,12 @@ def maintain(spark: SparkSession, args: argparse.Namespace) -> None:
     maintenance.maintain_warehouse(warehouse, sources, *arrivals)
 
 
+def withdraw(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take delivered batches out of the flights, the fact and the dashboard, for good."""
+    batches = spark.createDataFrame([(batch,) for batch in args.batch], "batch_id bigint")
+    maintenance.withdraw_deliveries(_warehouse(spark, args), batches)
+
+
 def publish_selection(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish every report for a choice of origin countries, beside those of other choices."""
     selection = spark.createDataFrame([(args.selection, args.country)], DASHBOARD_FILTERS)
@@ -224,7 +264,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="routelake", description=__doc__)
     parser.add_argument("--catalog", default=SESSION_CATALOG, help="the catalog of the database")
     parser.add_argument("--database", default="flights", help="the warehouse database")
-    parser.add_argument("--location", help="where to create the database if it is absent")
+    parser.add_argument("--location", help="the database's folder, whose tables are attached")
     parser.add_argument(
         "--conf", action="append", default=[], type=_setting, help="a Spark setting as key=value"
     )
@@ -245,18 +285,24 @@ def build_parser() -> argparse.ArgumentParser:
     add(ingest_dataset, "--archives --lake", "--run-id")
     add(ingest_csv, "--folder --lake", "--declare")
     add(append_csv, "--folder")
+    add(append_flights, "--folder")
+    add(attach, "")
     add(preview_csv, "--folder --file", "--output")
-    add(compare_editions, "--archives --staging --lake", "--output")
+    add(stage_edition, "--archives --staging --lake", "--staging-location")
+    add(compare_editions, "--archives --staging --lake", "--staging-location --output")
+    add(promote_edition, "--staging", "--staging-location")
+    add(restore_edition, "")
     add(unpack, "--archives --target")
     add(quarantine, "--folder")
     add(build_fact, "", "--data --overwrite --with-take-off")
     add(append_load, "--data")
     add(log_deliveries, "--data")
-    add(compact_deliveries, "", "--output")
+    add(compact_deliveries, "", "--grace-seconds --output")
     add(extend_fact, "--data")
     add(correct_airports, "--data")
     add(refresh_dashboard, "")
     add(maintain, "--data")
+    add(withdraw, "--batch")
     add(publish_selection, "--selection", "--country")
     add(publish_years, "", "--year --output")
     add(report, "", "--country --output").add_argument("name", choices=catalogue.REPORTS)
@@ -302,6 +348,9 @@ def _deliver(result: DataFrame, output: str | None) -> None:
 
 
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
-    if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
-        log.warning("this session has no metastore, so a later command will not find its tables")
     return Warehouse.open(spark, args.database, args.location, args.catalog)
+
+
+def _staging(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
+    catalog, _, database = args.staging.rpartition(".")
+    return Warehouse.open(spark, database, args.staging_location, catalog or args.catalog)

@@ -1,5 +1,8 @@
 """A log of delivered rows by month, and tidying it after many appends."""
 
+import time
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,13 +24,20 @@ def log_deliveries(warehouse: Warehouse, deliveries: DataFrame, table: str = LOG
 
 
 def compact_deliveries(
-    warehouse: Warehouse, table: str = LOG_TABLE, chunk_rows: int = CHUNK_ROWS
+    warehouse: Warehouse,
+    table: str = LOG_TABLE,
+    chunk_rows: int = CHUNK_ROWS,
+    grace_seconds: float | None = None,
 ) -> DataFrame:
     """Leave each line once, in files of up to ``chunk_rows`` and at most twice as many as needed.
 
     Months that are like that already keep their files. Each other month is switched to its new
     files in one step, so a stop midway leaves whole months, and the next run does the rest.
     Returns per ``month``: ``rows_before``, ``rows_after``, ``total_price`` and ``files``.
+
+    A month's old files stay for those who are reading them, until its next compaction overwrites
+    them. Given ``grace_seconds``, readers get that long and this run frees the space, at the price
+    of writing the compacted rows twice.
     """
     stored = warehouse.scan_table(table)
     lines = stored.groupBy(MONTH).agg(F.count_distinct(*LINE_KEY).alias("lines"))
@@ -42,15 +52,13 @@ def compact_deliveries(
 
     plan = warehouse.spark.createDataFrame(months).where("parts IS NOT NULL").drop("rows")
     parts_of = dict(plan.collect())
-    if parts_of:
-        part = F.pmod(F.xxhash64(*LINE_KEY), "parts").alias("part")
-        # One row per month, so its size is bounded.
-        dealt = stored.where(F.col(MONTH).isin(list(parts_of))).join(F.broadcast(plan), MONTH)
-        once = dealt.select(*stored.columns, part).repartition(
-            sum(parts_of.values()), MONTH, "part"
-        )
-        rows = once.dropDuplicates([MONTH, "part", *LINE_KEY]).drop("part")
-        warehouse.replace_partitions(rows, table, MONTH, list(parts_of), chunk_rows)
+    aside = _rewrite(warehouse, table, parts_of, chunk_rows)
+    if aside and grace_seconds is not None:
+        time.sleep(grace_seconds)
+        _rewrite(warehouse, table, {month: parts_of[month] for month in aside}, chunk_rows)
+        time.sleep(grace_seconds)
+        for folder in aside.values():
+            warehouse.definitions.storage.remove_own(folder)
 
     before = warehouse.spark.createDataFrame(months).selectExpr(MONTH, "rows AS rows_before")
     return before.join(_layout(warehouse.scan_table(table)), MONTH).selectExpr(
@@ -58,6 +66,20 @@ def compact_deliveries(
     )
 
 
+def _rewrite(
+    warehouse: Warehouse, table: str, parts_of: dict[date, int], chunk_rows: int
+) -> dict[date, str]:
+    """Store each line of these months once, in so many parts; return the folders written aside."""
+    if not parts_of:
+        return {}
+    stored = warehouse.scan_table(table).where(F.col(MONTH).isin(list(parts_of)))
+    parts = F.create_map(*(F.lit(value) for pair in parts_of.items() for value in pair))
+    dealt = stored.withColumn("part", F.pmod(F.xxhash64(*LINE_KEY), parts[F.col(MONTH)]))
+    dealt = dealt.repartition(sum(parts_of.values()), MONTH, "part")
+    rows = dealt.dropDuplicates([MONTH, "part", *LINE_KEY]).drop("part")
+    return warehouse.replace_partitions(rows, table, MONTH, list(parts_of), chunk_rows)
+
+
 def _layout(stored: DataFrame) -> DataFrame:
     """Each month's ``rows``, ``total_price`` and ``files``, and its ``largest`` file's rows."""
     per_file = stored.groupBy(MONTH, "_metadata.file_path").agg(

@@ -1,18 +1,22 @@
-"""Appending CSV files of any schema straight to tables whose columns are all required."""
+"""Appending CSV files: any to all-required tables of their own, or flights to the loaded ones."""
 
 from collections import defaultdict
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from routelake import settings
 from routelake.functions import names, values
 from routelake.jobs.table_plans import TablePlan, merge_slices
-from routelake.operators.cleaning import text_columns
-from routelake.operators.csv_tables import column_kinds
-from routelake.reporting import log, step
+from routelake.jobs.threads import side_by_side
+from routelake.operators.cleaning import fill_unknown, text_columns
+from routelake.operators.csv_tables import classify_flight_records, column_kinds, flights_files
+from routelake.reporting import log, step, warn_about
+from routelake.schemas import FLIGHT_COLUMNS, FLIGHTS_TABLE
+from routelake.scratch import materialize
 from routelake.sinks.appends import append_table, ensure_table
 from routelake.sinks.warehouse import Warehouse
 from routelake.sources.csv_files import CsvFiles
@@ -41,7 +45,8 @@ def append_csv(csv: CsvFiles, warehouse: Warehouse) -> list[Outcome]:
 
     An absent table is created from the file's types, and a rerun appends the same rows again. A
     file is refused, and the others go on, if it is ``malformed`` (no header, or an overlong
-    record), ``unnamed``, ``incomplete`` (gaps among numbers) or a ``mismatch`` for its table.
+    record), ``unnamed``, ``incomplete`` (gaps among numbers) or a ``mismatch`` for its table. All
+    files are judged from one pass over their records; then each table is written once.
     """
     csv = csv.staged()
     with step("infer column types"):
@@ -52,7 +57,7 @@ def append_csv(csv: CsvFiles, warehouse: Warehouse) -> list[Outcome]:
     files = csv.files.where(names.is_top_level_csv(file_name)).select(
         "file_id", file_name, F.lower(names.table_name(file_name, "stem"))
     )
-    outcomes = []
+    outcomes, schemas, accepted = [], {}, defaultdict(list)
     for file_id, name, table in sorted(files.collect()):
         found = columns_of[file_id]
         if not found or any(column.overlong for column in found):
@@ -60,14 +65,53 @@ def append_csv(csv: CsvFiles, warehouse: Warehouse) -> list[Outcome]:
         else:
             plan = TablePlan(name, table, merge_slices(found), None)
             types = [values.type_for(column.kinds) for column in plan.columns]
-            with step(f"append {name}"):
-                outcome = Outcome(file_id, name, table, types, _append(plan, csv, warehouse))
-        if outcome.status != APPENDED:
+            outcome = Outcome(file_id, name, table, types, _status(plan, warehouse, schemas))
+        if outcome.status == APPENDED:
+            accepted[table].append(plan)
+        else:
             log.warning("refused %s: %s", name, outcome.status)
         outcomes.append(outcome)
+
+    def append(table: str) -> None:
+        with step(f"append to {table}"):
+            parts = (plan.clean_rows(csv.records) for plan in _combined(accepted[table]))
+            rows = ensure_table(warehouse, reduce(DataFrame.unionByName, parts), table)
+            append_table(warehouse, rows, table)
+
+    with settings.defaults(warehouse.spark, settings.COMPILABLE_CODE):
+        side_by_side(warehouse.spark, append, accepted)
     return outcomes
 
 
+def append_flights(csv: CsvFiles, warehouse: Warehouse, table: str = FLIGHTS_TABLE) -> DataFrame:
+    """Append the top-level CSV files with the flights header to a loaded table, in one step.
+
+    The table keeps its columns and types; those that the files lack get null, or ``unknown`` if
+    they are text. A file with an overlong record, or with stops or a price that is no integer, is
+    refused whole. Returns each refused ``file_name``, its first ``reason`` and its ``bad_records``.
+    """
+    files = flights_files(csv.files).where(names.is_top_level_csv(F.col("file_name")))
+    records = classify_flight_records(replace(csv, files=files))
+    with step("check the files"):
+        bad = records.where("status != 'ok'").groupBy("file_id", "file_name")
+        first_reason = F.min_by("status", "record_id").alias("reason")
+        refused = materialize(bad.agg(first_reason, F.count("*").alias("bad_records")))
+        warn_about(refused.drop("file_id"), "refused files")
+
+    def stored_as(field: StructField) -> Column:
+        name = field.name.lower()
+        value = F.col(name) if name in FLIGHT_COLUMNS else F.lit(None)
+        return value.cast(field.dataType).alias(field.name)
+
+    with step(f"append to {table}"):
+        schema = warehouse.scan_table(table).schema
+        if unplaced := sorted(set(FLIGHT_COLUMNS) - {name.lower() for name in schema.names}):
+            log.warning("%s has no columns for the files' %s", table, " and ".join(unplaced))
+        rows = records.join(refused, "file_id", "left_anti").select(*map(stored_as, schema))
+        append_table(warehouse, fill_unknown(rows), table)
+    return refused.drop("file_id")
+
+
 def summarize_appends(warehouse: Warehouse, outcomes: list[Outcome]) -> DataFrame:
     """The outcomes, and for appended files their table's rows and ``unknown`` cells by now."""
 
@@ -88,14 +132,28 @@ def summarize_appends(warehouse: Warehouse, outcomes: list[Outcome]) -> DataFram
     return files.join(counted, own_table, "left").select(files["*"], "table_rows", "unknown_cells")
 
 
-def _append(plan: TablePlan, csv: CsvFiles, warehouse: Warehouse) -> str:
+def _status(plan: TablePlan, warehouse: Warehouse, schemas: dict[str, dict]) -> str:
+    """A file's status. ``schemas`` has those of the tables so far, whether stored or only planned."""
+    types = {column.name: values.type_for(column.kinds) for column in plan.columns}
     if not plan.table:
         return "unnamed"
-    if any(values.type_for(c.kinds) == "double" and c.kinds & values.MISSING for c in plan.columns):
+    if any(types[c.name] == "double" and c.kinds & values.MISSING for c in plan.columns):
         return "incomplete"
-    rows = ensure_table(warehouse, plan.clean_rows(csv.records), plan.table)
-    if sorted(warehouse.scan_table(plan.table).dtypes) != sorted(rows.dtypes):
-        return "mismatch"
-    with settings.defaults(warehouse.spark, settings.COMPILABLE_CODE):
-        append_table(warehouse, rows, plan.table)
-    return APPENDED
+    if plan.table not in schemas and warehouse.exists(plan.table):
+        schemas[plan.table] = dict(warehouse.scan_table(plan.table).dtypes)
+    return APPENDED if schemas.setdefault(plan.table, types) == types else "mismatch"
+
+
+def _combined(plans: list[TablePlan]) -> list[TablePlan]:
+    """One plan for all files with the same columns and kinds, so that one scan reads them."""
+    alike = defaultdict(list)
+    for plan in plans:
+        alike[tuple((column.name, column.kinds) for column in plan.columns)].append(plan)
+    combined = []
+    for group in alike.values():
+        columns = [
+            replace(parts[0], indexes={i: at for part in parts for i, at in part.indexes.items()})
+            for parts in zip(*(plan.columns for plan in group))
+        ]
+        combined.append(replace(group[0], columns=columns))
+    return combined

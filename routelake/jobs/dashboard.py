@@ -9,6 +9,7 @@ from routelake.operators.dashboard import dashboard_answers, dashboard_cube, sel
 from routelake.operators.fact import filter_origin
 from routelake.operators.trends import yearly_report
 from routelake.schemas import FACT_TABLE, TAKE_OFF
+from routelake.sinks.extents import Extent
 from routelake.sinks.warehouse import Warehouse
 
 ANSWERS_TABLE = "dashboard_answers"
@@ -16,6 +17,8 @@ CUBE_TABLE = "dashboard_cube"
 SELECTIONS_TABLE = "selection_answers"
 YEARS_TABLE = "yearly_answers"
 
+_FACT_SHOWN = "fact_shown"
+
 
 def stored_fact(warehouse: Warehouse, origin_countries: Sequence[str] | None = None) -> DataFrame:
     """The stored fact, for any report; None means all origin countries."""
@@ -64,3 +67,22 @@ def publish_years(warehouse: Warehouse, year: int | None = None) -> DataFrame:
         rows = rows.unionByName(warehouse.scan_table(YEARS_TABLE).where(~asked))
     warehouse.replace_table(rows, YEARS_TABLE)
     return warehouse.scan_table(YEARS_TABLE).where(asked)
+
+
+def republish(warehouse: Warehouse) -> DataFrame:
+    """Publish and return the five answers, and renew all else that was published before.
+
+    If that was done for the fact as it is now, nothing is written.
+    """
+    fact = list(Extent.of(warehouse, FACT_TABLE))
+    if warehouse.table_property(ANSWERS_TABLE, _FACT_SHOWN) != fact:
+        publish_answers(warehouse)
+        if warehouse.exists(CUBE_TABLE):
+            publish_cube(warehouse, stored_fact(warehouse))
+        if warehouse.exists(SELECTIONS_TABLE):
+            published = warehouse.scan_table(SELECTIONS_TABLE)
+            publish_selections(warehouse, published.dropDuplicates(["filter_id"]))
+        if warehouse.exists(YEARS_TABLE) and TAKE_OFF in stored_fact(warehouse).columns:
+            publish_years(warehouse)
+        warehouse.set_properties(ANSWERS_TABLE, {_FACT_SHOWN: fact})
+    return warehouse.scan_table(ANSWERS_TABLE)

@@ -1,15 +1,23 @@
-"""Loading delivered batches of flights straight into a table whose columns are all required."""
+"""Storing delivered batches of flights, and taking faulty ones back."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routelake.operators.cleaning import any_null, fill_unknown
 from routelake.reporting import point_to
-from routelake.schemas import FLIGHT_COLUMNS, LINE_KEY
-from routelake.sinks.appends import append_table, ensure_table, required_columns
-from routelake.sinks.warehouse import Warehouse
+from routelake.schemas import FLIGHT_COLUMNS, LINE_KEY, TAKE_OFF
+from routelake.sinks.appends import CHUNK_ROWS, append_table, ensure_table, required_columns
+from routelake.sinks.lines import new_lines, replace_lines, with_filed_day, write_lines
+from routelake.sinks.warehouse import Layout, Warehouse
 
+# Complete batches as they came, resent lines too.
 DELIVERIES_TABLE = "delivered_flights"
+# Every delivered line once, whether or not its airports are listed.
+DELIVERED_LINES_TABLE = "delivered_lines"
+# Every batch that was taken back, and when.
+WITHDRAWN_TABLE = "withdrawn_batches"
+
+_PURGE_DUE = "purge_due"
 
 
 def append_load(
@@ -19,9 +27,9 @@ def append_load(
 
     The table is created if it is absent, and repeated lines are stored repeatedly. All batches are
     judged in one job and written in another, however many there are. Returns the batches that this
-    run refused, which are also stored as ``<table>_refused``.
+    run refused, which are also stored as ``<table>_refused``. Withdrawn batches are left out.
     """
-    lines = fill_unknown(deliveries.select(*LINE_KEY, *FLIGHT_COLUMNS))
+    lines = fill_unknown(not_withdrawn(warehouse, deliveries).select(*LINE_KEY, *FLIGHT_COLUMNS))
     ensure_table(warehouse, lines, table)
     incomplete = lines.where(any_null(required_columns(warehouse, table)))
     report = f"{table}_refused"
@@ -32,3 +40,46 @@ def append_load(
     point_to(refused, "refused batches", report)
     append_table(warehouse, lines.join(refused, "batch_id", "left_anti"), table)
     return refused
+
+
+def store_deliveries(warehouse: Warehouse, deliveries: DataFrame) -> None:
+    """Add the lines that were neither delivered before nor withdrawn to ``delivered_lines``."""
+    lines = fill_unknown(with_filed_day(deliveries, (*FLIGHT_COLUMNS, TAKE_OFF)))
+    unseen = new_lines(warehouse, not_withdrawn(warehouse, lines), DELIVERED_LINES_TABLE)
+    write_lines(warehouse, unseen, DELIVERED_LINES_TABLE)
+
+
+def record_withdrawal(warehouse: Warehouse, batches: DataFrame) -> None:
+    """Note each ``batch_id`` as withdrawn, once, whether or not it has been delivered yet."""
+    ids = batches.select(F.col("batch_id").cast("bigint")).dropna().distinct()
+    noted = not_withdrawn(warehouse, ids).withColumn("withdrawn_ts", F.current_timestamp())
+    ensure_table(warehouse, noted, WITHDRAWN_TABLE)
+    if not noted.isEmpty():
+        warehouse.append(noted, WITHDRAWN_TABLE, {_PURGE_DUE: True})
+
+
+def purge_withdrawn(warehouse: Warehouse) -> None:
+    """Take the batches noted as withdrawn out of the stored deliveries, unless that is done.
+
+    A table that holds none of them keeps its files.
+    """
+    if not warehouse.table_property(WITHDRAWN_TABLE, _PURGE_DUE):
+        return
+    withdrawn = warehouse.scan_table(WITHDRAWN_TABLE)
+    for table in filter(warehouse.exists, (DELIVERED_LINES_TABLE, DELIVERIES_TABLE)):
+        stored = warehouse.scan_table(table)
+        if stored.join(withdrawn, "batch_id", "left_semi").isEmpty():
+            continue
+        kept = not_withdrawn(warehouse, stored)
+        if table == DELIVERED_LINES_TABLE:
+            replace_lines(warehouse, kept, table)
+        else:
+            warehouse.replace_table(kept, table, layout=Layout(CHUNK_ROWS))
+    warehouse.set_properties(WITHDRAWN_TABLE, {_PURGE_DUE: False})
+
+
+def not_withdrawn(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
+    """The rows whose ``batch_id`` has not been withdrawn."""
+    if not warehouse.exists(WITHDRAWN_TABLE):
+        return rows
+    return rows.join(warehouse.scan_table(WITHDRAWN_TABLE), "batch_id", "left_anti")

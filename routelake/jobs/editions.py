@@ -1,4 +1,10 @@
-"""Seeing what a newly downloaded dataset would change, before it replaces the live tables."""
+"""Editions of the dataset: staging a new one, comparing it, making it live, and going back.
+
+An edition is the flights, the airports and their fact. To promote one, all three staged tables are
+first copied beside the live ones, unseen. One small write then commits the promotion: it holds the
+copies as ``incoming`` and the live versions as ``previous``. Only then are the tables switched,
+within moments of each other, and a switch that was stopped is completed from that record.
+"""
 
 from functools import reduce
 
@@ -6,14 +12,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routelake import schemas
+from routelake.jobs.fact import build_fact
 from routelake.jobs.ingest import load_dataset
+from routelake.jobs.threads import side_by_side
 from routelake.operators.cleaning import fill_unknown
 from routelake.operators.fact import conformed
-from routelake.reporting import step
+from routelake.reporting import log, step
+from routelake.sinks.definitions import Definition
+from routelake.sinks.extents import Extent
 from routelake.sinks.warehouse import Warehouse
 
 DIFFERENCES_SUFFIX = "_differences"
 UNREADABLE_TABLE = "unreadable_archives"
+EDITION_TABLES = (schemas.FLIGHTS_TABLE, schemas.AIRPORTS_TABLE, schemas.FACT_TABLE)
+
+_PROMOTED_FROM = "promoted_from"
 
 # For each source table: its file, the columns that are compared, and the summary's code.
 _COMPARED = {
@@ -22,28 +35,83 @@ _COMPARED = {
 }
 
 
+class EditionRefused(RuntimeError):
+    """An edition was not made live, and nothing was changed."""
+
+
+def stage_edition(archives: DataFrame, staging_lake: str, staging: Warehouse) -> None:
+    """Load a dataset and build its fact. A source table whose file is absent gets no rows.
+
+    The archives that cannot be read are listed in the table ``unreadable_archives``.
+    """
+    report = load_dataset(archives, staging_lake, staging)
+    staging.replace_table(report.unreadable, UNREADABLE_TABLE)
+    for table, (file_name, columns, _) in _COMPARED.items():
+        if file_name not in report.files:
+            staging.replace_table(conformed(staging.spark.range(0), columns), table)
+    with step("build the staged fact"):
+        build_fact(staging, mode="overwrite")
+
+
+def promote_edition(live: Warehouse, staging: Warehouse) -> None:
+    """Replace the live tables by copies of the staged ones, keeping the old for a restore.
+
+    Raises ``UnsuitableCatalog``, or ``EditionRefused`` if a staged table is absent or the fact is
+    empty, before anything changes. Promoting the same staged tables again changes nothing.
+    """
+    _require_apart(live, staging)
+    for warehouse in (live, staging):
+        warehouse.check_catalog()
+    _complete_switch(live)
+    if absent := [table for table in EDITION_TABLES if not staging.exists(table)]:
+        raise EditionRefused(f"the staged edition lacks {' and '.join(absent)}")
+    if staging.scan_table(schemas.FACT_TABLE).isEmpty():
+        raise EditionRefused("the staged edition's fact is empty")
+    edition = [list(Extent.of(staging, table)) for table in EDITION_TABLES]
+    if live.table_property(schemas.FLIGHTS_TABLE, _PROMOTED_FROM) == edition:
+        log.info("the staged edition is live already")
+        return
+
+    def copy(table: str) -> Definition:
+        with step(f"copy the staged {table}"):
+            return live.write_version(staging.scan_table(table), table, {_PROMOTED_FROM: edition})
+
+    incoming = side_by_side(live.spark, copy, EDITION_TABLES)
+    previous = [live.current(table) for table in EDITION_TABLES if live.exists(table)]
+    live.definitions.hold(incoming=incoming, previous=previous)
+    _complete_switch(live)
+
+
+def restore_edition(live: Warehouse) -> None:
+    """Switch the live tables back to what they were at the last promotion. No row is read.
+
+    Raises ``EditionRefused`` if there was no promotion, or if it has been undone already.
+    """
+    live.check_catalog()
+    held = live.definitions.held()
+    if held.get("previous"):
+        live.definitions.hold(incoming=held["previous"])
+    elif "previous" in held or "incoming" not in held:
+        raise EditionRefused(f"{live.database} has no previous edition")
+    _complete_switch(live)
+
+
 def compare_editions(
     archives: DataFrame, staging_lake: str, live: Warehouse, staging: Warehouse
 ) -> DataFrame:
-    """Load a dataset into ``staging`` and its own lake, and compare it with the live tables.
+    """Stage a dataset in a database and a lake of its own, and compare it with the live tables.
 
-    ``staging`` also gets ``unreadable_archives``, and ``<table>_differences``: each row that would
-    be added or removed, with its ``old_rows`` and ``new_rows``. ``live`` is only read. Returns per
-    ``table_name`` and ``code`` the ``old_rows``, ``new_rows``, ``kept_rows`` and a ``status``.
+    ``staging`` also gets ``<table>_differences``: each row that would be added or removed, with its
+    ``old_rows`` and ``new_rows``. ``live`` is only read. Returns per ``table_name`` and ``code``
+    the ``old_rows``, ``new_rows``, ``kept_rows`` and a ``status``.
     """
-    if staging.qualified("").lower() == live.qualified("").lower():
-        raise ValueError("an edition must be staged in another database than the live one")
-    report = load_dataset(archives, staging_lake, staging)
-    staging.replace_table(report.unreadable, UNREADABLE_TABLE)
+    _require_apart(live, staging)
+    stage_edition(archives, staging_lake, staging)
     summaries = []
-    for table, (file_name, columns, code) in _COMPARED.items():
+    for table, (_, columns, code) in _COMPARED.items():
         with step(f"compare {table}"):
-            old = live.scan_table(table)
-            if file_name not in report.files:
-                staging.replace_table(conformed(old, columns).limit(0), table)
-            old, new = (
-                fill_unknown(conformed(t, columns)) for t in (old, staging.scan_table(table))
-            )
+            scans = live.scan_table(table), staging.scan_table(table)
+            old, new = (fill_unknown(conformed(scan, columns)) for scan in scans)
             staging.replace_table(differences(old, new), table + DIFFERENCES_SUFFIX)
         changed = staging.scan_table(table + DIFFERENCES_SUFFIX)
         summaries.append(_summary(old, changed, code).select(F.lit(table).alias("table_name"), "*"))
@@ -59,6 +127,20 @@ def differences(old: DataFrame, new: DataFrame) -> DataFrame:
     return counts.where("old_rows != new_rows")
 
 
+def _require_apart(live: Warehouse, staging: Warehouse) -> None:
+    if staging.qualified("").lower() == live.qualified("").lower():
+        raise ValueError("an edition must be staged in another database than the live one")
+
+
+def _complete_switch(live: Warehouse) -> None:
+    held = live.definitions.held()
+    if incoming := held.pop("incoming", None):
+        with step("switch the live tables"):
+            for version in incoming:
+                live.publish(version)
+            live.definitions.hold(**held)
+
+
 def _summary(old: DataFrame, changed: DataFrame, code: str) -> DataFrame:
     """The new edition is the old one, less what is removed and with what is added."""
     rows = old.selectExpr(

@@ -1,36 +1,36 @@
 """Building the stored fact, and keeping it current as flights and corrections arrive.
 
 There is one fact. It pairs the stored flights and the delivered lines with the stored airports,
-and records which airports and which loads of lines it was made from. Deliveries and corrections
-only change those source tables; ``update_fact`` then makes up whatever the fact lacks, so a run
-that stops at any point is completed by the next, whatever that one brings.
+and records which airports and which files of the other two it was made from. Deliveries, appends,
+withdrawals and corrections only change those source tables; ``update_fact`` then makes up whatever
+the fact lacks, so a run that stops at any point is completed by the next, whatever that one brings.
 """
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from routelake.jobs.deliveries import DELIVERED_LINES_TABLE, purge_withdrawn, store_deliveries
 from routelake.operators.cleaning import fill_unknown
 from routelake.operators.corrections import apply_changes, latest_changes
 from routelake.operators.fact import conformed, fact_flights
 from routelake.schemas import (
     AIRPORT_COLUMNS,
     AIRPORTS_TABLE,
-    FACT_COLUMNS,
     FACT_TABLE,
     FLIGHT_COLUMNS,
     FLIGHTS_TABLE,
     TAKE_OFF,
 )
-from routelake.sinks.appends import LOAD_ID, write_load
-from routelake.sinks.lines import new_lines, with_filed_day, write_lines
+from routelake.sinks.extents import Extent, checksum
 from routelake.sinks.warehouse import Warehouse
 
-# Every delivered line once, matched or not, in loads that are numbered from 1.
-DELIVERED_LINES_TABLE = "delivered_lines"
 # The winning change of every code so far, withdrawals included.
 APPLIED_CHANGES_TABLE = "airport_changes_applied"
 
-_SOURCES_PROPERTY = "routelake.sources"
+_FLIGHT_TABLES = (FLIGHTS_TABLE, DELIVERED_LINES_TABLE)
+_SOURCES = "sources"
 
 
 def store_sources(warehouse: Warehouse, flights: DataFrame, airports: DataFrame) -> None:
@@ -61,44 +61,38 @@ def build_fact(
     later. The two source tables stay available to SQL as the views ``flights`` and ``airports``.
     """
     _check_mode(warehouse, FACT_TABLE, mode)
-    carry = (TAKE_OFF,) if with_take_off else ()
-    flights = conformed(warehouse.register_view(FLIGHTS_TABLE, "flights"), FLIGHT_COLUMNS + carry)
-    airports = conformed(warehouse.register_view(AIRPORTS_TABLE, "airports"), AIRPORT_COLUMNS)
-    if last_load := _last_load(warehouse, DELIVERED_LINES_TABLE):
-        flights = flights.union(_lines_after(warehouse, 0).select(flights.columns))
-    fact = fact_flights(flights, airports, carry).withColumn(LOAD_ID, F.lit(str(last_load)))
-    properties = {_SOURCES_PROPERTY: _sources(warehouse)}
-    warehouse.replace_table(fact, FACT_TABLE, [LOAD_ID], properties)
+    warehouse.register_view(FLIGHTS_TABLE, "flights")
+    warehouse.register_view(AIRPORTS_TABLE, "airports")
+    sources = _sources(warehouse)
+    fact = _fact_rows(warehouse, sources, {}, with_take_off)
+    warehouse.replace_table(fact, FACT_TABLE, {_SOURCES: sources})
     return warehouse.scan_table(FACT_TABLE)
 
 
 def update_fact(warehouse: Warehouse) -> DataFrame:
     """Bring the fact in line with the stored tables, building it if it is absent, and return it.
 
-    New loads of lines are joined and added as one partition, and the other files stay. Changed
-    airports mean a rebuild: a code's flights lie all over the fact, and those that were dropped
-    are not in it at all, so patching it would read more than building it does.
+    Rows that anyone has appended to the flights or the lines are joined and appended, and the
+    fact's other files stay. Anything else means a rebuild: a code's flights lie all over the fact,
+    and those that were dropped are not in it at all, so patching would read more than building.
     """
-    columns = warehouse.scan_table(FACT_TABLE).columns if warehouse.exists(FACT_TABLE) else []
-    if warehouse.table_property(FACT_TABLE, _SOURCES_PROPERTY) != _sources(warehouse):
-        return build_fact(warehouse, "overwrite", TAKE_OFF in columns)
-    version = warehouse.current_version(FACT_TABLE)
-    included, last_load = (_last_load(warehouse, t) for t in (version, DELIVERED_LINES_TABLE))
-    if included < last_load:
-        lines, carry = _lines_after(warehouse, included), columns[len(FACT_COLUMNS) :]
-        added = fact_flights(lines, stored_airports(warehouse), carry)
-        write_load(warehouse, added, version, str(last_load))
+    fact = warehouse.scan_table(FACT_TABLE) if warehouse.exists(FACT_TABLE) else None
+    with_take_off = fact is not None and TAKE_OFF in fact.columns
+    sources, before = _sources(warehouse), warehouse.table_property(FACT_TABLE, _SOURCES)
+    if not before or before[AIRPORTS_TABLE] != sources[AIRPORTS_TABLE]:
+        return build_fact(warehouse, "overwrite", with_take_off)
+    included = {table: Extent(*before[table]) for table in _FLIGHT_TABLES}
+    changed = [table for table in _FLIGHT_TABLES if included[table] != sources[table]]
+    if not changed:
+        return fact
+    added = _fact_rows(warehouse, sources, included, with_take_off)
+    only_grown = all(included[table].is_intact(warehouse, table) for table in changed)
+    if not only_grown or added.dtypes != fact.dtypes:
+        return build_fact(warehouse, "overwrite", with_take_off)
+    warehouse.append(added, FACT_TABLE, {_SOURCES: sources})
     return warehouse.scan_table(FACT_TABLE)
 
 
-def store_deliveries(warehouse: Warehouse, deliveries: DataFrame) -> None:
-    """Add the lines that were not delivered before to ``delivered_lines``, as its next load."""
-    load_id = str(_last_load(warehouse, DELIVERED_LINES_TABLE) + 1)
-    lines = fill_unknown(with_filed_day(deliveries, (*FLIGHT_COLUMNS, TAKE_OFF)))
-    unseen = new_lines(warehouse, lines, DELIVERED_LINES_TABLE, load_id)
-    write_lines(warehouse, unseen, DELIVERED_LINES_TABLE, load_id)
-
-
 def extend_fact(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
     """Add delivered flights to the fact, and return it. No rerun or resending adds one twice."""
     store_deliveries(warehouse, deliveries)
@@ -110,13 +104,17 @@ def upsert_airports(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
 
     The winning changes are remembered, so an older one that comes later neither undoes a newer one
     nor revives a withdrawn code. They are stored first and always applied in full, so a run that
-    is stopped between its two writes is completed by the next.
+    is stopped between its two writes is completed by the next. Nothing new means no write.
     """
     if warehouse.exists(APPLIED_CHANGES_TABLE):
-        changes = changes.unionByName(warehouse.scan_table(APPLIED_CHANGES_TABLE))
-    warehouse.replace_table(latest_changes(changes), APPLIED_CHANGES_TABLE)
-    winners = warehouse.scan_table(APPLIED_CHANGES_TABLE)
-    warehouse.replace_table(apply_changes(stored_airports(warehouse), winners), AIRPORTS_TABLE)
+        applied = warehouse.scan_table(APPLIED_CHANGES_TABLE)
+        winners = latest_changes(changes.unionByName(applied))
+        _replace_if_changed(warehouse, applied, winners, APPLIED_CHANGES_TABLE)
+    else:
+        warehouse.replace_table(latest_changes(changes), APPLIED_CHANGES_TABLE)
+    airports = stored_airports(warehouse)
+    corrected = apply_changes(airports, warehouse.scan_table(APPLIED_CHANGES_TABLE))
+    _replace_if_changed(warehouse, airports, corrected, AIRPORTS_TABLE)
     return warehouse.scan_table(AIRPORTS_TABLE)
 
 
@@ -133,19 +131,24 @@ def _check_mode(warehouse: Warehouse, table: str, mode: str) -> None:
         warehouse.require_absent(table)
 
 
-def _sources(warehouse: Warehouse) -> str:
-    """The flights' version and a checksum of the airports, which changes only if their rows do."""
-    digest = F.sha2(F.to_json(F.struct(*AIRPORT_COLUMNS)), 256)
-    number = F.conv(F.substring(digest, 1, 16), 16, 10).cast("decimal(28, 0)")
-    checksum = stored_airports(warehouse).agg(F.sum(number)).first()[0]
-    return f"{warehouse.current_version(FLIGHTS_TABLE)} {checksum}"
+def _replace_if_changed(warehouse: Warehouse, old: DataFrame, new: DataFrame, table: str) -> None:
+    if checksum(new.select(old.columns)) != checksum(old):
+        warehouse.replace_table(new, table)
 
 
-def _last_load(warehouse: Warehouse, table: str) -> int:
-    """A partition of the fact is named after the last load of lines that it includes."""
-    loads = warehouse.partition_values(table, LOAD_ID) if warehouse.exists(table) else ()
-    return max(map(int, loads), default=0)
+def _sources(warehouse: Warehouse) -> dict[str, Extent | int]:
+    """The flight tables' extents and the airports' checksum, once withdrawals are carried out."""
+    purge_withdrawn(warehouse)
+    extents = {table: Extent.of(warehouse, table) for table in _FLIGHT_TABLES}
+    return {**extents, AIRPORTS_TABLE: checksum(stored_airports(warehouse))}
 
 
-def _lines_after(warehouse: Warehouse, load: int) -> DataFrame:
-    return warehouse.scan_table(DELIVERED_LINES_TABLE).where(F.col(LOAD_ID).cast("bigint") > load)
+def _fact_rows(
+    warehouse: Warehouse, sources: Mapping, included: Mapping[str, Extent], with_take_off: bool
+) -> DataFrame:
+    """The fact of the flights that the sources have beyond those included already."""
+    carry = (TAKE_OFF,) if with_take_off else ()
+    stored = [FLIGHTS_TABLE, *filter(warehouse.exists, [DELIVERED_LINES_TABLE])]
+    parts = (sources[t].rows(warehouse.scan_table(t), included.get(t)) for t in stored)
+    flights = reduce(DataFrame.union, (conformed(part, FLIGHT_COLUMNS + carry) for part in parts))
+    return fact_flights(flights, stored_airports(warehouse), carry)

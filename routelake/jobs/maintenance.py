@@ -1,9 +1,10 @@
-"""The regular run that keeps the fact and the dashboard current."""
+"""The runs that keep the fact and the dashboard current: the regular one, and withdrawals."""
 
 from pyspark.sql import DataFrame
 
 from routelake.jobs import fact
-from routelake.jobs.dashboard import publish_answers
+from routelake.jobs.dashboard import republish
+from routelake.jobs.deliveries import record_withdrawal, store_deliveries
 from routelake.reporting import step
 from routelake.schemas import AIRPORTS_TABLE
 from routelake.sinks.warehouse import Warehouse
@@ -19,20 +20,37 @@ def maintain_warehouse(
 
     ``sources``, the flights and airports, are loaded only into a warehouse that has none. Lines
     and changes may be offered any number of times. A failure raises ``StepFailed`` and leaves
-    every table readable, and the next run catches up even if it is offered nothing.
+    every table readable, and the next run catches up even if it is offered nothing. A run that
+    finds nothing new, and nothing to catch up on, writes nothing.
     """
     if sources and not warehouse.exists(AIRPORTS_TABLE):
         with step("load flights and airports"):
             fact.store_sources(warehouse, *sources)
     if deliveries is not None:
         with step("store deliveries"):
-            fact.store_deliveries(warehouse, deliveries)
+            store_deliveries(warehouse, deliveries)
     with step("correct airports"):
         if changes is None and warehouse.exists(fact.APPLIED_CHANGES_TABLE):
             changes = warehouse.scan_table(fact.APPLIED_CHANGES_TABLE).limit(0)
         if changes is not None:
             fact.upsert_airports(warehouse, changes)
+    return _catch_up(warehouse)
+
+
+def withdraw_deliveries(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
+    """Take each ``batch_id`` out of the deliveries, the fact and the dashboard; return its answers.
+
+    The batches are recorded first, in ``withdrawn_batches``. From then on no load takes them, and
+    any later run completes a withdrawal that was stopped. The fact is rebuilt only if it had lines
+    of theirs. The raw delivery log and the streams' own tables are left as they are.
+    """
+    with step("record the withdrawal"):
+        record_withdrawal(warehouse, batches)
+    return _catch_up(warehouse)
+
+
+def _catch_up(warehouse: Warehouse) -> DataFrame:
     with step("update the fact"):
         fact.update_fact(warehouse)
     with step("publish the answers"):
-        return publish_answers(warehouse)
+        return republish(warehouse)

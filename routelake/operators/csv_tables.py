@@ -207,13 +207,17 @@ def typed_flights(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: typed(name) for name in FLIGHT_COLUMNS})
 
 
+def flights_files(files: DataFrame) -> DataFrame:
+    """The files that have exactly the flights header, whatever their names."""
+    return files.where(without_byte_order_mark(F.col("header")) == ",".join(FLIGHTS_HEADER))
+
+
 def classify_flight_records(csv: CsvFiles) -> DataFrame:
     """Check each record of the files with the flights header against the declared schema.
 
     ``status`` is ``overlong``, ``bad_stops``, ``bad_price`` or ``ok``. Missing values are allowed.
     """
-    header = without_byte_order_mark(F.col("header"))
-    files = csv.files.where(header == ",".join(FLIGHTS_HEADER)).select("file_id", "file_name")
+    files = flights_files(csv.files).select("file_id", "file_name")
 
     def is_bad(name: str) -> Column:
         text = F.col(name)
@@ -227,7 +231,7 @@ def classify_flight_records(csv: CsvFiles) -> DataFrame:
     )
     texts = with_flight_text(csv.records.join(files, "file_id"), range(len(FLIGHT_COLUMNS)))
     judged = typed_flights(texts.withColumn("status", computed_once(status)))
-    return judged.select("file_name", "record_id", "record", "status", *FLIGHT_COLUMNS)
+    return judged.select("file_id", "file_name", "record_id", "record", "status", *FLIGHT_COLUMNS)
 
 
 def schema_drift(headers: DataFrame) -> DataFrame:

@@ -18,9 +18,21 @@ from routelake.plans import (
     network,
     quality,
     streams,
+    warehouse,
 )
 
-_MODULES = (ingestion, fact, deliveries, dashboard, fares, quality, network, streams, models)
+_MODULES = (
+    ingestion,
+    fact,
+    deliveries,
+    warehouse,
+    dashboard,
+    fares,
+    quality,
+    network,
+    streams,
+    models,
+)
 
 # The reports that are functions of the fact alone. Those of ``trends`` need its take-off times.
 REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {

@@ -30,7 +30,7 @@ def stream_append_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         accepted.withColumn("accepted", F.lit(True))
         .unionByName(set_aside.withColumn("accepted", F.lit(False)))
-        .drop(FILED_DAY, LOAD_ID)
+        .drop(FILED_DAY)
     )
 
 

@@ -1,6 +1,7 @@
 """How jobs tell their operator what went wrong."""
 
 import logging
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from itertools import islice
@@ -32,6 +33,12 @@ def step(name: str) -> Iterator[None]:
         raise StepFailed(name, error) from error
 
 
+def refusal_in(error: Exception) -> str | None:
+    """Why a query refused its own input, or None if it failed for another reason."""
+    reason = re.search(r"\[USER_RAISED_EXCEPTION] (.*?) SQLSTATE", str(error), re.DOTALL)
+    return reason and reason[1]
+
+
 def warn_about(rows: DataFrame, problem: str) -> None:
     """Log every row of a report on rejected input, however many there are."""
     texts = (", ".join(map(str, row)) for row in rows.toLocalIterator())

@@ -36,6 +36,7 @@ LINE_KEY = ("batch_id", "line_no")
 FLIGHTS_FILE = "Flights(2).csv"
 AIRPORTS_FILE = "AirPorts.csv"
 FLIGHTS_HEADER = ("Flight", "Orgin", "Dept", "Stops", "Price")
+FLIGHTS_TYPES = "Flight string, Orgin string, Dept string, Stops bigint, Price bigint"
 AIRPORTS_HEADER = ("iata", "airport", "City", "State", "Country")
 
 # Catalog names of the two source tables and of the fact built from them.

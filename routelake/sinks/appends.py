@@ -4,8 +4,7 @@ Spark accepts ``NOT NULL`` on a Parquet table and then ignores it. So a required
 by the comment ``required`` in the catalog, and every append checks it before it writes.
 """
 
-import secrets
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,12 +12,17 @@ from pyspark.sql.types import StructType
 
 from routelake.functions.names import quoted
 from routelake.operators.cleaning import any_null, check_required
-from routelake.sinks.warehouse import Warehouse
+from routelake.sinks.storage import own_attempt
+from routelake.sinks.warehouse import APPEND_PREFIX, Layout, Warehouse
 
 CHUNK_ROWS = 500_000
 LOAD_ID = "load_id"
 
+# Fewer appends than this are never worth merging.
+MERGE_APPENDS = 16
+
 _REQUIRED = "required"
+_MERGED_BYTES = "merged_bytes"
 
 
 class RequiredColumnError(ValueError):
@@ -50,56 +54,72 @@ def required_columns(warehouse: Warehouse, table: str) -> list[str]:
 
 
 def append_table(
-    warehouse: Warehouse, rows: DataFrame, table: str, chunk_rows: int = CHUNK_ROWS
+    warehouse: Warehouse,
+    rows: DataFrame,
+    table: str,
+    chunk_rows: int = CHUNK_ROWS,
+    folders_by: tuple[str, ...] = (),
 ) -> None:
     """Append rows by column name, repeats included, in files of at most ``chunk_rows`` rows.
 
     A null in a required column raises ``RequiredColumnError`` and leaves the table unchanged.
+    Readers find all of the rows or none, unless the table is partitioned or another tool made it.
     """
-    # Jobs of one attempt number share a temporary folder, and committing publishes all of it.
-    # A number of its own keeps this job from publishing what a killed application left there.
-    options = {
-        "maxRecordsPerFile": chunk_rows,
-        "mapreduce.job.application.attempt.id": secrets.randbits(31),
-    }
-    warehouse.insert(_checked(warehouse, rows, table), table, options)
+    rows, described = _checked(warehouse, rows, table, folders_by), warehouse.describe(table)
+    if described.kind != "MANAGED":
+        raise ValueError(f"{table} does not own its data, so nothing is appended to it")
+    if described.reads_subfolders:
+        warehouse.append(rows, table, layout=Layout(chunk_rows, folders_by))
+    else:
+        options = {"maxRecordsPerFile": chunk_rows, **own_attempt()}
+        warehouse.insert(rows.drop(*folders_by), table, options)
 
 
-def write_load(
+def merge_appends(
     warehouse: Warehouse,
-    rows: DataFrame,
     table: str,
-    load_id: str,
-    required: bool = False,
-    partition_by: Sequence[str] = (),
-    sort_by: Sequence[str] = (),
-) -> None:
+    tidy: Callable[[DataFrame], DataFrame],
+    folders_by: tuple[str, ...] = (),
+) -> bool:
+    """Replace a table by its tidied rows once many appends have doubled it; say whether so.
+
+    Waiting for the table to double keeps all merging within twice what was appended.
+    """
+    storage, folder = warehouse.definitions.storage, warehouse.describe(table).folder
+    if sum(name.startswith(APPEND_PREFIX) for name in storage.subfolders(folder)) < MERGE_APPENDS:
+        return False
+    if storage.size(folder) < 2 * (warehouse.table_property(table, _MERGED_BYTES) or 0):
+        return False
+    rows, layout = tidy(warehouse.scan_table(table)), Layout(CHUNK_ROWS, folders_by)
+    warehouse.replace_table(rows, table, warehouse.current(table).properties, layout)
+    warehouse.set_properties(table, {_MERGED_BYTES: storage.size(warehouse.describe(table).folder)})
+    return True
+
+
+def write_load(warehouse: Warehouse, rows: DataFrame, table: str, load_id: str) -> None:
     """Add rows to a table under the partition value ``load_id``, creating the table if absent.
 
     The rows become visible when the catalog learns of their partition, after they are complete.
     Writing a load again replaces it, which makes a replayed micro-batch harmless.
     """
     load = rows.withColumn(LOAD_ID, F.lit(load_id))
-    ensure_table(warehouse, load, table, required, [*partition_by, LOAD_ID])
+    ensure_table(warehouse, load, table, required=False, partition_by=[LOAD_ID])
     options = {"maxRecordsPerFile": CHUNK_ROWS, "partitionOverwriteMode": "dynamic"}
-    load = _checked(warehouse, load, table)
-    if partition_by:
-        # One file per partition, unless it is large enough for adaptive execution to split it.
-        load = load.hint("rebalance", *partition_by)
-        load = load.sortWithinPartitions(*partition_by, LOAD_ID, *sort_by)
-    warehouse.insert(load, table, options, overwrite=True)
+    warehouse.insert(_checked(warehouse, load, table), table, options, overwrite=True)
 
 
-def _checked(warehouse: Warehouse, rows: DataFrame, table: str) -> DataFrame:
-    """The rows in the table's column order, once they have passed its rules."""
+def _checked(
+    warehouse: Warehouse, rows: DataFrame, table: str, extra: Sequence[str] = ()
+) -> DataFrame:
+    """The rows in the table's columns and types, once they have passed its rules."""
     schema = warehouse.scan_table(table).schema
-    if sorted(map(str.lower, schema.names)) != sorted(map(str.lower, rows.columns)):
+    if sorted(map(str.lower, [*schema.names, *extra])) != sorted(map(str.lower, rows.columns)):
         raise ValueError(f"{table} has the columns {schema.names}, not {rows.columns}")
     required = _required(schema)
     if required and not rows.where(any_null(required)).isEmpty():
         violations = check_required(rows, required).where("null_rows > 0").collect()
         raise RequiredColumnError(table, {row.column_name: row.null_rows for row in violations})
-    return rows.select(*map(quoted, schema.names))
+    return rows.to(StructType([*schema, *(rows.schema[name] for name in extra)]))
 
 
 def _required(schema: StructType) -> list[str]:

@@ -1,13 +1,25 @@
-"""The lake: one Parquet folder per source file, named after the file's stem."""
+"""The lake: the Parquet data of each source file, under the name ``<stem>.parquet``.
 
+A version is written aside, under ``_versions``, and published when it is complete: the name is a
+link that one step switches, and the external tables over the stem are switched with it. No data
+file is ever moved, so this costs the same on an object store, and a scan that is under way
+outlasts the next load. On a mounted file system the link is a symbolic one, which any Parquet
+reader follows; elsewhere, read through ``read_lake`` or an external table.
+"""
+
+import posixpath
 import time
+import uuid
+from collections.abc import Sequence
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from routelake.functions.names import LAKE_SUFFIX
-from routelake.reporting import log
+from routelake.reporting import log, refusal_in
+from routelake.sinks.catalog import Entry, column_definitions
+from routelake.sinks.storage import Storage, free_slot, own_attempt
 from routelake.sources.paths import escape_glob
 
 WRITE_RETRIES = 3
@@ -29,28 +41,84 @@ def write_lake(
 ) -> str:
     """Store rows as ``<stem>.parquet`` in place of any earlier version, and return the path.
 
-    A failed write is retried after a pause that doubles. Each attempt overwrites, so what an
-    earlier one left behind adds no rows. An invalid query, or one that refuses its own input, is
-    not retried.
+    A write that fails or is stopped changes nothing for readers, and ``rows`` may be computed from
+    the version that they replace. A failed write is retried after a pause that doubles, unless the
+    query is invalid or refuses its own input.
     """
-    path = lake_path(lake_root, stem)
-    failures = 0
-    while True:
+    spark, path = rows.sparkSession, lake_path(lake_root, stem)
+    storage, tables = Storage(spark), _followers(spark, path)
+    before = current_folder(spark, path)
+    folder = free_slot(_versions(storage, path), {before, *(table.folder() for table in tables)})
+    _write(rows, folder, retries, pause_seconds)
+    try:
+        _repoint(tables, folder)
+        if storage.exists(path) and storage.read_link(path) is None:
+            # Data that another tool stored under the name is kept for good, out of the link's way.
+            storage.rename(path, f"{_versions(storage, path)}/found-{uuid.uuid4().hex}")
+        storage.write_link(path, folder)
+    except Exception:
+        _repoint(tables, before)
+        raise
+    return path
+
+
+def read_lake(spark: SparkSession, lake_root: str, stem: str) -> DataFrame:
+    """Scan what the lake holds under a stem now."""
+    return spark.read.parquet(escape_glob(current_folder(spark, lake_path(lake_root, stem))))
+
+
+def current_folder(spark: SparkSession, path: str) -> str:
+    """The folder with the files of a path in the lake. Any other path stands for itself."""
+    storage = Storage(spark)
+    return storage.read_link(path) or storage.qualified(path)
+
+
+def stored_columns(spark: SparkSession, folder: str) -> str:
+    """The column definitions of Parquet data."""
+    return column_definitions(spark.read.parquet(escape_glob(folder)).schema)
+
+
+def follow(table: Entry, path: str) -> None:
+    """Have every later write to a path in the lake switch this external table as well."""
+    storage, name = Storage(table.spark), [table.catalog, table.database, table.table.lower()]
+    known = storage.read_json(_follower_list(storage, path)) or []
+    if name not in known and storage.read_link(path):
+        storage.write_json(_follower_list(storage, path), [*known, name])
+
+
+def _followers(spark: SparkSession, path: str) -> list[Entry]:
+    """The followers that this session knows, and that have not been registered elsewhere since."""
+    storage = Storage(spark)
+    names, versions = storage.read_json(_follower_list(storage, path)), _versions(storage, path)
+    tables = (Entry(spark, *name) for name in names or [])
+    return [table for table in tables if posixpath.dirname(table.folder()) == versions]
+
+
+def _repoint(tables: Sequence[Entry], folder: str) -> None:
+    for table in tables:
+        table.repoint(folder, stored_columns(table.spark, folder))
+
+
+def _versions(storage: Storage, path: str) -> str:
+    root, name = posixpath.split(storage.qualified(path))
+    return f"{root}/_versions/{name}"
+
+
+def _follower_list(storage: Storage, path: str) -> str:
+    return f"{_versions(storage, path)}/_tables.json"
+
+
+def _write(rows: DataFrame, folder: str, retries: int, pause_seconds: float) -> None:
+    """Each attempt overwrites, so what an earlier one left behind adds no rows."""
+    for failures in range(retries + 1):
         try:
-            rows.write.mode("overwrite").parquet(path)
-            return path
+            return rows.write.options(**own_attempt()).mode("overwrite").parquet(folder)
         except (Py4JJavaError, PySparkException) as error:
             if _is_lasting(error) or failures == retries:
                 raise
             time.sleep(pause_seconds * 2**failures)
-            failures += 1
-            log.warning("writing %s failed; retry %d of %d", path, failures, retries)
-
-
-def read_lake(spark: SparkSession, lake_root: str, stem: str) -> DataFrame:
-    """Scan what the lake holds under a stem now."""
-    return spark.read.parquet(escape_glob(lake_path(lake_root, stem)))
+            log.warning("writing %s failed; retry %d of %d", folder, failures + 1, retries)
 
 
 def _is_lasting(error: Exception) -> bool:
-    return isinstance(error, AnalysisException) or "[USER_RAISED_EXCEPTION]" in str(error)
+    return isinstance(error, AnalysisException) or refusal_in(error) is not None

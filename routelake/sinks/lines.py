@@ -1,9 +1,10 @@
 """Tables that hold each delivered line once, however often and however late it is resent.
 
 Such a table is its own record of what was loaded. No second write can fall out of step with it,
-and a stream needs no state that grows with every line it has seen. A resent line is a copy, so it
-has the same filing time: the table is partitioned by the day of that time and sorted by batch, and
-a load searches only its own days, and within them the row groups in its range of batches.
+a replayed load finds its lines stored, and a stream needs no state that grows with every line. A
+resent line is a copy, so it has the same filing time. The files lie in folders by the month of that
+time and are sorted by day and batch: a load opens only the files of its own months, and reads only
+the row groups within its days and batches.
 """
 
 from collections.abc import Sequence
@@ -12,41 +13,60 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routelake.schemas import LINE_KEY
-from routelake.sinks.appends import LOAD_ID, write_load
-from routelake.sinks.warehouse import Warehouse
+from routelake.sinks.appends import CHUNK_ROWS, append_table, ensure_table, merge_appends
+from routelake.sinks.warehouse import Layout, Warehouse
 
 FILED_DAY = "filed_day"
 
 # The columns by which a stored row is traced to its line.
 LINE_COLUMNS = (*LINE_KEY, FILED_DAY)
 
+_MONTH = "filed_month"
+
 
 def with_filed_day(deliveries: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The chosen columns of delivered rows, between their line's key and its filing day."""
     return deliveries.select(*LINE_KEY, *columns, F.col("batch_ts").cast("date").alias(FILED_DAY))
 
 
-def new_lines(warehouse: Warehouse, lines: DataFrame, table: str, load_id: str) -> DataFrame:
-    """Each of these lines once, unless another load has stored it in the table.
-
-    The load's own rows are ignored, so a load that is replayed finds the same lines again.
-    """
-    once = lines.distinct()
-    if not warehouse.exists(table):
-        return once
+def stored_near(warehouse: Warehouse, lines: DataFrame, table: str) -> DataFrame:
+    """The part of a table in which these lines are, if they are stored."""
     days, first_batch, last_batch = lines.agg(
         F.collect_set(FILED_DAY), F.min("batch_id"), F.max("batch_id")
     ).first()
-    loaded = warehouse.scan_table(table).where(
-        F.col(FILED_DAY).isin(days)
+    # A file that another writer inserted lies in no month's folder, and is always read.
+    folder = F.regexp_extract("_metadata.file_path", f"/{_MONTH}=([^/]*)/", 1)
+    return warehouse.scan_table(table).where(
+        folder.isin("", *{str(day.replace(day=1)) for day in days})
+        & F.col(FILED_DAY).isin(days)
         & F.col("batch_id").between(first_batch, last_batch)
-        & (F.col(LOAD_ID) != load_id)
     )
-    return once.join(loaded, list(LINE_KEY), "left_anti")
 
 
-def write_lines(
-    warehouse: Warehouse, rows: DataFrame, table: str, load_id: str, required: bool = False
-) -> None:
-    """Store rows that have the ``LINE_COLUMNS`` as one load, in place of an earlier try at it."""
-    write_load(warehouse, rows, table, load_id, required, [FILED_DAY], sort_by=["batch_id"])
+def new_lines(warehouse: Warehouse, lines: DataFrame, table: str) -> DataFrame:
+    """Each of these lines once, unless the table has it."""
+    if not warehouse.exists(table):
+        return lines.distinct()
+    return lines.distinct().join(stored_near(warehouse, lines, table), list(LINE_KEY), "left_anti")
+
+
+def write_lines(warehouse: Warehouse, rows: DataFrame, table: str, required: bool = False) -> None:
+    """Append rows that have the ``LINE_COLUMNS``, all or none, creating the table if absent."""
+    ensure_table(warehouse, rows, table, required)
+    append_table(warehouse, _arranged(rows), table, folders_by=(_MONTH,))
+
+
+def replace_lines(warehouse: Warehouse, rows: DataFrame, table: str) -> None:
+    """Replace all rows of such a table."""
+    warehouse.replace_table(_arranged(rows), table, layout=Layout(CHUNK_ROWS, (_MONTH,)))
+
+
+def merge_lines(warehouse: Warehouse, table: str) -> bool:
+    """Merge the small files of many loads, if that is due."""
+    return merge_appends(warehouse, table, _arranged, folders_by=(_MONTH,))
+
+
+def _arranged(rows: DataFrame) -> DataFrame:
+    """One task per month, unless it is large enough for adaptive execution to split it."""
+    by_month = rows.withColumn(_MONTH, F.trunc(FILED_DAY, "month")).hint("rebalance", _MONTH)
+    return by_month.sortWithinPartitions(_MONTH, FILED_DAY, "batch_id")

@@ -1,32 +1,72 @@
 """One database of Spark's catalog, and the ways its Parquet tables are created and replaced.
 
-Spark's catalog cannot replace a table in one step, but it can redefine a view in one. So each
-version of a replaceable table is a managed table of its own, and the table's name is a view of
-the current one. Whoever reads that name, by this class or by SQL, finds the old or the new rows.
+Tables are ordinary catalog tables, which SQL can read and insert into. To replace one, a new
+version is written to a folder of its own and the table is then pointed at it. To append, files are
+written to a hidden subfolder of the current version, which is then renamed. Either way a reader
+finds the whole old or the whole new rows, and what a stopped write leaves behind never shows.
+
+Each table's definition is also stored beside its data, so a session whose catalog is empty needs
+only the database's location to attach them all again.
 """
 
-import json
 import re
-import time
 import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from functools import cached_property
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from routelake.functions.names import quoted
+from routelake.reporting import log
 from routelake.scratch import fresh_folder
+from routelake.sinks import lake
+from routelake.sinks.catalog import Description, Entry, column_definitions, literal, pairs
+from routelake.sinks.definitions import EXTERNAL, MANAGED, VIEW, Definition, Definitions
+from routelake.sinks.storage import Storage, free_slot, own_attempt
 from routelake.sources.paths import escape_glob
 
 SESSION_CATALOG = "spark_catalog"
 
-_VERSION = "__version_"
-_SLOT = "_slot"
+# Tables lie one level below the database's location. Spark takes the folders directly in it for
+# its own, and creates no managed table whose namesake there holds anything.
+TABLES_FOLDER = "_tables"
+APPEND_PREFIX = "append-"
+
+_SPARK_ERRORS = (PySparkException, Py4JJavaError)
 
 
 class TableExistsError(RuntimeError):
-    """A table that was to be created exists already."""
+    """A table that was to be created exists already, or is of a kind that cannot be replaced."""
+
+
+class UnsuitableCatalog(RuntimeError):
+    """A catalog is unknown, or cannot hold Parquet tables that are pointed at folders."""
+
+
+@dataclass(frozen=True)
+class Attached:
+    """The tables that storage holds and the catalog now has, and why any others were refused."""
+
+    tables: list[str]
+    refused: dict[str, str]
+
+
+@dataclass(frozen=True)
+class Layout:
+    """The most rows in a file, if any, and columns that only sort the rows into subfolders."""
+
+    chunk_rows: int = 0
+    folders_by: tuple[str, ...] = ()
+
+    def writer(self, rows: DataFrame) -> DataFrameWriter:
+        """A writer of these rows in this layout."""
+        writer = rows.write.options(maxRecordsPerFile=self.chunk_rows, **own_attempt())
+        return writer.partitionBy(*self.folders_by)
 
 
 @dataclass(frozen=True)
@@ -48,10 +88,14 @@ class Warehouse:
         location: str | None = None,
         catalog: str = SESSION_CATALOG,
     ) -> "Warehouse":
-        """Use a database, creating it if it is absent; ``location`` is where a new one lives."""
+        """Use a database, creating it if it is absent, with all tables stored at its location."""
         warehouse = cls(spark, database, catalog=catalog)
-        place = f" LOCATION {_literal(location)}" if location else ""
+        warehouse.check_catalog()
+        place = f" LOCATION {literal(Storage(spark).qualified(location))}" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {warehouse._namespace}{place}")
+        if location and Storage(spark).qualified(location) != warehouse.location:
+            raise ValueError(f"{database} exists already, at {warehouse.location}")
+        warehouse.attach()
         return warehouse
 
     @classmethod
@@ -60,178 +104,340 @@ class Warehouse:
         database = f"routelake_{uuid.uuid4().hex}"
         return cls.open(spark, database, fresh_folder(spark, "warehouse"), catalog)
 
+    @cached_property
+    def location(self) -> str:
+        """The database's folder."""
+        described = dict(self.spark.sql(f"DESCRIBE DATABASE {self._namespace}").collect())
+        return Storage(self.spark).qualified(unquote(described["Location"]))
+
+    @cached_property
+    def definitions(self) -> Definitions:
+        """What storage knows of the tables."""
+        return Definitions(Storage(self.spark), f"{self.location}/{TABLES_FOLDER}")
+
+    def check_catalog(self, try_out: bool = False) -> None:
+        """Raise ``UnsuitableCatalog`` unless the catalog can do what this class needs.
+
+        Any but Spark's own is tried out, on a table in a new database that is dropped again.
+        """
+        if self.catalog == SESSION_CATALOG and not try_out:
+            return
+        trial = Warehouse(self.spark, f"routelake_{uuid.uuid4().hex}", catalog=self.catalog)
+        place = literal(fresh_folder(self.spark, "trial"))
+        problem = f"the catalog {self.catalog} cannot hold Parquet tables that are repointed"
+        try:
+            self.spark.sql(f"CREATE DATABASE {trial._namespace} LOCATION {place}")
+            try:
+                for row in ("SELECT 1 AS old", "SELECT 'row' AS new"):
+                    trial.replace_table(self.spark.sql(row), "trial")
+                found = trial.scan_table("trial").collect()
+            finally:
+                self.spark.sql(f"DROP DATABASE {trial._namespace} CASCADE")
+        except (*_SPARK_ERRORS, KeyError, TableExistsError) as error:
+            raise UnsuitableCatalog(f"{problem}: {error}") from error
+        if found != [("row",)]:
+            raise UnsuitableCatalog(f"{problem}: it does not read the files in a table's folder")
+
+    def attach(self) -> Attached:
+        """Bring the catalog in line with the stored definitions, touching no rows.
+
+        A table that cannot be attached is logged, and does not stop the others.
+        """
+
+        def is_view(table: str) -> bool:
+            return getattr(self._stored(table), "kind", None) == VIEW
+
+        storage, tables, refused = self.definitions.storage, [], {}
+        for table in sorted(storage.subfolders(self.definitions.location), key=is_view):
+            try:
+                if (definition := self.definitions.load(table)) is None:
+                    raise ValueError("its first write never finished")
+                self._enter(definition, with_partitions=True)
+                tables.append(table)
+            except (*_SPARK_ERRORS, ValueError, FileNotFoundError, TableExistsError) as error:
+                refused[table] = str(error)
+        for name in set(storage.subfolders(self.location)) - {TABLES_FOLDER, *tables, *refused}:
+            if name not in self.table_names() and storage.size(f"{self.location}/{name}"):
+                refused[name] = "another tool wrote it, and left no definition"
+        for table, reason in refused.items():
+            log.warning("could not attach %s: %s", table, reason)
+        return Attached(tables, refused)
+
     def qualified(self, table: str) -> str:
         """The table's three-part name, as SQL takes it."""
-        return f"{self._namespace}.{quoted(table)}"
+        return self._entry(table).name
 
     def table_names(self) -> list[str]:
-        """The names of the database's tables, in lower case and without those of their versions."""
-        return [name for name in self._listed("*") if _VERSION not in name]
+        """The names of the database's tables, in lower case."""
+        listing = self.spark.sql(f"SHOW TABLES IN {self._namespace}").collect()
+        return sorted(row.tableName for row in listing if not row.isTemporary)
 
     def exists(self, table: str) -> bool:
         """Whether the table exists."""
-        return self.spark.catalog.tableExists(self.qualified(table))
+        return self._entry(table).exists()
+
+    def require_absent(self, table: str) -> None:
+        """Raise ``TableExistsError`` if the table exists."""
+        if self.exists(table):
+            raise TableExistsError(f"{self.qualified(table)} exists already")
 
     def scan_table(self, table: str) -> DataFrame:
         """Read a table as it is now. The scan outlasts the table's next replacement."""
-        self.spark.catalog.refreshTable(self.qualified(table))
+        stored = self._stored(table)
+        beneath = re.findall(r"\{database}\.(\w+)", stored.source) if stored else []
+        for name in (*beneath, table):
+            self.spark.catalog.refreshTable(self.qualified(name))
         return self.spark.table(self.qualified(table))
 
-    def current_version(self, table: str) -> str:
-        """The table that holds the rows of this name: its current version, or else itself."""
-        view_text = self._described(table).get("view_text", "")
-        version = re.search(rf"{_VERSION}[0-9a-f]+(?=`$)", view_text)
-        return table + version[0] if version else table
-
-    def partition_values(self, table: str, column: str) -> set[str]:
-        """The values of a partition column, as text, from the catalog alone."""
-        partitions = self.spark.sql(f"SHOW PARTITIONS {self.qualified(table)}")
-        value = F.url_decode(F.regexp_extract("partition", f"(?:^|/){column}=([^/]*)", 1))
-        return {row[0] for row in partitions.select(value).collect()}
-
     def register_view(self, table: str, view: str) -> DataFrame:
-        """Offer a table to SQL under a session-wide name, replacing any earlier view."""
-        self.scan_table(table).createOrReplaceTempView(quoted(view))
+        """Offer a table to SQL under a session-wide name, replacing any earlier view.
+
+        The view shows the table's current rows and columns, however often it is replaced.
+        """
+        self.spark.catalog.refreshTable(self.qualified(table))
+        self._entry(table).offer_as(view)
         return self.spark.table(quoted(view))
 
+    def table_property(self, table: str, key: str) -> object | None:
+        """A property of the table, or None if the table or the property is absent."""
+        definition = self.definitions.load(table) if self.exists(table) else None
+        return definition and definition.properties.get(key)
+
+    def set_properties(self, table: str, properties: Mapping[str, object]) -> None:
+        """Record values that JSON can hold. They last until the table is replaced."""
+        current = self.current(table)
+        self.definitions.save(replace(current, properties={**current.properties, **properties}))
+
+    def current(self, table: str) -> Definition:
+        """The version that a table has, for a writer. A switch that was stopped is completed."""
+        if (definition := self.definitions.load(table)) is None:
+            raise ValueError(f"{self.qualified(table)} is absent, or was made by another tool")
+        self._enter(definition)
+        return definition
+
+    def describe(self, table: str) -> Description | None:
+        """What the catalog says of a table, such as the folder with its current rows."""
+        return self._entry(table).describe()
+
     def register_external(self, table: str, path: str) -> None:
-        """Create or replace a table over Parquet data, which is neither copied nor removed."""
-        name = self.qualified(table)
-        pattern = escape_glob(path)
-        schema = self.spark.read.parquet(pattern).schema
-        if self.exists(table):
-            if self._described(table)["type"] != "EXTERNAL":
-                raise TableExistsError(f"{name} owns its data; replacing it would lose that data")
-            self.spark.sql(f"DROP TABLE {name}")
-        self.spark.catalog.createTable(name, path=pattern, source="parquet", schema=schema)
+        """Create a table over Parquet data, or repoint it in one step. No data is copied or lost.
+
+        A table over a path in the lake follows the later writes to that path.
+        """
+        columns = lake.stored_columns(self.spark, lake.current_folder(self.spark, path))
+        self.publish(Definition(table, EXTERNAL, self.definitions.storage.qualified(path), columns))
+
+    def define_view(self, view: str, query: str) -> None:
+        """Create or replace a lasting view. In the query, ``{database}`` is this database."""
+        self.publish(Definition(view, VIEW, query))
 
     def define_table(self, table: str, columns: str, partition_by: Sequence[str] = ()) -> None:
         """Create an empty managed table from column definitions in SQL, unless it exists."""
-        keys = ", ".join(map(quoted, partition_by))
-        layout = f"USING parquet PARTITIONED BY ({keys})" if keys else "USING parquet"
-        if not self.exists(table):
-            self.spark.sql(f"CREATE TABLE {self.qualified(table)} ({columns}) {layout}")
+        if self.exists(table):
+            return
+        storage, stored = self.definitions.storage, self.definitions.load(table)
+        if stored and stored.kind == MANAGED and storage.exists(self._folder_of(stored)):
+            self._enter(stored)
+            return
+        name = _folder_name(table)
+        used = [f"{name}/{folder}" for folder in storage.subfolders(self.definitions.path(name))]
+        empty = Definition(table, MANAGED, free_slot(name, used), columns, partition_by)
+        storage.make_folder(self._folder_of(empty))
+        self.publish(empty)
 
-    def insert(
-        self, rows: DataFrame, table: str, options: Mapping[str, object], overwrite: bool = False
-    ) -> None:
-        """Write rows, whose columns are in the table's order, with options for this write only.
+    def write_version(
+        self,
+        rows: DataFrame,
+        table: str,
+        properties: Mapping[str, object] | None = None,
+        layout: Layout = Layout(),
+    ) -> Definition:
+        """Write rows as a version of a table, which nobody sees until it is published.
 
-        This goes through SQL because a DataFrame writer drops its options on an existing table.
+        It overwrites an outdated version: never the current one, nor one that is held.
         """
-        target = f"{'OVERWRITE' if overwrite else 'INTO'} {self.qualified(table)}"
-        view = f"insert_{uuid.uuid4().hex}"
-        rows.createTempView(view)
+        held = (version for versions in self.definitions.held().values() for version in versions)
+        in_use = {version.source for version in (self._stored(table), *held) if version}
+        if now := self.describe(table):
+            in_use.add(now.folder.removeprefix(self.definitions.path("")))
+        source = free_slot(_folder_name(table), in_use)
+        columns = column_definitions(rows.drop(*layout.folders_by).schema)
+        version = Definition(table, MANAGED, source, columns, properties=properties or {})
+        self._check_replaceable(version, now)
+        layout.writer(rows).mode("overwrite").parquet(self._folder_of(version))
+        return version
+
+    def publish(self, version: Definition) -> None:
+        """Make a version the table's current one, with its columns and properties.
+
+        If this raises, the table stays as it was. The stored definition changes first, so if the
+        application dies before the catalog has followed, the next one completes the switch.
+        """
+        _folder_name(version.name)
+        self._check_replaceable(version, self.describe(version.name))
+        before = self._stored(version.name)
+        self.definitions.save(version)
         try:
-            rows.sparkSession.sql(f"INSERT {target} WITH ({_pairs(options)}) SELECT * FROM {view}")
-        finally:
-            rows.sparkSession.catalog.dropTempView(view)
+            self._enter(version)
+        except Exception:
+            if before:
+                self.definitions.save(before)
+            raise
 
     def replace_table(
         self,
         rows: DataFrame,
         table: str,
-        hidden_partitions: Sequence[str] = (),
-        properties: Mapping[str, str] | None = None,
+        properties: Mapping[str, object] | None = None,
+        layout: Layout = Layout(),
     ) -> None:
-        """Create or replace a table, with its schema and properties, in one catalog step.
+        """Create or replace a managed table, with its columns and properties, in one catalog step.
 
         Until that step nothing changes for readers, so a failed write is harmless and ``rows`` may
-        be computed from the table that they replace. The version before stays for those who are
-        still reading it; earlier ones are dropped. ``hidden_partitions`` are columns that divide
-        the version's files, and that the table's name does not show.
+        be computed from the table that they replace.
         """
-        before = self.current_version(table) if self.exists(table) else None
-        if before == table:
-            raise TableExistsError(f"{self.qualified(table)} is not a replaceable table")
-        version = f"{table}{_VERSION}{time.time_ns():x}"
-        writer = rows.write.format("parquet").partitionBy(*hidden_partitions)
-        writer.saveAsTable(self.qualified(version))
-        if properties:
-            self.set_properties(version, properties)
-
-        shown = ", ".join(quoted(name) for name in rows.columns if name not in hidden_partitions)
-        view = f"VIEW {self.qualified(table)} AS SELECT {shown} FROM {self.qualified(version)}"
-        self.spark.sql(f"{'ALTER' if before else 'CREATE'} {view}")
-        for name in self._listed(f"{table}{_VERSION}*"):
-            if name not in (version.lower(), (before or "").lower()):
-                self.spark.sql(f"DROP TABLE {self.qualified(name)}")
+        self.publish(self.write_version(rows, table, properties, layout))
 
     def create_table(self, rows: DataFrame, table: str) -> None:
-        """Store rows as a new, replaceable table. An existing one is an error, and stays."""
+        """Store rows as a new table. An existing one is an error, and stays."""
         self.require_absent(table)
         self.replace_table(rows, table)
 
-    def require_absent(self, table: str) -> None:
-        """Raise ``TableExistsError`` if the table exists."""
-        if self.exists(table):
-            raise TableExistsError(f"{self.qualified(table)} exists already")
-
     def materialize_table(self, source: str, target: str) -> None:
         """Create or replace ``target`` as a snapshot of ``source`` that owns its data."""
         self.replace_table(self.scan_table(source), target)
 
+    def append(
+        self,
+        rows: DataFrame,
+        table: str,
+        properties: Mapping[str, object] | None = None,
+        layout: Layout = Layout(),
+    ) -> None:
+        """Add rows that have an unpartitioned table's columns and types, all or none.
+
+        ``properties`` take effect in the same step as the rows. No rows leave no file.
+        """
+        current, name = self.current(table), APPEND_PREFIX + uuid.uuid4().hex
+        if current.kind != MANAGED or current.partition_by:
+            raise ValueError(f"{self.qualified(table)} is not an unpartitioned, managed table")
+        storage, folder = self.definitions.storage, self._folder_of(current)
+        draft = f"{folder}/_drafts/{name}"
+        try:
+            layout.writer(rows).parquet(draft)
+            if self.spark.read.schema(current.columns).parquet(escape_glob(draft)).isEmpty():
+                if properties:
+                    self.set_properties(table, properties)
+                return
+            if properties:
+                self.definitions.save(replace(current, pending={name: properties}))
+            storage.rename(draft, f"{folder}/{name}")
+        finally:
+            storage.remove_own(draft)
+        self.spark.catalog.refreshTable(self.qualified(table))
+
+    def insert(
+        self, rows: DataFrame, table: str, options: Mapping[str, object], overwrite: bool = False
+    ) -> None:
+        """Write rows, whose columns are in the table's order, with options for this write only.
+
+        This goes through SQL because a DataFrame writer drops its options on an existing table.
+        """
+        target = f"{'OVERWRITE' if overwrite else 'INTO'} {self.qualified(table)}"
+        view = f"insert_{uuid.uuid4().hex}"
+        rows.createTempView(view)
+        try:
+            rows.sparkSession.sql(f"INSERT {target} WITH ({pairs(options)}) SELECT * FROM {view}")
+        finally:
+            rows.sparkSession.catalog.dropTempView(view)
+
     def replace_partitions(
         self, rows: DataFrame, table: str, key: str, values: Sequence[object], chunk_rows: int = 0
-    ) -> None:
+    ) -> dict[object, str]:
         """Replace the partitions of these values of ``key``, each in one catalog step.
 
-        ``rows`` must be all rows of those partitions, and may be computed from the table, which is
-        created if it is absent. A partition alternates between two folders: the new rows overwrite
-        the version before last, and the catalog is then pointed at them. Others keep their files.
+        ``rows`` must be all rows of those partitions, at least one each. They may be computed from
+        the table, which is created if it is absent. A partition alternates between its usual folder
+        and one aside, so new rows overwrite the version before last. Others keep their files.
+        Returns the folders that were written aside, by value.
         """
-        self.define_table(table, rows.schema.toDDL(), [key])
-        if not values:
-            return
-        stored = self.scan_table(table)
-        is_first = F.col("_metadata.file_path").contains(f"/{_SLOT}=0/")
-        in_use = dict(
-            stored.where(F.col(key).isin(values)).select(key, is_first).distinct().collect()
-        )
-        slot = F.col(key).isin([value for value in in_use if in_use[value]]).cast("int")
-        folder = f"{self._described(table)['location']}/_replaced"
-        writer = rows.select(*stored.columns, slot.alias(_SLOT)).write.partitionBy(_SLOT, key)
-        options = {"partitionOverwriteMode": "dynamic", "maxRecordsPerFile": chunk_rows}
-        writer.options(**options).mode("overwrite").parquet(folder)
-
-        def place(value: object) -> tuple[str, str]:
-            location = f"{folder}/{_SLOT}={int(in_use.get(value, False))}/{key}={value}"
-            return f"PARTITION ({key} = {_literal(str(value))})", f"LOCATION {_literal(location)}"
-
-        alter, known = f"ALTER TABLE {self.qualified(table)}", self.partition_values(table, key)
+        self.define_table(table, column_definitions(rows.schema), [key])
+        current, entry = self.current(table), self._entry(table)
+        home, aside = current.source, f"{current.source}-aside"
+        placed, parents = dict(current.partitions), {}
         for value in values:
-            if str(value) in known:
-                self.spark.sql(f"{alter} {' SET '.join(place(value))}")
-        if new := [" ".join(place(value)) for value in values if str(value) not in known]:
-            self.spark.sql(f"{alter} ADD {' '.join(new)}")
-
-    def table_property(self, table: str, key: str) -> str | None:
-        """A property of the table, or None if the table or the property is absent."""
-        if not self.exists(table):
-            return None
-        return self._described(self.current_version(table)).get("table_properties", {}).get(key)
-
-    def set_properties(self, table: str, properties: Mapping[str, str]) -> None:
-        """Record properties in the catalog. They last until the table is replaced."""
-        name = self.qualified(self.current_version(table))
-        self.spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({_pairs(properties)})")
+            is_aside = placed.get(str(value), "").startswith(aside)
+            parents[value] = aside if entry.has_partition(key, value) and not is_aside else home
+
+        rows = rows.select(self.scan_table(table).columns)
+        for parent in set(parents.values()):
+            chosen = F.col(key).isin([value for value in values if parents[value] == parent])
+            writer = Layout(chunk_rows, (key,)).writer(rows.where(chosen)).mode("overwrite")
+            writer.option("partitionOverwriteMode", "dynamic").parquet(self.definitions.path(parent))
+        folders = {value: f"{parents[value]}/{key}={value}" for value in values}
+        try:
+            for value, folder in folders.items():
+                entry.place_partition(key, value, self.definitions.path(folder))
+                placed[str(value)] = folder
+        finally:
+            self.definitions.save(replace(current, partitions=placed))
+        return {v: self.definitions.path(folders[v]) for v in values if parents[v] == aside}
 
     @property
     def _namespace(self) -> str:
         return f"{quoted(self.catalog)}.{quoted(self.database)}"
 
-    def _listed(self, pattern: str) -> list[str]:
-        listing = self.spark.sql(f"SHOW TABLES IN {self._namespace} LIKE {_literal(pattern)}")
-        return sorted(row.tableName for row in listing.collect() if not row.isTemporary)
-
-    def _described(self, table: str) -> dict:
-        described = self.spark.sql(f"DESCRIBE EXTENDED {self.qualified(table)} AS JSON")
-        return json.loads(described.collect()[0][0])
-
+    def _entry(self, table: str) -> Entry:
+        return Entry(self.spark, self.catalog, self.database, table)
 
-def _pairs(settings: Mapping[str, object]) -> str:
-    return ", ".join(f"{_literal(key)} = {_literal(str(value))}" for key, value in settings.items())
+    def _stored(self, table: str) -> Definition | None:
+        """A table's definition, unless it is damaged; replacing the table then mends it."""
+        try:
+            return self.definitions.load(table)
+        except ValueError:
+            return None
 
+    def _folder_of(self, definition: Definition) -> str:
+        if definition.kind == EXTERNAL:
+            return lake.current_folder(self.spark, definition.source)
+        return self.definitions.path(definition.source)
+
+    def _check_replaceable(self, definition: Definition, now: Description | None) -> None:
+        name = self.qualified(definition.name)
+        if now and now.kind != definition.kind:
+            raise TableExistsError(f"{name} is {now.kind} and cannot become {definition.kind}")
+        if now and now.is_partitioned and not definition.partition_by:
+            raise TableExistsError(f"{name} can only be replaced partition by partition")
+        if now and now.format and now.format.lower() != "parquet":
+            raise TableExistsError(f"{name} is stored as {now.format}, not as Parquet")
+
+    def _enter(self, definition: Definition, with_partitions: bool = False) -> None:
+        """Make the catalog show a version, unless it does."""
+        entry = self._entry(definition.name)
+        self._check_replaceable(definition, now := entry.describe())
+        if definition.kind == VIEW:
+            query = definition.source.replace("{database}", self._namespace)
+            if now is None or now.query != query:
+                self.spark.sql(f"{'ALTER' if now else 'CREATE'} VIEW {entry.name} AS {query}")
+            return
 
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        folder, is_external = self._folder_of(definition), definition.kind == EXTERNAL
+        if not self.definitions.storage.exists(folder):
+            raise FileNotFoundError(f"{folder} does not exist")
+        columns = lake.stored_columns(self.spark, folder) if is_external else definition.columns
+        if is_external:
+            lake.follow(entry, definition.source)
+        if now is None:
+            entry.create(folder, columns, is_external, definition.partition_by)
+        elif not now.is_partitioned:
+            entry.repoint(folder, columns, now)
+        if definition.partition_by and (with_partitions or now is None):
+            self.spark.sql(f"ALTER TABLE {entry.name} RECOVER PARTITIONS")
+            for value, place in definition.partitions.items():
+                entry.place_partition(*definition.partition_by, value, self.definitions.path(place))
+
+
+def _folder_name(table: str) -> str:
+    if not re.fullmatch(r"\w+", table, re.ASCII):
+        raise ValueError(f"{table!r} is no table name, which has only letters, digits and _")
+    return table.lower()

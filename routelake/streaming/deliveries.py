@@ -2,8 +2,8 @@
 
 A line may be resent at any time and must still count once, so no watermark is set and no row is
 dropped for being late. The streams keep no state: each micro-batch looks its lines up in the table
-it adds to, as ``routelake.sinks.lines`` describes. Summary tables are partitioned, and a
-micro-batch reads and replaces only the partitions that its lines fall in.
+it adds to, as ``routelake.sinks.lines`` describes. What a micro-batch writes follows its own
+size, not the table's: it appends, or replaces only the partitions that its lines fall in.
 """
 
 from pyspark.sql import DataFrame
@@ -13,9 +13,16 @@ from pyspark.sql.streaming import StreamingQuery
 from routelake.operators.cleaning import any_null, fill_unknown
 from routelake.operators.deliveries import is_late
 from routelake.operators.fact import fact_flights
-from routelake.schemas import FLIGHT_COLUMNS, LINE_KEY
-from routelake.sinks.appends import LOAD_ID
-from routelake.sinks.lines import LINE_COLUMNS, new_lines, with_filed_day, write_lines
+from routelake.schemas import FLIGHT_COLUMNS
+from routelake.sinks.appends import LOAD_ID, append_table, ensure_table, merge_appends
+from routelake.sinks.lines import (
+    LINE_COLUMNS,
+    merge_lines,
+    new_lines,
+    stored_near,
+    with_filed_day,
+    write_lines,
+)
 from routelake.sinks.warehouse import Warehouse
 from routelake.streaming.runner import StreamTarget, persisted
 
@@ -24,24 +31,28 @@ QUARANTINE_TABLE = "streamed_flights_quarantine"
 FACT_TABLE = "streamed_fact_flights"
 DEPARTURE_LINES_TABLE = "departure_lines"
 DAILY_DEPARTURES_TABLE = "daily_departures"
+FILED_FARES_TABLE = "filed_fares"
 LATEST_FARES_TABLE = "latest_fares"
 
-# The partition columns of the two summaries, and the number of buckets that fares are kept in.
+# The partition column of the daily departures.
 MONTH = "month"
-BUCKET = "bucket"
-FARE_BUCKETS = 32
+
+# The latest filing of each airline and route among some fares.
+_LATEST_FARES = """SELECT flight, orgin, dept, latest.* FROM (
+    SELECT flight, orgin, dept, max(struct(batch_ts, batch_id, line_no, price)) AS latest
+    FROM {fares} GROUP BY flight, orgin, dept)"""
 
 
 def stream_append_load(deliveries: DataFrame, target: StreamTarget) -> StreamingQuery:
     """Append each line once: to the required-column table if complete, else to the quarantine."""
     incomplete = any_null(FLIGHT_COLUMNS)
 
-    def write(warehouse: Warehouse, lines: DataFrame, load_id: str) -> None:
+    def write(warehouse: Warehouse, lines: DataFrame, _: str) -> None:
         with persisted(lines):
-            set_aside = new_lines(warehouse, lines.where(incomplete), QUARANTINE_TABLE, load_id)
-            write_lines(warehouse, set_aside, QUARANTINE_TABLE, load_id)
-            accepted = new_lines(warehouse, lines.where(~incomplete), LINES_TABLE, load_id)
-            write_lines(warehouse, accepted, LINES_TABLE, load_id, required=True)
+            set_aside = new_lines(warehouse, lines.where(incomplete), QUARANTINE_TABLE)
+            _add_lines(warehouse, set_aside, QUARANTINE_TABLE)
+            accepted = new_lines(warehouse, lines.where(~incomplete), LINES_TABLE)
+            _add_lines(warehouse, accepted, LINES_TABLE, required=True)
 
     return target.start(fill_unknown(with_filed_day(deliveries, FLIGHT_COLUMNS)), write)
 
@@ -51,9 +62,9 @@ def stream_fact_flights(
 ) -> StreamingQuery:
     """Append the fact rows of each line once, with the line's batch and number."""
 
-    def write(warehouse: Warehouse, lines: DataFrame, load_id: str) -> None:
-        unseen = new_lines(warehouse, lines, FACT_TABLE, load_id)
-        write_lines(warehouse, fact_flights(unseen, airports, LINE_COLUMNS), FACT_TABLE, load_id)
+    def write(warehouse: Warehouse, lines: DataFrame, _: str) -> None:
+        unseen = new_lines(warehouse, lines, FACT_TABLE)
+        _add_lines(warehouse, fact_flights(unseen, airports, LINE_COLUMNS), FACT_TABLE)
 
     return target.start(with_filed_day(deliveries, FLIGHT_COLUMNS), write)
 
@@ -68,9 +79,10 @@ def stream_daily_departures(deliveries: DataFrame, target: StreamTarget) -> Stre
     )
 
     def write(warehouse: Warehouse, lines: DataFrame, load_id: str) -> None:
-        unseen = new_lines(warehouse, lines, DEPARTURE_LINES_TABLE, load_id)
-        write_lines(warehouse, unseen, DEPARTURE_LINES_TABLE, load_id)
-        _add_to_daily_counts(warehouse, load_id)
+        unseen = new_lines(warehouse, lines, DEPARTURE_LINES_TABLE)
+        _add_lines(warehouse, unseen.withColumn(LOAD_ID, F.lit(load_id)), DEPARTURE_LINES_TABLE)
+        stored = stored_near(warehouse, lines, DEPARTURE_LINES_TABLE)
+        _add_to_daily_counts(warehouse, stored, load_id)
 
     return target.start(fill_unknown(with_filed_day(departures, ["day", "orgin", "late"])), write)
 
@@ -78,30 +90,34 @@ def stream_daily_departures(deliveries: DataFrame, target: StreamTarget) -> Stre
 def stream_latest_fare(deliveries: DataFrame, target: StreamTarget) -> StreamingQuery:
     """Keep each airline's most recently filed fare on each route.
 
-    Taking the latest line is unaffected by order and repeats, so no line needs to be looked up.
+    A micro-batch appends its own winners to ``filed_fares``, and the view ``latest_fares`` shows
+    the one row per airline and route that wins of all. Now and then the table is cut down to those
+    rows. Taking the latest line is unaffected by order and repeats, so none is looked up.
     """
-    key = ["flight", "orgin", "dept"]
-    filing = ["batch_ts", *LINE_KEY, "price"]
-    bucket = F.pmod(F.xxhash64(*key), F.lit(FARE_BUCKETS)).cast("int")
+
+    def latest(fares: DataFrame) -> DataFrame:
+        return fares.sparkSession.sql(_LATEST_FARES, fares=fares)
 
     def write(warehouse: Warehouse, batch: DataFrame, _: str) -> None:
-        with persisted(batch.withColumn(BUCKET, bucket)) as fares:
-            buckets = _distinct_values(fares, BUCKET)
-            if warehouse.exists(LATEST_FARES_TABLE):
-                stored = warehouse.scan_table(LATEST_FARES_TABLE)
-                fares = fares.unionByName(stored.where(F.col(BUCKET).isin(buckets)))
-            latest = fares.groupBy(*key, BUCKET).agg(F.max(F.struct(*filing)).alias("latest"))
-            rows = latest.select(*key, "latest.*", BUCKET).hint("rebalance", BUCKET)
-            warehouse.replace_partitions(rows, LATEST_FARES_TABLE, BUCKET, buckets)
+        winners = ensure_table(warehouse, latest(batch), FILED_FARES_TABLE, required=False)
+        query = _LATEST_FARES.format(fares=f"{{database}}.{FILED_FARES_TABLE}")
+        if not warehouse.exists(LATEST_FARES_TABLE):
+            warehouse.define_view(LATEST_FARES_TABLE, query)
+        append_table(warehouse, winners, FILED_FARES_TABLE)
+        merge_appends(warehouse, FILED_FARES_TABLE, latest)
+
+    return target.start(fill_unknown(deliveries.where("price IS NOT NULL")), write)
+
 
-    priced = deliveries.where("price IS NOT NULL").select(*key, *filing)
-    return target.start(fill_unknown(priced), write)
+def _add_lines(warehouse: Warehouse, rows: DataFrame, table: str, required: bool = False) -> None:
+    write_lines(warehouse, rows, table, required)
+    merge_lines(warehouse, table)
 
 
-def _add_to_daily_counts(warehouse: Warehouse, load_id: str) -> None:
+def _add_to_daily_counts(warehouse: Warehouse, stored_lines: DataFrame, load_id: str) -> None:
     """Add one load's lines to their months' counts, which name the last load that they include."""
     in_load = F.col(LOAD_ID) == load_id
-    lines = warehouse.scan_table(DEPARTURE_LINES_TABLE).where(in_load)
+    lines = stored_lines.where(in_load)
     counts = lines.selectExpr("day", "orgin", "1L AS flights", "bigint(late) AS late_flights")
     counts = counts.withColumn(MONTH, F.trunc("day", "month"))
     months = _distinct_values(counts, MONTH)

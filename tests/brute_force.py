@@ -370,3 +370,74 @@ def page_rank(folder):
     flows[:, flows.sum(axis=0) == 0] = 1
     system = np.eye(size) - 0.85 * flows / flows.sum(axis=0)
     return dict(zip(nodes, np.linalg.solve(system, np.full(size, 0.15 / size))))
+
+
+def flights_files(folder):
+    """(file id, name, typed rows) of each file with the flights header; None if any is bad."""
+    verdicts = {record_id: verdict for record_id, *verdict in record_verdicts(folder)}
+    files = {name: (header, records) for name, header, records in loose_files(folder)}
+    for file_id, name, _ in sorted(stored_rows(folder, "csv_files")):
+        if name in files and files[name][0] == FLIGHTS_HEADER:
+            found = [verdicts[record_id] for record_id in files[name][1]]
+            is_sound = all(status == "ok" for status, *_ in found)
+            yield file_id, name, [row for _, *row in found] if is_sound else None
+
+
+def total(prices):
+    known = [price for price in prices if price is not None]
+    return sum(known) if known else None
+
+
+def reload_attempts(folder):
+    stored = None, None, None
+    for file_id, _, rows in flights_files(folder):
+        if rows is not None:
+            unknown = sum(row.count("unknown") for row in rows)
+            stored = len(rows), unknown, total(row[4] for row in rows)
+        for source in ("lake", "external"):
+            yield file_id, source, rows is not None, *stored
+
+
+def zipped_edition(folder):
+    """The dataset's flights as (origin, destination, price), and its airports' codes."""
+    flights = [
+        (filled(row.get("Orgin")), filled(row.get("Dept")), as_number(row.get("Price")))
+        for _, row in dataset_rows(folder, "Flights(2).csv")
+    ]
+    return flights, [filled(row.get("iata")) for _, row in dataset_rows(folder, "AirPorts.csv")]
+
+
+def totals_by_code(flights, codes):
+    """{(table, code): (rows, total price)} for the three tables of an edition."""
+    listed, prices = Counter(codes), defaultdict(list)
+    for code in codes:
+        prices["airports", code].append(None)
+    for origin, destination, price in flights:
+        prices["flights2", origin].append(price)
+        prices["fact_flights", origin] += [price] * listed[origin] * listed[destination]
+    return {key: (len(found), total(found)) for key, found in prices.items() if found}
+
+
+def flights_around_append(folder):
+    if not {"Flights(2).csv", "AirPorts.csv"} <= {name for _, name, _ in slices(folder)}:
+        return
+    flights, codes = zipped_edition(folder)
+    files = (rows or [] for _, name, rows in flights_files(folder) if is_loaded(name))
+    appended = [(row[1], row[2], row[4]) for rows in files for row in rows]
+    for stage, rows in (("loaded", flights), ("appended", flights + appended)):
+        totals = totals_by_code(rows, codes)
+        for (table, code), (count, _) in totals.items():
+            if table == "flights2":
+                yield stage, code, count, *totals.get(("fact_flights", code), (0, None))
+
+
+def editions_around_promotion(folder):
+    def code(text):
+        return "unknown" if text is None else text
+
+    flights = [(code(row[1]), code(row[2]), row[4]) for row in stored_rows(folder, "flights")]
+    old = totals_by_code(flights, [code(row[0]) for row in stored_rows(folder, "airports")])
+    new = totals_by_code(*zipped_edition(folder))
+    promoted = new if any(table == "fact_flights" for table, _ in new) else old
+    for stage, totals in (("staged", old), ("promoted", promoted), ("restored", old)):
+        yield from ((stage, *key, *figures) for key, figures in totals.items())

@@ -1,5 +1,8 @@
 """The Spark session and the data folders that the tests share."""
 
+import re
+import uuid
+
 import pytest
 from pyspark.sql import SparkSession
 
@@ -32,3 +35,51 @@ def folders(tmp_path_factory) -> dict[str, str]:
 def folder(request, folders) -> str:
     """Each data folder in turn."""
     return folders[request.param]
+
+
+@pytest.fixture
+def watch_statements(spark, monkeypatch):
+    """Call a function with every SQL statement, before it runs."""
+
+    def watch(observer):
+        run, busy = type(spark).sql, []
+
+        def observed(session, statement, *arguments, **named):
+            if not busy:
+                busy.append(statement)
+                try:
+                    observer(statement)
+                finally:
+                    busy.clear()
+            return run(session, statement, *arguments, **named)
+
+        monkeypatch.setattr(type(spark), "sql", observed)
+
+    return watch
+
+
+@pytest.fixture
+def stop_at(watch_statements):
+    """Raise an error, once, in place of the first statement that matches a pattern."""
+
+    def arm(pattern, error):
+        errors = [error]
+
+        def stop_once(statement):
+            if errors and re.search(pattern, statement):
+                raise errors.pop()
+
+        watch_statements(stop_once)
+
+    return arm
+
+
+@pytest.fixture(params=["mounted", "remote"])
+def storage_root(request, spark, tmp_path) -> str:
+    """A new folder, by its own path and by one that only Hadoop's file systems can open."""
+    if request.param == "mounted":
+        return f"{tmp_path}/some place"
+    host = uuid.uuid4().hex
+    settings = spark.sparkContext._jsc.hadoopConfiguration()
+    settings.set(f"fs.viewfs.mounttable.{host}.link./data", tmp_path.as_uri())
+    return f"viewfs://{host}/data/some place"

@@ -3,6 +3,7 @@
 import io
 import math
 import os
+import uuid
 import zipfile
 from collections.abc import Iterable, Mapping
 from pathlib import Path
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routelake.schemas import TABLES
+from routelake.sinks.warehouse import Warehouse
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -31,6 +33,10 @@ _ARROW_TYPES = {
 _QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
+class Killed(BaseException):
+    """Stands in for the death of the application, which no handler gets to clean up after."""
+
+
 def start_session(folder: Path) -> SparkSession:
     """A local session tuned for many small queries.
 
@@ -111,6 +117,17 @@ def files_of(scan: DataFrame) -> set[str]:
     return {row[0] for row in scan.select(F.input_file_name()).distinct().collect()}
 
 
+def files_under(location: str | Path, pattern: str = "*.parquet") -> dict[Path, int]:
+    """The files under a local folder, each with the time at which it was last written."""
+    found = Path(str(location).removeprefix("file:")).rglob(pattern)
+    return {file: file.stat().st_mtime_ns for file in found if file.is_file()}
+
+
+def reopened(warehouse: Warehouse) -> Warehouse:
+    """The same storage as a later command finds it, whose catalog knows none of its tables."""
+    return Warehouse.open(warehouse.spark, f"later_{uuid.uuid4().hex}", warehouse.location)
+
+
 def in_order(rows: Iterable[tuple]) -> list[tuple]:
     """Sort rows that may hold nulls, lists and floats with rounding noise."""
 

@@ -1,5 +1,7 @@
 """The commands, run in this process so that they share its session and catalog."""
 
+import uuid
+
 import pytest
 
 from routelake.cli import main
@@ -131,3 +133,31 @@ def test_query_by_name(run, spark, folders, tmp_path):
     assert run("query", "total_flights", "--data", data, "--output", output) == 0
     assert_matches_sql(spark.read.parquet(str(output)), data, dashboard_sql.TOTAL_FLIGHTS)
     assert len(catalogue.describe().splitlines()) == len(catalogue.queries())
+
+
+def test_commands_that_share_only_a_location(spark, folders, tmp_path):
+    def run(*words):
+        place = ["--database", f"command_{uuid.uuid4().hex}", "--location", tmp_path / "live"]
+        return main(list(map(str, [*place, *words])))
+
+    def staging():
+        name = f"spark_catalog.staged_{uuid.uuid4().hex}"
+        return "--staging", name, "--staging-location", tmp_path / "staged"
+
+    def flights():
+        output = tmp_path / uuid.uuid4().hex
+        assert run("report", "total_flights", "--output", output) == 0
+        return spark.read.parquet(str(output)).first()[0]
+
+    archive = tmp_path / "dataset.zip"
+    archive.write_bytes(zipped({"Flights(2).csv": FLIGHTS, "AirPorts.csv": AIRPORTS}))
+    (tmp_path / "later.csv").write_text(FLIGHTS.replace("x", "1"))
+    assert run("ingest-dataset", "--archives", archive, "--lake", tmp_path / "lake") == 0
+    assert run("append-flights", "--folder", tmp_path) == 0 and flights() == 4
+    assert run("stage-edition", "--archives", archive, "--lake", tmp_path / "b", *staging()) == 0
+    assert run("promote-edition", *staging()) == 0 and flights() == 2
+    assert run("restore-edition") == 0 and flights() == 4
+    assert run("restore-edition") == 1
+    assert run("extend-fact", "--data", folders["awkward"]) == 0 and flights() > 4
+    assert run("withdraw", *(word for n in range(1, 6) for word in ("--batch", n))) == 0
+    assert run("attach") == 0 and flights() == 4

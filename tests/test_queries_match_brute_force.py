@@ -2,7 +2,7 @@
 
 import pytest
 
-from routelake.plans import ingestion, network, streams
+from routelake.plans import ingestion, network, streams, warehouse
 from tests import brute_force
 from tests.support import assert_rows, stored_rows
 
@@ -35,6 +35,9 @@ CASES = {
     ingestion.ingest_dataset: brute_force.dataset_fact,
     ingestion.append_csv: brute_force.append_outcomes,
     ingestion.compare_editions: brute_force.edition_changes,
+    warehouse.append_after_ingest: brute_force.flights_around_append,
+    warehouse.reload_lake_table: brute_force.reload_attempts,
+    warehouse.promote_edition: brute_force.editions_around_promotion,
     streams.stream_archive_ingest: brute_force.archived_flights,
     network.route_network_components: brute_force.components,
     network.fewest_legs_from_country: fewest_legs,

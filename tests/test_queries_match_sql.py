@@ -15,6 +15,8 @@ from routelake.plans import (
     quality_sql,
     streams,
     streams_sql,
+    warehouse,
+    warehouse_sql,
 )
 from tests.support import assert_matches_sql
 
@@ -80,6 +82,8 @@ CASES = {
     streams.stream_country_dashboard: streams_sql.COUNTRY_PAIR_FARES,
     streams.stream_daily_departures: streams_sql.DAILY_DEPARTURES,
     streams.stream_latest_fare: streams_sql.LATEST_FARES,
+    warehouse.reattach_warehouse: warehouse_sql.REATTACHED_TOTALS,
+    warehouse.withdraw_deliveries: warehouse_sql.COUNTRY_PAIRS_AROUND_WITHDRAWAL,
 }
 
 

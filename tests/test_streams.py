@@ -1,22 +1,33 @@
 """Streams that get their input in pieces, out of order, and are stopped at the worst moment."""
 
 from dataclasses import dataclass, field
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from routelake.plans import streams_sql
 from routelake.schemas import TABLES
-from routelake.sinks import lines
+from routelake.sinks import appends, lines
 from routelake.sources.archives import stream_archives
 from routelake.sources.tables import read_table, stream_table
 from routelake.streaming import archives, dashboard, deliveries
 from routelake.streaming.runner import StreamTarget
 from tests import awkward, brute_force
-from tests.support import arrow_table, assert_rows, files_of, frame, run_sql, table_rows, zipped
+from tests.support import (
+    arrow_table,
+    assert_rows,
+    files_of,
+    files_under,
+    frame,
+    reopened,
+    run_sql,
+    table_rows,
+    zipped,
+)
 
 
 @dataclass(frozen=True)
@@ -162,34 +173,67 @@ def line(number, month, airline):
     return (number, 1, datetime(2025, month, 2), airline, "A", "B", 0, 9, datetime(2025, month, 1))
 
 
-@pytest.mark.parametrize(
-    ("job", "table"),
-    [
-        (deliveries.stream_daily_departures, deliveries.DAILY_DEPARTURES_TABLE),
-        (deliveries.stream_latest_fare, deliveries.LATEST_FARES_TABLE),
-    ],
-)
-def test_summary_rewrites_only_the_partition_that_a_line_falls_in(
-    spark, warehouse, tmp_path, job, table
-):
-    landing, files = tmp_path / "flight_batches.parquet", []
+@pytest.fixture
+def deliver(spark, warehouse, tmp_path):
+    """Land some lines, and let a streaming job take them in."""
+    landing = tmp_path / "flight_batches.parquet"
     landing.mkdir()
     target = StreamTarget(warehouse, str(tmp_path / "checkpoint"))
+
+    def run(job, rows, *static):
+        file = landing / f"{len(list(landing.iterdir()))}.parquet"
+        pq.write_table(arrow_table(TABLES["flight_batches"], rows), file)
+        landed = stream_table(spark, str(tmp_path), "flight_batches")
+        job(landed, *static, target).awaitTermination()
+
+    return run
+
+
+def test_summary_rewrites_only_the_partition_that_a_line_falls_in(warehouse, deliver):
+    files = []
     for rows in ([line(n, n, f"Air {n}") for n in range(1, 7)], [line(7, 1, "Air 1")]):
-        pq.write_table(
-            arrow_table(TABLES["flight_batches"], rows), landing / f"{len(rows)}.parquet"
-        )
-        job(stream_table(spark, str(tmp_path), "flight_batches"), target).awaitTermination()
-        files.append(files_of(warehouse.scan_table(table)))
+        deliver(deliveries.stream_daily_departures, rows)
+        files.append(files_of(warehouse.scan_table(deliveries.DAILY_DEPARTURES_TABLE)))
     assert len(files[0]) > 1 and len(files[0] - files[1]) == len(files[1] - files[0]) == 1
 
 
-def test_lookup_reads_only_its_own_days(spark, warehouse):
+def test_fares_written_follow_the_batch_and_are_merged_now_and_then(
+    warehouse, deliver, monkeypatch
+):
+    def written_by(keys, month):
+        before = files_under(warehouse.location)
+        deliver(deliveries.stream_latest_fare, [line(n, month, f"Air {n}") for n in range(keys)])
+        after = files_under(warehouse.location)
+        assert before.items() <= after.items()
+        return sum(file.stat().st_size for file in after.keys() - before.keys())
+
+    monkeypatch.setattr(appends, "MERGE_APPENDS", 3)
+    assert written_by(50_000, month=2) > 20 * written_by(1000, month=3)
+    written_by(2000, month=1)
+    assert warehouse.scan_table(deliveries.FILED_FARES_TABLE).count() == 50_000
+    for reader in (warehouse, reopened(warehouse)):
+        latest = reader.scan_table(deliveries.LATEST_FARES_TABLE)
+        assert_rows(latest.groupBy(F.month("batch_ts")).count(), [(2, 49_000), (3, 1000)])
+
+
+def test_a_year_gives_a_file_per_month_also_after_loads_are_merged(
+    warehouse, deliver, airports, monkeypatch
+):
+    monkeypatch.setattr(appends, "MERGE_APPENDS", 2)
+    days = [datetime(2025, 1, 1) + timedelta(day) for day in range(365)]
+    for load in (1, 2):
+        rows = [(n, load, day, "Air", "VQX", "VQX", 0, 9, day) for n, day in enumerate(days)]
+        deliver(deliveries.stream_fact_flights, rows, airports)
+        stored = warehouse.scan_table(deliveries.FACT_TABLE)
+        assert (stored.count(), len(files_of(stored))) == (365 * load, 12)
+
+
+def test_lookup_reads_only_its_own_months(spark, warehouse):
     def delivered(*rows):
         return lines.with_filed_day(frame(spark, TABLES["flight_batches"], rows), ["flight"])
 
-    lines.write_lines(warehouse, delivered(line(1, 1, "A"), line(2, 2, "A")), "t", "first")
-    (other_day,) = files_of(warehouse.scan_table("t").where("batch_id = 2"))
-    Path(other_day.removeprefix("file://")).write_text("deliberately spoilt for the test")
-    unseen = lines.new_lines(warehouse, delivered(line(1, 1, "A"), line(3, 1, "A")), "t", "second")
+    lines.write_lines(warehouse, delivered(line(1, 1, "A"), line(2, 2, "A")), "t")
+    (other_month,) = files_of(warehouse.scan_table("t").where("batch_id = 2"))
+    Path(other_month.removeprefix("file://")).write_text("deliberately spoilt for the test")
+    unseen = lines.new_lines(warehouse, delivered(line(1, 1, "A"), line(3, 1, "A")), "t")
     assert_rows(unseen.select("batch_id"), [(3,)])

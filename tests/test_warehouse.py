@@ -9,8 +9,9 @@ from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
 from routelake.sinks import appends, lake
-from routelake.sinks.warehouse import TableExistsError, Warehouse
-from tests.support import assert_rows, files_of, frame, rows_of
+from routelake.sinks.storage import Storage
+from routelake.sinks.warehouse import TABLES_FOLDER, TableExistsError, Warehouse
+from tests.support import Killed, assert_rows, files_of, files_under, frame, reopened, rows_of
 
 
 def numbers(spark, *values):
@@ -24,8 +25,11 @@ def failing(spark):
 
 
 def table_folder(warehouse, table):
-    database = warehouse.spark.catalog.getDatabase(warehouse.database)
-    return Path(database.locationUri.removeprefix("file:")) / table
+    return Path(warehouse.location.removeprefix("file:"), TABLES_FOLDER, table)
+
+
+def current_folder(warehouse, table):
+    return Path(warehouse.describe(table).folder.removeprefix("file:"))
 
 
 def fails_until(spark, markers, attempts):
@@ -70,7 +74,7 @@ def test_external_table_is_replaced_without_touching_files(spark, warehouse, tmp
     warehouse.register_external("2025", second)
     assert warehouse.scan_table("2025").columns == ["a"]
     assert_rows(lake.read_lake(spark, str(tmp_path), "_first {1}"), [(1,)])
-    assert not table_folder(warehouse, "2025").exists()
+    assert not files_under(warehouse.location)
     with pytest.raises(AnalysisException):
         warehouse.register_external("2025", str(tmp_path / "absent"))
     assert_rows(warehouse.scan_table("2025"), [("x",)])
@@ -86,8 +90,7 @@ def test_external_table_never_replaces_a_managed_one(spark, warehouse, tmp_path)
 def test_snapshot_stays_until_it_is_refreshed(spark, warehouse, tmp_path):
     warehouse.register_external("source", lake.write_lake(numbers(spark, 1), str(tmp_path), "t"))
     warehouse.materialize_table("source", "Copy")
-    version = warehouse.qualified(warehouse.current_version("copy"))
-    assert spark.catalog.getTable(version).tableType == "MANAGED"
+    assert spark.catalog.getTable(warehouse.qualified("copy")).tableType == "MANAGED"
     lake.write_lake(numbers(spark, 2, 2), str(tmp_path), "t")
     assert_rows(warehouse.scan_table("Copy"), [(1,)])
     warehouse.materialize_table("source", "Copy")
@@ -105,27 +108,6 @@ def test_failed_replacement_keeps_the_old_table(spark, warehouse):
     assert warehouse.table_names() == ["t"]
 
 
-@pytest.fixture
-def watch_statements(spark, monkeypatch):
-    """Call a function with every SQL statement, before it runs."""
-
-    def watch(observer):
-        run, busy = type(spark).sql, []
-
-        def observed(session, statement, *arguments, **named):
-            if not busy:
-                busy.append(statement)
-                try:
-                    observer(statement)
-                finally:
-                    busy.clear()
-            return run(session, statement, *arguments, **named)
-
-        monkeypatch.setattr(type(spark), "sql", observed)
-
-    return watch
-
-
 def test_reader_finds_old_or_new_rows_at_every_step_of_a_swap(spark, warehouse, watch_statements):
     warehouse.create_table(numbers(spark, 0), "t")
     warehouse.replace_table(numbers(spark, 1), "t")
@@ -148,30 +130,91 @@ def test_reading_runs_no_definition_statement(spark, warehouse, watch_statements
     assert warehouse.exists("t") and not warehouse.exists("absent")
     assert warehouse.scan_table("t").count() == 1
     assert warehouse.table_property("t", "absent") is None
+    assert warehouse.describe("t").kind == "MANAGED"
     assert warehouse.table_names() == ["t"]
     assert {statement.split()[0] for statement in statements} == {"SHOW", "DESCRIBE"}
 
 
-@pytest.mark.parametrize(("stop_at", "found"), [("ALTER VIEW", 1), ("DROP TABLE", 2)])
+@pytest.mark.parametrize(("error", "later"), [(OSError, 1), (Killed, 2)])
 def test_replacement_stopped_during_its_swap_is_tidied_by_the_next(
-    spark, warehouse, watch_statements, stop_at, found
+    spark, warehouse, stop_at, error, later
 ):
     warehouse.create_table(numbers(spark, 0), "t")
     warehouse.replace_table(numbers(spark, 1), "t")
-    stops = [OSError("stop staged by the test")]
+    stop_at("SET LOCATION", error("stop staged by the test"))
+    with pytest.raises(error):
+        warehouse.replace_table(numbers(spark, 2), "t")
+    assert_rows(warehouse.scan_table("t"), [(1,)])
+    assert_rows(reopened(warehouse).scan_table("t"), [(later,)])
+    for n in (3, 4, 5):
+        warehouse.replace_table(numbers(spark, n), "t")
+        assert_rows(warehouse.scan_table("t"), [(n,)])
+    assert warehouse.table_names() == ["t"]
+    assert len({file.parent for file in files_under(warehouse.location)}) == later + 1
+
+
+def test_replaced_table_takes_appends_from_the_library_and_from_sql(spark, warehouse):
+    warehouse.create_table(frame(spark, "old string", [("x",)]), "t")
+    warehouse.replace_table(numbers(spark, 1), "t")
+    appends.append_table(warehouse, numbers(spark, 2), "t")
+    spark.sql(f"INSERT INTO {warehouse.qualified('t')} VALUES (3)")
+    numbers(spark, 4).write.mode("append").saveAsTable(warehouse.qualified("t"))
+    assert_rows(spark.sql(f"SELECT * FROM {warehouse.qualified('t')}"), [(1,), (2,), (3,), (4,)])
+    for n in (5, 6):
+        warehouse.replace_table(numbers(spark, n), "t")
+        assert_rows(warehouse.scan_table("t"), [(n,)])
 
-    def stop_once(statement):
-        if statement.startswith(stop_at) and stops:
-            raise stops.pop()
 
-    watch_statements(stop_once)
-    with pytest.raises(OSError):
-        warehouse.replace_table(numbers(spark, 2), "t")
-    assert_rows(warehouse.scan_table("t"), [(found,)])
+def test_replacement_may_reorder_retype_and_rename_columns(spark, warehouse):
+    versions = ["1 AS a, 'x' AS b", "'x' AS b, 1 AS a", "2.5D AS B, array(1) AS `a.1`, 1L AS Type"]
+    for columns in versions:
+        rows = spark.sql(f"SELECT {columns}")
+        warehouse.replace_table(rows, "t")
+        assert warehouse.scan_table("t").dtypes == rows.dtypes
+        assert_rows(warehouse.scan_table("t"), rows_of(rows))
+
+
+def test_table_of_another_tool_can_be_appended_to_and_replaced(spark, warehouse):
+    numbers(spark, 1).write.saveAsTable(warehouse.qualified("t"))
+    appends.append_table(warehouse, numbers(spark, 2), "t")
+    assert_rows(warehouse.scan_table("t"), [(1,), (2,)])
     warehouse.replace_table(numbers(spark, 3), "t")
-    assert_rows(warehouse.scan_table("t"), [(3,)])
-    assert warehouse.table_names() == ["t"]
-    assert len(list(table_folder(warehouse, "").iterdir())) == 2
+    appends.append_table(warehouse, numbers(spark, 4), "t")
+    assert_rows(warehouse.scan_table("t"), [(3,), (4,)])
+
+
+def test_append_and_its_properties_show_together_or_not_at_all(spark, warehouse, monkeypatch):
+    warehouse.replace_table(numbers(spark, 1), "t", {"up_to": 1})
+
+    def die(*_):
+        raise Killed
+
+    with monkeypatch.context() as patch, pytest.raises(Killed):
+        rename = Storage.rename
+        patch.setattr(Storage, "remove_own", die)
+        patch.setattr(Storage, "rename", lambda *to: (die if "append-" in to[2] else rename)(*to))
+        warehouse.append(numbers(spark, 2).repartition(3), "t", {"up_to": 2})
+    with pytest.raises(PySparkException):
+        warehouse.append(failing(spark), "t", {"up_to": 2})
+    assert warehouse.table_property("t", "up_to") == 1
+    warehouse.append(numbers(spark, 3), "t", {"up_to": 3})
+    assert reopened(warehouse).table_property("t", "up_to") == 3
+    assert_rows(warehouse.scan_table("t"), [(1,), (3,)])
+
+
+def test_appends_are_merged_only_once_they_have_doubled_the_table(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(appends, "MERGE_APPENDS", 2)
+
+    def append_and_merge(rows):
+        noise = spark.range(rows, numPartitions=1).selectExpr("xxhash64(id, rand()) AS n")
+        appends.append_table(warehouse, appends.ensure_table(warehouse, noise, "t"), "t")
+        return appends.merge_appends(warehouse, "t", lambda rows: rows.coalesce(1))
+
+    merged = [append_and_merge(rows) for rows in (5000, 5000, 10, 10, 11_000)]
+    assert merged == [False, True, False, False, True]
+    assert warehouse.scan_table("t").count() == 21_020
+    assert len(files_of(warehouse.scan_table("t"))) == 1
+    assert appends.required_columns(warehouse, "t") == ["n"]
 
 
 def test_partitions_are_switched_whole_and_others_keep_their_files(
@@ -207,6 +250,18 @@ def test_view_replaces_an_earlier_one(spark, warehouse):
     assert_rows(spark.sql("SELECT * FROM shown"), [(2,)])
 
 
+def test_view_shows_the_current_rows_and_columns(spark, warehouse):
+    warehouse.create_table(numbers(spark, 0), "t")
+    warehouse.register_view("t", "current")
+    for n in (1, 2, 3):
+        warehouse.replace_table(numbers(spark, n), "t")
+        assert_rows(spark.sql("SELECT * FROM current"), [(n,)])
+    appends.append_table(warehouse, numbers(spark, 4), "t")
+    assert_rows(spark.sql("SELECT * FROM current"), [(3,), (4,)])
+    warehouse.replace_table(frame(spark, "a string, b string", [("x", "y")]), "T")
+    assert_rows(spark.sql("SELECT * FROM current"), [("x", "y")])
+
+
 def test_first_schema_stays_and_appends_match_by_name(spark, warehouse):
     rows = frame(spark, "a string, b string, price double", [("x", "y", 1.5)])
     assert appends.ensure_table(warehouse, rows, "t") is rows
@@ -234,19 +289,23 @@ def test_appends_are_written_in_chunks(spark, warehouse):
     assert sorted(row["count"] for row in per_file.collect()) == [5, 10, 10]
 
 
-def test_append_ignores_task_output_left_by_a_killed_application(spark, warehouse):
-    appends.append_table(warehouse, appends.ensure_table(warehouse, numbers(spark, 1), "t"), "t")
-    folder = table_folder(warehouse, "t")
-    leftover = folder / "_temporary" / "0" / "task_1_0001_m_000000"
+@pytest.mark.parametrize("partition_by", [[], ["k"]])
+def test_append_ignores_task_output_left_by_a_killed_application(spark, warehouse, partition_by):
+    first, second = (frame(spark, "n bigint, k int", [(n, 0)]) for n in (1, 2))
+    appends.ensure_table(warehouse, first, "t", partition_by=partition_by)
+    appends.append_table(warehouse, first, "t")
+    folder = current_folder(warehouse, "t")
+    written = max(files_under(folder), key=lambda file: file.stat().st_size)
+    leftover = folder / "_temporary" / "0" / "task_1_0001_m_000000" / "k=0"
     leftover.mkdir(parents=True)
-    shutil.copy(next(folder.glob("*.parquet")), leftover / "part-left-over.parquet")
-    appends.append_table(warehouse, numbers(spark, 2), "t")
-    assert_rows(warehouse.scan_table("t"), [(1,), (2,)])
+    shutil.copy(written, leftover / "part-left-over.parquet")
+    appends.append_table(warehouse, second, "t")
+    assert_rows(warehouse.scan_table("t"), [(1, 0), (2, 0)])
 
 
 def test_load_written_again_replaces_only_itself(spark, warehouse):
     for load_id, value in [("a", 1), ("b", 2), ("b", 3)]:
         appends.write_load(warehouse, numbers(spark, value), "t", load_id)
-    folder = table_folder(warehouse, "t")
+    folder = current_folder(warehouse, "t")
     shutil.copytree(folder / "load_id=a", folder / "load_id=never_published")
     assert_rows(warehouse.scan_table("t"), [(1, "a"), (3, "b")])
