@@ -17,7 +17,7 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routelake.llm.arrays import offsets_of
@@ -28,7 +28,7 @@ FAN_OUT = 256
 BLOCKS_PER_SHARD = 3
 
 # A reply names the same two parties as its question. A shard's note has no asker.
-_PACKETS = "asker bigint, owner bigint, packet binary"
+PACKETS = "asker bigint, owner bigint, packet binary"
 
 
 @dataclass(frozen=True)
@@ -115,19 +115,8 @@ def exchange(
     ``tallies`` has each ``block`` and its packed ``tally``, and must give the same rows whenever it
     is read. Answers that are read only once need not be kept in a table of their own.
     """
-    cores = tallies.sparkSession.sparkContext.defaultParallelism
-    routes = _Routes.to(max(cores, -(-blocks // BLOCKS_PER_SHARD)))
-    questions = [routes.ask(tallies)]
-    for level in range(1, routes.levels):
-        questions[-1] = store(questions[-1])
-        questions.append(routes.relay(questions[-1], level))
-    answered = routes.answer(questions.pop(), answerer)
-    if keep_answers:
-        answered = store(answered)
-    replies = answered.where("asker IS NOT NULL")
-    while questions:
-        replies = store(routes.relay_back(questions.pop(), replies))
-    return Answers(replies, answered.where("asker IS NULL"))
+    routes = Routes.among(tallies.sparkSession, blocks)
+    return routes.deliver(routes.ask(tallies), answerer, store, keep_answers)
 
 
 def read_answers(packets: Sequence[bytes] | None) -> Values | None:
@@ -136,7 +125,7 @@ def read_answers(packets: Sequence[bytes] | None) -> Values | None:
 
 
 @dataclass(frozen=True)
-class _Routes:
+class Routes:
     """Who asks whom. Each level has ``fan ** levels`` owners, and those of the last are the shards.
 
     An owner serves one range of hashes for one group of askers. From level to level, the ranges
@@ -148,51 +137,75 @@ class _Routes:
     schema: pa.Schema
 
     @classmethod
-    def to(cls, shards: int) -> "_Routes":
+    def among(cls, spark: SparkSession, blocks: int) -> "Routes":
+        """The fewest levels that reach enough shards for so many blocks."""
+        shards = max(spark.sparkContext.defaultParallelism, -(-blocks // BLOCKS_PER_SHARD))
         levels = next(levels for levels in count(1) if FAN_OUT**levels >= shards)
         fan = next(fan for fan in count(1) if fan**levels >= shards)
-        return cls(fan, levels, arrow_schema(_PACKETS))
+        return cls(fan, levels, arrow_schema(PACKETS))
+
+    def questions(self, asker: int, level: int, tally: Tally) -> pa.RecordBatch:
+        """The packets of a block, which is on level 0, or of a relay."""
+        groups = self.fan ** (self.levels - level - 1)
+        group = (asker if level else xxhash.xxh3_64_intdigest(b"%d" % asker)) % groups
+        ranges = ((_hashes(tally.keys) >> 32) * np.uint64(self.fan ** (level + 1))) >> 32
+        asked, sizes = np.unique(ranges.astype(np.int64), return_counts=True)
+        cuts = offsets_of(sizes).tolist()
+        packets = [tally.packed(slice(start, end)) for start, end in zip(cuts, cuts[1:])]
+        return record_batch([[asker] * len(asked), asked * groups + group, packets], self.schema)
 
     def ask(self, tallies: DataFrame) -> DataFrame:
+        """The ``questions`` of stored tallies."""
+
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for block, tally in zip(batch["block"].to_pylist(), batch["tally"]):
                     yield self.questions(block, 0, Tally(*unpack(tally.as_py())))
 
-        return tallies.select("block", "tally").mapInArrow(run, _PACKETS)
-
-    def relay(self, questions: DataFrame, level: int) -> DataFrame:
+        return tallies.select("block", "tally").mapInArrow(run, PACKETS)
+
+    def deliver(
+        self,
+        asked: DataFrame,
+        answerer: Answerer,
+        store: Callable[[DataFrame], DataFrame],
+        keep_answers: bool = True,
+    ) -> Answers:
+        """Take the blocks' ``questions`` to the shards, and their answers back."""
+        relayed = []
+        for level in range(1, self.levels):
+            relayed.append(store(asked))
+            asked = self._relay(relayed[-1], level)
+        answered = self._answer(asked, answerer)
+        if keep_answers:
+            answered = store(answered)
+        replies = answered.where("asker IS NOT NULL")
+        for questions in reversed(relayed):
+            replies = store(self._relay_back(questions, replies))
+        return Answers(replies, answered.where("asker IS NULL"))
+
+    def _relay(self, questions: DataFrame, level: int) -> DataFrame:
         def run(asked: pa.Table) -> pa.Table:
             owner, tally = asked["owner"][0].as_py(), _Merged(asked).tally
             return pa.Table.from_batches([self.questions(owner, level, tally)])
 
-        return questions.groupBy("owner").applyInArrow(run, _PACKETS)
+        return questions.groupBy("owner").applyInArrow(run, PACKETS)
 
-    def answer(self, questions: DataFrame, answerer: Answerer) -> DataFrame:
+    def _answer(self, questions: DataFrame, answerer: Answerer) -> DataFrame:
         def run(asked: pa.Table) -> pa.Table:
             merged, shard = _Merged(asked), asked["owner"][0].as_py()
             answers, notes = answerer(merged.tally, shard, self.fan**self.levels)
             note = table([[None], [shard], [pack(*notes)]], self.schema)
             return pa.concat_tables([table(merged.replies(answers), self.schema), note])
 
-        return questions.groupBy("owner").applyInArrow(run, _PACKETS)
+        return questions.groupBy("owner").applyInArrow(run, PACKETS)
 
-    def relay_back(self, questions: DataFrame, replies: DataFrame) -> DataFrame:
+    def _relay_back(self, questions: DataFrame, replies: DataFrame) -> DataFrame:
         def run(asked: pa.Table, received: pa.Table) -> pa.Table:
             return table(_Merged(asked).replies(_received(received)), self.schema)
 
         both = questions.groupBy("owner").cogroup(replies.groupBy("asker"))
-        return both.applyInArrow(run, _PACKETS)
-
-    def questions(self, asker: int, level: int, tally: Tally) -> pa.RecordBatch:
-        """The packets of a block, which is on level 0, or of a relay."""
-        groups = self.fan ** (self.levels - level - 1)
-        group = (asker if level else xxhash.xxh3_64_intdigest(b"%d" % asker)) % groups
-        ranges = ((_hashes(tally.keys) >> 32) * np.uint64(self.fan ** (level + 1))) >> 32
-        asked, sizes = np.unique(ranges.astype(np.int64), return_counts=True)
-        cuts = offsets_of(sizes).tolist()
-        packets = [tally.packed(slice(start, end)) for start, end in zip(cuts, cuts[1:])]
-        return record_batch([[asker] * len(asked), asked * groups + group, packets], self.schema)
+        return both.applyInArrow(run, PACKETS)
 
 
 class _Merged:

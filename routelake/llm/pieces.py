@@ -4,8 +4,8 @@ A chunk is a word with the whitespace markers before it. No piece runs from one
 next, so a chunk has the same ids wherever it stands. Each block of documents is reduced to its
 distinct chunks and to which of them stands at each position. The chunks of all blocks meet in one
 table, sharded over the cluster, where each is segmented once. The ids are then joined back to the
-blocks and laid out by position. No text is shuffled, and a word that is in every document is one
-entry per block.
+blocks and laid out by position. Neither texts nor positions are shuffled, and a word that is in
+every document is one entry per block.
 """
 
 from array import array
@@ -17,8 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from routelake.llm.arrays import binary_array, flat_bytes, flat_lists, offsets_of
-from routelake.llm.exchange import Tally, exchange
+from routelake.llm.arrays import binary_array, chunks, flat_bytes, flat_lists, offsets_of
+from routelake.llm.exchange import Tally, exchange, read_answers
 from routelake.llm.packets import pack, unpack
 from routelake.llm.piece_model import MARKER, PieceModel
 from routelake.llm.tasks import arrow_schema, batch_bytes, read_batch, record_batch, text_slices
@@ -26,49 +26,42 @@ from routelake.llm.workspace import store
 
 BLOCK_BYTES = 16 << 20
 
+# A block's ids are laid out for about this many words at a time.
+_SLICE_WORDS = 1 << 17
+
 _BLOCKS = "others binary, layout binary, tally binary"
 
 
-def encode_pieces(documents: DataFrame, model: PieceModel) -> DataFrame:
+def encode_pieces(documents: DataFrame, model: PieceModel, round_trip: bool = False) -> DataFrame:
     """Replace ``text`` by its ``token_ids``, as the sentencepiece library gives them.
 
-    No begin or end id is added. A null or empty text has no ids, and bytes that are no UTF-8 count
-    as U+FFFD. Every row, repeated or not, gives one row with its other columns, of which one named
-    ``token_ids`` is replaced; an empty table gives none. A text of any length is encoded whole, in
-    one task.
+    ``round_trip`` adds what those ids decode to, as ``decoded``. No begin or end id is added.
+
+    A null or empty text has no ids, and bytes that are no UTF-8 count as U+FFFD. Every row,
+    repeated or not, gives one row with its other columns, except any that the new ones replace; an
+    empty table gives none. A text of any length is encoded whole, in one task.
     """
-    texts = documents.drop("token_ids").withColumn("text", F.make_valid_utf8("text"))
-    schema, limit, dummy_prefix = arrow_schema(_BLOCKS), BLOCK_BYTES, model.dummy_prefix
-    id_type = "H" if len(model.surfaces) <= 1 << 16 else "I"
-
-    def reduce_to_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, limit):
-            chunks, per_text = _chunks(batch["text"], dummy_prefix)
-            tally, places = Tally.of(chunks)
-            # Naming the commonest chunks by the smallest numbers makes the layout compress.
-            names = np.argsort(_commonest_first(tally.counts))
-            layout = pack(per_text, tally.counts, names[places])
-            others = batch_bytes(batch.drop_columns("text"))
-            yield record_batch([[others], [layout], [tally.packed()]], schema)
+    added = {"token_ids": "array<int>"} | ({"decoded": "string"} if round_trip else {})
+    texts = documents.drop(*added).withColumn("text", F.make_valid_utf8("text"))
+    encoded = texts.drop("text").withColumns({c: F.lit(None).cast(t) for c, t in added.items()})
+    schema, id_type = arrow_schema(encoded.schema.toDDL()), np.min_scalar_type(len(model.surfaces))
 
     def segment(tally: Tally, shard: int, shards: int) -> tuple[pa.Array, list]:
-        ids = (array(id_type, model.segment(chunk.decode())) for chunk in tally.keys.to_pylist())
-        return pa.array(map(array.tobytes, ids), pa.large_binary()), []
-
-    def lay_out(block: dict, ids: pa.Array | None) -> list[pa.Array]:
-        per_text, counts, names = unpack(block["layout"])
-        ids = pa.array([], pa.large_binary()) if ids is None else ids
-        offsets, data = flat_bytes(ids.take(_commonest_first(counts)).take(names))
-        tokens = data.view(id_type)
-        ends = offsets[offsets_of(per_text)] // tokens.itemsize
-        token_ids = pa.ListArray.from_arrays(ends, tokens.astype(np.int32))
-        return [*read_batch(block["others"]).columns, token_ids]
-
-    blocks = texts.mapInArrow(reduce_to_chunks, _BLOCKS)
-    blocks = store(blocks.withColumn("block", F.monotonically_increasing_id()))
+        ids = (model.segment(chunk.decode()) for chunk in tally.keys.to_pylist())
+        return pa.array((array(id_type.char, own).tobytes() for own in ids), pa.large_binary()), []
+
+    def lay_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
+            others, layout, packets = (column[0].as_py() for column in block.columns)
+            others = read_batch(others)
+            for rows, token_ids in _by_position(layout, read_answers(packets), id_type):
+                decoded = [_decoded(token_ids, model)] if round_trip else []
+                yield record_batch([*others[rows].columns, token_ids, *decoded], schema)
+
+    blocks = store(_blocks(texts, model.dummy_prefix), bucket_by="block")
     chunk_ids = exchange(blocks, blocks.count(), segment, store, keep_answers=False)
-    encoded = texts.drop("text").withColumn("token_ids", F.lit(None).cast("array<int>"))
-    return chunk_ids.map(blocks.drop("tally"), lay_out, encoded.schema.toDDL())
+    joined = blocks.join(chunk_ids.by_block("ids").hint("merge"), "block", "left")
+    return joined.select("others", "layout", "ids").mapInArrow(lay_out, encoded.schema)
 
 
 def decode_pieces(token_ids: Column, model: PieceModel) -> Column:
@@ -79,16 +72,51 @@ def decode_pieces(token_ids: Column, model: PieceModel) -> Column:
 
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
-        offsets, ids = flat_lists(lists)
-        ids = ids.fill_null(-1).to_numpy()
-        if not 0 <= ids.min(initial=0) <= ids.max(initial=0) < len(model.surfaces):
-            raise ValueError(f"token ids must be from 0 to {len(model.surfaces) - 1}")
-        texts = (model.decode(ids[start:end]) for start, end in zip(offsets, offsets[1:]))
-        return pa.array(texts, pa.string())
+        return _decoded(lists, model)
 
     return decode(token_ids)
 
 
+def _blocks(texts: DataFrame, dummy_prefix: bool) -> DataFrame:
+    """Each block's other columns, its distinct chunks, and which of them stands where."""
+    schema, limit = arrow_schema(_BLOCKS), BLOCK_BYTES
+
+    def reduced(batch: pa.RecordBatch) -> pa.RecordBatch:
+        found, per_text = _chunks(batch["text"], dummy_prefix)
+        tally, places = Tally.of(found)
+        # Naming the commonest chunks by the smallest numbers makes the layout compress.
+        names = np.argsort(_commonest_first(tally.counts))
+        layout = pack(per_text, tally.counts, names[places])
+        uncounted = Tally(tally.keys, np.zeros_like(tally.counts))
+        others = batch_bytes(batch.drop_columns("text"))
+        return record_batch([[others], [layout], [uncounted.packed()]], schema)
+
+    blocks = texts.mapInArrow(lambda batches: map(reduced, text_slices(batches, limit)), _BLOCKS)
+    return blocks.withColumn("block", F.monotonically_increasing_id())
+
+
+def _by_position(
+    layout: bytes, ids: pa.Array | None, id_type: np.dtype
+) -> Iterator[tuple[slice, pa.Array]]:
+    """Runs of a block's rows with their token ids, from the ids of its distinct chunks."""
+    per_text, counts, names = unpack(layout)
+    ids = pa.array([], pa.large_binary()) if ids is None else ids.take(_commonest_first(counts))
+    first = offsets_of(per_text)
+    for rows in chunks(per_text + 1, _SLICE_WORDS):
+        offsets, data = flat_bytes(ids.take(names[first[rows.start] : first[rows.stop]]))
+        ends = offsets[offsets_of(per_text[rows])] // id_type.itemsize
+        yield rows, pa.ListArray.from_arrays(ends, data.view(id_type).astype(np.int32))
+
+
+def _decoded(lists: pa.Array, model: PieceModel) -> pa.Array:
+    offsets, ids = flat_lists(lists)
+    ids = ids.fill_null(-1).to_numpy()
+    if not 0 <= ids.min(initial=0) <= ids.max(initial=0) < len(model.surfaces):
+        raise ValueError(f"token ids must be from 0 to {len(model.surfaces) - 1}")
+    texts = (model.decode(ids[start:end]) for start, end in zip(offsets, offsets[1:]))
+    return pa.array(texts, pa.string())
+
+
 def _chunks(texts: pa.Array, dummy_prefix: bool) -> tuple[pa.Array, np.ndarray]:
     """All texts' chunks in order, with a space for each marker, and how many each text has."""
     texts = pc.replace_substring(texts.cast(pa.large_binary()), MARKER, " ")

@@ -13,7 +13,7 @@ from routelake.llm.language_model import score_texts
 from routelake.llm.mixing import Mixture, mix_sources
 from routelake.llm.neighbours import PermutationIndex
 from routelake.llm.piece_model import PieceModel
-from routelake.llm.pieces import decode_pieces, encode_pieces
+from routelake.llm.pieces import encode_pieces
 from routelake.llm.resampling import resample
 from routelake.llm.secrets import find_secrets
 from routelake.llm.substrings import remove_repeats
@@ -118,13 +118,12 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and give digests of the ids and of the decoded text."""
-    model, ids = PieceModel.load(recipes.PIECE_MODEL), F.col("token_ids")
-    encoded = encode_pieces(read(spark, data_dir, "documents").select("doc_id", "text"), model)
-    return encoded.select(
+    texts, ids = read(spark, data_dir, "documents").select("doc_id", "text"), F.col("token_ids")
+    return encode_pieces(texts, PieceModel.load(recipes.PIECE_MODEL), round_trip=True).select(
         "doc_id",
         F.size(ids).cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(ids.cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(decode_pieces(ids, model), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -1,5 +1,6 @@
 """Intermediate tables on shared storage, which outlive any executor."""
 
+import uuid
 from types import TracebackType
 from typing import Self
 
@@ -22,10 +23,15 @@ _PARQUET_OPTIONS = {
     "parquet.page.size.row.check.min": "1",
 }
 
+_BUCKET_LIMITS = ("shuffle.partitions", "sources.bucketing.maxBuckets")
 
-def store(rows: DataFrame) -> DataFrame:
-    """Write rows under ``spark.checkpoint.dir`` for good, and return a scan of them."""
-    return _write(rows, fresh_folder(rows.sparkSession, "rows"))
+
+def store(rows: DataFrame, bucket_by: str | None = None) -> DataFrame:
+    """Write rows under ``spark.checkpoint.dir`` for good, and return a scan of them.
+
+    A join or grouping on the column ``bucket_by`` then needs no shuffle of these rows.
+    """
+    return _write(rows, fresh_folder(rows.sparkSession, "rows"), bucket_by)
 
 
 class Workspace:
@@ -34,12 +40,17 @@ class Workspace:
     def __init__(self, spark: SparkSession):
         self._spark = spark
         self._folder = fresh_folder(spark, "work")
-        self._tables = 0
+        self._tables: list[DataFrame] = []
 
-    def store(self, rows: DataFrame) -> DataFrame:
+    def store(self, rows: DataFrame, bucket_by: str | None = None) -> DataFrame:
         """Write rows and return a scan of them, which is valid until the block ends."""
-        self._tables += 1
-        return _write(rows, f"{self._folder}/{self._tables}")
+        self._tables.append(_write(rows, f"{self._folder}/{len(self._tables)}", bucket_by))
+        return self._tables[-1]
+
+    def discard(self, scan: DataFrame) -> None:
+        """Remove one of this workspace's tables before the block ends."""
+        number = next(number for number, table in enumerate(self._tables) if table is scan)
+        self._remove(f"{self._folder}/{number}")
 
     def __enter__(self) -> Self:
         return self
@@ -47,12 +58,24 @@ class Workspace:
     def __exit__(
         self, kind: type | None, error: BaseException | None, trace: TracebackType | None
     ) -> None:
+        self._remove(self._folder)
+
+    def _remove(self, own_folder: str) -> None:
         context = self._spark.sparkContext
-        folder = context._jvm.org.apache.hadoop.fs.Path(self._folder)
+        folder = context._jvm.org.apache.hadoop.fs.Path(own_folder)
         folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
 
 
-def _write(rows: DataFrame, folder: str) -> DataFrame:
-    with defaults(rows.sparkSession, _WRITE_SETTINGS):
-        rows.write.options(**_PARQUET_OPTIONS).parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+def _write(rows: DataFrame, folder: str, bucket_by: str | None) -> DataFrame:
+    spark, writer = rows.sparkSession, rows.write.options(**_PARQUET_OPTIONS)
+    with defaults(spark, _WRITE_SETTINGS):
+        if bucket_by is None:
+            writer.parquet(folder)
+            return spark.read.schema(rows.schema).parquet(folder)
+        # Only the catalog can tell Spark of buckets. The scan and the files outlast the entry.
+        name = f"rows_{uuid.uuid4().hex}"
+        buckets = min(int(spark.conf.get(f"spark.sql.{limit}")) for limit in _BUCKET_LIMITS)
+        writer.bucketBy(buckets, bucket_by).saveAsTable(name, "parquet", path=folder)
+    scan = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return scan

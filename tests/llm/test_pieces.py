@@ -31,10 +31,11 @@ def library():
 
 
 def assert_round_trip(spark, rows, model, library):
-    encoded = encode_pieces(table(spark, TEXTS, rows), model)
-    found = encoded.select("doc_id", "block", "token_ids", decode_pieces("token_ids", model))
+    encoded = encode_pieces(table(spark, TEXTS, rows), model, round_trip=True)
+    agrees = decode_pieces("token_ids", model) == F.col("decoded")
+    found = encoded.select("doc_id", "block", "token_ids", "decoded", agrees)
     ids = [(doc_id, library.encode(text or "")) for doc_id, text in rows]
-    assert_rows(found, [(doc_id, "extra", own, library.decode(own)) for doc_id, own in ids])
+    assert_rows(found, [(doc_id, "extra", own, library.decode(own), True) for doc_id, own in ids])
 
 
 def test_odd_and_repeated_texts(spark, small_blocks, model, library):
