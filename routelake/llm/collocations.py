@@ -8,7 +8,7 @@ each length in turn, the stored relation is
 2. semi-joined with the groups that are frequent, and
 3. merge-joined with itself on the same piece and the adjacent position, which gives the next one.
 
-The relation is stored in blocks of whole documents, so the merge-join needs no shuffle or sort,
+The relation is stored in buckets of blocks of whole documents, so it is never shuffled or sorted,
 and a block sends each of its groups once however often it occurs. A frequent phrase gets an id, and
 a longer one is known by the ids of its head and tail, the two phrases that are one word shorter.
 Nothing is told apart by hash, so all counts are exact.
@@ -21,16 +21,16 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routelake.llm.arrays import binary_array, flat_bytes, offsets_of
 from routelake.llm.exchange import Answers, Tally, exchange
 from routelake.llm.packets import pack, unpack
+from routelake.llm.ranking import with_rank
 from routelake.llm.tasks import arrow_schema, record_batch, text_slices
 from routelake.llm.words import byte_class, lower_case, runs
 from routelake.llm.workspace import Workspace, store
-from routelake.settings import defaults
 
 BLOCK_BYTES = 8 << 20
 UNDETERMINED = "und"
@@ -89,13 +89,14 @@ def mine_collocations(
 
     cut = F.array_min(F.transform(F.sequence(F.lit(1), F.col("words") - 1), _cut))
     scored = candidates.withColumn("cut", cut).select("lang", "phrase", "a", "n", "cut.*")
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    best = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
-    columns = ("lang", "bigint(rank) AS rank", "phrase", "a", "l", "r", "n", "score")
-    # Up to this limit, each task keeps only its own best before a language's rows are gathered.
-    limit = {"spark.sql.optimizer.windowGroupLimitThreshold": str(top)}
-    with defaults(documents.sparkSession, limit):
-        return store(best.selectExpr(*columns))
+    with Workspace(documents.sparkSession) as workspace:
+        # One order over all languages keeps a large language from being one task's work.
+        order = "lang", F.desc("score"), F.desc("a"), "phrase"
+        ranked = with_rank(workspace.store(scored), workspace, *order)
+        before = ranked.groupBy("lang").agg((F.min("rank") - 1).alias("before"))
+        ranked = ranked.join(before, "lang").withColumn("rank", F.expr("rank - before"))
+        best = ranked.where(F.col("rank") <= top)
+        return store(best.select("lang", "rank", "phrase", "a", "l", "r", "n", "score"))
 
 
 def frequent_phrases(documents: DataFrame, min_count: int, max_words: int) -> DataFrame:
@@ -113,7 +114,7 @@ def frequent_phrases(documents: DataFrame, min_count: int, max_words: int) -> Da
     if min_count < 1 or max_words < 1:
         raise ValueError("min_count and max_words must be at least 1")
     with Workspace(documents.sparkSession) as workspace:
-        relation, levels = workspace.store(_word_occurrences(documents)), []
+        relation, levels = workspace.store(_word_occurrences(documents), "block"), []
         blocks = relation.count()
         for words in range(1, max_words + 1):
             ids = _count_groups(relation, blocks, min_count, words, max_words, workspace)
@@ -121,7 +122,8 @@ def frequent_phrases(documents: DataFrame, min_count: int, max_words: int) -> Da
             phrases = _longer_phrases(groups, levels[-1]) if levels else _single_words(groups)
             levels.append(workspace.store(phrases))
             if words < max_words:
-                relation = workspace.store(_extended(relation, ids))
+                shorter, relation = relation, workspace.store(_extended(relation, ids), "block")
+                workspace.discard(shorter)
         return store(reduce(DataFrame.unionByName, levels))
 
 

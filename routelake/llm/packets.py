@@ -12,10 +12,13 @@ from routelake.llm.arrays import binary_array, flat_bytes, offsets_of
 # 64-bit integers, or byte strings without nulls.
 Values = np.ndarray | pa.Array
 
-# Before each column: its form, the bytes that its largest number needs, and its length.
+# Before each column: its form, the bytes that each of its numbers takes, and its length.
 _HEADER = "<BBI"
 _HEADER_BYTES = struct.calcsize(_HEADER)
-_NUMBERS, _STEPS, _STRINGS = range(3)
+_NUMBERS, _STEPS, _STRINGS, _RECORDS = range(4)
+
+# Byte strings that are all of one length, up to this, are stored like numbers of so many bytes.
+_RECORD_BYTES = 32
 
 
 def pack(*columns: Values) -> bytes:
@@ -37,9 +40,12 @@ def unpack(packet: bytes) -> list[Values]:
     while len(data):
         form, width, size = struct.unpack_from(_HEADER, data)
         end = _HEADER_BYTES + width * size
-        digits = np.zeros((size, 8), np.uint8)
-        digits[:, :width] = data[_HEADER_BYTES : end].reshape(width, size).T
-        numbers, data = digits.view("<i8").ravel(), data[end:]
+        digits, data = data[_HEADER_BYTES:end].reshape(width, size).T, data[end:]
+        if form == _RECORDS:
+            columns.append(binary_array(np.arange(size + 1) * width, digits.flatten()))
+            continue
+        numbers = np.zeros(size, "<i8")
+        numbers.view(np.uint8).reshape(size, 8)[:, :width] = digits
         if form == _STRINGS:
             offsets = offsets_of(numbers)
             columns.append(binary_array(offsets, data[: offsets[-1]]))
@@ -56,15 +62,22 @@ def concatenate(parts: Sequence[Values]) -> Values:
 
 def _sections(column: Values) -> Iterator[bytes]:
     """All lowest bytes, then all second bytes and so on, so that like stands beside like."""
+    form, digits, strings = _digits(column)
+    yield struct.pack(_HEADER, form, digits.shape[1], len(digits))
+    yield from map(np.ndarray.tobytes, digits.T)
+    yield strings
+
+
+def _digits(column: Values) -> tuple[int, np.ndarray, bytes]:
+    """A column's form, a row of bytes for each of its values, and the text of its strings."""
     form, numbers, strings = _NUMBERS, column, b""
     if isinstance(column, pa.Array):
         offsets, data = flat_bytes(column)
         form, numbers, strings = _STRINGS, np.diff(offsets), data.tobytes()
+        if len(data) and numbers.min() == numbers.max() <= _RECORD_BYTES:
+            return _RECORDS, data.reshape(len(column), -1), b""
     numbers = numbers.astype("<u8")
-    if np.all(numbers[1:] >= numbers[:-1]) and form == _NUMBERS:
+    if form == _NUMBERS and np.all(numbers[1:] >= numbers[:-1]):
         form, numbers = _STEPS, np.diff(numbers, prepend=np.uint64(0))
     width = (int(numbers.max(initial=0)).bit_length() + 7) // 8
-    yield struct.pack(_HEADER, form, width, len(numbers))
-    for digit in range(width):
-        yield numbers.view(np.uint8)[digit::8].tobytes()
-    yield strings
+    return form, numbers.view(np.uint8).reshape(-1, 8)[:, :width], strings
