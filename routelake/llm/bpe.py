@@ -4,8 +4,7 @@ Texts are split into pieces, and each distinct piece of a batch is encoded once.
 similar length form the rows of a padded matrix. In each round every row merges its leftmost pair
 of lowest rank and closes the gap, and finished rows leave the matrix.
 
-The ids are those of the tiktoken library, but for letters and digits so new to Unicode that the
-``regex`` package knows them and that library does not: they may split a text differently.
+The ids are those of the tiktoken library.
 """
 
 import base64
@@ -27,6 +26,20 @@ from routelake.llm.tasks import from_text
 # How the public byte-level vocabularies split a text into pieces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and numbers that Unicode has added since version 16, by which tiktoken splits texts.
+_NEWER_CHARACTERS = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D
+    107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F
+    12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20
+    18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96
+    1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F
+    2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_NEWER = "[{}]".format(
+    regex.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), _NEWER_CHARACTERS)
+)
+_NEVER_ASSIGNED = "\uffff"
+
 _SLICE_BYTES = 2 << 20
 
 # A matrix takes a round per merge and so time in the square of its width. The rare piece that is
@@ -56,6 +69,7 @@ class Tokenizer:
         left, right, merged = np.array(merges, np.int32).reshape(-1, 3).T
         self._pairs = pd.Index(_pair_keys(left, right))
         self._merged = np.append(merged, _NONE).astype(np.int32)
+        self._merges_by_pair: dict[int, int] = {}
 
     @classmethod
     def load(
@@ -68,9 +82,16 @@ class Tokenizer:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text; a null text has none. No token is special."""
-        split = regex.compile(self._pattern).findall
-        pieces = pa.array(map(split, texts.fill_null("").to_pylist()), pa.list_(pa.large_string()))
-        first_piece, pieces = flat_lists(pieces)
+        texts, pattern = texts.fill_null(""), regex.compile(self._pattern)
+
+        def split(text: str, has_newer: bool) -> list[str]:
+            if not has_newer:
+                return pattern.findall(text)
+            matches = pattern.finditer(regex.sub(_NEWER, _NEVER_ASSIGNED, text))
+            return [text[match.start() : match.end()] for match in matches]
+
+        pieces = map(split, texts.to_pylist(), pc.match_substring_regex(texts, _NEWER).to_pylist())
+        first_piece, pieces = flat_lists(pa.array(pieces, pa.list_(pa.large_string())))
         coded = pieces.dictionary_encode()
         ids, starts, counts = self._encode_pieces(coded.dictionary.cast(pa.large_binary()))
         codes = coded.indices.to_numpy()
@@ -99,10 +120,10 @@ class Tokenizer:
             matrix = self._merge_rows(matrix)
             counts[rows] = (matrix != _NONE).sum(axis=1)
             ids[ranges(starts[rows], counts[rows])] = matrix[matrix != _NONE]
-        long_rows = np.flatnonzero(bucket == len(_WIDTHS))
-        merges = dict(zip(self._pairs.tolist(), self._merged.tolist())) if len(long_rows) else {}
-        for row in long_rows:
-            merged = _merge_long(ids[starts[row] :][: counts[row]].tolist(), merges)
+        for row in np.flatnonzero(bucket == len(_WIDTHS)):
+            if not self._merges_by_pair:
+                self._merges_by_pair.update(zip(self._pairs.tolist(), self._merged.tolist()))
+            merged = _merge_long(ids[starts[row] :][: counts[row]].tolist(), self._merges_by_pair)
             ids[starts[row] :][: len(merged)], counts[row] = merged, len(merged)
         return ids, starts, counts
 
@@ -135,7 +156,8 @@ class Tokenizer:
 def encode_texts(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Add ``token_ids``, the ids of ``text``, in place of any column of that name.
 
-    A null or empty text has no ids. Every row, repeated or not, is encoded on its own.
+    A null or empty text has no ids. Every row, repeated or not, is encoded on its own, and an
+    empty table gives none. A text of any length is encoded whole, in one task.
     """
     return from_text(
         documents, lambda texts: [tokenizer.encode(texts)], "token_ids array<int>", _SLICE_BYTES
