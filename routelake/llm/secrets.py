@@ -36,14 +36,21 @@ _ENCODINGS = (
     (_DIGITS, _UPPER, _LOWER, "+/-_"),
 )
 
+# The commoner half of the alphabet, as counted in 10,000 long identifiers of open-source code.
+_COMMON_LETTERS = "(?i)[acdeilmnoprst]"
+
 # Ordinary text departs from randomness by at least this much per character, as summed z squared.
+# The tests hold the resulting p-values to thousands of other identifiers.
 _TEXT_DEPARTURE = 1.1
 
 _SPANS = "array<struct<start: int, end: int>>"
 
 
 def find_secrets(documents: DataFrame, false_discovery_rate: float = 0.05) -> DataFrame:
-    """Add ``secrets``, the ``secret_spans`` of ``text``, in place of any column of that name."""
+    """Add ``secrets``, the ``secret_spans`` of ``text``, in place of any column of that name.
+
+    Every row, repeated or not, is scanned whole however long it is; an empty table gives none.
+    """
     return documents.withColumn("secrets", secret_spans(F.col("text"), false_discovery_rate))
 
 
@@ -101,11 +108,11 @@ def secret_spans(text: Column, false_discovery_rate: float = 0.05) -> Column:
 def text_p_value(token: Column) -> Column:
     """The chance that ordinary text of a token's length looks as random as it does.
 
-    Under the narrowest encoding that holds the token, four tests each give a z score: chi-squared
-    uniformity of the symbols and of their classes, the number of runs of one class, and the
-    serial correlation of the symbols' values. Their length as a vector stays near 2 for random
-    tokens and grows with the root of the length for text, so a short token cannot get a small
-    p-value. A token of one class alone, such as a word or a number, has 1.
+    Under the narrowest encoding that holds the token, five tests each give a z score: chi-squared
+    uniformity of the symbols and of their classes, the excess of common letters, the number of runs
+    of one class, and the serial correlation of the symbols' values. Their length as a vector stays
+    near 2 for random tokens and grows with the root of the length for text, so a short token cannot
+    get a small p-value. A token of one class alone, such as a word or a number, has 1.
     """
 
     def tested(classes: Column) -> Column:
@@ -115,6 +122,7 @@ def text_p_value(token: Column) -> Column:
         )
         sizes = F.transform(classes, lambda symbols: F.length(symbols))
         departure = _let(values, lambda v: _let(sizes, lambda s: _departure(v, s)))
+        departure += F.pow(_common_letters(token, F.array_join(classes, "")), 2)
         return _let(F.sqrt(departure) - F.sqrt(_TEXT_DEPARTURE * F.length(token)), _normal_cdf)
 
     encodings = F.lit([list(classes) for classes in _ENCODINGS])
@@ -159,6 +167,15 @@ def _uniformity(values: Column, shares: Column) -> Column:
     return F.greatest(z, F.lit(0.0))
 
 
+def _common_letters(token: Column, alphabet: Column) -> Column:
+    """How many more of a token's letters are common than of its alphabet's, as a z score."""
+    letters, common = F.lit("[A-Za-z]"), F.lit(_COMMON_LETTERS)
+    n = F.greatest(F.regexp_count(token, letters), F.lit(1))
+    share = F.regexp_count(alphabet, common) / F.regexp_count(alphabet, letters)
+    z = _let(share, lambda p: (F.regexp_count(token, common) - n * p) / F.sqrt(n * p * (1 - p)))
+    return F.greatest(z, F.lit(0.0))
+
+
 def _runs(classes: Column, shares: Column) -> Column:
     """How far the number of runs of one class is from that of independent draws, as a z score."""
     pairs = F.size(classes) - 1

@@ -9,6 +9,7 @@ import string
 import zlib
 from collections import Counter, defaultdict
 from fractions import Fraction
+from statistics import NormalDist
 
 import numpy as np
 import sentencepiece
@@ -268,3 +269,99 @@ def resampled(rows, targets, percent=5, min_words=20, max_words=3, buckets=10_00
 def _runs(tokens, longest: int) -> list[tuple]:
     lengths = range(1, longest + 1)
     return [tuple(tokens[at : at + n]) for n in lengths for at in range(len(tokens) - n + 1)]
+
+
+def greedy_phrases(text: str, reference: str) -> int:
+    phrases = start = 0
+    while start < len(text):
+        end = start + 1
+        while end < len(text) and text[start : end + 1] in reference:
+            end += 1
+        phrases, start = phrases + 1, end
+    return phrases
+
+
+def language_of(text: str, references: dict[str, str]) -> tuple[str, float]:
+    """Parse a text against each reference by plain search: (language, probability)."""
+
+    def normalised(raw: str) -> bytes:
+        return re.sub(rb"[^a-z\x80-\xff]+", b" ", f" {raw.lower()} ".encode())
+
+    data, bits = normalised(text), {}
+    for language, reference in sorted(references.items()):
+        known = normalised(reference)
+        bits[language] = greedy_phrases(data, known) * math.log2(len(known) + 256)
+    best, costs = min(bits, key=bits.get), [*bits.values(), 6.5 * len(data)]
+    return best, 2 ** (min(costs) - bits[best]) / sum(2 ** (min(costs) - cost) for cost in costs)
+
+
+def text_p_value(token: str, classes: list[str]) -> float:
+    """The five randomness tests for a token whose encoding has these classes of symbols."""
+    alphabet = "".join(classes)
+    n, k, shares = len(token), len(alphabet), [len(c) / len(alphabet) for c in classes]
+    values = [alphabet.index(symbol) for symbol in token]
+    kinds = [next(i for i, c in enumerate(classes) if symbol in c) for symbol in token]
+
+    def uniformity(seen, expected):
+        chi = sum((seen.count(i) - n * p) ** 2 / (n * p) for i, p in enumerate(expected))
+        freedom = len(expected) - 1
+        return max(0, ((chi / freedom) ** (1 / 3) - 1 + 2 / 9 / freedom) / (2 / 9 / freedom) ** 0.5)
+
+    def common_and_all(symbols):
+        return sum(c in "acdeilmnoprst" for c in symbols.lower()), sum(map(str.isalpha, symbols))
+
+    same, thrice = (sum(p**power for p in shares) for power in (2, 3))
+    changes = sum(a != b for a, b in zip(kinds, kinds[1:])) - (n - 1) * (1 - same)
+    runs = changes / ((n - 1) * same * (1 - same) + 2 * (n - 2) * (thrice - same**2)) ** 0.5
+    centred = np.array(values) - (k - 1) / 2
+    serial = centred[1:] @ centred[:-1] / ((k * k - 1) / 12 * (n - 1) ** 0.5)
+    (common, letters), p = common_and_all(token), np.divide(*common_and_all(alphabet))
+    excess = max(0, (common - letters * p) / (letters * p * (1 - p)) ** 0.5)
+    scores = uniformity(values, [1 / k] * k), uniformity(kinds, shares), runs, serial, excess
+    return NormalDist().cdf(math.hypot(*scores) - (1.1 * n) ** 0.5)
+
+
+def url_verdicts(pages, rules, damping=0.85) -> list[tuple]:
+    """Judge pages (id, url, html) from scores solved for: (id, host, path, rule, verdict)."""
+    judged, edges = [], set()
+    for page_id, url, html in pages:
+        host, path = re.search("://([^/?#]*)([^?#]*)", url).groups()
+        fitting = (r for r in rules if f".{host}".endswith(f".{r[1]}") and path.startswith(r[2]))
+        verdict, *rule = max(fitting, key=lambda r: len(r[1] + r[2]), default=[None])
+        judged.append((page_id, host, path, "".join(rule) or None, verdict))
+        edges |= {(host, to) for to in re.findall("""href=["'](?:https?:)?//([^/]+)""", html)}
+        if host.count(".") > 1:
+            edges |= {(host, host.partition(".")[2]), (host.partition(".")[2], host)}
+    hosts = sorted({row[1] for row in judged}.union(*edges))
+    links = np.array([[a != b and (a, b) in edges for b in hosts] for a in hosts])
+    outgoing = links / np.maximum(links.sum(axis=1, keepdims=True), 1)
+
+    def settled(step, verdict):
+        own = ([row[4] == verdict for row in judged if row[1] == host] for host in hosts)
+        seeds = [np.mean(found or [0]) for found in own]
+        return (1 - damping) * np.linalg.solve(np.eye(len(hosts)) - damping * step, seeds)
+
+    trust, exposure = settled(outgoing.T, "allow"), settled(outgoing, "block")
+    distrust = settled(links / np.maximum(links.sum(axis=0), 1), "block")
+    blocked = (np.maximum(distrust, exposure) >= 0.01) & (distrust > 2 * trust)
+    by_host = dict(zip(hosts, np.where(blocked, "block", "allow")))
+    return [(*row, verdict or by_host[row[1]]) for *row, verdict in judged]
+
+
+def leaf_quotas(capacities: dict[tuple, int], weight_of, budget: float, depth: int = 0) -> dict:
+    """Pour a budget down the paths of a tree, moving what a node cannot take to its siblings."""
+    if depth == len(next(iter(capacities))):
+        return dict.fromkeys(capacities, budget)
+    families, quotas = defaultdict(dict), {}
+    for path, capacity in capacities.items():
+        families[path[depth]][path] = capacity
+    while families:
+        level = budget / sum(weight_of(depth, node) for node in families)
+        offers = {node: level * weight_of(depth, node) for node in families}
+        dry = [node for node in families if sum(families[node].values()) <= offers[node]]
+        for node in dry or list(families):
+            leaves = families.pop(node)
+            given = min(offers[node], sum(leaves.values()))
+            quotas |= leaf_quotas(leaves, weight_of, given, depth + 1)
+            budget -= given
+    return quotas

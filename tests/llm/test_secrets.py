@@ -1,12 +1,15 @@
 """Finding and redacting secrets. Every credential here is made up for the tests."""
 
 import random
+import re
 import string
+import sysconfig
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from routelake.llm.secrets import find_secrets, redact_secrets
+from routelake.llm.secrets import find_secrets, redact_secrets, text_p_value
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, TEXTS, table
 from tests.support import assert_rows
@@ -61,6 +64,39 @@ def test_words_and_identifiers_are_left_alone(spark):
     assert spans_in(spark, [*ORDINARY, " ".join(ORDINARY)]) == [[]] * (len(ORDINARY) + 1)
 
 
+def p_values(spark, tokens):
+    rows = table(spark, TEXTS, list(enumerate(tokens)))
+    return dict(rows.select("text", text_p_value(F.col("text"))).collect())
+
+
+def test_p_values_hold_for_identifiers_that_nothing_was_fitted_on(spark):
+    headers = Path(sysconfig.get_path("include")).rglob("*.h")
+    words = (re.findall(r"\w{20,}", file.read_text(errors="ignore"), re.ASCII) for file in headers)
+    identifiers = sorted(set().union(*words))
+    if len(identifiers) < 2000:
+        pytest.skip("Python's C headers are not installed")
+    found = p_values(spark, identifiers).values()
+    for level in (0.05, 0.01, 0.001):
+        assert sum(p <= level for p in found) <= level * len(identifiers)
+
+
+def test_battery_equals_a_plain_computation(spark):
+    chance, expected = random.Random(0), {}
+    mixed = [string.digits, string.ascii_uppercase, string.ascii_lowercase]
+    for classes in ([string.digits, "abcdef"], mixed[::2], mixed, [*mixed, "-_"]):
+        for length in (20, 33, 90):
+            # The last symbol of each class keeps a narrower encoding from fitting.
+            token = "".join(chance.choices("".join(classes), k=length) + [c[-1] for c in classes])
+            expected[token] = brute_force.text_p_value(token, classes)
+    expected |= {word: brute_force.text_p_value(word, mixed) for word in ORDINARY[2:4]}
+    assert p_values(spark, expected) == pytest.approx(expected, abs=2e-4)
+
+
+def test_one_very_long_token(spark):
+    token = "".join(random.Random(0).choices(BASE62, k=1_000_000))
+    assert (2, 1_000_002, "random") in spans_in(spark, [f"a {token} b"])[0]
+
+
 def test_the_more_candidates_the_more_evidence_a_find_needs(spark):
     short = RANDOM[:20]
     crowd = " ".join(ORDINARY * 40)
