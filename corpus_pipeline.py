@@ -1,8 +1,8 @@
 """From raw documents to token ids: the stages that prepare a training corpus.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but
-the last return the columns that they were given. What a stage does with nulls, repeated rows and
-empty tables is stated by its operator; no stage fails on them.
+the last return the columns that they were given. What a stage does with nulls, empty and very long
+texts, repeated rows and empty tables is stated by its operator; no stage fails on them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +24,8 @@ MIXTURE_SHARE = 0.8
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop those that are in none of them.
 
-    That includes texts that are null or have no letter, and all texts if none is labelled.
+    That includes texts that are null or have no letter. If no document is labelled, only those go,
+    and a warning is logged.
     """
     return keep_identified(docs, LanguageModel.fit(docs))
 

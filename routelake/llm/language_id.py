@@ -6,6 +6,7 @@ logarithm of the reference's size, so the phrases times that estimate the text's
 the language. The language that needs the fewest bits wins.
 """
 
+import pickle
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 
@@ -17,14 +18,20 @@ from pyspark.sql import functions as F
 
 from routelake.llm.arrays import flat_bytes, offsets_of, ranges, sums
 from routelake.llm.tasks import from_text, text_slices
+from routelake.reporting import log
 
 UNDETERMINED = "und"
 
 _LETTER = r"\p{L}"
 _SLICE_BYTES = 4 << 20
 
-# Texts are parsed in lanes of this many bytes, side by side. A phrase ends with its lane.
+# Texts are parsed in lanes of this many bytes, side by side. Two parses soon fall into step, so
+# the state in which a lane begins is guessed from the last bytes before it, and then checked.
 _LANE_BYTES = 512
+_RUN_UP_BYTES = 96
+
+# The automata of all languages are sent to every task, and may take this much together.
+MAX_AUTOMATA_BYTES = 512 << 20
 
 # What a byte costs under no language at all. Text that no reference brings below this scores low.
 _LITERAL_BITS = 6.5
@@ -51,8 +58,8 @@ class LanguageModel:
         A language's texts are dealt into ``excerpts`` lots, and its reference is an excerpt of
         ``excerpt_chars`` from one text of each lot. Lots, texts and places are chosen by a hash of
         the text, so the same rows give the same model however often they are repeated. More than
-        ``max_languages`` labels are an error. Together these bound what each task holds: a few
-        hundred bytes per character of a reference, or about 15 MB a language by default.
+        ``max_languages`` labels are an error. A language's automaton takes some 7 MB by
+        default, and a model whose automata could exceed ``MAX_AUTOMATA_BYTES`` cannot be applied.
         """
         text, draw = F.col("text"), F.xxhash64("text")
         start = F.pmod(draw, F.greatest(F.length(text) - excerpt_chars + 1, F.lit(1))) + 1
@@ -77,7 +84,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     Case is ignored, and so are ASCII digits and signs. ``score`` is the winner's probability,
     from 0 to 1, against the other languages and against being in none of them. A tie goes to the
     first language by name. A text that is null or has no letter is ``und`` with score 0, as is
-    every text under a model without languages.
+    every text under a model without languages. A text of any length is parsed whole, in one task.
+    Every row, repeated or not, gives one row, so an empty table gives none.
     """
     predict = _predictor(documents.sparkSession, model)
     return from_text(documents, predict, "lang_pred string, score double", _SLICE_BYTES)
@@ -86,7 +94,13 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 def keep_identified(
     documents: DataFrame, model: LanguageModel, min_score: float = 0.25
 ) -> DataFrame:
-    """Keep, unchanged, the rows to which ``identify_languages`` gives ``min_score`` or more."""
+    """Keep, unchanged, the rows to which ``identify_languages`` gives ``min_score`` or more.
+
+    A model without languages cannot judge, so it keeps all texts with a letter, with a warning.
+    """
+    if not model.references:
+        log.warning("no language was learned, so no text is dropped for its language")
+        return documents.where(F.col("text").rlike(_LETTER))
     predict = _predictor(documents.sparkSession, model)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,13 +113,14 @@ def keep_identified(
 def _predictor(spark: SparkSession, model: LanguageModel) -> Callable[[pa.Array], tuple]:
     """A function for tasks that gives each text's language and score."""
     languages = sorted(model.references)
-    automata = spark.sparkContext.broadcast([_automaton(model.references[x]) for x in languages])
+    references = [model.references[language] for language in languages]
+    automata = spark.sparkContext.broadcast(_automata(spark, references))
 
     def predict(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         offsets, data = _normalised(texts)
         lanes, first_lane = _lanes(offsets, data)
         bits = [
-            sums(_phrases(lanes, symbols, table), first_lane) * phrase_bits
+            _phrases(lanes, first_lane, symbols, table) * phrase_bits
             for symbols, table, phrase_bits in automata.value
         ]
         bits = np.stack([*bits, np.diff(offsets) * _LITERAL_BITS])
@@ -141,13 +156,54 @@ def _lanes(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return np.ascontiguousarray(matrix.T), offsets_of(counts)
 
 
-def _phrases(lanes: np.ndarray, symbols: np.ndarray, table: np.ndarray) -> np.ndarray:
-    """The number of phrases in each lane."""
-    entries, phrases = np.zeros((2, lanes.shape[1]), np.int32)
+def _phrases(
+    lanes: np.ndarray, first_lane: np.ndarray, symbols: np.ndarray, table: np.ndarray
+) -> np.ndarray:
+    """The number of phrases in each text, exactly as one parse from its start gives them."""
+    begins = np.zeros(lanes.shape[1], np.int32)
+    begins = np.roll(_parse(lanes[-_RUN_UP_BYTES:], begins, symbols, table)[0], 1)
+    begins[first_lane[:-1]] = 0
+    ends, phrases = _parse(lanes, begins, symbols, table)
+
+    goes_on = np.ones(len(ends) + 1, bool)
+    goes_on[first_lane] = False
+    entries = memoryview(table)
+    for lane in np.flatnonzero(goes_on[:-1] & (begins != np.roll(ends, 1))).tolist():
+        while goes_on[lane] and begins[lane] != ends[lane - 1]:
+            begins[lane], state, count = ends[lane - 1], int(ends[lane - 1]), 0
+            for symbol in symbols[lanes[:, lane]].tolist():
+                state, is_new = divmod(entries[state + symbol], 2)
+                count += is_new
+            ends[lane], phrases[lane] = state, count
+            lane += 1
+    return sums(phrases, first_lane)
+
+
+def _parse(lanes: np.ndarray, states: np.ndarray, symbols: np.ndarray, table: np.ndarray) -> tuple:
+    """The state in which each lane ends, and the phrases that start in it."""
+    phrases = np.zeros_like(states)
     for step in lanes:
-        entries = table.take((entries >> 1) + symbols.take(step))
+        entries = table.take(states + symbols.take(step))
+        states = entries >> 1
         phrases += entries & 1
-    return phrases
+    return states, phrases
+
+
+def _automata(spark: SparkSession, references: list[str]) -> list[tuple]:
+    """The references' automata, each built by a task of its own once their size is checked."""
+    texts = (_normalised(pa.array([reference]))[1] for reference in references)
+    # A suffix automaton has at most two states per symbol, and an entry takes four bytes.
+    if sum(8 * (len(text) + 1) * (len(np.unique(text)) + 2) for text in texts) > MAX_AUTOMATA_BYTES:
+        raise ValueError("the languages' automata are too large; fit on fewer or shorter excerpts")
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            built = [pickle.dumps(_automaton(references[n])) for n in batch["id"].to_pylist()]
+            yield pa.record_batch({"automaton": pa.array(built, pa.binary())})
+
+    numbers = spark.range(len(references), numPartitions=max(len(references), 1))
+    built = numbers.mapInArrow(build, "automaton binary").collect()
+    return [pickle.loads(row.automaton) for row in built]
 
 
 def _automaton(reference: str) -> tuple[np.ndarray, np.ndarray, float]:

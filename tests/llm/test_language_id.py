@@ -8,6 +8,7 @@ import pytest
 
 from routelake.llm import language_id
 from routelake.llm.language_id import LanguageModel, identify_languages, keep_identified
+from tests.llm.brute_force import greedy_phrases
 from tests.llm.corpus import TEXTS, table
 from tests.support import assert_rows
 
@@ -21,22 +22,15 @@ MODEL = LanguageModel(
 )
 
 
-def greedy_phrases(text: str, reference: str) -> int:
-    phrases = start = 0
-    while start < len(text):
-        end = start + 1
-        while end < len(text) and text[start : end + 1] in reference:
-            end += 1
-        phrases, start = phrases + 1, end
-    return phrases
-
-
 def test_automaton_cuts_the_longest_phrases():
     chance = random.Random(0)
-    reference = "".join(chance.choices("aab", k=400))
-    texts = ["".join(chance.choices("aaabbc", k=length)) for length in range(1, 500, 7)]
-    lanes, _ = language_id._lanes(*language_id._normalised(pa.array(texts)))
-    phrases = language_id._phrases(lanes, *language_id._automaton(reference)[:2])
+    reference = "".join(chance.choices("aab", k=1500)) + "d" * 7
+    lengths = [*range(1, 500, 7), 510, 511, 1022, 5000, 40_000]
+    texts = ["".join(chance.choices("aaabbc", k=length)) for length in lengths]
+    # In these, phrases span several lanes, or a parse from a later start never falls into step.
+    texts += [reference * 3, "d" * 20_000]
+    lanes = language_id._lanes(*language_id._normalised(pa.array(texts)))
+    phrases = language_id._phrases(*lanes, *language_id._automaton(reference)[:2])
     assert phrases.tolist() == [greedy_phrases(f" {text} ", f" {reference} ") for text in texts]
 
 
@@ -85,3 +79,15 @@ def test_empty_tables(spark):
     predicted = identify_languages(table(spark, TEXTS, [(1, "word")]), model)
     assert_rows(predicted.select("lang_pred", "score"), [("und", 0.0)])
     assert identify_languages(table(spark, TEXTS, []), MODEL).isEmpty()
+
+
+def test_without_labels_only_texts_without_letters_go(spark, caplog):
+    documents = table(spark, LABELLED, [(1, "word", None), (2, "12", None), (3, None, None)])
+    assert_rows(keep_identified(documents, LanguageModel.fit(documents)).select("doc_id"), [(1,)])
+    assert "no language was learned" in caplog.text
+
+
+def test_automata_too_large_to_send_are_refused(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "MAX_AUTOMATA_BYTES", 1000)
+    with pytest.raises(ValueError, match="too large"):
+        identify_languages(table(spark, TEXTS, []), MODEL)
