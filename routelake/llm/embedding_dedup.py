@@ -2,9 +2,10 @@
 
 Each pass hashes every vector to the signs of 63 random projections and sorts the vectors by that
 string of bits. Near duplicates share long prefixes, so each vector is compared with a bounded
-window of those that follow it. Where vectors crowd, more of them share a prefix than a window
-holds; all pairs of such a bucket are compared, tile by tile. So a pair that shares its prefix in
-any pass is found, whatever else lies near it.
+window of those that follow it. The more the vectors crowd together, the longer are the prefixes
+that count, and the more passes make up for that. Should more vectors share such a prefix than a
+window holds, all pairs of that bucket are compared, tile by tile. So a pair that shares its prefix
+in any pass is found, whatever else lies near it.
 
 The verified pairs of all passes are united into components. The links within each component are
 then counted exactly, again in tiles.
@@ -16,11 +17,12 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from routelake.llm.arrays import unite
 from routelake.llm.components import components
+from routelake.llm.ranking import with_rank
 from routelake.llm.tasks import arrow_schema, record_batch, table
 from routelake.llm.vectors import directions, matrix, shape, usable_vectors
 from routelake.llm.workspace import Workspace, store
@@ -36,6 +38,10 @@ _BITS = 63
 # The rows of a tile whose pairs are listed at once.
 _STRIP_VECTORS = 128
 
+# The vectors on which crowding is estimated, and what a pass costs per vector, in windows.
+_CROWDING_SAMPLE = 1024
+_PASS_WINDOWS = 3
+
 _KEYS = "pass int, key bigint, node bigint"
 _EDGES = "a bigint, b bigint"
 _LINKS = "node bigint, links bigint"
@@ -52,10 +58,12 @@ def near_duplicate_vectors(
 
     There are as many passes as it takes for a lone pair at the threshold to be missed with a
     chance of at most ``miss_rate``, however the vectors are spread; closer pairs and larger groups
-    are missed far less often. The work within a dense region grows with the square of its size. No
-    pair below the threshold is linked. Each input row gives one row of ``vec_id``, ``n_links``
-    (the other ids linked directly), ``component_id`` (the smallest id that links reach) and
-    ``kept``, which says that this is the row's own.
+    are missed far less often. No pair below the threshold is linked. A sample of 1,024 vectors
+    decides how long a prefix is, which changes the work but not that chance.
+
+    Each input row gives one row of ``vec_id``, ``n_links`` (the other ids linked directly),
+    ``component_id`` (the smallest id that links reach) and ``kept``, which says that this is the
+    row's own. An empty table gives no rows.
 
     Vectors that are null, zero, or hold a null or non-finite component link with nothing. Nor
     does a row without an id, which is kept. Rows that share an id count as one vector. Shorter
@@ -71,7 +79,9 @@ def near_duplicate_vectors(
             )
         )
         count, width = shape(nodes)
-        depth = _depth(count, window)
+        sample = nodes.orderBy(F.xxhash64("node")).limit(_CROWDING_SAMPLE).toArrow()["embedding"]
+        work = comparisons_by_depth(matrix(sample, width), count, threshold, window, miss_rate)
+        depth = min(work, key=work.get)
         passes = _passes(depth, threshold, miss_rate)
         planes = np.random.default_rng(seed).standard_normal((passes, width, _BITS))
         forests = [
@@ -105,15 +115,28 @@ def near_duplicate_vectors(
     )
 
 
-def _depth(count: int, window: int) -> int:
-    """The bits of a prefix: enough to narrow evenly spread vectors down to half a window."""
-    return math.ceil(math.log2(count / window)) + 1 if count > window + 1 else 0
+def comparisons_by_depth(
+    sample: np.ndarray, count: int, threshold: float, window: int, miss_rate: float
+) -> dict[int, float]:
+    """For each length of prefix, the work per vector among ``count`` vectors like the sample.
+
+    The shortest prefix narrows evenly spread vectors down to half a window. Each further bit thins
+    out the crowded buckets, by the angles between their vectors, but takes more passes.
+    """
+    units = directions(sample)
+    cosines = (units @ units.T)[np.triu_indices(len(units), 1)]
+    same_bit = 1 - np.arccos(cosines.clip(-1, 1)) / np.pi
+    shortest = math.ceil(math.log2(max(count / window, 1))) + 1
+
+    def work(depth: int) -> float:
+        bucket = count * (same_bit**depth).sum() / max(len(same_bit), 1)
+        return _passes(depth, threshold, miss_rate) * (_PASS_WINDOWS * window + bucket / 2)
+
+    return {depth: work(depth) for depth in range(shortest, _BITS + 1)}
 
 
 def _passes(depth: int, threshold: float, miss_rate: float) -> int:
     """A pair meets in every pass in which it agrees in the first ``depth`` bits."""
-    if depth == 0:
-        return 1
     meets = (1 - math.acos(threshold) / math.pi) ** depth
     return math.ceil(math.log(miss_rate) / math.log1p(-meets))
 
@@ -164,7 +187,7 @@ def _crowded(keys: DataFrame, depth: int, window: int, workspace: Workspace) ->
     bucket = F.concat_ws(" ", "pass", F.shiftright("key", _BITS - depth))
     buckets = keys.select("node", bucket.alias("bucket"))
     sizes = buckets.groupBy("bucket").count().where(F.col("count") > window + 1)
-    sides = sizes.select("bucket", F.ceil(F.col("count") / TILE_VECTORS).alias("sides"))
+    sides = sizes.select("bucket", _sides(F.col("count")))
     return buckets.join(workspace.store(sides), "bucket")
 
 
@@ -197,14 +220,8 @@ def _stars(ids: np.ndarray, roots: np.ndarray) -> list[np.ndarray]:
 
 def _places(keys: DataFrame, workspace: Workspace) -> DataFrame:
     """Each ``node``'s ``place`` in the order of all passes, one after the other."""
-    part, row = F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("row")
-    ordered = workspace.store(keys.orderBy("pass", "key", "node").select("node", part, row))
-    parts = ordered.groupBy("part").agg(F.min("row").alias("first"), F.count("*").alias("size"))
-    before = F.sum("size").over(Window.orderBy("part")) - F.col("size")
-    shifts = parts.select("part", (before - F.col("first")).alias("shift"))
-    # One row per partition, so its size is bounded.
-    shifted = ordered.join(F.broadcast(shifts), "part")
-    return shifted.select("node", (F.col("row") + F.col("shift")).alias("place"))
+    ranked = with_rank(keys, workspace, "pass", "key", "node")
+    return ranked.select("node", (F.col("rank") - 1).alias("place"))
 
 
 def _count_links(
@@ -225,12 +242,17 @@ def _count_links(
         links[right] += copies[left] @ linked
         return table([tile["node"].to_numpy(), links], schema)
 
-    sizes = members.groupBy("component").agg(F.ceil(F.count("*") / TILE_VECTORS).alias("sides"))
+    sizes = members.groupBy("component").agg(_sides(F.count("*")))
     members = members.join(workspace.store(sizes.where("sides > 1")), "component", "left")
     counted = _tiles(members, "component").applyInArrow(count, _LINKS)
     return counted.groupBy("node").agg(F.sum("links").alias("links"))
 
 
+def _sides(size: Column) -> Column:
+    """A side holds eight times the root of its group's size, so that middling groups spread too."""
+    return F.ceil(size / F.least(8 * F.sqrt(size), F.lit(TILE_VECTORS))).alias("sides")
+
+
 def _tiles(members: DataFrame, group: str) -> GroupedData:
     """Deal a group's nodes to its ``sides`` (one if null), and make a tile of every two sides."""
     sides = F.coalesce("sides", F.lit(1))

@@ -1,173 +1,338 @@
 """Approximate nearest neighbours by inner product, from a permutation index.
 
-A vector is represented by its nearest pivots in order, and posted in the inverted file of each
-(Amato and Savino, 2008). Vectors that see the pivots in a similar order are near each other, so a
-query reads the files of its own nearest pivots, ranks what it finds by Spearman's footrule, and
+A vector is represented by its nearest pivots in order, and posted in the inverted files of the
+first few (Amato and Savino, 2008). Vectors that see the pivots in a similar order are near each
+other, so a query reads the files of its own nearest pivots, ranks each by Spearman's footrule, and
 computes true inner products only for the front of that ranking.
 
-The index is dealt into shards of a fixed size by id, not by content, so a crowd of equal vectors
-loads all shards alike. Each block of queries visits each shard.
+The files are laid end to end and cut into shards of one size, so small files share a shard and a
+heavy one is spread over many. A query travels only to the shards of the files that it reads. How
+many files that takes depends on the data, and is measured before a search: few where vectors
+cluster, and most of them where vectors of many dimensions are spread evenly.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from routelake.llm.arrays import offsets_of
-from routelake.llm.tasks import arrow_schema, table
+from routelake.llm.arrays import chunks, flat_lists, offsets_of, ranges
+from routelake.llm.tasks import arrow_schema, record_batch, table
 from routelake.llm.vectors import directions, matrix, shape, usable_vectors
 from routelake.llm.workspace import store
 
+# A task holds about this many postings, and this many of the queries that visit them.
 SHARD_VECTORS = 8192
 BLOCK_QUERIES = 1024
 
+# The numbers in the sample that pivots are fitted on, and in the largest product of a task.
+SAMPLE_CELLS = 1 << 24
+_PRODUCT_CELLS = 1 << 20
+
+_SAMPLE_PER_PIVOT = 16
 _FOUND = "query_id bigint, vec_id bigint, score double"
+_VISITS = "shard bigint, pivots array<int>, vec_id bigint, nearest_pivots array<int>"
+
+
+class Reach(NamedTuple):
+    """The files that a query reads, and the footrule distance within which it reranks."""
+
+    files: int
+    distance: int
+
+
+@dataclass(frozen=True)
+class Pivots:
+    """Unit vectors; how many of them represent a vector, and under how many it is posted."""
+
+    vectors: np.ndarray
+    prefix: int
+    postings: int
+
+    def matrix(self, rows: pa.RecordBatch | pa.Table) -> np.ndarray:
+        """The rows' embeddings."""
+        return matrix(rows["embedding"], self.vectors.shape[1])
+
+    def orders(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        """Slices of the batches, each with all pivots for each row, the nearest first."""
+        for rows in _slices(batches, max(self.vectors.shape)):
+            products = directions(self.matrix(rows)) @ self.vectors.T
+            yield rows, np.argsort(-products, axis=1).astype(np.int32)
+
+    def footrule(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Half the distance of each left prefix to each right one; absent pivots come last."""
+        earliness = np.arange(self.prefix, 0, -1, dtype=np.uint8)
+        table_of_left = np.zeros((len(self.vectors), len(left)), np.uint8)
+        table_of_left[left, np.arange(len(left))[:, None]] = earliness
+        distances = np.full((len(right), len(left)), earliness.sum(), np.uint16)
+        for place, own in enumerate(earliness):
+            distances -= np.minimum(table_of_left[right[:, place]], own)
+        return distances.T
 
 
 @dataclass(frozen=True)
 class PermutationIndex:
-    """Stored rows of ``vec_id``, ``embedding`` and ``nearest_pivots``, and the pivots."""
+    """Stored rows of ``vec_id``, ``embedding`` and ``nearest_pivots``, and each file's size."""
 
     rows: DataFrame
-    size: int
-    pivots: np.ndarray
-    prefix: int
+    pivots: Pivots
+    file_sizes: np.ndarray
 
     @classmethod
     def build(
-        cls, embeddings: DataFrame, pivots: int = 512, prefix: int = 64, sample: int = 4096
+        cls, embeddings: DataFrame, pivots: int | None = None, prefix: int = 64, postings: int = 2
     ) -> "PermutationIndex":
-        """Index every row (``vec_id``, ``embedding``) under its ``prefix`` nearest pivots.
+        """Index every row (``vec_id``, ``embedding``) by its ``prefix`` nearest pivots.
 
-        The pivots are spread as widely as possible over ``sample`` rows, drawn by a hash of the
-        id. Vectors that are null, zero, or hold a null or non-finite component take no part, nor
-        do rows without an id. Rows that share an id count once. Shorter vectors go on in zeros.
-        Other columns are ignored.
+        By default there are twice as many pivots as the root of the number of rows. They are
+        fitted on 16 rows each, drawn by a hash of the id, and fewer are taken if that sample would
+        hold more than ``SAMPLE_CELLS`` numbers.
+
+        Vectors that are null, zero, or hold a null or non-finite component take no part, nor do
+        rows without an id. Rows that share an id count once. Shorter vectors go on in zeros. Other
+        columns are ignored, and in the index of an empty table nothing is found.
         """
+        if not 1 <= postings <= prefix <= 255:
+            raise ValueError("postings must be from 1 up to the prefix, and that at most 255")
         vectors = usable_vectors(embeddings)
         size, width = shape(vectors)
-        drawn = vectors.orderBy(F.xxhash64("vec_id")).limit(sample).toArrow()["embedding"]
-        chosen = _spread(directions(matrix(drawn, width)), pivots)
-        prefix = min(prefix, len(chosen))
-        return cls(store(_with_permutations(vectors, chosen, prefix)), size, chosen, prefix)
-
-    def search(self, queries: DataFrame, k: int = 20, rerank: int = 512) -> DataFrame:
+        most = max(SAMPLE_CELLS // (_SAMPLE_PER_PIVOT * max(width, 1)), 1)
+        count = min(pivots or math.ceil(2 * math.sqrt(size)), most, size)
+        drawn = vectors.orderBy(F.xxhash64("vec_id")).limit(count * _SAMPLE_PER_PIVOT).toArrow()
+        centres = _centres(directions(matrix(drawn["embedding"], width)), count)
+        chosen = Pivots(centres, min(prefix, count), min(postings, count))
+
+        def permute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for rows, order in chosen.orders(batches):
+                yield rows.append_column("nearest_pivots", _lists(order[:, : chosen.prefix]))
+
+        schema = f"{vectors.schema.toDDL()}, nearest_pivots array<int>"
+        rows, sizes = store(vectors.mapInArrow(permute, schema)), np.zeros(count, np.int64)
+        for pivot, posted in rows.select(_posted(chosen)).groupBy("pivot").count().collect():
+            sizes[pivot] = posted
+        return cls(rows, chosen, sizes)
+
+    def search(self, queries: DataFrame, k: int = 20, recall: float = 0.97) -> DataFrame:
         """The ``k`` rows of largest inner product with each query, other than its own id.
 
         Gives ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the inner product in double
-        precision; ties go to the smaller id. Queries are read like the rows of ``build``. In each
-        shard, candidates are reranked ``rerank`` at a time until a round finds none of its best.
+        precision; ties go to the smaller id. Queries are read like the rows of ``build``. The
+        search goes as far as ``reach`` finds necessary, and is exact if ``recall`` is 1.
         """
-        queries = store(_with_permutations(usable_vectors(queries), self.pivots, self.prefix))
-        shards = self.size // SHARD_VECTORS + 1
-        blocks = queries.count() // BLOCK_QUERIES + 1
-        schema, pivots, step = arrow_schema(_FOUND), self.pivots, max(k, rerank)
+        queries, pivots, schema = store(usable_vectors(queries)), self.pivots, arrow_schema(_FOUND)
+        if not len(self.file_sizes):
+            return _best(queries.sparkSession.createDataFrame([], _FOUND), k)
+        reach = self.reach(queries, k, recall)
 
-        def search_tile(asked: pa.Table, indexed: pa.Table) -> pa.Table:
-            if not len(asked) or not len(indexed):
+        def search_tile(visits: pa.Table, postings: pa.Table) -> pa.Table:
+            if not len(visits) or not len(postings):
                 return schema.empty_table()
-            return table(_Shard(indexed.sort_by("vec_id"), pivots).search(asked, k, step), schema)
-
-        found = (
-            _dealt(queries, "block", blocks, "shard", shards)
-            .groupBy("shard", "block")
-            .cogroup(_dealt(self.rows, "shard", shards, "block", blocks).groupBy("shard", "block"))
-            .applyInArrow(search_tile, _FOUND)
+            return table(_search_files(visits, postings, pivots, reach.distance, k), schema)
+
+        # A shard that very many queries visit is copied, once for each block of them.
+        visits = store(self._visits(queries, reach.files, k))
+        blocks = F.ceil(F.count("*") / BLOCK_QUERIES).alias("blocks")
+        shards = store(visits.groupBy("shard").agg(blocks))
+        own_block = F.pmod(F.xxhash64("vec_id"), F.col("blocks"))
+        all_blocks = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+        asked, posted = (
+            side.join(shards, "shard")
+            .withColumn("block", block)
+            .withColumn("tile", F.concat_ws(" ", "shard", "block"))
+            .drop(*shards.columns)
+            .groupBy("tile")
+            for side, block in ((visits, own_block), (self._postings(), all_blocks))
         )
-        rank = F.row_number().over(
-            Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-        )
-        ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score")
-        return ranked.where(F.col("rank") <= k)
-
-
-class _Shard:
-    """The inverted files of some vectors: per pivot, who has it and how early."""
-
-    def __init__(self, rows: pa.Table, pivots: np.ndarray):
-        self.pivots = pivots
-        self.ids = rows["vec_id"].to_numpy()
-        self.vectors = matrix(rows["embedding"], pivots.shape[1])
-        self.norms = np.linalg.norm(self.vectors, axis=1)
-        nearest = _permutations(rows)
-        self.prefix = nearest.shape[1]
-        owners, places = np.divmod(np.argsort(nearest, axis=None, kind="stable"), self.prefix)
-        cuts = offsets_of(np.bincount(nearest.ravel(), minlength=len(pivots)))[1:-1]
-        self.owners = np.split(owners, cuts)
-        self.earliness = np.split((self.prefix - places).astype(np.float64), cuts)
-
-    def search(self, queries: pa.Table, k: int, step: int) -> list[np.ndarray]:
-        found = []
-        vectors = matrix(queries["embedding"], self.pivots.shape[1])
-        for query_id, vector, nearest in zip(
-            queries["vec_id"].to_numpy(), vectors, _permutations(queries)
-        ):
-            candidates = self._ranking(vector, nearest)
-            best, scores = self._rerank(
-                vector, candidates[self.ids[candidates] != query_id], k, step
-            )
-            found.append((np.full(len(best), query_id), self.ids[best], scores))
-        return [np.concatenate(column) for column in zip(*found)]
-
-    def _ranking(self, vector: np.ndarray, nearest: np.ndarray) -> np.ndarray:
-        """The shard's rows, likeliest first.
-
-        With absent pivots placed last, the footrule distance is a constant less twice the sum,
-        over shared pivots, of the lesser earliness. That tells the angle only. It is therefore
-        put on the scale of the query's products with the pivots, and multiplied by the length.
+        return _best(asked.cogroup(posted).applyInArrow(search_tile, _FOUND), k)
+
+    def reach(self, queries: DataFrame, k: int, recall: float, sample: int = 256) -> Reach:
+        """How far a search must go to find this share of the true neighbours.
+
+        One scan of all rows finds those of a ``sample`` of the queries, drawn by a hash of the id.
+        Three quarters of the neighbours that may be lost are then lost to unread files.
         """
-        owners = np.concatenate([self.owners[pivot] for pivot in nearest])
-        shared = [np.minimum(self.earliness[p], self.prefix - i) for i, p in enumerate(nearest)]
-        closeness = np.bincount(owners, np.concatenate(shared), len(self.ids))
-        standard = (closeness - closeness.mean()) / (closeness.std() or 1)
-        products = self.pivots @ vector
-        return np.argsort(
-            -self.norms * (products.mean() + products.std() * standard), kind="stable"
+        pivots, schema = self.pivots, arrow_schema(_FOUND)
+        everything = Reach(len(self.file_sizes), pivots.prefix**2)
+        if not 0 < recall <= 1 or k < 1:
+            raise ValueError("recall must be in (0, 1], and k at least 1")
+        if recall == 1:
+            return everything
+        drawn = usable_vectors(queries).orderBy(F.xxhash64("vec_id", F.lit(1))).limit(sample)
+        drawn = drawn.toArrow().sort_by("vec_id")
+        if not len(drawn):
+            return everything
+        query_ids, asked = drawn["vec_id"].to_numpy(), pivots.matrix(drawn)
+
+        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for rows in _slices(batches, max(asked.shape)):
+                ids, vectors = rows["vec_id"].to_numpy(), pivots.matrix(rows)
+                query, row, scores = _rerank(asked, vectors, query_ids[:, None] != ids, k)
+                yield record_batch(_first(query_ids[query], ids[row], scores, k), schema)
+
+        truth = _best(self.rows.select("vec_id", "embedding").mapInArrow(scan, _FOUND), k)
+        truth = truth.join(self.rows, "vec_id").select("query_id", "nearest_pivots").toArrow()
+        if not len(truth):
+            return everything
+        order = np.concatenate([order for _, order in pivots.orders(drawn.to_batches())])
+        query, found = np.searchsorted(query_ids, truth["query_id"]), _permutations(truth)
+        read_as = np.argsort(order, axis=1)[query[:, None], found[:, : pivots.postings]]
+        distances = pivots.footrule(order[:, : pivots.prefix], found)[query, np.arange(len(found))]
+        return Reach(
+            int(np.quantile(read_as.min(axis=1), 1 - 0.75 * (1 - recall), method="higher")) + 1,
+            int(np.quantile(distances, 1 - 0.25 * (1 - recall), method="higher")),
         )
 
-    def _rerank(self, vector: np.ndarray, candidates: np.ndarray, k: int, step: int) -> tuple:
-        best, scores = np.empty(0, np.int64), np.empty(0)
-        for start in range(0, len(candidates), step):
-            known, new = len(best), candidates[start : start + step]
-            best = np.append(best, new)
-            # Summed row by row, so that equal vectors get equal scores wherever they stand.
-            scores = np.append(scores, (self.vectors[new] * vector).sum(axis=1))
-            top = np.lexsort((best, -scores))[:k]
-            best, scores = best[top], scores[top]
-            if top.max() < known:
-                break
-        return best, scores
+    def _postings(self) -> DataFrame:
+        """Every row in each of its files, in the ``shard`` of a random place within that file."""
+        sizes = self.file_sizes
+        files = {"pivot": np.arange(len(sizes)), "start": offsets_of(sizes)[:-1], "size": sizes}
+        # One row per pivot, so its size is bounded.
+        files = F.broadcast(self.rows.sparkSession.createDataFrame(pa.table(files)))
+        place = F.col("start") + F.pmod(F.xxhash64("vec_id"), F.col("size"))
+        shard, digest = F.floor(place / SHARD_VECTORS), F.xxhash64("embedding")
+        posted = self.rows.select("*", _posted(self.pivots)).join(files, "pivot")
+        return posted.withColumns({"shard": shard, "digest": digest}).drop("start", "size")
+
+    def _visits(self, queries: DataFrame, files: int, k: int) -> DataFrame:
+        """Each query once for every ``shard`` that it visits, with the ``pivots`` it reads there.
+
+        It reads further files until they hold a hundred vectors for each neighbour wanted.
+        """
+        pivots, sizes, starts = self.pivots, self.file_sizes, offsets_of(self.file_sizes)
+        first, shards = starts[:-1] // SHARD_VECTORS, starts[-1] // SHARD_VECTORS + 1
+        spans = np.where(sizes > 0, (starts[1:] - 1) // SHARD_VECTORS - first + 1, 0)
+        schema = f"{_VISITS}, {queries.select('embedding').schema.toDDL()}"
+        columns = arrow_schema(schema)
+
+        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for rows, order in pivots.orders(batches):
+                too_few = np.cumsum(sizes[order], axis=1) - sizes[order] < 100 * k * pivots.postings
+                query, place = np.nonzero((np.arange(len(sizes)) < files) | too_few)
+                read = order[query, place]
+                visit = np.repeat(query, spans[read]) * shards + ranges(first[read], spans[read])
+                read = np.repeat(read, spans[read])[np.argsort(visit)]
+                visit, counts = np.unique(visit, return_counts=True)
+                read = pa.ListArray.from_arrays(offsets_of(counts), read)
+                for part in chunks(np.full(len(visit), pivots.vectors.shape[1]), _PRODUCT_CELLS):
+                    query, shard = np.divmod(visit[part], shards)
+                    asked, prefixes = rows.take(query), _lists(order[query, : pivots.prefix])
+                    found = shard, read[part], asked["vec_id"], prefixes, asked["embedding"]
+                    yield record_batch(found, columns)
+
+        return queries.mapInArrow(route, schema)
+
+
+def _search_files(
+    visits: pa.Table, postings: pa.Table, pivots: Pivots, distance: int, k: int
+) -> list[np.ndarray]:
+    """Each visiting query's best in a shard. It reranks at least the ``2 k`` first of a file."""
+    postings = _without_late_copies(postings, k + 1)
+    ids, vectors, prefixes = postings["vec_id"].to_numpy(), *_forms(postings, pivots)
+    query_ids, asked, own_prefixes = visits["vec_id"].to_numpy(), *_forms(visits, pivots)
+    offsets, read = flat_lists(visits["pivots"].combine_chunks())
+    readers = dict(_grouped(read.to_numpy(), np.repeat(np.arange(len(visits)), np.diff(offsets))))
+
+    found = [(query_ids[:0], ids[:0], np.empty(0))]
+    for pivot, file in _grouped(postings["pivot"].to_numpy(), np.arange(len(ids))):
+        everyone = readers.get(pivot, file[:0])
+        for part in chunks(np.full(len(everyone), len(file)), _PRODUCT_CELLS):
+            who = everyone[part]
+            distances = pivots.footrule(own_prefixes[who], prefixes[file])
+            front = distances <= np.maximum(_kth_smallest(distances, 2 * k), distance)
+            front &= query_ids[who, None] != ids[file]
+            query, row, scores = _rerank(asked[who], vectors[file], front, k)
+            found.append((query_ids[who][query], ids[file][row], scores))
+    return _first(*map(np.concatenate, zip(*found)), k)
+
+
+def _rerank(queries: np.ndarray, vectors: np.ndarray, chosen: np.ndarray, k: int) -> tuple:
+    """The ``chosen`` pairs that may be among a query's ``k`` best, as (query, vector, score)."""
+    used = np.flatnonzero(chosen.any(axis=0))
+    chosen, vectors = chosen[:, used], vectors[used]
+    losses = np.where(chosen, -queries @ vectors.T, np.inf)
+    noise = 1e-12 * np.abs(queries).sum(axis=1, keepdims=True) * np.abs(vectors).max(initial=0)
+    query, row = np.nonzero(chosen & (losses <= _kth_smallest(losses, k) + noise))
+    # Summed again pair by pair, so that equal vectors get equal scores wherever they stand.
+    scores = np.empty(len(row))
+    for part in chunks(np.full(len(row), vectors.shape[1]), _PRODUCT_CELLS):
+        scores[part] = (vectors[row[part]] * queries[query[part]]).sum(axis=1)
+    return query, used[row], scores
+
+
+def _first(query_ids: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> list[np.ndarray]:
+    """Each query's ``k`` best different rows."""
+    order = np.lexsort((ids, -scores, query_ids))
+    order = order[_places_in_runs(query_ids[order], ids[order]) == 0]
+    order = order[_places_in_runs(query_ids[order]) < k]
+    return [query_ids[order], ids[order], scores[order]]
+
+
+def _best(found: DataFrame, k: int) -> DataFrame:
+    """Like ``_first``, over all tasks, and with the ``rank``."""
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    ranked = found.select("query_id", F.dense_rank().over(order).alias("rank"), "vec_id", "score")
+    return ranked.where(F.col("rank") <= k).distinct()
+
+
+def _without_late_copies(postings: pa.Table, keep: int) -> pa.Table:
+    """Ties go to the smaller id, so only the first few copies of a vector can be in any result."""
+    postings = postings.sort_by([(name, "ascending") for name in ("pivot", "digest", "vec_id")])
+    places = _places_in_runs(postings["pivot"].to_numpy(), postings["digest"].to_numpy())
+    return postings.filter(places < keep)
+
+
+def _centres(sample: np.ndarray, count: int, steps: int = 4) -> np.ndarray:
+    """Start from the first rows of a sample, and move each to the middle of those nearest to it."""
+    centres = sample[:count]
+    for _ in range(steps):
+        sums = centres * 1e-9
+        for part in chunks(np.full(len(sample), count), _PRODUCT_CELLS):
+            np.add.at(sums, (sample[part] @ centres.T).argmax(axis=1), sample[part])
+        centres = directions(sums)
+    return centres
+
+
+def _posted(pivots: Pivots) -> Column:
+    return F.explode(F.slice("nearest_pivots", 1, pivots.postings)).alias("pivot")
+
+
+def _slices(batches: Iterator[pa.RecordBatch], cells_per_row: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from (batch[p] for p in chunks(np.full(len(batch), cells_per_row), _PRODUCT_CELLS))
+
+
+def _forms(rows: pa.Table, pivots: Pivots) -> tuple[np.ndarray, np.ndarray]:
+    return pivots.matrix(rows), _permutations(rows)
+
 
+def _permutations(rows: pa.Table) -> np.ndarray:
+    return rows["nearest_pivots"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
 
-def _spread(candidates: np.ndarray, count: int) -> np.ndarray:
-    """Choose pivots one by one, each the farthest in angle from those before it."""
-    chosen, nearest = [], np.full(len(candidates), -np.inf)
-    for _ in range(min(count, len(candidates))):
-        chosen.append(nearest.argmin())
-        nearest = np.maximum(nearest, candidates @ candidates[chosen[-1]])
-    return candidates[chosen]
 
+def _lists(rows: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(np.arange(len(rows) + 1) * rows.shape[1], rows.ravel())
 
-def _with_permutations(vectors: DataFrame, pivots: np.ndarray, prefix: int) -> DataFrame:
-    def permute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            products = matrix(batch["embedding"], pivots.shape[1]) @ pivots.T
-            nearest = np.argsort(-products, axis=1)[:, :prefix].astype(np.int32)
-            lists = pa.ListArray.from_arrays(np.arange(len(batch) + 1) * prefix, nearest.ravel())
-            yield batch.append_column("nearest_pivots", lists)
 
-    return vectors.mapInArrow(permute, f"{vectors.schema.toDDL()}, nearest_pivots array<int>")
+def _kth_smallest(rows: np.ndarray, k: int) -> np.ndarray:
+    """As a column; the largest value of a row that has fewer."""
+    if not (k := min(k, rows.shape[1])):
+        return rows
+    return np.partition(rows, k - 1, axis=1)[:, k - 1 : k]
 
 
-def _permutations(rows: pa.Table) -> np.ndarray:
-    return rows["nearest_pivots"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
+def _grouped(keys: np.ndarray, values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    order = np.argsort(keys, kind="stable")
+    distinct, starts = np.unique(keys[order], return_index=True)
+    return zip(distinct.tolist(), np.split(values[order], starts[1:]))
 
 
-def _dealt(rows: DataFrame, own: str, parts: int, other: str, other_parts: int) -> DataFrame:
-    """Deal rows into parts by id, and repeat each for every part of the other side."""
-    rows = rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int"))
-    return rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_parts - 1))))
+def _places_in_runs(*columns: np.ndarray) -> np.ndarray:
+    """How many rows directly before each have the same values."""
+    rows, is_first = np.arange(len(columns[0])), np.ones(len(columns[0]), bool)
+    is_first[1:] = np.any([column[1:] != column[:-1] for column in columns], axis=0)
+    return rows - np.maximum.accumulate(rows * is_first)

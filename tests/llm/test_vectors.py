@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from routelake.llm import embedding_dedup, neighbours
-from routelake.llm.embedding_dedup import near_duplicate_vectors
+from routelake.llm.embedding_dedup import comparisons_by_depth, near_duplicate_vectors
 from routelake.llm.neighbours import PermutationIndex
 from tests.llm import brute_force
 from tests.llm.corpus import INFINITY, NAN, VECTORS, as_floats, near, numbered, table
@@ -13,16 +13,34 @@ from tests.support import assert_rows, rows_of
 UNUSABLE = [None, [], [0.0, 0.0], [1.0, None], [NAN, 1.0], [1.0, -INFINITY]]
 
 
-def search(spark, rows, k=20):
+def search(spark, rows, **settings):
     embeddings = table(spark, VECTORS, rows)
-    return PermutationIndex.build(embeddings).search(embeddings.where("vec_id % 20 = 0"), k)
+    queries = embeddings.where("vec_id % 20 = 0")
+    return PermutationIndex.build(embeddings).search(queries, **settings)
 
 
-@pytest.mark.parametrize("kind", ["uniform", "uneven lengths", "a third near copies"])
-def test_recall_and_exact_scores(spark, monkeypatch, kind):
+def clustered(count):
+    """Vectors in clusters of about a hundred."""
+    chance = np.random.default_rng(0)
+    centres = chance.standard_normal((count // 100, 32))
+    return chance.choice(centres, count) + 0.3 * chance.standard_normal((count, 32))
+
+
+@pytest.mark.parametrize(
+    ("kind", "width"),
+    [
+        ("uniform", 64),
+        ("uniform", 384),
+        ("uniform", 768),
+        ("uneven lengths", 64),
+        ("a third near copies", 64),
+        ("clusters", 32),
+    ],
+)
+def test_recall_and_exact_scores(spark, monkeypatch, kind, width):
     monkeypatch.setattr(neighbours, "BLOCK_QUERIES", 200)
     chance = np.random.default_rng(0)
-    vectors = chance.standard_normal((9000, 64))
+    vectors = clustered(9000) if kind == "clusters" else chance.standard_normal((9000, width))
     if kind == "uneven lengths":
         vectors = (vectors + 1) * chance.lognormal(0, 0.5, (9000, 1))
     if kind == "a third near copies":
@@ -38,6 +56,34 @@ def test_recall_and_exact_scores(spark, monkeypatch, kind):
     assert all(found[pair] == pytest.approx(best[pair], rel=1e-12) for pair in hits)
 
 
+def test_full_recall_is_exact_also_when_copies_fill_many_shards(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "SHARD_VECTORS", 500)
+    vectors = np.random.default_rng(0).standard_normal((6000, 48))
+    vectors[::3] = vectors[0]
+    rows = list(enumerate(map(as_floats, vectors)))
+    expected = brute_force.nearest(rows, range(0, 6000, 20), 5)
+    assert_rows(search(spark, rows, k=5, recall=1), expected)
+
+
+def test_postings_read_grow_far_more_slowly_than_a_clustered_index(spark):
+    def postings_read(count):
+        embeddings = table(spark, VECTORS, list(enumerate(map(as_floats, clustered(count)))))
+        index = PermutationIndex.build(embeddings)
+        return index.reach(embeddings, k=20, recall=0.97).files * index.file_sizes.mean()
+
+    few, many = postings_read(4000), postings_read(64_000)
+    assert many < 8 * few and many < 64_000 / 20
+
+
+def test_work_in_a_dense_topic_grows_far_more_slowly_than_its_pairs():
+    chance = np.random.default_rng(0)
+    centre = chance.standard_normal(64)
+    topic = np.array([near(centre, 0.7**0.5, chance) for _ in range(200)])
+    few, many = (comparisons_by_depth(topic, count, 0.95, 256, 1e-3) for count in (10**5, 10**8))
+    assert min(many.values()) < 20 * min(few.values())
+    assert min(many.values()) < many[min(many)] / 10
+
+
 def test_search_with_ties_odd_vectors_and_few_candidates(spark):
     rows = [
         (0, [1.0, 0.0]),
