@@ -1,10 +1,8 @@
 """Corpus-wide counts of word sequences, brought back to the documents that hold them.
 
-Exploding a corpus into one row per n-gram and joining the counts back moves many times its
-size. Here documents are stored in blocks of a few megabytes. A block sums its own occurrences
-and sends each distinct 64-bit key once, sorted and as differences, to the shard that owns the
-key's range. The shard answers with the totals alone, in the order asked. A key that is in every
-document thus costs one entry per block, and no task holds more than a block or a shard.
+Exploding a corpus into one row per n-gram and joining the counts back moves many times its size.
+Here documents are stored in blocks of a few megabytes, which are never shuffled. A block sums its
+own occurrences, and ``routelake.llm.exchange`` returns the total of each of its distinct keys.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -15,34 +13,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from routelake.llm.arrays import flat_bytes, offsets_of
-from routelake.llm.tasks import (
-    arrow_schema,
-    batch_bytes,
-    read_batch,
-    record_batch,
-    table,
-    text_slices,
-)
+from routelake.llm.arrays import flat_bytes
+from routelake.llm.exchange import PACKETS, Answers, Routes, Tally, read_answers
+from routelake.llm.tasks import arrow_schema, batch_bytes, read_batch, record_batch, text_slices
 from routelake.llm.workspace import Workspace
 
 BLOCK_BYTES = 4 << 20
-SHARD_BYTES = 8 << 20
 
 _BLOCKS = "rows binary, text_bytes bigint"
-_QUESTIONS = "shard int, block bigint, size int, steps binary, counts binary"
-_ANSWERS = "shard int, block bigint, size int, totals binary, keys bigint, occurrences bigint"
 
 
 @dataclass(frozen=True)
 class Counts:
     """The corpus-wide totals of every block's keys."""
 
-    answers: DataFrame
+    answers: Answers
 
     def summary(self) -> tuple[int, int]:
         """The sum of all totals, and the number of distinct keys whose total is above zero."""
-        occurrences, keys = self.answers.agg(F.sum("occurrences"), F.sum("keys")).first()
+        shards = self.answers.notes("occurrences bigint, keys bigint")
+        occurrences, keys = shards.agg(F.sum("occurrences"), F.sum("keys")).first()
         return occurrences or 0, keys or 0
 
 
@@ -56,6 +46,7 @@ class Blocks:
 
     stored: DataFrame
     text_bytes: int
+    routes: Routes
     workspace: Workspace
 
     @classmethod
@@ -65,29 +56,27 @@ class Blocks:
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in text_slices(batches, limit):
-                yield record_batch([[batch_bytes(batch)], flat_bytes(batch["text"])[0][-1:]], schema)
+                size = flat_bytes(batch["text"])[0][-1:]
+                yield record_batch([[batch_bytes(batch)], size], schema)
 
         packed = documents.mapInArrow(pack, _BLOCKS)
-        stored = workspace.store(packed.withColumn("block", F.monotonically_increasing_id()))
-        return cls(stored, stored.agg(F.sum("text_bytes")).first()[0] or 0, workspace)
+        packed = packed.withColumn("block", F.monotonically_increasing_id())
+        stored = workspace.store(packed, bucket_by="block")
+        blocks, text_bytes = stored.agg(F.count("*"), F.sum("text_bytes")).first()
+        return cls(stored, text_bytes or 0, Routes.among(stored.sparkSession, blocks), workspace)
 
     def count(self, occurrences: Callable[..., tuple], *earlier: Counts) -> Counts:
         """Sum the weights of equal keys over all blocks.
 
         ``occurrences`` returns a block's keys, evenly spread 64-bit hashes, and their weights.
         """
-        cores = self.stored.sparkSession.sparkContext.defaultParallelism
-        shards = max(cores, -(-self.text_bytes // SHARD_BYTES))
-        questions, answers = arrow_schema(_QUESTIONS), arrow_schema(_ANSWERS)
+        routes = self.routes
 
         def ask(block: int, rows: pa.RecordBatch, *totals: np.ndarray) -> pa.RecordBatch:
-            return record_batch(_questions(block, *occurrences(rows, *totals), shards), questions)
+            return routes.questions(block, 0, Tally.of(*occurrences(rows, *totals))[0])
 
-        def answer(asked: pa.Table) -> pa.Table:
-            return table(_answers(asked), answers)
-
-        asked = self._each_block(ask, _QUESTIONS, earlier)
-        return Counts(self.workspace.store(asked.groupBy("shard").applyInArrow(answer, _ANSWERS)))
+        asked = self._each_block(ask, PACKETS, earlier)
+        return Counts(routes.deliver(asked, _totals, self.workspace.store))
 
     def map(self, worker: Callable[..., Sequence], schema: str, *counts: Counts) -> DataFrame:
         """The rows whose columns the worker returns for each block."""
@@ -100,14 +89,14 @@ class Blocks:
         names = [f"totals_{number}" for number in range(len(counts))]
         blocks = self.stored.select("block", "rows")
         for name, counted in zip(names, counts):
-            parts = F.sort_array(F.collect_list(F.struct("shard", "size", "totals"))).alias(name)
-            blocks = blocks.join(counted.answers.groupBy("block").agg(parts), "block", "left")
+            blocks = blocks.join(counted.answers.by_block(name).hint("merge"), "block", "left")
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for row in range(len(batch)):
                     rows = read_batch(batch["rows"][row].as_buffer())
-                    totals = [_totals(batch[name][row].as_py() or []) for name in names]
+                    totals = [read_answers(batch[name][row].as_py()) for name in names]
+                    totals = [np.empty(0, np.int64) if part is None else part for part in totals]
                     yield worker(batch["block"][row].as_py(), rows, *totals)
 
         return blocks.mapInArrow(run, schema)
@@ -118,60 +107,6 @@ def per_occurrence(keys: np.ndarray, totals: np.ndarray) -> np.ndarray:
     return totals[np.unique(keys, return_inverse=True)[1]]
 
 
-def _questions(block: int, keys: np.ndarray, weights: np.ndarray | int, shards: int) -> list:
-    keys, _, counts = _sum_equal(keys, weights)
-    owners = ((keys >> 32) * np.uint64(shards)) >> 32
-    asked, starts, sizes = np.unique(owners, return_index=True, return_counts=True)
-    steps = np.diff(keys, prepend=np.uint64(0))
-    steps[starts] = keys[starts]
-    parts = [slice(start, start + size) for start, size in zip(starts, sizes)]
-    return [
-        asked,
-        np.full(len(asked), block),
-        sizes,
-        [_pack(steps[part]) for part in parts],
-        [_pack(counts[part]) for part in parts],
-    ]
-
-
-def _answers(asked: pa.Table) -> list:
-    sizes = asked["size"].to_numpy()
-    keys = [np.cumsum(_unpack(*part)) for part in zip(asked["steps"].to_pylist(), sizes)]
-    counts = [_unpack(*part) for part in zip(asked["counts"].to_pylist(), sizes)]
-    _, places, totals = _sum_equal(np.concatenate(keys), np.concatenate(counts).view(np.int64))
-    replies = np.split(totals[places], offsets_of(sizes)[1:-1])
-    first_row = np.arange(len(sizes)) == 0
-    return [
-        asked["shard"].to_numpy(),
-        asked["block"].to_numpy(),
-        sizes,
-        [_pack(reply) for reply in replies],
-        first_row * np.count_nonzero(totals),
-        first_row * totals.sum(),
-    ]
-
-
-def _totals(parts: list[dict]) -> np.ndarray:
-    arrays = [_unpack(part["totals"], part["size"]) for part in parts]
-    return np.concatenate([np.empty(0, np.uint64), *arrays]).view(np.int64)
-
-
-def _sum_equal(keys: np.ndarray, weights: np.ndarray | int) -> tuple[np.ndarray, ...]:
-    """The distinct keys in order, the place of each key among them, and their summed weights."""
-    distinct, places = np.unique(keys, return_inverse=True)
-    totals = np.zeros(len(distinct), np.int64)
-    np.add.at(totals, places, np.asarray(weights, np.int64))
-    return distinct, places, totals
-
-
-def _pack(values: np.ndarray) -> bytes:
-    """All lowest bytes, then all second bytes and so on: small values leave runs of zeros."""
-    width = (int(values.max()).bit_length() + 7) // 8
-    return values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
-
-
-def _unpack(packed: bytes, size: int) -> np.ndarray:
-    values = np.zeros((size, 8), np.uint8)
-    width = len(packed) // size
-    values[:, :width] = np.frombuffer(packed, np.uint8).reshape(width, size).T
-    return values.view("<u8").ravel()
+def _totals(tally: Tally, shard: int, shards: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    totals = tally.counts
+    return totals, [totals.sum(keepdims=True), np.count_nonzero(totals, keepdims=True)]

@@ -59,7 +59,8 @@ def jaccard_groups(
     is the smallest id that links reach, and ``n_links``, the number of rows linked directly.
 
     A text that is null or has no words links with nothing, and neither does a row without an id.
-    Repeated rows link with each other. Other columns are ignored.
+    Repeated rows link with each other. Other columns are ignored, and an empty table gives no rows.
+    A text of any length is read whole, in one task.
     """
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("shingles need a word at least, and the threshold must be in (0, 1]")
@@ -100,14 +101,18 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep, with all its columns, the document with the smallest id of each ``jaccard_groups``.
 
-    Of rows that share an id one stays. Rows without an id all stay.
+    Of rows that share an id one stays, and only such rows are grouped. Rows without an id all stay.
     """
-    groups = jaccard_groups(documents, shingle_words, threshold)
-    copies = groups.where("doc_id <> component_id").select("doc_id")
+    groups = jaccard_groups(documents, shingle_words, threshold).where("doc_id IS NOT NULL")
+    is_copy = F.bool_or(F.expr("doc_id <> component_id")).alias("is_copy")
+    ids = groups.groupBy("doc_id").agg(is_copy, F.count("*").alias("rows"))
+    unusual = store(ids.where("is_copy OR rows > 1"))
     rows = documents.select("doc_id", F.struct("*").alias("row"))
-    kept = rows.where("doc_id IS NOT NULL").join(copies, "doc_id", "left_anti")
-    kept = kept.groupBy("doc_id").agg(F.first("row").alias("row"))
-    return kept.select("row.*").union(documents.where("doc_id IS NULL"))
+    kept, repeated = rows.join(unusual, "doc_id", "left_anti"), unusual.where("NOT is_copy")
+    if not repeated.isEmpty():
+        namesakes = rows.join(repeated, "doc_id", "left_semi").groupBy("doc_id")
+        kept = kept.union(namesakes.agg(F.first("row")))
+    return kept.select("row.*")
 
 
 def _distinct_sets(sets: DataFrame) -> DataFrame:

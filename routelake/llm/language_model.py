@@ -62,7 +62,8 @@ def score_texts(
 
     A null text is empty, and so has the end alone. Repeated rows are learned and scored once
     each. Without training rows every token is the unknown one and both scores are 0. Other
-    columns are ignored.
+    columns are ignored, and an empty table gives no rows. A text of any length is scored whole, in
+    one task.
     """
     if order < 2:
         raise ValueError("a backoff automaton needs an order of 2 or more")

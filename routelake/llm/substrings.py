@@ -41,7 +41,8 @@ def remove_repeats(documents: DataFrame, window: int = 35) -> DataFrame:
     ``n_removed`` and ``spans``: the maximal removed runs, as word numbers with the end excluded.
 
     A null text has no words and stays null. A text shorter than a window is never changed.
-    Repeated rows are occurrences of each other. Other columns are ignored.
+    Repeated rows are occurrences of each other. Other columns are ignored, and an empty table gives
+    no rows. A text of any length is read whole, in one task.
     """
     if window < 1:
         raise ValueError("a window needs at least one word")

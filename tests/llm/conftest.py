@@ -10,6 +10,5 @@ def small_blocks(monkeypatch):
     """Many blocks and many shards, with relays between them."""
     for module in (blocks, collocations, pieces):
         monkeypatch.setattr(module, "BLOCK_BYTES", 4000)
-    monkeypatch.setattr(blocks, "SHARD_BYTES", 8000)
     monkeypatch.setattr(resampling, "SLICE_BYTES", 4000)
     monkeypatch.setattr(exchange, "FAN_OUT", 3)
