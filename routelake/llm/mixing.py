@@ -63,7 +63,8 @@ def mix_sources(
 
     A null level is a value like any other. Rows whose ids are equal, or null, are taken together.
     Rows without tokens cost nothing and go with their place in the order, but a leaf that has no
-    tokens at all supplies no rows.
+    tokens at all supplies no rows, and neither does an empty table. A text of any length is counted
+    and taken whole.
     """
     tokens = word_count(F.col("text")) if tokens is None else tokens
     path = F.array(*(level.key.cast("string") for level in mixture.levels))

@@ -82,8 +82,11 @@ def judge_urls(
     Each input row, repeated or not, gives one row of ``page_id``, ``host``, ``path``, ``rule``
     (its host and path, or null), ``verdict``, ``trust`` and ``distrust``. A URL that is null or
     has no ``://`` has an empty host and path, and is allowed. Null HTML has no links, and rules
-    with a null are ignored, as are other columns.
+    with a null are ignored, as are other columns. An empty table gives no rows. A rule whose host
+    has more labels than the DNS allows raises ``ValueError``.
     """
+    if not rules.where(F.regexp_count("host", F.lit(r"\.")) >= _RULE_LABELS).isEmpty():
+        raise ValueError(f"the host of a rule may have at most {_RULE_LABELS} labels")
     urls = pages.select(
         F.col("page_id").alias("page_id"),
         url_host(F.col("url")).alias("host"),

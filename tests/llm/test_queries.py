@@ -3,6 +3,7 @@
 import re
 import struct
 import zlib
+from collections import defaultdict
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from routelake.llm import queries, recipes
+from routelake.llm.language_id import LanguageModel
 from routelake.llm.workspace import Workspace, store
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, edited, table
@@ -18,6 +20,7 @@ from tests.support import assert_rows, data_dir, rows_of, stored_rows
 from tests.test_execution_plans import plan_of
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
+NOT_NATIVE = "Python|Arrow|Pandas|ExistingRDD"
 
 
 @pytest.fixture(scope="module")
@@ -67,6 +70,42 @@ def test_language_id_is_accurate_on_held_out_texts(spark, data):
     assert sum(right) >= 0.97 * len(right)
 
 
+def test_language_id_equals_a_plain_parse(spark, data, texts):
+    learned_from = [doc_id for doc_id, _ in texts if fold(doc_id, 4) != 2]
+    documents = queries.read(spark, data, "documents")
+    references = LanguageModel.fit(documents.where(F.col("doc_id").isin(learned_from))).references
+    expected = [(i, *brute_force.language_of(text, references)) for i, text in texts]
+    assert_rows(queries.language_id(spark, data).drop("held_out"), expected)
+
+
+def test_url_verdicts_equal_the_solved_scores_and_run_no_python(spark, data):
+    verdicts = queries.url_verdicts(spark, data)
+    assert not re.search(NOT_NATIVE, plan_of(verdicts))
+    expected = brute_force.url_verdicts(stored_rows(data, "pages"), recipes.URL_RULES)
+    assert_rows(verdicts.drop("trust", "distrust"), expected)
+
+
+def test_source_mixture_is_each_leafs_prefix_of_its_epochs(spark, data, texts):
+    def weight_of(depth, node):
+        language = recipes.LANGUAGE_WEIGHTS.get(node, recipes.OTHER_LANGUAGE_WEIGHT)
+        return (recipes.DOMAIN_WEIGHTS.get(node), language, 1)[depth]
+
+    sizes, streams = {i: len(brute_force.words(text)) for i, text in texts}, defaultdict(list)
+    uses = queries.read(spark, data, "documents").withColumn("epoch", F.explode(F.lit([0, 1])))
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(0), "epoch", "doc_id"), 1)
+    uses = uses.select("epoch", draw, "doc_id", recipes.domain(F.col("source")), "lang", "source")
+    for epoch, _, doc_id, *path in rows_of(uses):
+        streams[tuple(path)].append((doc_id, epoch))
+    capacities = {path: sum(sizes[i] for i, _ in stream) for path, stream in streams.items()}
+    expected = []
+    for path, quota in brute_force.leaf_quotas(capacities, weight_of, sum(sizes.values())).items():
+        for doc_id, epoch in streams[path]:
+            if quota >= 0.5:
+                expected.append((doc_id, epoch, *path, sizes[doc_id]))
+            quota -= sizes[doc_id]
+    assert_rows(queries.source_mixture(spark, data), expected)
+
+
 def test_jaccard_join(spark, data, texts):
     assert_rows(queries.jaccard_join(spark, data), brute_force.jaccard_groups(texts, 3, "0.9"))
 
@@ -114,9 +153,27 @@ def test_source_mixture_follows_the_domain_weights(spark):
     assert shares == pytest.approx(recipes.DOMAIN_WEIGHTS, abs=0.01)
 
 
-@pytest.mark.parametrize("query", [queries.secret_scan, queries.url_verdicts])
-def test_native_queries_run_no_python(spark, data, query):
-    assert not re.search("Python|Arrow|Pandas|ExistingRDD", plan_of(query(spark, data)))
+def test_secret_scan_runs_no_python(spark, data):
+    assert not re.search(NOT_NATIVE, plan_of(queries.secret_scan(spark, data)))
+
+
+@pytest.mark.parametrize(
+    ("stage", "kept"),
+    [
+        ("language_id", [3, 4, 4, None]),
+        ("jaccard_join", [1, 2, 3, 4, None]),
+        ("secret_scan", [1, 2, 3, 4, 4, None]),
+        ("source_mixture", [3, 4, 4, None]),
+        ("bpe_encoding", [1, 2, 3, 4, 4, None]),
+    ],
+)
+def test_each_stage_alone_takes_null_empty_and_very_long_texts(spark, data, texts, stage, kept):
+    long = " ".join(text for _, text in texts) * 6
+    rows = [(1, None, None, None, None), (2, "", None, None, 0), (3, long, "en", "a", len(long))]
+    rows += [(4, long[:300], "en", "b", 300)] * 2 + [(None, long[900:1200], "en", "c", 300)]
+    assert len(long) > 2 << 20
+    result = dict(corpus_pipeline.STAGES)[stage](spark, table(spark, DOCUMENTS, rows), data)
+    assert_rows(store(result).select("doc_id"), [(doc_id,) for doc_id in kept])
 
 
 def test_each_stage_acts_on_its_own_input(spark, data):

@@ -109,3 +109,8 @@ def test_scores_are_personalised_pagerank_both_ways(spark):
 def test_no_pages_or_no_rules(spark, pages):
     judged = judge_urls(table(spark, PAGES, pages), rule_table(spark, []))
     assert_rows(judged.select("rule", "verdict"), [(None, "allow")] * len(pages))
+
+
+def test_rule_with_more_labels_than_a_name_can_have_is_refused(spark):
+    with pytest.raises(ValueError, match="at most 127 labels"):
+        judge_urls(table(spark, PAGES, []), rule_table(spark, [("block", "a." * 127 + "org", "/")]))
