@@ -2,11 +2,11 @@
 
 SETM (Houtsma and Swami, 1995) keeps a relation of every occurrence of the phrases of one length,
 sorted by piece and position. A piece is the text between two punctuation marks or line breaks. For
-each length in turn, the stored relation is
+each length in turn, the stored relation of the length before is
 
-1. grouped by phrase and counted over the whole corpus,
-2. semi-joined with the groups that are frequent, and
-3. merge-joined with itself on the same piece and the adjacent position, which gives the next one.
+1. merge-joined with itself on the same piece and the adjacent position, which gives the candidates,
+2. grouped by phrase and counted over the whole corpus, and
+3. semi-joined with the groups that are frequent, and stored.
 
 The relation is stored in buckets of blocks of whole documents, so it is never shuffled or sorted,
 and a block sends each of its groups once however often it occurs. A frequent phrase gets an id, and
@@ -15,7 +15,7 @@ Nothing is told apart by hash, so all counts are exact.
 """
 
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routelake.llm.arrays import binary_array, flat_bytes, offsets_of
-from routelake.llm.exchange import Answers, Tally, exchange
+from routelake.llm.exchange import PACKETS, Answers, Routes, Tally
 from routelake.llm.packets import pack, unpack
 from routelake.llm.ranking import with_rank
 from routelake.llm.tasks import arrow_schema, record_batch, text_slices
@@ -38,7 +38,9 @@ UNDETERMINED = "und"
 _ENDS_PIECE = byte_class(r"[.,;:!?\x0A-\x0D]")
 _IN_WORD = byte_class(r"[^\x20\x09]") & ~_ENDS_PIECE
 
-_BLOCKS = "occurrences binary, tally binary"
+_WORDS = "occurrences binary, tally binary"
+_FREQUENT_WORDS = "id bigint, a bigint, key binary"
+_FREQUENT_PHRASES = "id bigint, a bigint, head bigint, tail bigint"
 
 
 class Occurrences(NamedTuple):
@@ -54,15 +56,16 @@ class Occurrences(NamedTuple):
         kept = np.flatnonzero(phrase)
         return Occurrences(self.piece[kept], self.position[kept], phrase[kept])
 
-    def merge_join(self) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-        """The piece, position and two ids of every occurrence that another follows by one word.
+    def merge_join(self) -> tuple["Occurrences", Tally]:
+        """The occurrences that another follows by one word, grouped by the ids of the two.
 
         Both sides of the join are this sorted relation, so a row's only partner is the next one.
         """
         heads = np.flatnonzero((np.diff(self.piece) == 0) & (np.diff(self.position) == 1))
-        pairs = np.column_stack([self.phrase[heads], self.phrase[heads + 1]]).astype(">i8")
+        pairs = np.column_stack([self.phrase[heads], self.phrase[heads + 1]]).astype("<i8")
         keys = binary_array(np.arange(len(heads) + 1) * 16, pairs.ravel().view(np.uint8))
-        return self.piece[heads], self.position[heads], keys
+        tally, groups = Tally.of(keys)
+        return Occurrences(self.piece[heads], self.position[heads], groups), tally
 
 
 def mine_collocations(
@@ -115,21 +118,21 @@ def frequent_phrases(documents: DataFrame, min_count: int, max_words: int) -> Da
         raise ValueError("min_count and max_words must be at least 1")
     with Workspace(documents.sparkSession) as workspace:
         relation, levels = workspace.store(_word_occurrences(documents), "block"), []
-        blocks = relation.count()
+        routes = Routes.among(documents.sparkSession, relation.count())
         for words in range(1, max_words + 1):
-            ids = _count_groups(relation, blocks, min_count, words, max_words, workspace)
-            groups = ids.notes("id bigint, key binary, a bigint")
-            phrases = _longer_phrases(groups, levels[-1]) if levels else _single_words(groups)
+            number = partial(_number_frequent, min_count, words, max_words)
+            ids = routes.deliver(_groups(relation, routes), number, workspace.store)
+            phrases = _longer_phrases(ids, levels[-1]) if levels else _single_words(ids)
             levels.append(workspace.store(phrases))
             if words < max_words:
-                shorter, relation = relation, workspace.store(_extended(relation, ids), "block")
+                shorter, relation = relation, workspace.store(_frequent(relation, ids), "block")
                 workspace.discard(shorter)
         return store(reduce(DataFrame.unionByName, levels))
 
 
 def _word_occurrences(documents: DataFrame) -> DataFrame:
-    """The first relation. A word's key is itself, a space and its language."""
-    schema, limit = arrow_schema(_BLOCKS), BLOCK_BYTES
+    """The first candidates. A word's key is itself, a space and its language."""
+    schema, limit = arrow_schema(_WORDS), BLOCK_BYTES
     space = pa.scalar(b" ", pa.large_binary())
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,39 +154,54 @@ def _word_occurrences(documents: DataFrame) -> DataFrame:
             yield record_batch([[occurrences], [tally.packed()]], schema)
 
     texts = documents.select(F.coalesce("lang", F.lit(UNDETERMINED)).alias("lang"), "text")
-    return texts.mapInArrow(split, _BLOCKS).withColumn("block", F.monotonically_increasing_id())
+    return texts.mapInArrow(split, _WORDS).withColumn("block", F.monotonically_increasing_id())
 
 
-def _count_groups(
-    relation: DataFrame, blocks: int, min_count: int, words: int, lengths: int, work: Workspace
-) -> Answers:
-    """Give every frequent group an id above 0 that no other shard or length of phrase uses."""
+def _candidates(block: dict) -> tuple[Occurrences, Tally]:
+    """A block's words, or else what its stored occurrences extend to, with their groups.
 
-    def number(tally: Tally, shard: int, shards: int) -> tuple[np.ndarray, list]:
-        frequent = np.flatnonzero(tally.counts >= min_count)
-        ids = np.zeros_like(tally.counts)
-        ids[frequent] = (np.arange(len(frequent)) * shards + shard) * lengths + words
-        return ids, [ids[frequent], tally.keys.take(frequent), tally.counts[frequent]]
+    Candidates outnumber frequent occurrences by far, so joining twice is cheaper than storing them.
+    """
+    stored = Occurrences(*unpack(block["occurrences"]))
+    return (stored, Tally(*unpack(block["tally"]))) if "tally" in block else stored.merge_join()
 
-    return exchange(relation, blocks, number, work.store)
 
+def _groups(relation: DataFrame, routes: Routes) -> DataFrame:
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in (block for batch in batches for block in batch.to_pylist()):
+            yield routes.questions(block["block"], 0, _candidates(block)[1])
 
-def _extended(relation: DataFrame, ids: Answers) -> DataFrame:
-    """The relation of the phrases with one word more whose head and tail are both frequent."""
+    return relation.mapInArrow(ask, PACKETS)
 
-    def extend(block: dict, ids: np.ndarray | None) -> list[list]:
-        if ids is None:
-            return [[], [], []]
-        frequent = Occurrences(*unpack(block["occurrences"])).semi_join(ids)
-        piece, position, keys = frequent.merge_join()
-        tally, groups = Tally.of(keys)
-        return [[block["block"]], [pack(piece, position, groups)], [tally.packed()]]
 
-    return ids.map(relation.drop("tally"), extend, f"block bigint, {_BLOCKS}")
+def _number_frequent(
+    min_count: int, words: int, lengths: int, tally: Tally, shard: int, shards: int
+) -> tuple[np.ndarray, list]:
+    """Give a shard's frequent groups ids of its own, the smallest to the commonest, and note them.
+
+    In the notes, an id also tells the length of its phrase.
+    """
+    frequent = np.flatnonzero(tally.counts >= min_count)
+    frequent = frequent[np.argsort(-tally.counts[frequent], kind="stable")]
+    ids = np.zeros_like(tally.counts)
+    ids[frequent] = 1 + shard + shards * np.arange(len(frequent))
+    parts = [tally.keys.take(frequent)]
+    if words > 1:
+        parts = flat_bytes(parts[0])[1].view("<i8").reshape(-1, 2).T * lengths + words - 1
+    return ids, [ids[frequent] * lengths + words, tally.counts[frequent], *parts]
 
 
-def _single_words(groups: DataFrame) -> DataFrame:
-    key = F.split(F.col("key").cast("string"), " ", 2)
+def _frequent(relation: DataFrame, ids: Answers) -> DataFrame:
+    def semi_join(block: dict, ids: np.ndarray | None) -> list[list]:
+        if ids is None or not ids.any():
+            return [[], []]
+        return [[block["block"]], [pack(*_candidates(block)[0].semi_join(ids))]]
+
+    return ids.map(relation, semi_join, "block bigint, occurrences binary")
+
+
+def _single_words(ids: Answers) -> DataFrame:
+    groups, key = ids.notes(_FREQUENT_WORDS), F.split(F.col("key").cast("string"), " ", 2)
     words = groups.select("id", "a", key[0].alias("phrase"), key[1].alias("lang"))
     totals = words.where("phrase = ''").select("lang", F.col("a").alias("n"))
     return words.where("phrase != ''").join(totals, "lang").selectExpr(
@@ -196,20 +214,17 @@ def _single_words(groups: DataFrame) -> DataFrame:
     )
 
 
-def _longer_phrases(groups: DataFrame, shorter: DataFrame) -> DataFrame:
-    def id_at(start: int) -> Column:
-        return F.conv(F.hex(F.substring("key", start, 8)), 16, 10).cast("bigint")
-
+def _longer_phrases(ids: Answers, shorter: DataFrame) -> DataFrame:
     heads = shorter.selectExpr("id AS head", "lang", "n", "phrase", "words", "firsts")
     tails = shorter.selectExpr("id AS tail", "substring_index(phrase, ' ', -1) AS last", "lasts")
-    pairs = groups.select("id", "a", id_at(1).alias("head"), id_at(9).alias("tail"))
     extended = {
         "phrase": F.concat_ws(" ", "phrase", "last"),
         "words": F.col("words") + 1,
         "firsts": F.array_append("firsts", F.col("a")),
         "lasts": F.array_append("lasts", F.col("a")),
     }
-    return pairs.join(heads, "head").join(tails, "tail").withColumns(extended).drop("last")
+    pairs = ids.notes(_FREQUENT_PHRASES).join(heads, "head").join(tails, "tail")
+    return pairs.withColumns(extended).drop("last")
 
 
 def _cut(after: Column) -> Column:
