@@ -133,7 +133,7 @@ def summarize_appends(warehouse: Warehouse, outcomes: list[Outcome]) -> DataFram
 
 
 def _status(plan: TablePlan, warehouse: Warehouse, schemas: dict[str, dict]) -> str:
-    """A file's status. ``schemas`` has those of the tables so far, whether stored or only planned."""
+    """A file's status. ``schemas`` has those of the tables so far, stored or only planned."""
     types = {column.name: values.type_for(column.kinds) for column in plan.columns}
     if not plan.table:
         return "unnamed"

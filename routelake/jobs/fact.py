@@ -61,12 +61,7 @@ def build_fact(
     later. The two source tables stay available to SQL as the views ``flights`` and ``airports``.
     """
     _check_mode(warehouse, FACT_TABLE, mode)
-    warehouse.register_view(FLIGHTS_TABLE, "flights")
-    warehouse.register_view(AIRPORTS_TABLE, "airports")
-    sources = _sources(warehouse)
-    fact = _fact_rows(warehouse, sources, {}, with_take_off)
-    warehouse.replace_table(fact, FACT_TABLE, {_SOURCES: sources})
-    return warehouse.scan_table(FACT_TABLE)
+    return _build(warehouse, _sources(warehouse), with_take_off)
 
 
 def update_fact(warehouse: Warehouse) -> DataFrame:
@@ -80,7 +75,7 @@ def update_fact(warehouse: Warehouse) -> DataFrame:
     with_take_off = fact is not None and TAKE_OFF in fact.columns
     sources, before = _sources(warehouse), warehouse.table_property(FACT_TABLE, _SOURCES)
     if not before or before[AIRPORTS_TABLE] != sources[AIRPORTS_TABLE]:
-        return build_fact(warehouse, "overwrite", with_take_off)
+        return _build(warehouse, sources, with_take_off)
     included = {table: Extent(*before[table]) for table in _FLIGHT_TABLES}
     changed = [table for table in _FLIGHT_TABLES if included[table] != sources[table]]
     if not changed:
@@ -88,7 +83,7 @@ def update_fact(warehouse: Warehouse) -> DataFrame:
     added = _fact_rows(warehouse, sources, included, with_take_off)
     only_grown = all(included[table].is_intact(warehouse, table) for table in changed)
     if not only_grown or added.dtypes != fact.dtypes:
-        return build_fact(warehouse, "overwrite", with_take_off)
+        return _build(warehouse, sources, with_take_off)
     warehouse.append(added, FACT_TABLE, {_SOURCES: sources})
     return warehouse.scan_table(FACT_TABLE)
 
@@ -106,15 +101,17 @@ def upsert_airports(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
     nor revives a withdrawn code. They are stored first and always applied in full, so a run that
     is stopped between its two writes is completed by the next. Nothing new means no write.
     """
+    winners, are_new = latest_changes(changes), True
     if warehouse.exists(APPLIED_CHANGES_TABLE):
         applied = warehouse.scan_table(APPLIED_CHANGES_TABLE)
         winners = latest_changes(changes.unionByName(applied))
-        _replace_if_changed(warehouse, applied, winners, APPLIED_CHANGES_TABLE)
-    else:
-        warehouse.replace_table(latest_changes(changes), APPLIED_CHANGES_TABLE)
+        are_new = _differ(applied, winners)
+    if are_new:
+        warehouse.replace_table(winners, APPLIED_CHANGES_TABLE)
     airports = stored_airports(warehouse)
     corrected = apply_changes(airports, warehouse.scan_table(APPLIED_CHANGES_TABLE))
-    _replace_if_changed(warehouse, airports, corrected, AIRPORTS_TABLE)
+    if are_new or _differ(airports, corrected):
+        warehouse.replace_table(corrected, AIRPORTS_TABLE)
     return warehouse.scan_table(AIRPORTS_TABLE)
 
 
@@ -131,9 +128,16 @@ def _check_mode(warehouse: Warehouse, table: str, mode: str) -> None:
         warehouse.require_absent(table)
 
 
-def _replace_if_changed(warehouse: Warehouse, old: DataFrame, new: DataFrame, table: str) -> None:
-    if checksum(new.select(old.columns)) != checksum(old):
-        warehouse.replace_table(new, table)
+def _differ(old: DataFrame, new: DataFrame) -> bool:
+    return checksum(new.select(old.columns)) != checksum(old)
+
+
+def _build(warehouse: Warehouse, sources: Mapping, with_take_off: bool) -> DataFrame:
+    warehouse.register_view(FLIGHTS_TABLE, "flights")
+    warehouse.register_view(AIRPORTS_TABLE, "airports")
+    fact = _fact_rows(warehouse, sources, {}, with_take_off)
+    warehouse.replace_table(fact, FACT_TABLE, {_SOURCES: sources})
+    return warehouse.scan_table(FACT_TABLE)
 
 
 def _sources(warehouse: Warehouse) -> dict[str, Extent | int]:

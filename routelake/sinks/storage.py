@@ -7,6 +7,7 @@ import secrets
 import uuid
 from collections.abc import Collection
 from itertools import count
+from pathlib import Path
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -90,15 +91,20 @@ class Storage:
 
     def write_json(self, path: str, content: object) -> None:
         """Create or replace a JSON file. A draft is renamed, so it is never seen half written."""
+        data = json.dumps(content, indent=1).encode()
+        if local := _mounted(self.qualified(path)):
+            # Hadoop would replace a mounted file and its checksum in two steps.
+            draft = Path(_draft_of(local))
+            draft.parent.mkdir(parents=True, exist_ok=True)
+            draft.write_bytes(data)
+            draft.replace(local)
+            return
         filesystem, draft = self._locate(_draft_of(path))
         stream = filesystem.create(draft)
         try:
-            stream.write(bytearray(json.dumps(content, indent=1).encode()))
+            stream.write(bytearray(data))
         finally:
             stream.close()
-        if filesystem.getUri().getScheme() == "file":
-            self.rename(draft.toString(), path)
-            return
         hadoop = self._context._jvm.org.apache.hadoop.fs
         options = self._context._gateway.new_array(hadoop.Options.Rename, 1)
         options[0] = hadoop.Options.Rename.OVERWRITE
@@ -127,10 +133,7 @@ class Storage:
 
     def _locate(self, path: str) -> tuple[JavaObject, JavaObject]:
         found = self._path(path)
-        filesystem = found.getFileSystem(self._settings)
-        # The local file system keeps checksums in files of their own, which no one rename covers.
-        is_local = filesystem.getUri().getScheme() == "file"
-        return filesystem.getRawFileSystem() if is_local else filesystem, found
+        return found.getFileSystem(self._settings), found
 
 
 def _mounted(qualified: str) -> str | None:

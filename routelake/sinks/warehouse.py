@@ -373,7 +373,8 @@ class Warehouse:
         for parent in set(parents.values()):
             chosen = F.col(key).isin([value for value in values if parents[value] == parent])
             writer = Layout(chunk_rows, (key,)).writer(rows.where(chosen)).mode("overwrite")
-            writer.option("partitionOverwriteMode", "dynamic").parquet(self.definitions.path(parent))
+            writer = writer.option("partitionOverwriteMode", "dynamic")
+            writer.parquet(self.definitions.path(parent))
         folders = {value: f"{parents[value]}/{key}={value}" for value in values}
         try:
             for value, folder in folders.items():
