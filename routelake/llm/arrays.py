@@ -57,6 +57,24 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def distinct_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different ones of evenly spread 64-bit values in order, and each value's place in those.
+
+    Sorting values is much faster than sorting their indexes, so an index rides in the low bits of
+    its value. That leaves a second sort almost nothing to do.
+    """
+    bits = len(hashes).bit_length()
+    tagged = np.sort(hashes >> bits << bits | np.arange(len(hashes), dtype=np.uint64))
+    order = (tagged & np.uint64((1 << bits) - 1)).view(np.int64)
+    nearly = hashes[order]
+    mended = np.argsort(nearly, kind="stable")
+    ordered, is_first = nearly[mended], np.ones(len(hashes), bool)
+    is_first[1:] = ordered[1:] != ordered[:-1]
+    places = np.empty(len(hashes), np.int64)
+    places[order[mended]] = np.cumsum(is_first) - 1
+    return ordered[is_first], places
+
+
 def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
     """Join the groups of each left and right item; ``roots`` names each item's first fellow."""
     while len(left):

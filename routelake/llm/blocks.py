@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from routelake.llm.arrays import flat_bytes
+from routelake.llm.arrays import distinct_hashes, flat_bytes
 from routelake.llm.exchange import PACKETS, Answers, Routes, Tally, read_answers
 from routelake.llm.tasks import arrow_schema, batch_bytes, read_batch, record_batch, text_slices
 from routelake.llm.workspace import Workspace
@@ -104,7 +104,7 @@ class Blocks:
 
 def per_occurrence(keys: np.ndarray, totals: np.ndarray) -> np.ndarray:
     """The total of each of the keys that a block had counted."""
-    return totals[np.unique(keys, return_inverse=True)[1]]
+    return totals[distinct_hashes(keys)[1]]
 
 
 def _totals(tally: Tally, shard: int, shards: int) -> tuple[np.ndarray, list[np.ndarray]]:

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routelake.llm.arrays import offsets_of
+from routelake.llm.arrays import distinct_hashes, offsets_of
 from routelake.llm.packets import Values, concatenate, pack, unpack
 from routelake.llm.tasks import arrow_schema, record_batch, table
 
@@ -51,7 +51,7 @@ class Tally:
             moved_to[order] = np.arange(len(order))
             distinct, places = coded.dictionary.take(order), moved_to[coded.indices.to_numpy()]
         else:
-            distinct, places = np.unique(_hashes(keys), return_inverse=True)
+            distinct, places = distinct_hashes(_hashes(keys))
         totals = np.zeros(len(distinct), np.int64)
         np.add.at(totals, places, np.asarray(counts, np.int64))
         return cls(distinct, totals), places

@@ -23,7 +23,15 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from routelake.llm.arrays import chunks, flat_lists, offsets_of, ranges, sums, unite
+from routelake.llm.arrays import (
+    chunks,
+    distinct_hashes,
+    flat_lists,
+    offsets_of,
+    ranges,
+    sums,
+    unite,
+)
 from routelake.llm.blocks import Blocks
 from routelake.llm.components import components
 from routelake.llm.tasks import arrow_schema, table
@@ -247,7 +255,7 @@ class _Join:
         widths = np.minimum(words.counts, self.shingle_words)
         windows = np.where(widths > 0, words.counts - widths + 1, 0)
         shingles = words.fingerprints(ranges(words.first[:-1], windows), np.repeat(widths, windows))
-        keys, columns = np.unique(shingles, return_inverse=True)
+        keys, columns = distinct_hashes(shingles)
         cells = np.sort(np.repeat(np.arange(len(rows)), windows) << 32 | columns)
         cells = cells[np.diff(cells, prepend=-1) != 0]
         return keys, np.searchsorted(cells, np.arange(len(rows) + 1) << 32), cells & 0xFFFFFFFF

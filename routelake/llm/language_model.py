@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from routelake.llm.arrays import ranges, scramble
+from routelake.llm.arrays import distinct_hashes, ranges, scramble
 from routelake.llm.blocks import Blocks
 from routelake.llm.words import MULTIPLIERS, Words
 from routelake.llm.workspace import Workspace, store
@@ -129,7 +129,7 @@ class _Automaton:
         shorter, first = np.full(len(tokens.hashes), _ROOT, np.int32), 1
         for n, counted in enumerate(totals, 1):
             ends, keys = tokens.ngrams(n)
-            nodes = first + np.unique(keys, return_inverse=True)[1].astype(np.int32)
+            nodes = first + distinct_hashes(keys)[1].astype(np.int32)
             if n == 1:
                 self.labels = nodes
             context[nodes], self.failure[nodes] = shorter[ends - 1], shorter[ends]

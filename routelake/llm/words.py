@@ -8,13 +8,16 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from routelake.llm.arrays import binary_array, flat_bytes, offsets_of, ranges, scramble
+from routelake.llm.arrays import flat_bytes, ranges, scramble
 
 WORD = r"[^\x20\x09-\x0D]+"
 
 # Odd multipliers, each of which gives its own family of rolling hashes.
 MULTIPLIERS = (0x9E3779B97F4A7C15, 0xD1342543DE82EF95)
 
+# Words up to this long are hashed side by side, eight bytes at a time, and longer ones singly.
+_SHORT_BYTES = 64
+
 
 def word_count(text: Column) -> Column:
     """The number of words in a text; null has none."""
@@ -58,12 +61,7 @@ class Words:
         self.starts, ends = runs(inside, self.offsets)
         self.first = np.searchsorted(self.starts, self.offsets)
         self.counts = np.diff(self.first)
-
-        letters = lower_case(self.data[inside]) if fold_case else self.data[inside]
-        coded = binary_array(offsets_of(ends - self.starts), letters).dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-        self.hashes = hashes[coded.indices.to_numpy()]
+        self.hashes = _hashes(lower_case(self.data) if fold_case else self.data, self.starts, ends)
 
     def window_starts(self, width: int) -> np.ndarray:
         """The first word of every run of ``width`` words that lies within one text."""
@@ -80,5 +78,21 @@ class Words:
         return scramble((prefixes[starts + widths] - prefixes[starts]) * undo_position)
 
 
+def _hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    padded, lengths = np.append(data, np.zeros(8, np.uint8)), ends - starts
+    eight_bytes_from = np.ndarray(len(data), "<u8", padded, strides=1)
+    hashes = lengths.astype(np.uint64) * np.uint64(MULTIPLIERS[0])
+    unfinished = np.flatnonzero(lengths <= _SHORT_BYTES)
+    for done in range(0, _SHORT_BYTES, 8):
+        left = lengths[unfinished] - done
+        beyond = (8 * np.maximum(8 - left, 0)).astype(np.uint64)
+        own = eight_bytes_from[starts[unfinished] + done] << beyond
+        hashes[unfinished] = scramble(hashes[unfinished] ^ own)
+        unfinished = unfinished[left > 8]
+    for word in np.flatnonzero(lengths > _SHORT_BYTES):
+        hashes[word] = xxhash.xxh3_64_intdigest(data[starts[word] : ends[word]])
+    return hashes
+
+
 def _powers(base: int, count: int) -> np.ndarray:
     return np.cumprod(np.full(count, base, np.uint64))
