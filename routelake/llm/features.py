@@ -46,12 +46,12 @@ class Features:
 
     def _chosen(self, words: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ``wanted`` runs from some ``words``, which include all words of those runs."""
-        checksums = _run_checksums(self.words.take(words), self.max_words)
+        checksums = _run_crcs(self.words.take(words), self.max_words)
         offsets = offsets_of(wanted.sum(axis=1))[np.searchsorted(words, self.first)]
         return offsets, checksums[wanted] % np.uint32(self.buckets)
 
 
-def _run_checksums(words: pa.Array, max_words: int) -> np.ndarray:
+def _run_crcs(words: pa.Array, max_words: int) -> np.ndarray:
     """Row ``i`` has the CRC-32 of the one, two and more words from word ``i`` on."""
     coded = words.dictionary_encode()
     distinct, codes = coded.dictionary.to_numpy(zero_copy_only=False), coded.indices.to_numpy()
