@@ -15,51 +15,46 @@ from routelake.operators.traffic import count_flights, route_traffic
 from routelake.schemas import AIRPORT_COLUMNS
 from routelake.scratch import materialize
 
-# A code with more changes than this gets a time slot for every so many of them.
+# A time slot with over twice so many changes of one code is cut into one for every so many.
 CHANGES_PER_SLOT = 16
 
 _VALIDITY = ("valid_from", "valid_to")
-_GRID = ("grid_code", "grid_start", "grid_span", "grid_slots")
+_GRID = ("grid_code", "grid_of", "grid_start", "grid_span", "grid_slots")
 
 
 @dataclass(frozen=True)
 class SlottedHistory:
     """The airports' history, laid out for looking up the version in force at a take-off.
 
-    The time from an often-changed code's first change to its last is cut into equal slots, which
-    ``grids`` describes. ``versions`` lists each version under every slot that it overlaps. So a
-    hub's flight meets only the versions of its own slot, and a shuffle spreads the hub over tasks.
+    The time from an often-changed code's first change to its last is cut into equal slots, and a
+    slot that holds a burst of changes is cut again; ``grids`` describes one round of cuts each.
+    ``versions`` lists each version under every slot that it overlaps. So a hub's flight meets only
+    the few versions of its own slot, and a shuffle spreads the hub over tasks.
     """
 
     versions: DataFrame
-    grids: DataFrame
+    grids: list[DataFrame]
 
     @classmethod
     def build(cls, airports: DataFrame, changes: DataFrame) -> "SlottedHistory":
         """Store the versions; knowing their size, Spark need not shuffle flights to meet a few."""
-        grids = (
-            changes.groupBy("iata")
-            .agg(
-                F.min("changed_ts"),
-                F.max("changed_ts") - F.min("changed_ts"),
-                F.expr(f"ceil(count(*) / {CHANGES_PER_SLOT})"),
-            )
-            .toDF(*_GRID)
-            .where("grid_slots > 1 AND grid_span > INTERVAL '0' SECOND")
-        )
-        last = F.when(F.isnotnull("valid_to"), _slot("valid_to")).otherwise(
+        times = changes.selectExpr("iata", "changed_ts", "'' AS slot").dropna().distinct()
+        versions = materialize(airport_history(airports, changes).withColumn("slot", F.lit("")))
+        last = F.when(F.isnotnull("valid_to"), _part("valid_to")).otherwise(
             F.expr("coalesce(grid_slots + 1, 0)")
         )
-        slot = F.explode(F.sequence(_slot("valid_from"), last)).alias("slot")
-        history = airport_history(airports, changes)
-        versions = history.join(grids, F.expr("iata = grid_code"), "left")
-        return cls(materialize(versions.select(*history.columns, slot)), grids)
+        overlapped, grids = F.explode(F.sequence(_part("valid_from"), last)), []
+        while not _grid(times).isEmpty():
+            grids.append(materialize(_grid(times)))
+            times = materialize(_refined(times, grids[-1], "iata", _part("changed_ts")))
+            versions = materialize(_refined(versions, grids[-1], "iata", overlapped))
+        return cls(versions, grids)
 
     def join(self, flights: DataFrame, side: str) -> DataFrame:
         """Pair each cleaned flight with the versions in force at one end when it takes off."""
-        slotted = flights.join(self.grids, F.col(SIDES[side]) == F.col("grid_code"), "left").select(
-            *flights.columns, _slot("flight_ts").alias("slot")
-        )
+        slotted = flights.withColumn("slot", F.lit(""))
+        for grid in self.grids:
+            slotted = _refined(slotted, grid, SIDES[side], _part("flight_ts"))
         in_force = code_matches(side, "slot") & F.expr(
             f"({side}_valid_from IS NULL OR {side}_valid_from <= flight_ts)"
             f" AND coalesce(flight_ts < {side}_valid_to, true)"
@@ -155,8 +150,23 @@ def correction_impact(flights: DataFrame, airports: DataFrame, changes: DataFram
     )
 
 
-def _slot(time: str) -> Column:
-    """The slot of a time in its code's grid: 0 before it, for no time, and without a grid."""
+def _grid(times: DataFrame) -> DataFrame:
+    """How each crowded slot is cut, from its first change to its last, into equal parts."""
+    parts = F.expr(f"ceil(count(*) / {CHANGES_PER_SLOT})")
+    first, last = F.min("changed_ts"), F.max("changed_ts")
+    slots = times.groupBy("iata", "slot").agg(first, last - first, parts)
+    return slots.toDF(*_GRID).where("grid_slots > 2")
+
+
+def _refined(rows: DataFrame, grid: DataFrame, code: str, part: Column) -> DataFrame:
+    """Move the rows of the slots that a grid cuts into a ``part`` of them, or into several."""
+    joined = rows.join(grid, F.expr(f"{code} = grid_code AND slot = grid_of"), "left")
+    slot = F.expr("if(grid_code IS NULL, slot, concat(slot, '/', grid_part))")
+    return joined.withColumn("grid_part", part).withColumn("slot", slot).select(rows.columns)
+
+
+def _part(time: str) -> Column:
+    """The part of its slot that a time is in: 0 before them, for no time, and without a grid."""
     bucket = f"width_bucket({time} - grid_start, INTERVAL '0' SECOND, grid_span, grid_slots)"
     return F.expr(f"coalesce({bucket}, 0)")
 

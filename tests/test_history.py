@@ -18,6 +18,7 @@ TICK = timedelta(microseconds=1)
 CHANGE_TIMES = {
     "HUB": [START + timedelta(minutes=20 * n) for n in range(-300, 300)],
     "FAR": [datetime(1900, 1, 1), *(START + n * TICK for n in range(40)), datetime(9999, 1, 1)],
+    "RUSH": [START + n * step for step in (TICK, 10**6 * TICK, 10**12 * TICK) for n in range(60)],
     "TIE": [START] * 40,
     "NEW": [START + timedelta(days=n * n) for n in range(40)],
     "FEW": [START, START + timedelta(days=1)],
@@ -59,7 +60,10 @@ def test_versions_follow_each_other_across_days(spark, busy_hub):
     assert_matches_sql(fact.airport_history(spark, busy_hub), busy_hub, fact_sql.AIRPORT_HISTORY)
 
 
-def test_a_flight_of_the_hub_meets_few_versions(spark, busy_hub):
+def test_a_flight_meets_few_versions_even_in_a_burst_of_changes(spark, busy_hub):
     tables = (read_table(spark, busy_hub, name) for name in ("airports", "airport_changes"))
-    slots = SlottedHistory.build(*tables).versions.where("iata = 'HUB'").groupBy("slot").count()
-    assert slots.agg(F.max("count")).first()[0] <= 2 * CHANGES_PER_SLOT
+    slots = SlottedHistory.build(*tables).versions.groupBy("iata", "slot").count()
+    most = dict(slots.groupBy("iata").agg(F.max("count")).collect())
+    assert most["HUB"] <= 2 * CHANGES_PER_SLOT
+    # A slot also lists the version that is in force when it begins.
+    assert max(most.values()) <= 2 * CHANGES_PER_SLOT + 1
