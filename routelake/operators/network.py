@@ -13,13 +13,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from routelake.scratch import checkpoint
+from routelake.scratch import checkpoint, materialize
 
 # Values per node are broadcast up to this many bytes, and joined by shuffle beyond.
 MAX_BROADCAST_BYTES = 64 << 20
 _BYTES_PER_NODE = 64
 
-_LINKS_PER_PARTITION = 1_000_000
+# A hub with more incoming links than this is dealt over several partitions.
+LINKS_PER_PARTITION = 1_000_000
 _STEPS = 6
 
 
@@ -52,17 +53,29 @@ class RouteNetwork:
         """Prepare a table with at most one narrow row per node for a join."""
         return F.broadcast(values) if self.node_bytes <= MAX_BROADCAST_BYTES else values
 
+    def by_destination(self, links: DataFrame) -> DataFrame:
+        """Partition links by ``dept``, and those into a very large hub by their origins too."""
+        partitions = 2 + self.link_count // LINKS_PER_PARTITION
+        if self.link_count > LINKS_PER_PARTITION:
+            parts = F.ceil(F.count("*") / LINKS_PER_PARTITION).alias("parts")
+            hubs = materialize(links.groupBy("dept").agg(parts).where("parts > 1"))
+            if not hubs.isEmpty():
+                part = F.pmod(F.xxhash64("orgin"), "parts")
+                dealt = links.join(hubs, "dept", "left").repartition(partitions, "dept", part)
+                return dealt.select(links.columns)
+        return links.repartition(partitions, "dept")
+
     @contextmanager
     def stepper(self, links: DataFrame, *aggregates: str) -> Iterator[Callable]:
         """Give a function that advances values per ``iata`` by several steps along the links.
 
         In a step each node aggregates its incoming links, joined to the values at their origins.
         It also gets a link from itself, whose further columns are 0. The links stay cached by
-        destination, so a step with broadcast values shuffles nothing.
+        destination, so a step with broadcast values shuffles nothing. Only if a hub is too large
+        for one partition does it shuffle each partition's results, to combine the hub's.
         """
         stay = self.nodes.selectExpr("iata", "iata", *["0"] * (len(links.columns) - 2))
-        partitions = 2 + self.link_count // _LINKS_PER_PARTITION
-        cached = links.union(stay).repartition(partitions, "dept").persist()
+        cached = self.by_destination(links.union(stay)).persist()
         at_origin, destination = F.expr("orgin = iata"), F.expr("dept AS iata")
         columns = [F.expr(aggregate) for aggregate in aggregates]
 
@@ -131,8 +144,9 @@ def hub_rank(network: RouteNetwork, damping: float = 0.85, tolerance: float = 2e
     """
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be at least 0 and below 1, not {damping}")
-    shares = network.links.selectExpr(
-        "orgin", "dept", "flights / sum(flights) OVER (PARTITION BY orgin) AS share"
+    departures = network.links.groupBy("orgin").agg(F.sum("flights").alias("departures"))
+    shares = network.links.join(network.per_node(departures), "orgin").selectExpr(
+        "orgin", "dept", "flights / departures AS share"
     )
     received = f"{1 - damping!r}D + {damping!r}D * sum(share * score) AS score"
     own = "max(if(orgin = dept, score, NULL)) AS previous"

@@ -1,9 +1,11 @@
 """The network algorithms on shapes that are hard for them."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from routelake.operators import network
 from routelake.plans import network as plans
+from routelake.sources.tables import read_table
 from tests import brute_force
 from tests.support import assert_rows, write_tables
 
@@ -50,3 +52,18 @@ def test_hub_rank_settles_on_cycles_and_stars(spark, tmp_path):
     folder = network_folder(tmp_path, [*ring, *star, *feeders, *chain(20)])
     scores = dict(plans.airport_hub_rank(spark, folder).collect())
     assert scores == pytest.approx(brute_force.page_rank(folder), rel=5e-4)
+
+
+def test_a_hub_with_half_of_all_links_is_split(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(network, "LINKS_PER_PARTITION", 100)
+    star = [link for n in range(600) for link in (("HUB", f"S{n}", n + 1), (f"S{n}", "HUB", 1))]
+    folder = network_folder(tmp_path, [*star, *chain(3)])
+    tables = (read_table(spark, folder, name) for name in ("flights", "airports"))
+    routes = network.RouteNetwork.build(*tables)
+    inbound = routes.by_destination(routes.links).withColumn("part", F.spark_partition_id())
+    parts = inbound.where("dept = 'HUB'").groupBy("part").count()
+    assert parts.agg(F.max("count")).first()[0] <= 300
+
+    assert_rows(network.connected_components(routes), brute_force.components(folder))
+    fares = [("S0", 0, 0), ("HUB", 1, 1), *((f"S{n}", n + 2, 2) for n in range(1, 600))]
+    assert_rows(plans.cheapest_fare_from_hub(spark, folder, hub="S0"), fares)
