@@ -49,17 +49,23 @@ def airport_role(airports: DataFrame, side: str, extra: Sequence[str] = ()) -> D
     return airports.selectExpr(*(f"{name} AS {side}_{name}" for name in (*_DETAILS, *extra)))
 
 
-def code_matches(side: str, *further: str) -> Column:
+def code_matches(side: str, *further: str, spread_by: Sequence[str] = ()) -> Column:
     """The join condition between a flight's code at one end and an ``airport_role`` for that end.
 
     ``further`` names flight columns that must equal the role's columns of that name as well.
     Spark finds a bigint key in about half the time of a string, so the key is the values' hash. The
     values themselves must be equal too; written with ``=``, they would become part of the key.
+
+    An outer join keeps the flights whose code is null or empty. Where no airport has such a code,
+    they can be keyed by the columns ``spread_by``, so that a shuffle does not give all to one task.
     """
     own = [F.col(name) for name in (SIDES[side], *further)]
     listed = [F.col(f"{side}_{name}") for name in ("iata", *further)]
     equal = (value.between(other, other) for value, other in zip(own, listed))
-    return reduce(and_, equal, F.xxhash64(*own) == F.xxhash64(*listed))
+    key = F.xxhash64(*own)
+    if spread_by:
+        key = F.when(own[0] != "", key).otherwise(F.xxhash64(*spread_by))
+    return reduce(and_, equal, key == F.xxhash64(*listed))
 
 
 def join_origin(flights: DataFrame, airports: DataFrame) -> DataFrame:
@@ -116,7 +122,7 @@ def fact_flights_repaired(flights: DataFrame, airports: DataFrame) -> DataFrame:
     rows = flights.withColumns({code: normalized_code(F.col(code)) for code in SIDES.values()})
     for side, code in SIDES.items():
         role = airport_role(one_per_code, side)
-        rows = rows.join(role, code_matches(side), "left").withColumns(
+        rows = rows.join(role, code_matches(side, spread_by=flights.columns), "left").withColumns(
             {
                 f"{side}_matched": F.isnotnull(f"{side}_iata"),
                 f"{side}_iata": F.expr(f"if({code} = '', '{UNKNOWN}', {code})"),

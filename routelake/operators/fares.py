@@ -15,6 +15,12 @@ from routelake.scratch import materialize
 
 FARE_GROUPS = {"airline": ("flight",), "route": ("origin_iata", "dest_iata")}
 
+# No task sorts more of a route's different prices than this. Beyond it they are cut into bands.
+MAX_ROUTE_PRICES = 100_000
+_PRICE_BANDS = 32
+
+_ROUTE = list(SIDES.values())
+
 
 def price_by_country(fact: DataFrame, side: str | None = None) -> DataFrame:
     """Price statistics per country as ``origin`` or as ``dest``, or for both sides if None."""
@@ -141,20 +147,16 @@ def route_medians(flights: DataFrame) -> DataFrame:
     """The exact lower median of each route's prices above zero, and how many there are.
 
     Equal prices are counted first, so a route's window holds each price once, not each flight.
+    A route with very many prices is narrowed down to those around its median before it is sorted.
     """
-    route = "PARTITION BY orgin, dept"
-    return (
-        fill_unknown(flights.where("price > 0"))
-        .groupBy("orgin", "dept", "price")
-        .agg(F.count("*").alias("flights"))
-        .selectExpr(
-            "*",
-            f"sum(flights) OVER ({route} ORDER BY price ROWS UNBOUNDED PRECEDING) AS up_to_price",
-            f"sum(flights) OVER ({route}) AS priced",
-        )
-        .where("2 * up_to_price >= priced AND 2 * (up_to_price - flights) < priced")
-        .selectExpr("orgin", "dept", "price AS route_median", "priced")
-    )
+    priced = fill_unknown(flights.where("price > 0"))
+    counts = priced.groupBy(*_ROUTE, "price").agg(F.count("*").alias("flights"))
+    while True:
+        counts = materialize(counts)
+        busy = counts.groupBy(_ROUTE).count().where(F.col("count") > MAX_ROUTE_PRICES)
+        if busy.isEmpty():
+            return _at_median(counts).selectExpr(*_ROUTE, "price AS route_median", "priced")
+        counts = _narrowed(counts, materialize(busy))
 
 
 def price_outliers(flights: DataFrame, factor: int = 10, min_priced: int = 5) -> DataFrame:
@@ -173,3 +175,35 @@ def price_outliers(flights: DataFrame, factor: int = 10, min_priced: int = 5) ->
         .select("flight", "orgin", "dept", "price", "route_median", reason.alias("reason"))
         .where("reason IS NOT NULL")
     )
+
+
+def _at_median(counts: DataFrame) -> DataFrame:
+    """Of each route's rows in order of ``price``, the one that holds its middle flight."""
+    route = "PARTITION BY orgin, dept"
+    return counts.selectExpr(
+        "*",
+        f"sum(flights) OVER ({route} ORDER BY price ROWS UNBOUNDED PRECEDING) AS up_to_price",
+        f"sum(flights) OVER ({route}) AS priced",
+    ).where("2 * up_to_price >= priced AND 2 * (up_to_price - flights) < priced")
+
+
+def _narrowed(counts: DataFrame, routes: DataFrame) -> DataFrame:
+    """Move these routes' prices into the band that holds their median, which leaves it as it is.
+
+    The bands meet at prices that are drawn by hash, and the flights in each are counted exactly.
+    """
+    own = counts.join(routes, _ROUTE, "left_semi")
+    lots = own.groupBy(*_ROUTE, F.pmod(F.xxhash64("price"), F.lit(_PRICE_BANDS)))
+    drawn = lots.agg(F.min_by("price", F.xxhash64("price")).alias("cut"))
+    cuts = materialize(drawn.groupBy(_ROUTE).agg(F.collect_list("cut").alias("cuts")))
+    bands = (
+        own.join(cuts, _ROUTE)
+        .groupBy(*_ROUTE, F.expr("size(filter(cuts, cut -> cut < price))"))
+        .agg(F.expr("min(price) price"), F.expr("max(price) high"), F.expr("sum(flights) flights"))
+    )
+    middle = materialize(_at_median(bands).selectExpr(*_ROUTE, "price AS low", "high"))
+    return (
+        counts.join(middle, _ROUTE, "left")
+        .groupBy(*_ROUTE, F.expr("least(greatest(price, low), high) AS price"))
+        .agg(F.sum("flights").alias("flights"))
+    )
