@@ -42,7 +42,7 @@ def withdraw_deliveries(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
 
     The batches are recorded first, in ``withdrawn_batches``. From then on no load takes them, and
     any later run completes a withdrawal that was stopped. The fact is rebuilt only if it had lines
-    of theirs. The raw delivery log and the streams' own tables are left as they are.
+    of theirs. The streams follow with their next micro-batch; the raw delivery log stays as it is.
     """
     with step("record the withdrawal"):
         record_withdrawal(warehouse, batches)

@@ -4,21 +4,30 @@ A line may be resent at any time and must still count once, so no watermark is s
 dropped for being late. The streams keep no state: each micro-batch looks its lines up in the table
 it adds to, as ``routelake.sinks.lines`` describes. What a micro-batch writes follows its own
 size, not the table's: it appends, or replaces only the partitions that its lines fall in.
+
+No stream takes in a batch that has been withdrawn. A stream is its tables' only writer, so it also
+takes out the lines that it had stored of such a batch, at the end of its next micro-batch.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from routelake.jobs.deliveries import WITHDRAWN_TABLE, not_withdrawn
 from routelake.operators.cleaning import any_null, fill_unknown
 from routelake.operators.deliveries import is_late
 from routelake.operators.fact import fact_flights
 from routelake.schemas import FLIGHT_COLUMNS
 from routelake.sinks.appends import LOAD_ID, append_table, ensure_table, merge_appends
+from routelake.sinks.extents import Extent
 from routelake.sinks.lines import (
     LINE_COLUMNS,
     merge_lines,
     new_lines,
+    replace_lines,
     stored_near,
     with_filed_day,
     write_lines,
@@ -37,6 +46,8 @@ LATEST_FARES_TABLE = "latest_fares"
 # The partition column of the daily departures.
 MONTH = "month"
 
+_WITHDRAWALS_DONE = "withdrawals_done"
+
 # The latest filing of each airline and route among some fares.
 _LATEST_FARES = """SELECT flight, orgin, dept, latest.* FROM (
     SELECT flight, orgin, dept, max(struct(batch_ts, batch_id, line_no, price)) AS latest
@@ -47,12 +58,14 @@ def stream_append_load(deliveries: DataFrame, target: StreamTarget) -> Streaming
     """Append each line once: to the required-column table if complete, else to the quarantine."""
     incomplete = any_null(FLIGHT_COLUMNS)
 
-    def write(warehouse: Warehouse, lines: DataFrame, _: str) -> None:
-        with persisted(lines):
+    def write(warehouse: Warehouse, batch: DataFrame, _: str) -> None:
+        with persisted(not_withdrawn(warehouse, batch)) as lines:
             set_aside = new_lines(warehouse, lines.where(incomplete), QUARANTINE_TABLE)
             _add_lines(warehouse, set_aside, QUARANTINE_TABLE)
             accepted = new_lines(warehouse, lines.where(~incomplete), LINES_TABLE)
             _add_lines(warehouse, accepted, LINES_TABLE, required=True)
+        for table in (QUARANTINE_TABLE, LINES_TABLE):
+            _take_back(warehouse, table)
 
     return target.start(fill_unknown(with_filed_day(deliveries, FLIGHT_COLUMNS)), write)
 
@@ -63,8 +76,9 @@ def stream_fact_flights(
     """Append the fact rows of each line once, with the line's batch and number."""
 
     def write(warehouse: Warehouse, lines: DataFrame, _: str) -> None:
-        unseen = new_lines(warehouse, lines, FACT_TABLE)
+        unseen = new_lines(warehouse, not_withdrawn(warehouse, lines), FACT_TABLE)
         _add_lines(warehouse, fact_flights(unseen, airports, LINE_COLUMNS), FACT_TABLE)
+        _take_back(warehouse, FACT_TABLE)
 
     return target.start(with_filed_day(deliveries, FLIGHT_COLUMNS), write)
 
@@ -72,17 +86,19 @@ def stream_fact_flights(
 def stream_daily_departures(deliveries: DataFrame, target: StreamTarget) -> StreamingQuery:
     """Keep take-offs per day and origin code, and how many of them were reported late.
 
-    A late line corrects the day it belongs to, however long ago that day was stored.
+    A late line corrects the day it belongs to, however long ago that day was stored. So does a
+    withdrawal; a day and code that loses all its take-offs stays, with counts of zero.
     """
     departures = deliveries.where("flight_ts IS NOT NULL").withColumns(
         {"day": F.col("flight_ts").cast("date"), "late": is_late()}
     )
 
     def write(warehouse: Warehouse, lines: DataFrame, load_id: str) -> None:
-        unseen = new_lines(warehouse, lines, DEPARTURE_LINES_TABLE)
+        unseen = new_lines(warehouse, not_withdrawn(warehouse, lines), DEPARTURE_LINES_TABLE)
         _add_lines(warehouse, unseen.withColumn(LOAD_ID, F.lit(load_id)), DEPARTURE_LINES_TABLE)
         stored = stored_near(warehouse, lines, DEPARTURE_LINES_TABLE)
         _add_to_daily_counts(warehouse, stored, load_id)
+        _take_back(warehouse, DEPARTURE_LINES_TABLE, partial(_recount, warehouse, load_id))
 
     return target.start(fill_unknown(with_filed_day(departures, ["day", "orgin", "late"])), write)
 
@@ -92,14 +108,17 @@ def stream_latest_fare(deliveries: DataFrame, target: StreamTarget) -> Streaming
 
     A micro-batch appends its own winners to ``filed_fares``, and the view ``latest_fares`` shows
     the one row per airline and route that wins of all. Now and then the table is cut down to those
-    rows. Taking the latest line is unaffected by order and repeats, so none is looked up.
+    rows. Taking the latest line is unaffected by order and repeats, so none is looked up. The fares
+    that lost are not kept, so one that was stored before its batch was withdrawn stays until the
+    next is filed.
     """
 
     def latest(fares: DataFrame) -> DataFrame:
         return fares.sparkSession.sql(_LATEST_FARES, fares=fares)
 
     def write(warehouse: Warehouse, batch: DataFrame, _: str) -> None:
-        winners = ensure_table(warehouse, latest(batch), FILED_FARES_TABLE, required=False)
+        winners = latest(not_withdrawn(warehouse, batch))
+        ensure_table(warehouse, winners, FILED_FARES_TABLE, required=False)
         query = _LATEST_FARES.format(fares=f"{{database}}.{FILED_FARES_TABLE}")
         if not warehouse.exists(LATEST_FARES_TABLE):
             warehouse.define_view(LATEST_FARES_TABLE, query)
@@ -114,17 +133,53 @@ def _add_lines(warehouse: Warehouse, rows: DataFrame, table: str, required: bool
     merge_lines(warehouse, table)
 
 
+def _take_back(
+    warehouse: Warehouse, table: str, first: Callable[[DataFrame, DataFrame], None] | None = None
+) -> None:
+    """Drop a table's withdrawn lines, unless that was done since the last withdrawal.
+
+    ``first`` gets the lines that stay and those that go, and gets them again after a stop.
+    """
+    if not warehouse.exists(WITHDRAWN_TABLE):
+        return
+    withdrawals = list(Extent.of(warehouse, WITHDRAWN_TABLE))
+    if warehouse.table_property(table, _WITHDRAWALS_DONE) == withdrawals:
+        return
+    stored, withdrawn = warehouse.scan_table(table), warehouse.scan_table(WITHDRAWN_TABLE)
+    kept, gone = (stored.join(withdrawn, "batch_id", how) for how in ("left_anti", "left_semi"))
+    if not gone.isEmpty():
+        if first:
+            first(kept, gone)
+        replace_lines(warehouse, kept.select(stored.columns), table)
+    warehouse.set_properties(table, {_WITHDRAWALS_DONE: withdrawals})
+
+
 def _add_to_daily_counts(warehouse: Warehouse, stored_lines: DataFrame, load_id: str) -> None:
     """Add one load's lines to their months' counts, which name the last load that they include."""
     in_load = F.col(LOAD_ID) == load_id
-    lines = stored_lines.where(in_load)
-    counts = lines.selectExpr("day", "orgin", "1L AS flights", "bigint(late) AS late_flights")
-    counts = counts.withColumn(MONTH, F.trunc("day", "month"))
+    counts = _as_counts(stored_lines.where(in_load))
     months = _distinct_values(counts, MONTH)
     if warehouse.exists(DAILY_DEPARTURES_TABLE):
         stored = warehouse.scan_table(DAILY_DEPARTURES_TABLE).where(F.col(MONTH).isin(months))
         months = sorted({*months} - {*_distinct_values(stored.where(in_load), MONTH)})
         counts = counts.unionByName(stored.drop(LOAD_ID)).where(F.col(MONTH).isin(months))
+    _store_counts(warehouse, counts, months, load_id)
+
+
+def _recount(warehouse: Warehouse, load_id: str, kept: DataFrame, gone: DataFrame) -> None:
+    """Count the months that lose lines anew, from the lines that stay."""
+    lost = _as_counts(gone, weight=0)
+    months = _distinct_values(lost, MONTH)
+    counts = _as_counts(kept).where(F.col(MONTH).isin(months)).union(lost)
+    _store_counts(warehouse, counts, months, load_id)
+
+
+def _as_counts(lines: DataFrame, weight: int = 1) -> DataFrame:
+    counts = f"{weight}L AS flights", f"{weight} * bigint(late) AS late_flights"
+    return lines.selectExpr("day", "orgin", *counts).withColumn(MONTH, F.trunc("day", "month"))
+
+
+def _store_counts(warehouse: Warehouse, counts: DataFrame, months: list, load_id: str) -> None:
     totals = (F.sum(name).alias(name) for name in ("flights", "late_flights"))
     summed = counts.groupBy("day", "orgin", MONTH).agg(*totals, F.lit(load_id).alias(LOAD_ID))
     warehouse.replace_partitions(

@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from routelake.jobs.deliveries import record_withdrawal
 from routelake.plans import streams_sql
 from routelake.schemas import TABLES
 from routelake.sinks import appends, lines
@@ -237,3 +238,60 @@ def test_lookup_reads_only_its_own_months(spark, warehouse):
     Path(other_month.removeprefix("file://")).write_text("deliberately spoilt for the test")
     unseen = lines.new_lines(warehouse, delivered(line(1, 1, "A"), line(3, 1, "A")), "t")
     assert_rows(unseen.select("batch_id"), [(3,)])
+
+
+@pytest.fixture
+def withdraw_between_deliveries(spark, warehouse, tmp_path):
+    """Deliver batches 1 and 2, withdraw 1 and 4, and deliver 1, 3 and 4, with a crash if asked."""
+
+    def run(job, *static, crash=False):
+        target = CrashingTarget(warehouse, str(tmp_path / "checkpoint"))
+        landing = tmp_path / "flight_batches.parquet"
+        landing.mkdir()
+
+        def deliver(name, batches):
+            times = {batch: datetime(2025, batch, 9) for batch in batches}
+            rows = [(batch, 1, time, "Air", "A", "A", 0, 1, time) for batch, time in times.items()]
+            pq.write_table(arrow_table(TABLES["flight_batches"], rows), landing / name)
+
+        def catch_up():
+            arriving = stream_table(spark, str(tmp_path), "flight_batches")
+            job(arriving, *static, target).awaitTermination()
+
+        deliver("first.parquet", [1, 2])
+        catch_up()
+        record_withdrawal(warehouse, frame(spark, "batch_id bigint", [(1,), (4,)]))
+        deliver("second.parquet", [1, 3, 4])
+        if crash:
+            target.crashes.append(OSError("stop staged by the test"))
+            with pytest.raises(StreamingQueryException, match="staged by the test"):
+                catch_up()
+        catch_up()
+
+    return run
+
+
+def test_withdrawn_batches_leave_the_required_lines(warehouse, withdraw_between_deliveries):
+    withdraw_between_deliveries(deliveries.stream_append_load)
+    stored = warehouse.scan_table(deliveries.LINES_TABLE)
+    assert_rows(stored.select("batch_id"), [(2,), (3,)])
+    assert appends.required_columns(warehouse, deliveries.LINES_TABLE) == stored.columns
+
+
+def test_withdrawn_batches_leave_the_streamed_fact(spark, warehouse, withdraw_between_deliveries):
+    airports = frame(spark, TABLES["airports"], [("A", None, None, None, None)])
+    withdraw_between_deliveries(deliveries.stream_fact_flights, airports)
+    stored = warehouse.scan_table(deliveries.FACT_TABLE)
+    assert_rows(stored.select("batch_id"), [(2,), (3,)])
+    assert stored.columns[-3:] == list(lines.LINE_COLUMNS)
+
+
+def test_withdrawn_batches_leave_the_daily_counts(warehouse, withdraw_between_deliveries):
+    withdraw_between_deliveries(deliveries.stream_daily_departures, crash=True)
+    counts = warehouse.scan_table(deliveries.DAILY_DEPARTURES_TABLE)
+    assert_rows(counts.select(F.month("day"), "flights"), [(1, 0), (2, 1), (3, 1)])
+
+
+def test_withdrawn_batches_file_no_fare(warehouse, withdraw_between_deliveries):
+    withdraw_between_deliveries(deliveries.stream_latest_fare)
+    assert_rows(warehouse.scan_table(deliveries.LATEST_FARES_TABLE).select("batch_id"), [(3,)])
