@@ -12,6 +12,10 @@ little of that product to compute:
 
 Equal sets are one row. A tile of the product returns link counts and a spanning forest, never
 its pairs, and a large group of near copies is spread over as many tiles as it takes.
+
+Counting the links within such a group takes a tile for every two of its blocks. Finding just the
+groups does not: a few of its rows, sent to all of its blocks, tie it into one crowd, and the blocks
+of one crowd need not meet.
 """
 
 from dataclasses import dataclass
@@ -20,7 +24,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routelake.llm.arrays import (
@@ -42,6 +46,9 @@ from routelake.llm.workspace import Workspace, store
 BLOCK_SHINGLES = 1 << 20
 _ROW_SHINGLES = 512
 
+# A block with so many rows that have one shingle in their prefix may hold a part of a crowd.
+CROWD_ROWS = 16
+
 _STRIP_ROWS = 512
 _DENSE_COLUMNS = 512
 _SPARSE_PAIRS = 1 << 18
@@ -57,7 +64,7 @@ _LINKS = "set_id binary, node bigint, root bigint, links bigint"
 
 
 def jaccard_groups(
-    documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8
+    documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8, count_links: bool = True
 ) -> DataFrame:
     """Link the documents whose shingle sets have a Jaccard similarity of ``threshold`` or more.
 
@@ -65,6 +72,7 @@ def jaccard_groups(
     64-bit fingerprint; a shorter text is one shingle. The threshold is compared as an exact
     fraction. Each input row gives one row of ``doc_id``, ``n_shingles``, ``component_id``, which
     is the smallest id that links reach, and ``n_links``, the number of rows linked directly.
+    Without ``count_links`` the last column is left out, and the same groups cost less.
 
     A text that is null or has no words links with nothing, and neither does a row without an id.
     Repeated rows link with each other. Other columns are ignored, and an empty table gives no rows.
@@ -82,12 +90,11 @@ def jaccard_groups(
             blocks = Blocks.of(texts, counting)
             sets = workspace.store(blocks.map(join.describe, _SETS, blocks.count(join.occurrences)))
         rows = workspace.store(_distinct_sets(sets))
-        links = workspace.store(_product(workspace.store(_in_blocks(rows)), join))
-        forest = links.select(F.col("node").alias("a"), F.col("root").alias("b"))
+        links = workspace.store((_all_links if count_links else _spanning)(rows, join, workspace))
         linked = workspace.store(
             rows.select("set_id", "node", "copies")
             .join(links.groupBy("set_id").agg(F.sum("links").alias("links")), "set_id")
-            .join(components(forest, workspace), "node", "left")
+            .join(_components(links, workspace), "node", "left")
         )
         alone = sets.where("set_id IS NULL").select(
             "doc_id",
@@ -101,7 +108,8 @@ def jaccard_groups(
             F.coalesce("component", "node").alias("component_id"),
             (F.col("links") + F.col("copies") - 1).alias("n_links"),
         )
-        return store(alone.unionByName(grouped))
+        groups = alone.unionByName(grouped)
+        return store(groups if count_links else groups.drop("n_links"))
 
 
 def drop_near_duplicates(
@@ -111,7 +119,8 @@ def drop_near_duplicates(
 
     Of rows that share an id one stays, and only such rows are grouped. Rows without an id all stay.
     """
-    groups = jaccard_groups(documents, shingle_words, threshold).where("doc_id IS NOT NULL")
+    groups = jaccard_groups(documents, shingle_words, threshold, count_links=False)
+    groups = groups.where("doc_id IS NOT NULL")
     is_copy = F.bool_or(F.expr("doc_id <> component_id")).alias("is_copy")
     ids = groups.groupBy("doc_id").agg(is_copy, F.count("*").alias("rows"))
     unusual = store(ids.where("is_copy OR rows > 1"))
@@ -152,24 +161,94 @@ def _in_blocks(rows: DataFrame) -> DataFrame:
     return rows.join(heavy, "locality", "left").withColumn("block", block).drop("weight")
 
 
-def _product(rows: DataFrame, join: "_Join") -> DataFrame:
-    """Multiply each block with itself and with the blocks that may hold partners of its rows."""
-    size = F.col("n_shingles")
-    entries = rows.select("set_id", "block", size, F.explode("prefix").alias("shingle"))
-    postings = entries.groupBy("shingle", F.col("block").alias("other")).agg(
-        F.min(size).alias("smallest"), F.max(size).alias("largest")
+def _all_links(rows: DataFrame, join: "_Join", workspace: Workspace) -> DataFrame:
+    """The whole product, in which every link is counted."""
+    rows = workspace.store(_in_blocks(rows))
+    entries = _prefix_entries(rows)
+    return _product(rows, entries.join(_block_postings(entries), "shingle"), join)
+
+
+def _spanning(rows: DataFrame, join: "_Join", workspace: Workspace) -> DataFrame:
+    """Trees that span the same groups as the whole product. Their link counts are partial.
+
+    Rows are blocked by crowd, so that the few which resemble a crowd without being in it lie
+    together, and do not draw it to every block.
+    """
+    crowds = _crowds(rows, join, workspace)
+    placed = {
+        "crowd": F.coalesce(F.col("root").cast("string"), F.lit("")),
+        "locality": F.expr("if(root IS NULL, locality, xxhash64(root))"),
+    }
+    rows = rows.join(crowds.select("set_id", "root"), "set_id", "left").withColumns(placed)
+    rows = workspace.store(_in_blocks(rows))
+    entries, keys = _prefix_entries(rows, "crowd"), ["shingle", "other_crowd"]
+    postings = workspace.store(_block_postings(entries, F.col("crowd").alias("other_crowd")))
+    strangers = entries.join(postings.select(keys).distinct(), "shingle")
+    meetings = strangers.where("crowd = '' OR crowd != other_crowd").join(postings, keys)
+    return _product(rows, meetings, join).unionByName(crowds, allowMissingColumns=True)
+
+
+def _crowds(rows: DataFrame, join: "_Join", workspace: Workspace) -> DataFrame:
+    """The ``set_id``, ``node`` and common ``root`` of rows that are found linked across blocks.
+
+    For a shingle that is common in several blocks, one row that has it is a guest in them all.
+    Only verified links join a crowd, and what this misses the product finds.
+    """
+    with Workspace(rows.sparkSession) as trial:
+        rows = trial.store(_in_blocks(rows))
+        holders = _prefix_entries(rows).groupBy("shingle", "block")
+        common = holders.agg(F.count("*").alias("rows"), F.min(F.xxhash64("set_id")).alias("own"))
+        common = trial.store(common.where(F.col("rows") >= CROWD_ROWS))
+        chosen = common.groupBy("shingle").agg(F.min("own").alias("guest"), F.count("*").alias("n"))
+        stays = common.join(chosen.where("n > 1"), "shingle").select("guest", "block")
+        stays = trial.store(stays.distinct())
+        guests = rows.drop("block").join(stays, F.xxhash64("set_id") == F.col("guest"))
+        tiles = rows.join(stays, "block", "left_semi").unionByName(guests.drop("guest"))
+        links = trial.store(_multiplied(tiles, F.col("block"), join))
+        members = rows.join(_components(links, trial), "node", "left")
+        members = members.selectExpr("set_id", "node", "block", "coalesce(component, node) root")
+        spread = members.groupBy("root").agg((F.min("block") < F.max("block")).alias("is_spread"))
+        crowds = members.join(spread.where("is_spread"), "root", "left_semi")
+        return workspace.store(crowds.drop("block"))
+
+
+def _components(links: DataFrame, workspace: Workspace) -> DataFrame:
+    return components(links.selectExpr("node AS a", "root AS b"), workspace)
+
+
+def _prefix_entries(rows: DataFrame, *columns: str) -> DataFrame:
+    shingle = F.explode("prefix").alias("shingle")
+    return rows.select("set_id", "block", "n_shingles", *columns, shingle)
+
+
+def _block_postings(entries: DataFrame, *keys: Column) -> DataFrame:
+    """Each ``other`` block that has a shingle in a prefix, and the range of those sets' sizes."""
+    return entries.groupBy("shingle", F.col("block").alias("other"), *keys).agg(
+        F.min("n_shingles").alias("smallest"), F.max("n_shingles").alias("largest")
     )
+
+
+def _product(rows: DataFrame, meetings: DataFrame, join: "_Join") -> DataFrame:
+    """Multiply each block with itself and with the blocks that may hold partners of its rows.
+
+    ``meetings`` pairs prefix entries with the postings of their shingles.
+    """
+    size = F.col("n_shingles")
     visits = (
-        entries.join(postings, "shingle")
-        .where(F.col("other") != F.col("block"))
+        meetings.where(F.col("other") != F.col("block"))
         .where(F.col("largest") * join.denominator >= size * join.numerator)
         .where(F.col("smallest") * join.numerator <= size * join.denominator)
         .groupBy("set_id")
         .agg(F.collect_set("other").alias("others"))
     )
     others = F.array_append(F.coalesce("others", F.array().cast("array<bigint>")), F.col("block"))
-    tiles = rows.join(visits, "set_id", "left").select(
-        "set_id", "node", "copies", size, "shingles", "block", F.explode(others).alias("other")
+    return _multiplied(rows.join(visits, "set_id", "left"), F.explode(others), join)
+
+
+def _multiplied(rows: DataFrame, other: Column, join: "_Join") -> DataFrame:
+    """Send each row to the tile of its block and an ``other``, and find the links in each tile."""
+    tiles = rows.select(
+        "set_id", "node", "copies", "n_shingles", "shingles", "block", other.alias("other")
     )
     tiles = tiles.withColumns(
         {"first": F.least("block", "other"), "second": F.greatest("block", "other")}
