@@ -23,7 +23,9 @@ from routelake.schemas import (
     FLIGHTS_TABLE,
     TAKE_OFF,
 )
+from routelake.sinks.appends import merge_is_due
 from routelake.sinks.extents import Extent, checksum
+from routelake.sinks.lines import merge_lines
 from routelake.sinks.warehouse import Warehouse
 
 # The winning change of every code so far, withdrawals included.
@@ -85,6 +87,8 @@ def update_fact(warehouse: Warehouse) -> DataFrame:
     if not only_grown or added.dtypes != fact.dtypes:
         return _build(warehouse, sources, with_take_off)
     warehouse.append(added, FACT_TABLE, {_SOURCES: sources})
+    if DELIVERED_LINES_TABLE in changed:
+        _merge_delivered_lines(warehouse, sources)
     return warehouse.scan_table(FACT_TABLE)
 
 
@@ -132,6 +136,18 @@ def _differ(old: DataFrame, new: DataFrame) -> bool:
     return checksum(new.select(old.columns)) != checksum(old)
 
 
+def _merge_delivered_lines(warehouse: Warehouse, sources: Mapping) -> None:
+    """Merge the small files of lines that are all in the fact, which then counts the new files.
+
+    A stop between the two steps costs a rebuild, but no row.
+    """
+    table = DELIVERED_LINES_TABLE
+    if merge_is_due(warehouse, table) and Extent.of(warehouse, table) == sources[table]:
+        merge_lines(warehouse, table)
+        merged = {**sources, table: Extent.of(warehouse, table)}
+        warehouse.set_properties(FACT_TABLE, {_SOURCES: merged})
+
+
 def _build(warehouse: Warehouse, sources: Mapping, with_take_off: bool) -> DataFrame:
     warehouse.register_view(FLIGHTS_TABLE, "flights")
     warehouse.register_view(AIRPORTS_TABLE, "airports")

@@ -75,24 +75,30 @@ def append_table(
         warehouse.insert(rows.drop(*folders_by), table, options)
 
 
-def merge_appends(
-    warehouse: Warehouse,
-    table: str,
-    tidy: Callable[[DataFrame], DataFrame],
-    folders_by: tuple[str, ...] = (),
-) -> bool:
-    """Replace a table by its tidied rows once many appends have doubled it; say whether so.
+def merge_is_due(warehouse: Warehouse, table: str) -> bool:
+    """Whether many appends have doubled a table since it was last merged.
 
     Waiting for the table to double keeps all merging within twice what was appended.
     """
     storage, folder = warehouse.definitions.storage, warehouse.describe(table).folder
     if sum(name.startswith(APPEND_PREFIX) for name in storage.subfolders(folder)) < MERGE_APPENDS:
         return False
-    if storage.size(folder) < 2 * (warehouse.table_property(table, _MERGED_BYTES) or 0):
+    return storage.size(folder) >= 2 * (warehouse.table_property(table, _MERGED_BYTES) or 0)
+
+
+def merge_appends(
+    warehouse: Warehouse,
+    table: str,
+    tidy: Callable[[DataFrame], DataFrame],
+    folders_by: tuple[str, ...] = (),
+) -> bool:
+    """Replace a table by its tidied rows if a merge is due, and say whether so."""
+    if not merge_is_due(warehouse, table):
         return False
     rows, layout = tidy(warehouse.scan_table(table)), Layout(CHUNK_ROWS, folders_by)
     warehouse.replace_table(rows, table, warehouse.current(table).properties, layout)
-    warehouse.set_properties(table, {_MERGED_BYTES: storage.size(warehouse.describe(table).folder)})
+    size = warehouse.definitions.storage.size(warehouse.describe(table).folder)
+    warehouse.set_properties(table, {_MERGED_BYTES: size})
     return True
 
 
