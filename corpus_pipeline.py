@@ -3,6 +3,10 @@
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but
 the last return the columns that they were given. What a stage does with nulls, empty and very long
 texts, repeated rows and empty tables is stated by its operator; no stage fails on them.
+
+The stages share long-lived executors, so those that run Python ask for small Arrow batches unless
+the session has chosen a size. A stage that is called alone leaves that setting in place, as its
+rows are computed after it returns; ``run`` takes it back.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +19,9 @@ from routelake.llm.language_id import LanguageModel, keep_identified
 from routelake.llm.mixing import Mixture, mix_sources
 from routelake.llm.queries import read
 from routelake.llm.secrets import redact_secrets
+from routelake.llm.tasks import SMALL_BATCHES, prefer_small_batches
 from routelake.llm.workspace import store
+from routelake.settings import defaults
 
 # The share of the cleaned corpus's words that goes into the mixture.
 MIXTURE_SHARE = 0.8
@@ -27,11 +33,13 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     That includes texts that are null or have no letter. If no document is labelled, only those go,
     and a warning is logged.
     """
+    prefer_small_batches(spark)
     return keep_identified(docs, LanguageModel.fit(docs))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group linked by four fifths of its five-word shingles."""
+    prefer_small_batches(spark)
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
@@ -48,6 +56,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document's ``token_ids`` and ``n_tokens`` in place of its text."""
+    prefer_small_batches(spark)
     texts = docs.select("doc_id", "lang", "source", "text")
     encoded = encode_texts(texts, Tokenizer.load(recipes.VOCABULARY)).drop("text")
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint"))
@@ -65,6 +74,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, storing each one's result as Parquet."""
     docs = read(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+    with defaults(spark, SMALL_BATCHES):
+        for _, stage in STAGES:
+            docs = store(stage(spark, docs, sf_dir))
     return docs

@@ -15,7 +15,14 @@ from pyspark.sql import functions as F
 
 from routelake.llm.arrays import distinct_hashes, flat_bytes
 from routelake.llm.exchange import PACKETS, Answers, Routes, Tally, read_answers
-from routelake.llm.tasks import arrow_schema, batch_bytes, read_batch, record_batch, text_slices
+from routelake.llm.tasks import (
+    arrow_schema,
+    batch_bytes,
+    read_batch,
+    record_batch,
+    release_memory,
+    text_slices,
+)
 from routelake.llm.workspace import Workspace
 
 BLOCK_BYTES = 4 << 20
@@ -98,6 +105,7 @@ class Blocks:
                     totals = [read_answers(batch[name][row].as_py()) for name in names]
                     totals = [np.empty(0, np.int64) if part is None else part for part in totals]
                     yield worker(batch["block"][row].as_py(), rows, *totals)
+            release_memory()
 
         return blocks.mapInArrow(run, schema)
 

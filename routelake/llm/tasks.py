@@ -1,10 +1,12 @@
 """Running numpy code on the executors, over Arrow batches of a bounded size."""
 
+import ctypes
+import platform
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -13,6 +15,23 @@ from routelake.llm.arrays import chunks, flat_bytes
 # What a row is taken to cost besides its text, so that batches of empty texts are bounded too.
 _ROW_BYTES = 64
 
+# A batch on its way to Python is held several times over, all of them outside the JVM's heap.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2000000"}
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have the session send ``SMALL_BATCHES`` from now on, unless it has chosen a size."""
+    for key, value in SMALL_BATCHES.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
+
+def release_memory() -> None:
+    """Return what Arrow and numpy have freed to the system, as a worker outlives its task."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
 
 def arrow_schema(schema: str) -> pa.Schema:
     """The Arrow form of Spark column definitions."""
@@ -53,6 +72,7 @@ def text_slices(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.Re
         sizes = np.diff(flat_bytes(batch["text"])[0]) + _ROW_BYTES
         for part in chunks(sizes, limit):
             yield batch[part]
+    release_memory()
 
 
 def from_text(
