@@ -34,7 +34,7 @@ def lm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count and list each document's secrets, with a digest of those that the patterns found."""
+    """Count and list each document's secrets, with a digest of the patterns' whole matches."""
 
     def count(kind: str) -> Column:
         return F.size(F.filter("secrets", lambda span: span.kind == kind)).cast("bigint")
@@ -44,7 +44,7 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(entries, ",")
 
     by_pattern = F.filter("secrets", lambda span: span.kind != "random")
-    return find_secrets(read(spark, data_dir, "documents")).select(
+    return find_secrets(read(spark, data_dir, "documents"), whole_assignments=True).select(
         "doc_id",
         count("assign").alias("n_assign"),
         count("access").alias("n_access"),

@@ -46,12 +46,15 @@ _TEXT_DEPARTURE = 1.1
 _SPANS = "array<struct<start: int, end: int>>"
 
 
-def find_secrets(documents: DataFrame, false_discovery_rate: float = 0.05) -> DataFrame:
+def find_secrets(
+    documents: DataFrame, false_discovery_rate: float = 0.05, whole_assignments: bool = False
+) -> DataFrame:
     """Add ``secrets``, the ``secret_spans`` of ``text``, in place of any column of that name.
 
     Every row, repeated or not, is scanned whole however long it is; an empty table gives none.
     """
-    return documents.withColumn("secrets", secret_spans(F.col("text"), false_discovery_rate))
+    spans = secret_spans(F.col("text"), false_discovery_rate, whole_assignments)
+    return documents.withColumn("secrets", spans)
 
 
 def redact_secrets(
@@ -72,12 +75,15 @@ def redact_secrets(
     return rows.select(row.alias("row")).select("row.*")
 
 
-def secret_spans(text: Column, false_discovery_rate: float = 0.05) -> Column:
+def secret_spans(
+    text: Column, false_discovery_rate: float = 0.05, whole_assignments: bool = False
+) -> Column:
     """The secrets in a text as (``start``, ``end``, ``kind``), by start and then kind.
 
     Places count code points from 0, and the end is excluded. A null text has no secrets.
 
     - ``assign``: the value, of 12 or more characters, given to a password, secret, token or key.
+      With ``whole_assignments`` the span is the whole match, from that name to the value's end.
     - ``access``: an access key id, ``AKIA`` and 14 or more capitals or digits.
     - ``hex``: 16 or more lower-case hexadecimal digits.
     - ``random``: any other run of 20 or more characters of an encoding that passes for random.
@@ -86,11 +92,13 @@ def secret_spans(text: Column, false_discovery_rate: float = 0.05) -> Column:
     """
     text = F.coalesce(text, F.lit(""))
 
+    def listed(span: Column) -> Column:
+        start = span.match_start if whole_assignments else span.start
+        return F.struct(start.alias("start"), span.rank, span.end)
+
     def with_random(known: Column) -> Column:
         spans = F.concat(known, _of_kind(_random_runs(text, known, false_discovery_rate), "random"))
-        ordered = F.sort_array(
-            F.transform(spans, lambda span: F.struct(span.start, span.rank, span.end))
-        )
+        ordered = F.sort_array(F.transform(spans, listed))
         kinds = F.lit(list(KINDS))
         return F.transform(
             ordered,
@@ -98,7 +106,7 @@ def secret_spans(text: Column, false_discovery_rate: float = 0.05) -> Column:
         )
 
     known = F.concat(
-        _of_kind(_assigned_values(text), "assign"),
+        _of_kind(_assigned_values(text), "assign", "match_start"),
         _of_kind(_matches(text, _ACCESS_KEY), "access"),
         _of_kind(_matches(text, _HEX), "hex"),
     )
@@ -215,7 +223,8 @@ def _assigned_values(text: Column) -> Column:
 
     def value(match: Column) -> Column:
         length = F.length(F.regexp_extract(match.value, _ASSIGNMENT, 2))
-        return F.struct((match.end - length).alias("start"), match.end)
+        start = (match.end - length).alias("start")
+        return F.struct(start, match.end, match.start.alias("match_start"))
 
     values = F.transform(_matches(text, _ASSIGNMENT), value)
     return F.filter(values, lambda span: span.end - span.start >= _ASSIGNED_LENGTH)
@@ -239,9 +248,13 @@ def _matches(text: Column, pattern: str) -> Column:
     return _let(F.regexp_extract_all(text, F.lit(pattern), 0), located)
 
 
-def _of_kind(spans: Column, kind: str) -> Column:
+def _of_kind(spans: Column, kind: str, match_start: str = "start") -> Column:
+    """``match_start`` names the field with the start of the match that a secret was found in."""
     rank = F.lit(KINDS.index(kind)).alias("rank")
-    return F.transform(spans, lambda span: F.struct(span.start, span.end, rank))
+    return F.transform(
+        spans,
+        lambda span: F.struct(span.start, span.end, rank, span[match_start].alias("match_start")),
+    )
 
 
 def _redacted(text: Column, spans: Column) -> Column:

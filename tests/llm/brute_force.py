@@ -93,7 +93,7 @@ def lm_scores(rows, order=3) -> list[tuple]:
     ]
 
 
-def pattern_secrets(text: str | None) -> list[tuple[int, int, str]]:
+def pattern_secrets(text: str | None, whole_matches: bool = False) -> list[tuple[int, int, str]]:
     """The spans of the three patterns, as (start, end, kind)."""
     assignment = (
         r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
@@ -105,7 +105,7 @@ def pattern_secrets(text: str | None) -> list[tuple[int, int, str]]:
         ("hex", "[0-9a-f]+", 0, 16),
     ]
     spans = [
-        (*match.span(group), kind)
+        (*match.span(0 if whole_matches else group), kind)
         for kind, pattern, group, least in kinds
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least

@@ -46,7 +46,7 @@ def test_lm_scores_beat_single_tokens_on_held_out_texts(spark, data, texts):
 def test_secret_scan(spark, data, texts):
     expected = []
     for doc_id, text in texts:
-        spans = brute_force.pattern_secrets(text)
+        spans = brute_force.pattern_secrets(text, whole_matches=True)
         counts = [sum(span[2] == kind for span in spans) for kind in ("assign", "access", "hex")]
         listed = ",".join(f"{kind}:{start}:{end}" for start, end, kind in spans)
         expected.append((doc_id, *counts, brute_force.sha256(listed), listed, 0))

@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from routelake.llm.queries import secret_scan
 from routelake.llm.secrets import find_secrets, redact_secrets, text_p_value
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, TEXTS, table
@@ -48,6 +49,22 @@ def test_patterns_match_a_plain_scan(spark):
         assert [span for span in spans if span[2] != "random"] == brute_force.pattern_secrets(text)
 
 
+def test_scan_lists_an_assignment_from_its_name_on(spark, tmp_path):
+    listed = {
+        f'😀 Token = "{HEX}"': (1, 0, 1, "assign:2:43,hex:11:43"),
+        "my_api_key:AKIA0123456789ABCD": (1, 1, 0, "assign:3:29,access:11:29"),
+        f"secret={RANDOM}": (1, 0, 0, "assign:0:39"),
+        "password=elevenchars passwd=twelve-chars": (1, 0, 0, "assign:21:40"),
+        None: (0, 0, 0, ""),
+    }
+    table(spark, TEXTS, list(enumerate(listed))).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = [
+        (doc_id, *counts, brute_force.sha256(spans), spans, 0)
+        for doc_id, (*counts, spans) in enumerate(listed.values())
+    ]
+    assert_rows(secret_scan(spark, str(tmp_path)), expected)
+
+
 @pytest.mark.parametrize(
     "alphabet",
     [BASE62, BASE62 + "+/", BASE62 + "-_", string.ascii_uppercase + "234567", "0123456789ABCDEF"],
