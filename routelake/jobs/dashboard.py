@@ -27,7 +27,8 @@ def stored_fact(warehouse: Warehouse, origin_countries: Sequence[str] | None = N
 
 def publish_answers(warehouse: Warehouse) -> DataFrame:
     """Answer the five questions for all countries, replacing the earlier answers."""
-    warehouse.replace_table(dashboard_answers(stored_fact(warehouse)), ANSWERS_TABLE)
+    answers = dashboard_answers(stored_fact(warehouse), is_stored=True)
+    warehouse.replace_table(answers, ANSWERS_TABLE)
     return warehouse.scan_table(ANSWERS_TABLE)
 
 

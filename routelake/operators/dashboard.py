@@ -5,6 +5,7 @@ columns it groups by. ``unknown`` is a group like any other.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,6 +33,9 @@ QUESTIONS = {
 }
 PRICE_QUESTION = 5
 
+# The questions in sets that share no column with each other.
+_QUESTIONS_BY_COLUMNS = ((1, 4, 5), (2,), (3,))
+
 
 def total_flights(fact: DataFrame) -> DataFrame:
     """The number of flights between all countries, as one row."""
@@ -135,9 +139,16 @@ def top_airlines_per_country(fact: DataFrame, k: int = 3) -> DataFrame:
     return leaders.select("origin_country", "rank", "flight", "flights", "share")
 
 
-def dashboard_answers(fact: DataFrame) -> DataFrame:
-    """The five questions answered in one pass, as (question, label, detail, value)."""
-    groups = _regrouped(fact, QUESTIONS, "question", ("label", "detail"))
+def dashboard_answers(fact: DataFrame, is_stored: bool = False) -> DataFrame:
+    """The five questions answered in one pass, as (question, label, detail, value).
+
+    A fact that ``is_stored`` is read column by column instead, each column still once. A task then
+    holds country pairs, airlines or airports, and not the far more combinations of all three.
+    """
+    passes = _QUESTIONS_BY_COLUMNS if is_stored else [QUESTIONS]
+    asked = ({number: QUESTIONS[number] for number in numbers} for numbers in passes)
+    parts = (_regrouped(fact, questions, "question", ("label", "detail")) for questions in asked)
+    groups = reduce(DataFrame.union, parts)
     value = f"if(question = {PRICE_QUESTION}, {AVG_PRICE}, CAST(flights AS double)) AS value"
     return groups.selectExpr("question", "label", "detail", value)
 
